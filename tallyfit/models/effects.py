@@ -41,11 +41,11 @@ class EffectsModel:
     penalties: Mapping[str, float]
     tables: Mapping[str, Measured]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add each factor's effect as ``b_<factor>``, and two unclipped predictions.
 
         An unseen level has a null effect, which makes ``prediction`` null and counts as 0 in
-        ``prediction_filled``.
+        ``prediction_filled``. For a stream, ``like`` is a table that shows which levels are hot.
         """
         names = {factor: quoted(f"b_{factor}") for factor in self.tables}
         effects = {
@@ -53,7 +53,7 @@ class EffectsModel:
             for f, table in self.tables.items()
         }
         mu, filled = double(self.mu), (f"coalesce({name}, 0)" for name in names.values())
-        return lookup_each(rows, effects).selectExpr(
+        return lookup_each(rows, effects, like).selectExpr(
             "*",
             f"{' + '.join([mu, *names.values()])} AS prediction",
             f"{' + '.join([mu, *filled])} AS prediction_filled",
@@ -203,7 +203,7 @@ def _deduct(
     if len(after) > len(before) and not table.fits_broadcast:
         # The join has scattered the rows. Regroup them while they are narrow, or each would
         # cross the next shuffle alone with a sum for every candidate.
-        matched = gather_by(matched, later[:1], key_source=rows)
+        matched = gather_by(matched, later[:1], like=rows)
     deductions = stack_factors(matched, later, ["n", "sums", "false AS carried"])
     balances = ledger.where(f"factor != {text(factor)}").selectExpr(
         "factor", *map(quoted, later), "n", "sums", "true AS carried"

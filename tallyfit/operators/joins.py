@@ -6,28 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import quoted
+from tallyfit.session import task_rows
 from tallyfit.sources.scratch import Measured, stash
 
-# A key is hot from about 10,000 rows on. The sample only decides which route a row takes.
-_SAMPLE_SHARE = 0.01
+# A key is hot if it would take this share of a task's rows by itself.
+_HOT_SHARE_OF_TASK = 0.02
+# Hot keys are spotted in a sample that holds about this many rows of each. The sample only
+# decides which route a row takes, never its result.
 _HOT_SAMPLE_ROWS = 100
 _MOST_HOT_KEYS = 10_000
 
 
-def lookup(facts: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    facts: DataFrame, table: Measured, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every row of ``facts``.
 
     A table that measured small enough is broadcast. Otherwise both sides are shuffled, but the
     rows of hot keys are spread over many tasks and served from a broadcast of just those keys.
+    Hot keys are found in ``facts``, or in a table ``like`` it; a stream needs the latter.
     """
-    return _lookup(facts, table, keys, key_source=facts)
+    if table.fits_broadcast:
+        return _left_join(facts, F.broadcast(table.frame), keys)
+    values = [name for name in table.frame.columns if name not in keys]
+    hot = _is_hot(like or facts, keys)
+    if hot is None:
+        return _left_join(facts, table.frame, keys)
+    hot_rows = table.frame.where(hot).withColumnsRenamed({v: f"_hot_{v}" for v in values})
+    shuffled = _left_join(
+        facts.withColumn("_salt", _salt(hot)),
+        table.frame.withColumn("_salt", _salt(hot)).where("_salt = 0"),
+        [*keys, "_salt"],
+    )
+    return _left_join(shuffled, F.broadcast(hot_rows), keys).selectExpr(
+        *map(quoted, facts.columns),
+        *(f"coalesce({quoted(v)}, {quoted(f'_hot_{v}')}) AS {quoted(v)}" for v in values),
+    )
 
 
-def lookup_each(facts: DataFrame, tables: Mapping[str, Measured]) -> DataFrame:
-    """Chain one :func:`lookup` per key column without running any join twice."""
+def lookup_each(
+    facts: DataFrame, tables: Mapping[str, Measured], like: DataFrame | None = None
+) -> DataFrame:
+    """Chain one :func:`lookup` per key column, without running a join just to find hot keys."""
     enriched = facts
     for key, table in tables.items():
-        enriched = _lookup(enriched, table, [key], key_source=facts)
+        enriched = lookup(enriched, table, [key], like or facts)
     return enriched
 
 
@@ -41,10 +64,12 @@ def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return _mark_matches(rows, others, keys).where("_matched IS NULL").drop("_matched")
 
 
-def gather_by(rows: DataFrame, keys: Sequence[str], key_source: DataFrame) -> DataFrame:
-    """Shuffle rows so that equal keys meet, except those that are hot in ``key_source``."""
-    salted = rows.withColumn("_salt", _salt(_is_hot(key_source, keys)))
-    return salted.repartition(*keys, "_salt").drop("_salt")
+def gather_by(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+    """Shuffle rows so that equal keys meet, except those that are hot in the table ``like``."""
+    hot = _is_hot(like, keys)
+    if hot is None:
+        return rows.repartition(*keys)
+    return rows.withColumn("_salt", _salt(hot)).repartition(*keys, "_salt").drop("_salt")
 
 
 def _mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,25 +77,6 @@ def _mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, stash(present), keys)
 
 
-def _lookup(
-    facts: DataFrame, table: Measured, keys: Sequence[str], key_source: DataFrame
-) -> DataFrame:
-    if table.fits_broadcast:
-        return _left_join(facts, F.broadcast(table.frame), keys)
-    values = [name for name in table.frame.columns if name not in keys]
-    hot = _is_hot(key_source, keys)
-    hot_rows = table.frame.where(hot).withColumnsRenamed({v: f"_hot_{v}" for v in values})
-    shuffled = _left_join(
-        facts.withColumn("_salt", _salt(hot)),
-        table.frame.withColumn("_salt", _salt(hot)).where("_salt = 0"),
-        [*keys, "_salt"],
-    )
-    return _left_join(shuffled, F.broadcast(hot_rows), keys).selectExpr(
-        *map(quoted, facts.columns),
-        *(f"coalesce({quoted(v)}, {quoted(f'_hot_{v}')}) AS {quoted(v)}" for v in values),
-    )
-
-
 def _left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     matches = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
@@ -78,13 +84,16 @@ def _left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop(*aliases.values())
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the most frequent keys of ``rows``."""
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the most frequent keys of ``rows``, if it has any that are hot."""
+    if rows.isStreaming:
+        return None
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, 0).groupBy("key").count()
+    share = min(1.0, _HOT_SAMPLE_ROWS / (_HOT_SHARE_OF_TASK * task_rows(rows.sparkSession)))
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(share, 0).groupBy("key").count()
     hottest = counts.where(f"count >= {_HOT_SAMPLE_ROWS}").orderBy(F.desc("count"))
     hashes = ", ".join(f"{row.key}L" for row in hottest.take(_MOST_HOT_KEYS))
-    return F.expr(f"{key_hash} IN ({hashes})" if hashes else "false")
+    return F.expr(f"{key_hash} IN ({hashes})") if hashes else None
 
 
 def _salt(hot: Column) -> Column:

@@ -34,21 +34,24 @@ def movie_factors(movies: DataFrame) -> DataFrame:
     return movies.select("item_id", "genres", title_year("title").alias("year"))
 
 
-def with_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_movie(ratings: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add ``title`` without its year, ``year`` and ``genres``; null for an unknown movie."""
     title, year = title_name("title").alias("title"), title_year("title").alias("year")
-    return lookup(ratings, measure(movies.select("item_id", title, year, "genres")), ["item_id"])
+    catalogue = measure(movies.select("item_id", title, year, "genres"))
+    return lookup(ratings, catalogue, ["item_id"], like)
 
 
-def with_factors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_factors(ratings: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Replace ``ts`` by ``week`` and add ``genres`` and ``year``, leaving the titles behind."""
     weekly = ratings.withColumn("week", nearest_week("ts")).drop("ts")
-    return lookup(weekly, measure(movie_factors(movies)), ["item_id"])
+    return lookup(weekly, measure(movie_factors(movies)), ["item_id"], like)
 
 
-def tidy(ratings: DataFrame, movies: DataFrame, key: str) -> DataFrame:
+def tidy(
+    ratings: DataFrame, movies: DataFrame, key: str, like: DataFrame | None = None
+) -> DataFrame:
     """The fact table: each rating with its movie's attributes and its nearest week."""
-    facts = with_movie(ratings, movies).withColumn("week", nearest_week("ts"))
+    facts = with_movie(ratings, movies, like).withColumn("week", nearest_week("ts"))
     return facts.select(key, *TIDY_COLUMNS)
 
 

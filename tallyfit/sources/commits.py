@@ -5,6 +5,7 @@ Readers therefore see all tables of a run or none, also on object stores, and a
 half way is simply run again. One job writes to a folder at a time.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,9 +31,7 @@ class CommitFolder:
         last = max((int(name.removeprefix(_PREFIX)) for name in self._attempts()), default=0)
         commit = f"{_PREFIX}{last + 1:08d}"
         paths = {name: self.table_path(name, commit) for name in tables}
-        run_together(
-            self.spark, [partial(tables[name].write.parquet, paths[name]) for name in tables]
-        )
+        run_together(self.spark, [partial(_write, tables[name], paths[name]) for name in tables])
         Folder(self.spark, self.path).touch(f"{commit}/{_MARKER}")
         return {
             name: self.spark.read.schema(table.schema).parquet(paths[name])
@@ -67,4 +66,10 @@ class CommitFolder:
         return f"{self.path}/{commit or self.latest()}/{table}"
 
     def _attempts(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names() if name.startswith(_PREFIX)]
+        names = Folder(self.spark, self.path).names()
+        return [name for name in names if re.fullmatch(f"{_PREFIX}[0-9]{{8}}", name)]
+
+
+def _write(table: DataFrame, path: str) -> None:
+    """Write a table; a handful of literal rows stays in one file and in order."""
+    (table.coalesce(1) if table.isLocal() else table).write.parquet(path)

@@ -2,6 +2,9 @@
 
 The feed delivers at least once and promises no bound on lateness, so events are deduplicated by
 id without a watermark: a late event always counts and a late copy never does.
+
+Where a stream is joined, ``past`` is a table of earlier events. It tells which users and movies
+are hot, should the catalogue or the model be too large to broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +39,11 @@ def follow_rating_lines(lines: DataFrame, output_dir: str) -> AppendSink:
     return AppendSink(parsed, output_dir, partition_by=["status"])
 
 
-def follow_tidy_ratings(feed: DataFrame, movies: DataFrame, output_dir: str) -> AppendSink:
+def follow_tidy_ratings(
+    feed: DataFrame, past: DataFrame, movies: DataFrame, output_dir: str
+) -> AppendSink:
     """Append each rated event once, with its movie's attributes and its week."""
-    return AppendSink(tidy(_rated_once(feed, *CONTENT), movies, "event_id"), output_dir)
+    return AppendSink(tidy(_rated_once(feed, *CONTENT), movies, "event_id", past), output_dir)
 
 
 def follow_weekly_means(feed: DataFrame, output_dir: str) -> TotalsSink:
@@ -76,10 +81,11 @@ def follow_item_effects(feed: DataFrame, ratings: DataFrame, output_dir: str) ->
 
 
 def follow_model_error(
-    feed: DataFrame, movies: DataFrame, model: EffectsModel, output_dir: str
+    feed: DataFrame, past: DataFrame, movies: DataFrame, model: EffectsModel, output_dir: str
 ) -> TotalsSink:
     """Keep a frozen model's error and its unseen levels per UTC day of receipt."""
-    scored = model.transform(with_factors(_rated_once(feed, *CONTENT, "received_at"), movies))
+    events = with_factors(_rated_once(feed, *CONTENT, "received_at"), movies, like=past)
+    scored = model.transform(events, like=with_factors(past, movies))
     days = scored.groupBy(utc_date("received_at").alias("day")).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(prediction IS NULL) AS n_missing"),
@@ -102,8 +108,9 @@ def stream_tidy_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the tidy fact table of the feed up to date and return it."""
-    feed, movies = _feed(spark, data_dir), read_table(spark, data_dir, "movies")
-    return catch_up(follow_tidy_ratings(feed, movies, output_dir or scratch_path(spark, "tidy")))
+    past, movies = (read_table(spark, data_dir, name) for name in ("rating_feed", "movies"))
+    output_dir = output_dir or scratch_path(spark, "tidy-feed")
+    return catch_up(follow_tidy_ratings(_feed(spark, data_dir), past, movies, output_dir))
 
 
 def stream_weekly_means(
@@ -134,8 +141,9 @@ def stream_rmse_monitor(
     model_dir = f"{output_dir}/model"
     if CommitFolder(spark, model_dir).is_empty():
         publish_model(spark, data_dir, model_dir)
-    model, movies = EffectsModel.load(spark, model_dir), read_table(spark, data_dir, "movies")
-    return catch_up(follow_model_error(_feed(spark, data_dir), movies, model, output_dir))
+    model = EffectsModel.load(spark, model_dir)
+    past, movies = (read_table(spark, data_dir, name) for name in ("rating_feed", "movies"))
+    return catch_up(follow_model_error(_feed(spark, data_dir), past, movies, model, output_dir))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
