@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import quoted
 
 _UNIFORM_STEPS = 2**32
+_MOST_SUMMED_ROWS = 1000
 # The smallest 32-bit draw that gives each weight from 1 up; no draw reaches a weight of 13.
 _POISSON_STARTS = [
     math.ceil(cumulative * _UNIFORM_STEPS)
@@ -41,5 +42,26 @@ def bootstrap_weights(seed: int, key: str, resamples: int) -> Column:
         f"transform(sequence(1, {resamples:d}),"
         f" resample -> bigint(conv(left({hashed}, 8), 16, 10)))"
     )
-    steps = " ".join(f"WHEN draw < {start} THEN {w}" for w, start in enumerate(_POISSON_STARTS))
-    return F.expr(f"transform({draws}, draw -> CASE {steps} ELSE {len(_POISSON_STARTS)} END)")
+    return F.expr(f"transform({draws}, draw -> {_poisson_weight('draw')})")
+
+
+def bootstrap_count(count: str, identity: str) -> Column:
+    """How many of ``count`` equal rows a resample holds; ``identity`` is a hash that seeds it.
+
+    Both are SQL expressions. Many rows' weights are not summed but drawn as one normal value.
+    """
+    draw = f"pmod(xxhash64({identity}, {{}}), {_UNIFORM_STEPS})"
+    rows = f"sequence(1, least({count}, {_MOST_SUMMED_ROWS}))"
+    draws = f"transform({rows}, row -> {draw.format('row')})"
+    radius, angle = (f"(({draw.format(part)} + 0.5D) / {_UNIFORM_STEPS})" for part in (1, 2))
+    normal = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
+    return F.expr(
+        f"CASE WHEN {count} = 0 THEN 0 WHEN {count} <= {_MOST_SUMMED_ROWS}"
+        f" THEN aggregate({draws}, 0L, (total, draw) -> total + {_poisson_weight('draw')})"
+        f" ELSE floor({count} + sqrt({count}) * {normal} + 0.5D) END"
+    )
+
+
+def _poisson_weight(draw: str) -> str:
+    steps = " ".join(f"WHEN {draw} < {start} THEN {w}" for w, start in enumerate(_POISSON_STARTS))
+    return f"CASE {steps} ELSE {len(_POISSON_STARTS)} END"

@@ -4,6 +4,7 @@ Wide column lists are written as SQL expressions, because every ``Column`` metho
 the JVM and a few thousand of them take longer than the query they describe.
 """
 
+import math
 from collections.abc import Iterable
 
 
@@ -19,7 +20,9 @@ def text(value: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit, including infinities and null."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(elements: Iterable[str]) -> str:

@@ -9,7 +9,7 @@ effects up and takes them off the ledger. Every effect table is thus joined to t
 any number of penalty settings share the scans, each being one more sum in the same aggregate.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import array, double, quoted, text
 from tallyfit.operators.joins import gather_by, lookup, lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
+from tallyfit.operators.metrics import rmse
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import Measured, stash
 from tallyfit.sources.tables import literal_table
@@ -127,33 +128,48 @@ class EffectsGrid:
         """The model of one of the candidates."""
         tables = {}
         for position, (factor, table) in enumerate(self.tables.items()):
-            effect = _effect(self.candidates, candidate[: position + 1], "n", "sums")
-            columns = [quoted(factor), "n", f"{effect} AS effect"]
-            tables[factor] = table.narrowed_to(table.frame.selectExpr(*columns))
+            slot = _choices(self.candidates, position).index(candidate[:position])
+            effect = f"sums[{slot}] / (n + {double(candidate[position])}) AS effect"
+            tables[factor] = table.narrowed_to(table.frame.selectExpr(quoted(factor), "n", effect))
         return EffectsModel(self.mu, self.n, dict(zip(tables, candidate, strict=True)), tables)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_<factor>`` and ``sums_<factor>``, which :meth:`prediction` builds on."""
-        tables = {
-            factor: table.narrowed_to(table.frame.toDF(factor, f"n_{factor}", f"sums_{factor}"))
-            for factor, table in self.tables.items()
-        }
-        return lookup_each(rows, tables)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row per ``candidate``, numbered from 0, with that model's ``prediction``.
 
-    def prediction(self, candidate: Penalties) -> str:
-        """SQL for a candidate's prediction on attached rows; unseen levels add 0."""
-        effects = (
-            _effect(self.candidates, candidate[: i + 1], quoted(f"n_{f}"), quoted(f"sums_{f}"))
-            for i, f in enumerate(self.tables)
+        Unseen levels add 0. The levels' training rows are added as ``n_<factor>``.
+        """
+        tables, terms = {}, [double(self.mu)]
+        for i, (factor, table) in enumerate(self.tables.items()):
+            n = f"n_{factor}"
+            tables[factor] = table.narrowed_to(table.frame.toDF(factor, n, f"_sums_{i}"))
+            effect = f"_sums_{i}[_model.slot_{i}] / ({quoted(n)} + _model.lam_{i})"
+            terms.append(f"coalesce({effect}, 0)")
+        models = f"posexplode({array(self._settings())}) AS (candidate, _model)"
+        return (
+            lookup_each(rows, tables)
+            .selectExpr("*", models)
+            .selectExpr(
+                *map(quoted, [*rows.columns, *(f"n_{factor}" for factor in tables)]),
+                "candidate",
+                f"{' + '.join(terms)} AS prediction",
+            )
         )
-        return " + ".join([double(self.mu), *(f"coalesce({effect}, 0)" for effect in effects)])
 
     def rmse(self, rows: DataFrame) -> dict[Penalties, float | None]:
-        """Every candidate's root mean squared error from one scan; null without rows."""
-        errors = (f"{quoted(self.outcome)} - ({self.prediction(c)})" for c in self.candidates)
-        scores = array(f"sqrt(avg(pow({error}, 2)))" for error in errors)
-        totals = self.attach(rows).selectExpr(f"{scores} AS rmse").first()
-        return dict(zip(self.candidates, totals.rmse, strict=True))
+        """Every candidate's root mean squared error from one scan; None without rows."""
+        scored = self.transform(rows).groupBy("candidate")
+        errors = dict(scored.agg(rmse(quoted(self.outcome), "prediction")).collect())
+        return {candidate: errors.get(i) for i, candidate in enumerate(self.candidates)}
+
+    def _settings(self) -> Iterator[str]:
+        """Per candidate, a struct of its place in each table's ``sums`` and its penalties."""
+        choices = [_choices(self.candidates, i) for i in range(len(self.tables))]
+        for candidate in self.candidates:
+            fields = (
+                f"{choices[i].index(candidate[:i])} AS slot_{i}, {double(penalty)} AS lam_{i}"
+                for i, penalty in enumerate(candidate)
+            )
+            yield f"struct({', '.join(fields)})"
 
 
 def fit_effects(
@@ -178,8 +194,8 @@ def fit_grid(
     """Fit all candidates in one scan per factor; ``rows`` should be cheap to read again."""
     n, mean = rows.selectExpr("count(*)", f"avg({quoted(outcome)})").first()
     mu = mean if mu is None else mu
-    entries = stack_factors(rows, factors, [f"{quoted(outcome)} - {double(mu)} AS centred"])
-    ledger = _add_up(entries, factors, count="1", amounts=["centred"])
+    rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} - {double(mu)} AS _centred")
+    ledger = _add_up(stack_factors(rows, factors[:1], ["_centred"]), factors[:1], "1", ["_centred"])
     tables = {}
     for position, factor in enumerate(factors):
         tables[factor] = ledger.narrowed_to(levels_of(ledger.frame, factor, ["n", "sums"]))
@@ -199,17 +215,21 @@ def _deduct(
     """The ledger of the factors after ``position``, less the effects of the factor there."""
     factor, *later = factors[position:]
     before, after = _choices(candidates, position), _choices(candidates, position + 1)
-    matched = lookup(rows.select(factor, *later), table, [factor])
-    if len(after) > len(before) and not table.fits_broadcast:
+    matched = lookup(rows, table, [factor])
+    if len(after) > 2 * len(before) and not table.fits_broadcast:
         # The join has scattered the rows. Regroup them while they are narrow, or each would
         # cross the next shuffle alone with a sum for every candidate.
         matched = gather_by(matched, later[:1], like=rows)
+    if position == 0:
+        # The first scan also opens the later factors' accounts with their counts and outcomes.
+        amounts = [f"_centred - sums[0] / (n + {double(penalty)})" for (penalty,) in after]
+        entries = stack_factors(matched, later, ["_centred", "n", "sums"])
+        return _add_up(entries, later, "1", amounts)
+
     deductions = stack_factors(matched, later, ["n", "sums", "false AS carried"])
     balances = ledger.where(f"factor != {text(factor)}").selectExpr(
         "factor", *map(quoted, later), "n", "sums", "true AS carried"
     )
-    # The arithmetic belongs inside the sums: as a projection it would compile into one method
-    # too large for the JVM to optimize, which is ten times slower.
     amounts = [
         f"sums[{before.index(choice[:-1])}] / IF(carried, 1, -(n + {double(choice[-1])}))"
         for choice in after
@@ -220,6 +240,8 @@ def _deduct(
 def _add_up(
     entries: DataFrame, factors: Sequence[str], count: str, amounts: Sequence[str]
 ) -> Measured:
+    # The arithmetic belongs inside the sums: as a projection it would compile into one method
+    # too large for the JVM to optimize, which is ten times slower.
     sums = array(f"sum({amount})" for amount in amounts)
     levels = entries.groupBy("factor", *factors)
     return stash(levels.agg(F.expr(f"sum({count}) AS n"), F.expr(f"{sums} AS sums")))
@@ -228,9 +250,3 @@ def _add_up(
 def _choices(candidates: Sequence[Penalties], length: int) -> list[Penalties]:
     """The distinct penalties of the first ``length`` factors; candidates share their effects."""
     return list(dict.fromkeys(candidate[:length] for candidate in candidates))
-
-
-def _effect(candidates: Sequence[Penalties], choice: Penalties, n: str, sums: str) -> str:
-    """SQL for the effect of the last factor that ``choice`` gives a penalty for."""
-    slot = _choices(candidates, len(choice) - 1).index(choice[:-1])
-    return f"{sums}[{slot}] / ({n} + {double(choice[-1])})"

@@ -21,6 +21,9 @@ from tallyfit.functions.draws import bootstrap_weights
 from tallyfit.functions.literals import array
 from tallyfit.sources.scratch import stash
 
+# The counts of a point within one sample; see Points.by_sample.
+COUNTS = ("n", "n_positive", "held", "held_positive")
+
 
 @dataclass(frozen=True)
 class Points:

@@ -67,11 +67,16 @@ def _first_unseen(users: DataFrame, seen: DataFrame, ranked: Measured, count: in
         .agg(F.expr("bit_or(IF(ahead = 0, taken, 0)) AS taken"))
         .where(f"taken != {full}")
     )
-    clear = (
+    earlier = "PARTITION BY user_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    picked = f"coalesce(sum({_PAGE} - bit_count(taken)) OVER ({earlier}), 0) AS picked"
+    bits = f"explode(sequence(0, least({_PAGE}, {count} + bit_count(taken)) - 1)) AS bit"
+    position = "int(picked + bit + 1 - bit_count(taken % shiftleft(1L, bit))) AS position"
+    picks = (
         top_per_group(pages, ["user_id"], ["page"], count)
-        .withColumn("bit", F.expr(f"explode(sequence(0, {_PAGE - 1}))"))
-        .where(f"getbit(taken, bit) = 0 AND bit < {count} + bit_count(taken)")
-        .selectExpr("user_id", f"page * {_PAGE} + bit AS rank")
+        .selectExpr("user_id", "page", "taken", picked)
+        .selectExpr("*", bits)
+        .where("getbit(taken, bit) = 0")
+        .selectExpr("user_id", position, f"page * {_PAGE} + bit AS rank")
+        .where(f"position <= {count} AND rank < {ranked.rows}")
     )
-    picks = top_per_group(clear.where(f"rank < {ranked.rows}"), ["user_id"], ["rank"], count)
     return lookup(picks, ranked, ["rank"]).select("user_id", "position", "item_id", "score")

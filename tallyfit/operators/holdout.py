@@ -22,6 +22,8 @@ from tallyfit.sources.scratch import stash
 _QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # As many hexadecimal digits as a double holds exactly.
 _PREFIX_DIGITS = 13
+# How far a cutoff is likely to lie from its expected place, as a share of all digests.
+_LIKELY_MARGIN = 0.05
 
 
 def with_quartile_strata(rows: DataFrame, outcome: str) -> DataFrame:
@@ -56,10 +58,16 @@ def with_unseen(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         factor: lost.narrowed_to(levels_of(lost.frame, factor, [f"lost AS {flag}"]))
         for factor, flag in flags.items()
     }
-    held = lookup_each(rows.where("holdout"), tables)
-    held = held.withColumn("unseen", F.coalesce(*flags.values(), F.lit(False)))
-    kept = rows.where("NOT holdout").withColumn("unseen", F.lit(False))
-    return kept.unionByName(held.drop(*flags.values()))
+
+    def flag(part: DataFrame) -> DataFrame:
+        unseen = F.coalesce(*flags.values(), F.lit(False))
+        return lookup_each(part, tables).withColumn("unseen", unseen).drop(*flags.values())
+
+    if lost.fits_broadcast:
+        return flag(rows)
+    # Only held-out rows can have a lost level, so the others are spared the shuffles.
+    kept = rows.where("NOT holdout").withColumns({"holdout": F.lit(False), "unseen": F.lit(False)})
+    return kept.unionByName(flag(rows.where("holdout")))
 
 
 def with_three_way_split(
@@ -89,8 +97,16 @@ def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, s
     """Per stratum, a text that exactly its quota of digests do not exceed."""
     # Digests are uniform, so the cutoff lies near this prefix. Measured from there, it falls
     # where the order statistics have their finest buckets, which saves passes.
-    expected = int(share * 16**_PREFIX_DIGITS)
-    offset = F.expr(f"bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) - {expected} AS offset")
+    prefixes = 16**_PREFIX_DIGITS
+    expected, margin = int(share * prefixes), int(_LIKELY_MARGIN * prefixes)
+    low, high = max(expected - margin, 0), min(expected + margin, prefixes - 1)
+    # Digests far from it are not worth converting: they count as tied, which only the cutoff of
+    # a very small stratum can run into.
+    offset = F.expr(
+        f"CASE WHEN _digest > '{_last_digest(high)}' THEN {high + 1}L"
+        f" WHEN _digest <= '{_last_digest(low)}' THEN {low}L"
+        f" ELSE bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) END - {expected} AS offset"
+    )
     offsets = hashed.select(F.col(stratum).alias("stratum"), "_digest", offset)
 
     def last_in_and_first_out(count: int) -> tuple[int, int]:
@@ -108,5 +124,9 @@ def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, s
             tied = members.where(f"offset = {last}").orderBy("_digest").take(places_left)
             cutoffs[level] = tied[-1]["_digest"]
         else:
-            cutoffs[level] = f"{expected + last:0{_PREFIX_DIGITS}x}".ljust(32, "f")
+            cutoffs[level] = _last_digest(expected + last)
     return cutoffs
+
+
+def _last_digest(prefix: int) -> str:
+    return f"{prefix:0{_PREFIX_DIGITS}x}".ljust(32, "f")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import double
 
-_BUCKETS_PER_OCTAVE = 128
+_BUCKETS_PER_OCTAVE = 256
 _BUCKETS_PER_SPAN = 4096
 # The first pass needs no value range: it buckets by magnitude, finer the nearer a value is to 0.
 # Adding 1075 makes the logarithm of the smallest double positive.
@@ -111,7 +111,10 @@ def _settle(span: _Span, ranks: set[int], found: Ranked) -> bool:
 
 
 def _divide(values: DataFrame, groups: Sequence[str], spans: Sequence[_Span]) -> DataFrame:
-    """Keep the values inside the spans, with the span's number and an even bucket within it."""
+    """Give the values inside the spans their span's number and an even bucket within it.
+
+    The others get nulls. A filter would be pushed down and compute the value once per span.
+    """
 
     def place(number: int, span: _Span) -> Column:
         low, high = double(span.low), double(span.high)
@@ -122,4 +125,4 @@ def _divide(values: DataFrame, groups: Sequence[str], spans: Sequence[_Span]) ->
         return F.when(inside, F.expr(f"struct({number} AS span, {bucket} AS bucket)"))
 
     placed = values.withColumn("place", F.coalesce(*(place(*each) for each in enumerate(spans))))
-    return placed.where("place IS NOT NULL").select("place.*", "value")
+    return placed.select("place.*", "value")

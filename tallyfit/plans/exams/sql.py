@@ -36,12 +36,17 @@ def _inputs(name: str) -> str:
     return f"[({name} = code)::DOUBLE FOR code IN {name}_codes[2:]]"
 
 
+_NUMBERS = ", ".join(
+    f"IF(ok, try_cast(f[{position}] AS DOUBLE), NULL) AS {name}"
+    for position, name in enumerate(MEASUREMENTS, start=1)
+)
+
 PARSE_PATIENT_LINES = f"""
 WITH fields AS (SELECT line_no, {trimmed_fields(",")} AS f FROM patient_lines)
 SELECT line_no,
-    len(f) = 14
-        AND list_bool_and([x IN ('?', '') OR regexp_full_match(x, {DECIMAL_PATTERN}) FOR x IN f]) AS ok,
-    {", ".join(f"IF(ok, try_cast(f[{i + 1}] AS DOUBLE), NULL) {m}" for i, m in enumerate(MEASUREMENTS))}
+    list_bool_and([x IN ('?', '') OR regexp_full_match(x, {DECIMAL_PATTERN}) FOR x IN f])
+        AND len(f) = 14 AS ok,
+    {_NUMBERS}
 FROM fields
 """
 
@@ -150,9 +155,9 @@ FROM draws JOIN poisson ON cumulative > u GROUP BY resample, row_key
 
 KNN_CLASSIFY = f"""
 WITH design AS ({DESIGN_MATRIX}), neighbours AS (
-    SELECT a.row_key, a.label, b.label AS vote
+    SELECT a.row_key, a.label, b.label AS vote, list_distance(a.features, b.features) AS distance
     FROM design a LEFT JOIN design b ON b.split = 'train' WHERE a.split = 'test'
-    QUALIFY rank() OVER (PARTITION BY a.row_key ORDER BY list_distance(a.features, b.features)) <= 15
+    QUALIFY rank() OVER (PARTITION BY a.row_key ORDER BY distance) <= 15
 )
 SELECT row_key, label, count(vote) AS n_neighbours, count(*) FILTER (vote = 1) AS n_positive,
     (2 * n_positive > n_neighbours)::INT AS prediction

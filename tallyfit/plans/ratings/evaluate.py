@@ -121,17 +121,17 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = train_and_test(split_facts(spark, data_dir))
     grid = fit_grid(train, "rating", FACTORS, [(lam,) * len(FACTORS) for lam in (0.0, LAMBDA)])
-    plain, shrunk = (grid.prediction(candidate) for candidate in grid.candidates)
     supports = "map('item_id', n_item_id, 'user_id', n_user_id)"
     band = "bigint(rpad('1', length(string(support)), '0')) AS min_support"
+    square = "pow(rating - prediction, 2)"
     return (
-        grid.attach(test)
-        .selectExpr("*", f"explode({supports}) AS (factor, support)")
+        grid.transform(test)
+        .selectExpr("*", "candidate = 1 AS shrunk", f"explode({supports}) AS (factor, support)")
         .groupBy("factor", F.expr(band))
         .agg(
-            F.expr("count(*) AS n"),
-            rmse("rating", plain).alias("rmse_plain"),
-            rmse("rating", shrunk).alias("rmse_shrunk"),
+            F.expr("count_if(shrunk) AS n"),
+            F.expr(f"sqrt(avg({square}) FILTER (WHERE NOT shrunk)) AS rmse_plain"),
+            F.expr(f"sqrt(avg({square}) FILTER (WHERE shrunk)) AS rmse_shrunk"),
         )
     )
 

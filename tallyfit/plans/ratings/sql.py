@@ -53,9 +53,11 @@ def _splits(facts: str) -> str:
     return f"""
     facts AS MATERIALIZED ({facts}),
     outer_draw AS MATERIALIZED ({_draw("facts", 1)}),
-    pool AS (SELECT * EXCLUDE (stratum, holdout, known) FROM outer_draw WHERE NOT (holdout AND known)),
+    pool AS (
+        SELECT * EXCLUDE (stratum, holdout, known) FROM outer_draw WHERE NOT (holdout AND known)
+    ),
     splits AS MATERIALIZED (
-        SELECT *, CASE WHEN NOT holdout THEN 'train' WHEN known THEN 'test' ELSE 'dropped' END AS split
+        SELECT *, IF(holdout, IF(known, 'test', 'dropped'), 'train') AS split
         FROM ({_draw("pool", 2)})
         UNION ALL
         SELECT *, 'validation' FROM outer_draw WHERE holdout AND known
@@ -107,7 +109,8 @@ def _score(name: str, rows: str, settings: str) -> str:
 
 def _levels(name: str, factors: tuple[str, ...] = _FACTORS) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{f}' AS factor, level::VARCHAR AS level, n, effect FROM {name}_{f}" for f in factors
+        f"SELECT '{f}' AS factor, level::VARCHAR AS level, n, effect FROM {name}_{f}"
+        for f in factors
     )
 
 
@@ -196,7 +199,8 @@ FROM ({tidy(_ACCEPTED_LINES, _FIRST_ENTRIES)})
 _RESULTS = f"""
 SELECT step,
     IF(step = 1, 'Average',
-        array_to_string(['Movie', 'User', 'Time', 'Genre', 'Publish'][:step - 1], ' + ') || ' Effect'
+        array_to_string(['Movie', 'User', 'Time', 'Genre', 'Publish'][:step - 1], ' + ')
+            || ' Effect'
     ) || ' Model' AS method,
     0::DOUBLE AS lam, n, rmse
 FROM ladder
@@ -330,7 +334,9 @@ FROM dated GROUP BY factor, period
 
 _PLAIN_MODEL = f"{_STORED}, {_fit('model', 'facts', _at('0'))}"
 
-ITEM_EFFECTS = f"WITH {_PLAIN_MODEL} SELECT level AS item_id, n, effect, mu FROM model_item_id, mean"
+ITEM_EFFECTS = f"""
+WITH {_PLAIN_MODEL} SELECT level AS item_id, n, effect, mu FROM model_item_id, mean
+"""
 
 USER_EFFECTS = f"WITH {_PLAIN_MODEL} SELECT level AS user_id, n, effect FROM model_user_id"
 
@@ -349,7 +355,8 @@ scored AS ({_score("model", "test", _at("0"))})
 
 LAMBDA_SWEEP = f"""
 WITH {_study(tidy(RATED))}
-SELECT (lam * 4)::INT AS step, lam, rmse, rmse IS NOT NULL AND lam = (SELECT lam FROM chosen) AS best
+SELECT (lam * 4)::INT AS step, lam, rmse,
+    rmse IS NOT NULL AND lam = (SELECT lam FROM chosen) AS best
 FROM curve
 """
 
@@ -422,7 +429,8 @@ WITH {_STORED_MODEL}, candidates AS (
     FROM model_user_id, candidates, mean WHERE level IS NOT NULL
 )
 SELECT user_id,
-    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT AS position,
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT
+        AS position,
     item_id, prediction
 FROM pairs ANTI JOIN ratings USING (user_id, item_id)
 QUALIFY position <= 10

@@ -79,8 +79,8 @@ def catch_up(sink: AppendSink | TotalsSink) -> DataFrame:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
 ) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
     # Redeliveries may come at any time, so seen ids never expire and belong on disk rather than
     # the heap. A query copies the session's settings as it starts.
     with _starting:

@@ -37,7 +37,16 @@ _TITLES = [
     "Wide (１９９９)",
     "Éluné's \"Ledger\"  (2003)",
 ]
-_GENRES = [None, "", "Drama", "drama ", "Drama|Road", "Road|Drama", "Road|Road||Heist", "(unlisted)"]
+_GENRES = [
+    None,
+    "",
+    "Drama",
+    "drama ",
+    "Drama|Road",
+    "Road|Drama",
+    "Road|Road||Heist",
+    "(unlisted)",
+]
 _ODD_RATING_LINES = [
     "",
     "user::movie::rating::time",

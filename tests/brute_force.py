@@ -16,7 +16,7 @@ def effects(rows, factors, penalties, mu):
         for row, residual in zip(rows, residuals, strict=True):
             groups[row[factor]].append(residual)
         fitted[factor] = {level: sum(rs) / (len(rs) + penalty) for level, rs in groups.items()}
-        residuals = [r - fitted[factor][row[factor]] for row, r in zip(rows, residuals, strict=True)]
+        residuals = np.subtract(residuals, [fitted[factor][row[factor]] for row in rows]).tolist()
     return fitted
 
 
@@ -43,7 +43,8 @@ def logistic(x, y, weights):
     x, coefficients = np.column_stack([np.ones(len(x)), x]), np.zeros(x.shape[1] + 1)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ coefficients))
-        coefficients += np.linalg.solve(x.T * (weights * p * (1 - p)) @ x, x.T @ (weights * (y - p)))
+        hessian = x.T * (weights * p * (1 - p)) @ x
+        coefficients += np.linalg.solve(hessian, x.T @ (weights * (y - p)))
     return coefficients
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import nearest_week, utc_date, year_start
-from tallyfit.functions.draws import bootstrap_weights
+from tallyfit.functions.draws import bootstrap_count, bootstrap_weights
 from tallyfit.functions.literals import double, quoted, text
 from tallyfit.functions.numbers import finite
 from tallyfit.functions.titles import genre_names, title_name, title_year
@@ -46,7 +46,8 @@ def test_times_outside_the_calendar_have_no_week(spark):
 
 
 def test_year_zero_has_no_date(spark):
-    assert evaluate(spark, year_start("x"), "int", [1987, 0, None]) == [date(1987, 1, 1), None, None]
+    starts = evaluate(spark, year_start("x"), "int", [1987, 0, None])
+    assert starts == [date(1987, 1, 1), None, None]
 
 
 def test_utc_dates_change_at_utc_midnight(spark):
@@ -100,6 +101,14 @@ def test_bootstrap_weights_invert_the_poisson_distribution(spark):
     assert evaluate(spark, bootstrap_weights(20, "x", 25), "bigint", keys) == expected
 
 
+@pytest.mark.parametrize("rows", [0, 1, 40, 10**9])
+def test_bootstrap_counts_have_poisson_moments(spark, rows):
+    counts = spark.range(20_000).select(bootstrap_count(f"{rows}L", "id").alias("n"))
+    mean, variance = counts.agg(F.avg("n"), F.variance("n")).first()
+    assert mean == pytest.approx(rows, abs=4 * math.sqrt(rows / 20_000))
+    assert variance == pytest.approx(rows, rel=0.05)
+
+
 def test_literals_survive_sql(spark):
     values = [0.1 + 0.2, 5e-324, -math.inf, None, "it's \\ `odd`"]
     literals = [*map(double, values[:-1]), f"{text(values[-1])} AS {quoted(values[-1])}"]

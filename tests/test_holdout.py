@@ -29,7 +29,9 @@ def test_quotas_are_rounded_up_per_stratum(spark):
     assert held_keys(rows, 0.2, 20) == held_keys(rows.repartition(5), 0.2, 20) == expected
 
 
-@pytest.mark.parametrize(("count", "share", "quota"), [(100, 0.07, 7), (9, 1, 9), (10**5, 0.5, 50_000)])
+@pytest.mark.parametrize(
+    ("count", "share", "quota"), [(100, 0.07, 7), (9, 1, 9), (10**5, 0.5, 50_000)]
+)
 def test_quotas_are_exact(spark, count, share, quota):
     rows = spark.range(count).selectExpr("id", "1 AS stratum")
     assert held_keys(rows, share, 3) == lowest_digests(range(count), quota, 3)
@@ -57,9 +59,9 @@ def test_strata_lie_between_distinct_quartiles(spark, values, strata):
 
 def test_levels_need_not_be_known_together(spark):
     kept = [(1, 20, False), (3, 10, False), (None, 10, False)]
-    held = {(3, 20, True): False, (None, 20, True): False, (9, 10, True): True, (1, None, True): True}
-    rows = literal_table(spark, kept + list(held), "user int, item int, holdout boolean")
-    expected = [(*row, held.get(row, False)) for row in kept + list(held)]
+    known, unseen = [(3, 20, True), (None, 20, True)], [(9, 10, True), (1, None, True)]
+    rows = literal_table(spark, kept + known + unseen, "user int, item int, holdout boolean")
+    expected = [(*row, row in unseen) for row in kept + known + unseen]
     assert_same_rows(with_unseen(rows, ["user", "item"]), expected)
 
 

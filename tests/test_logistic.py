@@ -92,7 +92,7 @@ def test_new_visits_are_scored_alike_in_batch_and_stream(spark, awkward_dir, tmp
         elif any(known and value not in known for value, known in pairs):
             expected.append((visit, "unseen_level", None, None))
         else:
-            x = np.hstack([np.equal(value, known[1:]) if known else value for value, known in pairs])
+            x = np.hstack([np.equal(v, known[1:]) if known else v for v, known in pairs])
             p = float(probabilities(train.x, train.y, x))
             expected.append((visit, "scored", p, int(p >= 0.5)))
     assert {row[1] for row in expected} == {"incomplete", "unseen_level", "scored"}

@@ -152,7 +152,7 @@ def test_genre_clusters_are_tight_and_stable(spark, request, folder):
     assert all(len(clusters) == 1 for clusters in clusters_of.values())
 
     vocabulary = sorted(frozenset().union(*names.values()))
-    x = np.array([[name in names[item] for name in vocabulary] for item, n, _ in result if n], float)
+    x = np.array([[name in names[item] for name in vocabulary] for item, n, _ in result if n])
     used, own = np.unique([cluster for _, n, cluster in result if n], return_inverse=True)
     centres = np.array([x[own == cluster].mean(axis=0) for cluster in range(len(used))])
     distances = ((x[:, None] - centres) ** 2).sum(axis=2)

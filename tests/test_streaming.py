@@ -29,7 +29,9 @@ def landing_folder(data_dir, source):
     return data_dir / f"{source}.parquet", rows
 
 
-@pytest.mark.parametrize(("job", "source", "statement"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
 def test_a_stream_resumes_after_a_crash(spark, awkward_dir, tmp_path, job, source, statement):
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"
     landing, rows = landing_folder(data_dir, source)
