@@ -1,17 +1,23 @@
-"""The command line: run an end-to-end job on raw text files."""
+"""Run an end-to-end job on raw text files, or any query on a folder of Parquet tables."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from importlib import import_module
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.plans.exams import jobs as exam_jobs
 from tallyfit.plans.ratings import jobs as rating_jobs
-from tallyfit.session import start_session
+from tallyfit.session import session_builder
+from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.text_files import read_lines
 
+_QUERY_PACKAGES = ("tallyfit.plans.ratings", "tallyfit.plans.exams", "tallyfit.streaming")
+
 
 class Job(NamedTuple):
     """A job's function, its text inputs in order, and the table that is shown at the end."""
@@ -32,25 +38,67 @@ JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name and show its main table."""
+    """Run the command that the arguments name and show the first rows of its main table."""
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in find_queries().items():
+            print(f"{name:30}{_summary(query)}")
+        return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
-    spark = start_session(f"tallyfit {arguments.job}", arguments.master)
+    spark = session_builder(f"tallyfit {arguments.command}").getOrCreate()
+    run = _run_query if arguments.command == "query" else _run_job
+    run(spark, arguments).show(truncate=False)
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that turn ``(spark, data_dir)`` into a table, by name."""
+    queries = {}
+    for package in map(import_module, _QUERY_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            queries.update(inspect.getmembers(import_module(module.name), _is_query))
+    return dict(sorted(queries.items()))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    job = JOBS[arguments.command]
     lines = [read_lines(spark, getattr(arguments, name)) for name in job.inputs]
-    tables = job.run(*lines, arguments.output)
-    tables[job.shown].show(truncate=False)
-    print(f"Wrote {', '.join(tables)} to {arguments.output}")
+    return job.run(*lines, arguments.output)[job.shown]
+
+
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    query = find_queries()[arguments.name]
+    if "output_dir" in inspect.signature(query).parameters:
+        return query(spark, arguments.data, output_dir=arguments.output)
+    result = query(spark, arguments.data)
+    if arguments.output is None:
+        return result
+    return CommitFolder(spark, arguments.output).commit({arguments.name: result})[arguments.name]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
-    parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.run.__doc__.splitlines()[0].replace("`", ""))
+        command = commands.add_parser(name, help=_summary(job.run))
         for source in job.inputs:
             command.add_argument(f"--{source}", required=True, help="text file or folder of them")
         command.add_argument("--output", required=True, help="folder for the job's tables")
+    commands.add_parser("list", help="List the queries.")
+    query = commands.add_parser("query", help="Run an analysis, merge or stream by name.")
+    query.add_argument("name", choices=find_queries(), metavar="NAME", help="as shown by 'list'")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="folder to keep the result in, and to resume from")
     return parser
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("`", "")

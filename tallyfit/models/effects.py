@@ -194,49 +194,70 @@ def fit_grid(
     """Fit all candidates in one scan per factor; ``rows`` should be cheap to read again."""
     n, mean = rows.selectExpr("count(*)", f"avg({quoted(outcome)})").first()
     mu = mean if mu is None else mu
-    rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} - {double(mu)} AS _centred")
+    centred = f"{quoted(outcome)} - {double(mu)} AS _centred"
+    rows = rows.selectExpr(*map(quoted, factors), centred, "1L AS _copies")
     ledger = _add_up(stack_factors(rows, factors[:1], ["_centred"]), factors[:1], "1", ["_centred"])
     tables = {}
     for position, factor in enumerate(factors):
-        tables[factor] = ledger.narrowed_to(levels_of(ledger.frame, factor, ["n", "sums"]))
-        if position + 1 < len(factors):
-            ledger = _deduct(rows, ledger.frame, tables[factor], factors, position, candidates)
+        tables[factor] = table = ledger.narrowed_to(levels_of(ledger.frame, factor, ["n", "sums"]))
+        if factor == factors[-1]:
+            break
+        choices = _choices(candidates, position + 1)
+        if position == 0:
+            ledger = _open_ledger(rows, table, factors, choices)
+        else:
+            rows = _condensed(rows, factors[position:], ledger.rows, n)
+            ledger = _deduct(rows, table, factors[position:], choices, ledger.frame)
     return EffectsGrid(outcome, candidates, mu, n, tables)
 
 
+def _open_ledger(
+    rows: DataFrame, table: Measured, factors: Sequence[str], choices: Sequence[Penalties]
+) -> Measured:
+    """The ledger of all factors but the first: their outcomes less the first one's effects."""
+    first, *later = factors
+    matched = lookup(rows, table, [first])
+    if len(choices) > 2 and not table.fits_broadcast:
+        # The join has scattered the rows. Regroup them while they are narrow, or each would
+        # cross the next shuffle alone with a sum for every candidate.
+        matched = gather_by(matched, later[:1], like=rows)
+    amounts = [f"_centred - sums[0] / (n + {double(penalty)})" for (penalty,) in choices]
+    return _add_up(stack_factors(matched, later, ["_centred", "n", "sums"]), later, "1", amounts)
+
+
 def _deduct(
     rows: DataFrame,
-    ledger: DataFrame,
     table: Measured,
     factors: Sequence[str],
-    position: int,
-    candidates: Sequence[Penalties],
+    choices: Sequence[Penalties],
+    ledger: DataFrame,
 ) -> Measured:
-    """The ledger of the factors after ``position``, less the effects of the factor there."""
-    factor, *later = factors[position:]
-    before, after = _choices(candidates, position), _choices(candidates, position + 1)
-    matched = lookup(rows, table, [factor])
-    if len(after) > 2 * len(before) and not table.fits_broadcast:
-        # The join has scattered the rows. Regroup them while they are narrow, or each would
-        # cross the next shuffle alone with a sum for every candidate.
-        matched = gather_by(matched, later[:1], like=rows)
-    if position == 0:
-        # The first scan also opens the later factors' accounts with their counts and outcomes.
-        amounts = [f"_centred - sums[0] / (n + {double(penalty)})" for (penalty,) in after]
-        entries = stack_factors(matched, later, ["_centred", "n", "sums"])
-        return _add_up(entries, later, "1", amounts)
-
-    deductions = stack_factors(matched, later, ["n", "sums", "false AS carried"])
-    balances = ledger.where(f"factor != {text(factor)}").selectExpr(
-        "factor", *map(quoted, later), "n", "sums", "true AS carried"
+    """Take the effects of the first of the factors off the ledger of the others."""
+    settled, *later = factors
+    matched = lookup(rows, table, [settled])
+    deductions = stack_factors(matched, later, ["n", "sums", "_copies", "false AS carried"])
+    balances = ledger.where(f"factor != {text(settled)}").selectExpr(
+        "factor", *map(quoted, later), "n", "sums", "0L AS _copies", "true AS carried"
     )
+    slots = _choices(choices, len(choices[0]) - 1)
     amounts = [
-        f"sums[{before.index(choice[:-1])}] / IF(carried, 1, -(n + {double(choice[-1])}))"
-        for choice in after
+        f"sums[{slots.index(choice[:-1])}] * IF(carried, 1, -_copies / (n + {double(choice[-1])}))"
+        for choice in choices
     ]
     return _add_up(deductions.unionByName(balances), later, "IF(carried, n, 0)", amounts)
 
 
+def _condensed(rows: DataFrame, factors: Sequence[str], levels: int, n: int) -> DataFrame:
+    """Count the rows per combination of the factors, if their levels are few enough to gain."""
+    # Levels divide unevenly among the factors and most combinations never occur, so this bound
+    # is generous.
+    most_combinations = (levels / len(factors)) ** len(factors)
+    if most_combinations > 4 * n:
+        return rows
+    counts = rows.groupBy(*factors).agg(F.expr("sum(_copies) AS _copies"))
+    return stash(counts).frame if len(factors) > 2 else counts
+
+
 def _add_up(
     entries: DataFrame, factors: Sequence[str], count: str, amounts: Sequence[str]
 ) -> Measured:

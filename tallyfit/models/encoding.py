@@ -21,6 +21,11 @@ class Term(NamedTuple):
     level_no: int
     code: float | None
 
+    @property
+    def name(self) -> str:
+        """A readable name, such as "age" or "chest_pain[4]"."""
+        return self.feature if self.code is None else f"{self.feature}[{self.code:g}]"
+
     @property
     def sql(self) -> str:
         """The expression for the input."""

@@ -5,7 +5,7 @@ Items are ranked once and grouped into pages of 32 ranks. A user's history becom
 per page that it touches, and the recommendations are the first clear bits.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import anti_join, lookup, semi_join
@@ -31,7 +31,8 @@ def best_unseen_items(
     order = ["order", "item_id"]
     seen = seen.select("user_id", "item_id")
     best = items.orderBy(*order).limit(shortlist)
-    best = stash(best.withColumn("rank", F.row_number().over(Window.orderBy(*order)) - 1))
+    best = best.selectExpr("sort_array(collect_list(struct(order, item_id, score))) AS best")
+    best = stash(best.selectExpr("posexplode(best) AS (rank, item)").select("rank", "item.*"))
     picks = _first_unseen(users, seen, best, count)
     if best.rows < shortlist:
         return picks

@@ -30,11 +30,11 @@ def publish_model(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return model_dir
 
 
-def smooth_effects(model: EffectsModel) -> DataFrame:
-    """The dated week and year effects as ``value``, and the curve through them as ``smooth``."""
+def time_effect_series(model: EffectsModel) -> DataFrame:
+    """The week and year effects as series of ``factor``, ``period`` and ``value``."""
     weeks = model.tables["week"].frame.selectExpr("'week' AS factor", "week AS period", "effect")
     years = model.tables["year"].frame.select(F.lit("year"), year_start("year"), "effect")
-    return smooth(weeks.union(years).withColumnRenamed("effect", "value"))
+    return weeks.union(years).withColumnRenamed("effect", "value")
 
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def joint_ridge_effects(
 
 def smooth_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrunk week and release-year effects beside a smooth function of time through them."""
-    smoothed = smooth_effects(fit_stored_ratings(spark, data_dir))
+    smoothed = smooth(time_effect_series(fit_stored_ratings(spark, data_dir)))
     return smoothed.withColumnsRenamed({"value": "effect", "smooth": "smooth_effect"})
 
 

@@ -15,7 +15,7 @@ from tallyfit.plans.ratings.prepare import FACTORS
 from tallyfit.plans.ratings.splits import split_facts
 from tallyfit.session import run_together
 from tallyfit.sources.scratch import stash
-from tallyfit.sources.tables import literal_table
+from tallyfit.sources.tables import literal_table, spread
 
 # The names of the eight rows of the results table.
 METHODS = (
@@ -152,6 +152,7 @@ def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_factor_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shrinkage value per factor that no single change improves, beside the shared best."""
     train, test = train_and_test(split_facts(spark, data_dir))
+    train = stash(spread(train.select(*FACTORS, "rating"))).frame
     sweep = sweep_penalty(train, test, "rating", FACTORS)
     penalties, error = refine_penalties(train, test, sweep)
     shared = sweep.errors[sweep.best]

@@ -1,4 +1,4 @@
-"""Clusters of similar genre combinations, and a smaller rating model built on them."""
+"""Clusters of similar genre combinations, and rating models that share effects."""
 
 import math
 from functools import partial
@@ -6,20 +6,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.literals import double
 from tallyfit.functions.titles import genre_names
 from tallyfit.models.clusters import with_set_clusters
 from tallyfit.models.effects import EffectsModel, fit_grid
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.metrics import rmse
-from tallyfit.plans.ratings.effects import LAMBDA, smooth_effects
+from tallyfit.operators.smoothing import smooth
+from tallyfit.plans.ratings.effects import LAMBDA, time_effect_series
 from tallyfit.plans.ratings.evaluate import train_and_test
 from tallyfit.plans.ratings.splits import split_facts
 from tallyfit.session import run_together
 from tallyfit.sources.scratch import stash
 from tallyfit.sources.tables import literal_table, read_table
 
-# Both genre factors take the same place in the order; each model leaves one of them out.
-_FACTORS = ("item_id", "user_id", "week", "genres", "cluster", "year")
+_FACTORS = ("item_id", "user_id", "week", "cluster", "genres", "year")
+# A week's or year's effect on the smooth curve, or shrunk toward the curve in place of 0.
+_ON_CURVE = "coalesce(smooth, effect)"
+_TOWARD_CURVE = f"effect + coalesce(smooth, 0) * {double(LAMBDA)} / (n + {double(LAMBDA)})"
+# Each model's name, the genre factors that it has, and what becomes of its time effects.
+_MODELS = (
+    ("original", ("genres",), None),
+    ("smooth time", ("genres",), _ON_CURVE),
+    ("clustered genres", ("cluster",), None),
+    ("clustered genres and smooth time", ("cluster",), _ON_CURVE),
+    ("shrunk toward clusters and curves", ("cluster", "genres"), _TOWARD_CURVE),
+)
 
 
 def genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,39 +41,32 @@ def genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the shrunk model on test with three that have fewer free effects.
+    """Compare the shrunk model on test with models that share genre and time effects.
 
-    They share one effect per genre cluster, follow smooth curves over weeks and release years, or
-    do both. ``rmse_change`` is relative to the original, so a negative value is a gain.
+    Three of them have one effect per genre cluster, smooth curves over weeks and release years,
+    or both. The last keeps every level's own effect, but lets rare levels lean on their cluster
+    or curve. ``rmse_change`` is relative to the original, so a negative value is a gain.
     """
     facts, movies = run_together(
         spark, [partial(split_facts, spark, data_dir), partial(_clustered_movies, spark, data_dir)]
     )
     clusters = stash(movies.select("genres", "cluster").distinct())
     train, test = train_and_test(stash(lookup(facts, clusters, ["genres"])).frame)
-    candidates = [
-        tuple(math.inf if factor == omitted else LAMBDA for factor in _FACTORS)
-        for omitted in ("cluster", "genres")
-    ]
-    original, clustered = map(fit_grid(train, "rating", _FACTORS, candidates).model, candidates)
-
-    def assess(name: str, model: EffectsModel, genre_factor: str, smooth_time: bool) -> tuple:
-        scored = (_with_smooth_time(model) if smooth_time else model).transform(test)
-        n, error = scored.agg(F.count("*"), rmse("rating", "prediction_filled")).first()
-        return name, model.tables[genre_factor].frame.count(), smooth_time, n, error
-
-    variants = [
-        ("original", original, "genres", False),
-        ("smooth time", original, "genres", True),
-        ("clustered genres", clustered, "cluster", False),
-        ("clustered genres and smooth time", clustered, "cluster", True),
-    ]
-    rows = run_together(spark, [partial(assess, *variant) for variant in variants])
+    candidates = list(dict.fromkeys(_penalties(genre_factors) for _, genre_factors, _ in _MODELS))
+    grid = fit_grid(train, "rating", _FACTORS, candidates)
+
+    def assess(name: str, genre_factors: tuple[str, ...], time_effect: str | None) -> tuple:
+        model = grid.model(_penalties(genre_factors))
+        if time_effect:
+            model = _with_time_effects(model, time_effect)
+        scores = model.transform(test).agg(F.count("*"), rmse("rating", "prediction_filled"))
+        genre_effects = model.restricted_to(genre_factors).levels().count()
+        return name, genre_effects, time_effect is not None, *scores.first()
+
+    rows = run_together(spark, [partial(assess, *model) for model in _MODELS])
     schema = "model string, n_genre_effects bigint, smooth_time boolean, n bigint, rmse double"
-    original_error = rows[0][-1]
-    return literal_table(spark, rows, schema).withColumn(
-        "rmse_change", F.col("rmse") - original_error
-    )
+    change = f"rmse - {double(rows[0][-1])} AS rmse_change"
+    return literal_table(spark, rows, schema).selectExpr("*", change)
 
 
 def _clustered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +74,16 @@ def _clustered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_set_clusters(movies.withColumn("names", genre_names("genres")), "names")
 
 
-def _with_smooth_time(model: EffectsModel) -> EffectsModel:
-    """Put the week and year effects on their smooth curves; undated levels keep their own."""
-    curves = stash(smooth_effects(model)).frame
+def _penalties(genre_factors: tuple[str, ...]) -> tuple[float, ...]:
+    omitted = {"cluster", "genres"} - set(genre_factors)
+    return tuple(math.inf if factor in omitted else LAMBDA for factor in _FACTORS)
+
+
+def _with_time_effects(model: EffectsModel, time_effect: str) -> EffectsModel:
+    """Recompute the week and year effects from their curves; undated levels keep their own."""
+    curves = stash(smooth(time_effect_series(model))).frame
     for factor, level in (("week", "period"), ("year", "year(period)")):
         curve = curves.where(f"factor = '{factor}'").selectExpr(f"{level} AS {factor}", "smooth")
         effects = model.tables[factor].frame.join(curve, factor, "left")
-        model = model.with_effects(
-            factor, effects.selectExpr(factor, "n", "coalesce(smooth, effect) AS effect")
-        )
+        model = model.with_effects(factor, effects.selectExpr(factor, "n", f"{time_effect} effect"))
     return model

@@ -17,10 +17,18 @@ _CONCURRENT_JOBS = 8
 T = TypeVar("T")
 
 
-def start_session(app_name: str, master: str | None = None) -> SparkSession:
-    """Start a session for a job. Cluster settings are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return (builder.master(master) if master else builder).getOrCreate()
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs; the cluster's are left to the caller.
+
+    A fit is a long series of similar queries, so it gains from keeping their compiled code and
+    from not recording a Python call site for every column expression.
+    """
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+    )
 
 
 def broadcast_limit(spark: SparkSession) -> int:

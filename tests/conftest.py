@@ -3,22 +3,20 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tallyfit.session import BROADCAST_BYTES, TASK_ROWS
+from tallyfit.session import BROADCAST_BYTES, TASK_ROWS, session_builder
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("tallyfit-tests")
+        session_builder("tallyfit-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "2g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any dependence on the session time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

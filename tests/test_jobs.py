@@ -132,3 +132,14 @@ def test_the_diagnosis_report_has_all_its_tables(run, raw_dir):
     assert_same_rows(output.read("split_sizes"), [("train", len(train.y)), ("test", len(test.y))])
     assert output.read("raw_preview").count() == 6
     assert output.read("tree_nodes").where("node_id = 1").first().n == len(train.y)
+
+
+def test_queries_are_listed_and_run_by_name(spark, raw_dir, tmp_path, capsys):
+    main(["list"])
+    assert "rating_audit" in capsys.readouterr().out
+    main(["query", "rating_audit", f"--data={raw_dir}", f"--output={tmp_path}/audit"])
+    stored = CommitFolder(spark, f"{tmp_path}/audit").read("rating_audit")
+    assert_matches_sql(stored, rating_sql.RATING_AUDIT, raw_dir)
+
+    main(["query", "stream_weekly_means", f"--data={raw_dir}", f"--output={tmp_path}/weeks"])
+    assert (tmp_path / "weeks" / "checkpoint").is_dir()

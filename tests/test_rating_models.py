@@ -55,6 +55,15 @@ def test_a_grid_equals_separate_fits(six_ratings):
         assert errors[candidate] == pytest.approx(math.sqrt(squares.mean()))
 
 
+def test_rows_are_condensed_without_changing_the_effects(spark):
+    factors = ["a", "b", "c", "d"]
+    levels = [f"nullif(pmod(hash(id, '{f}'), 3), 0) AS {f}" for f in factors]
+    rows = spark.range(500).selectExpr(*levels, "double(id % 5) AS rating")
+    fitted = brute_force.effects(rows.toArrow().to_pylist(), factors, [2] * 4, 2)
+    expected = [(f, level and str(level), b) for f in factors for level, b in fitted[f].items()]
+    assert_same_rows(fit_effects(rows, "rating", factors, 2).levels().drop("n"), expected)
+
+
 def test_no_single_change_improves_the_tuned_lambdas(spark, awkward_dir):
     statement = f"FROM ({sql.TIDY_RATINGS}) JOIN ({sql.THREE_WAY_SPLIT}) USING (row_key)"
     rows = run_sql(statement, awkward_dir).to_pylist()

@@ -1,25 +1,19 @@
 """Every query that SQL can state returns what its statement does."""
 
-import inspect
-import pkgutil
-from importlib import import_module
-
 import pytest
 
+from tallyfit.cli import find_queries
+from tallyfit.plans.exams import sql as exam_sql
+from tallyfit.plans.ratings import sql as rating_sql
+from tallyfit.streaming import sql as stream_sql
 from tests.compare import assert_matches_sql
 
-
-def stated_queries(package_name):
-    """The package's query functions that have a constant of their name in its ``sql`` module."""
-    statements = vars(import_module(f"{package_name}.sql"))
-    for module in pkgutil.iter_modules(import_module(package_name).__path__, f"{package_name}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if function.__module__ == module.name and name[0] != "_" and name.upper() in statements:
-                yield name, (function, statements[name.upper()])
-
-
-PACKAGES = ("tallyfit.plans.ratings", "tallyfit.plans.exams", "tallyfit.streaming")
-QUERIES = dict(query for package in PACKAGES for query in stated_queries(package))
+STATEMENTS = vars(exam_sql) | vars(rating_sql) | vars(stream_sql)
+QUERIES = {
+    name: (query, STATEMENTS[name.upper()])
+    for name, query in find_queries().items()
+    if name.upper() in STATEMENTS
+}
 
 
 def check(spark, name, data_dir):
