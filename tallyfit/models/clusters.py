@@ -25,8 +25,8 @@ def with_set_clusters(
     """
     spark = rows.sparkSession
     sets = stash(rows.where(F.size(names) > 0).groupBy(names).count())
-    if sets.rows == 0:
-        return rows.withColumn("cluster", F.lit(None).cast("int"))
+    if sets.rows <= 1:
+        return rows.withColumn("cluster", F.when(F.size(names) > 0, 1))
     encoder = CountVectorizer(inputCol=names, outputCol="features", vocabSize=_MOST_NAMES + 1)
     encoding = encoder.fit(sets.frame)
     if len(encoding.vocabulary) > _MOST_NAMES:
@@ -35,7 +35,7 @@ def with_set_clusters(
     # The random starts follow the partitioning, so a fixed layout makes them repeatable.
     partitions = -(-sets.rows // task_rows(spark))
     laid_out = sets.frame.repartition(partitions, names).sortWithinPartitions(names)
-    vectors = encoding.transform(laid_out).checkpoint()
+    vectors = encoding.transform(laid_out).persist()
     attempts = (
         KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.0, seed=seed + start)
         for start in range(starts)
@@ -43,4 +43,6 @@ def with_set_clusters(
     fits = run_together(spark, [partial(attempt.fit, vectors) for attempt in attempts])
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = tightest.transform(vectors).select(names, F.expr("prediction + 1 AS cluster"))
-    return lookup(rows, stash(assigned), [names])
+    assigned = stash(assigned)
+    vectors.unpersist()
+    return lookup(rows, assigned, [names])

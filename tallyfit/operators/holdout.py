@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.draws import digest
@@ -95,19 +95,8 @@ def with_three_way_split(
 
 def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, str]:
     """Per stratum, a text that exactly its quota of digests do not exceed."""
-    # Digests are uniform, so the cutoff lies near this prefix. Measured from there, it falls
-    # where the order statistics have their finest buckets, which saves passes.
-    prefixes = 16**_PREFIX_DIGITS
-    expected, margin = int(share * prefixes), int(_LIKELY_MARGIN * prefixes)
-    low, high = max(expected - margin, 0), min(expected + margin, prefixes - 1)
-    # Digests far from it are not worth converting: they count as tied, which only the cutoff of
-    # a very small stratum can run into.
-    offset = F.expr(
-        f"CASE WHEN _digest > '{_last_digest(high)}' THEN {high + 1}L"
-        f" WHEN _digest <= '{_last_digest(low)}' THEN {low}L"
-        f" ELSE bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) END - {expected} AS offset"
-    )
-    offsets = hashed.select(F.col(stratum).alias("stratum"), "_digest", offset)
+    expected = int(share * 16**_PREFIX_DIGITS)
+    offsets = hashed.select(F.col(stratum).alias("stratum"), "_digest", _offset_from(expected))
 
     def last_in_and_first_out(count: int) -> tuple[int, int]:
         quota = math.ceil(share * count)
@@ -118,15 +107,34 @@ def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, s
     for (level,), ranked in found.items():
         quota, beyond = last_in_and_first_out(ranked.count)
         last = int(ranked.values[quota])
-        if ranked.values.get(beyond) == last:
+        if quota == ranked.count:
+            cutoffs[level] = _last_digest(16**_PREFIX_DIGITS - 1)
+        elif ranked.values[beyond] > last:
+            cutoffs[level] = _last_digest(expected + last)
+        else:
             members = offsets.where(F.equal_null("stratum", F.lit(level)))
             places_left = quota - members.where(f"offset < {last}").count()
             tied = members.where(f"offset = {last}").orderBy("_digest").take(places_left)
             cutoffs[level] = tied[-1]["_digest"]
-        else:
-            cutoffs[level] = _last_digest(expected + last)
     return cutoffs
 
 
+def _offset_from(expected: int) -> Column:
+    """A number that never falls as ``_digest`` rises, and is 0 at the ``expected`` prefix.
+
+    Digests are uniform, so the cutoff lies near there, where order statistics have their finest
+    buckets. Distant digests are not worth converting and count as tied, which only the cutoff of
+    a very small stratum can run into.
+    """
+    prefixes = 16**_PREFIX_DIGITS
+    margin = int(_LIKELY_MARGIN * prefixes)
+    low, high = max(expected - margin, 0), min(expected + margin, prefixes - 1)
+    return F.expr(
+        f"CASE WHEN _digest > '{_last_digest(high)}' THEN {high + 1}L"
+        f" WHEN _digest <= '{_last_digest(low)}' THEN {low}L"
+        f" ELSE bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) END - {expected} AS offset"
+    )
+
+
 def _last_digest(prefix: int) -> str:
     return f"{prefix:0{_PREFIX_DIGITS}x}".ljust(32, "f")

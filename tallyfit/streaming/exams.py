@@ -7,6 +7,7 @@ from tallyfit.plans.exams.logistic import publish_model
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import stream_table
+from tallyfit.streaming.redelivery import once_per_id
 from tallyfit.streaming.sinks import AppendSink, catch_up
 
 
@@ -16,7 +17,7 @@ def follow_intake(intake: DataFrame, model: LogisticModel, output_dir: str) -> A
     Predictions go to the partition ``status=scored``. The partitions ``status=incomplete`` and
     ``status=unseen_level`` are the quarantine, by reason. One commit covers all three.
     """
-    visits = intake.select("visit_id", *model.encoding.predictors).dropDuplicates(["visit_id"])
+    visits = once_per_id(intake.select("visit_id", *model.encoding.predictors), "visit_id")
     return AppendSink(model.transform(visits).drop("log_odds"), output_dir, ["status"])
 
 

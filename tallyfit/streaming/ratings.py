@@ -1,7 +1,6 @@
 """Tables that follow the raw rating files and the live feed.
 
-The feed delivers at least once and promises no bound on lateness, so events are deduplicated by
-id without a watermark: a late event always counts and a late copy never does.
+The feed delivers at least once and with no bound on lateness; every event counts exactly once.
 
 Where a stream is joined, ``past`` is a table of earlier events. It tells which users and movies
 are hot, should the catalogue or the model be too large to broadcast.
@@ -20,6 +19,7 @@ from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.delimited import parse_ratings
 from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import read_table, stream_table
+from tallyfit.streaming.redelivery import once_per_id
 from tallyfit.streaming.sinks import AppendSink, TotalsSink, catch_up
 
 
@@ -151,4 +151,4 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rated_once(feed: DataFrame, *columns: str) -> DataFrame:
-    return feed.where(finite("rating")).select("event_id", *columns).dropDuplicates(["event_id"])
+    return once_per_id(feed.where(finite("rating")).select("event_id", *columns), "event_id")

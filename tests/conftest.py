@@ -15,6 +15,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", "-Xms2g -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session time zone shows.

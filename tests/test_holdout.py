@@ -37,6 +37,13 @@ def test_quotas_are_exact(spark, count, share, quota):
     assert held_keys(rows, share, 3) == lowest_digests(range(count), quota, 3)
 
 
+def test_tiny_strata_give_their_one_row(spark):
+    strata = [[key] for key in range(8)] + [[8, 9, 10]]
+    rows = [(key, stratum) for stratum, keys in enumerate(strata) for key in keys]
+    expected = set().union(*(lowest_digests(keys, 1, 1) for keys in strata))
+    assert held_keys(literal_table(spark, rows, "id int, stratum int"), 0.1, 1) == expected
+
+
 def test_digests_that_share_their_prefix_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(holdout, "_PREFIX_DIGITS", 1)
     rows = spark.range(500).selectExpr("id", "1 AS stratum")

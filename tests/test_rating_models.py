@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tallyfit.models.clusters import with_set_clusters
 from tallyfit.models.effects import EffectsModel, fit_effects, fit_grid
 from tallyfit.models.recommend import best_unseen_items
 from tallyfit.models.ridge import fit_joint_ridge
@@ -170,6 +171,13 @@ def test_genre_clusters_are_tight_and_stable(spark, request, folder):
     assert to_own.sum() <= 0.7 * ((x - x.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("sets", [[["a"]], [["a"], ["a", "b"]]])
+def test_a_few_sets_get_a_cluster_each(spark, sets):
+    rows = literal_table(spark, [(names,) for names in [[], *sets, *sets]], "names array<string>")
+    clusters = {row.cluster for row in with_set_clusters(rows, "names").collect()}
+    assert clusters == {None, *range(1, len(sets) + 1)}
+
+
 def test_the_smaller_models_keep_up_with_the_original(spark, small_dir):
     rows = {row.model: row for row in clustered_genre_model(spark, small_dir).collect()}
     statement = f"SELECT n, rmse FROM ({sql.FACTOR_ABLATION}) WHERE omitted = 'none'"

@@ -62,7 +62,8 @@ def test_a_running_stream_quarantines_every_other_line(spark, awkward_dir, tmp_p
     assert_same_rows(quarantine, run_sql(statement, awkward_dir))
 
 
-def test_a_stream_leaves_the_session_settings_alone(spark, awkward_dir):
+def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, awkward_dir, tmp_path):
     before = dict(spark.conf.getAll)
-    ratings.stream_weekly_means(spark, awkward_dir)
+    ratings.stream_weekly_means(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert dict(spark.conf.getAll) == before
