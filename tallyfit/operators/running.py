@@ -17,6 +17,9 @@ def running_totals(
     size, each range is summed on its own, and only one subtotal per range is accumulated across
     the group. Group columns must not be null.
     """
+    if not groups:
+        whole = rows.withColumn("_group", F.lit(0))
+        return running_totals(whole, ["_group"], order, columns).drop("_group")
     ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranges = stash(ranges).frame
     group = Window.partitionBy(*groups)
