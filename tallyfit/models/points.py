@@ -80,4 +80,4 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _as_one_sample(points: DataFrame) -> DataFrame:
-    return points.selectExpr("features", "label", "n", "array(n) AS weights", "array(0L) held_out")
+    return points.withColumns({"weights": F.expr("array(n)"), "held_out": F.expr("array(0L)")})

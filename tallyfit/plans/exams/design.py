@@ -80,4 +80,6 @@ def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each training case occurs in each of the 25 resamples that all tuning shares."""
     train = spread(split_by_class(spark, data_dir).where("split = 'train'").select("row_key"))
     draws = train.select("row_key", F.posexplode(bootstrap_weights(SEED, "row_key", RESAMPLES)))
-    return draws.selectExpr("pos + 1 AS resample", "row_key", "col AS weight", "col = 0 out_of_bag")
+    return draws.selectExpr(
+        "pos + 1 AS resample", "row_key", "col AS weight", "col = 0 AS out_of_bag"
+    )

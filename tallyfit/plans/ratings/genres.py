@@ -84,6 +84,7 @@ def _with_time_effects(model: EffectsModel, time_effect: str) -> EffectsModel:
     curves = stash(smooth(time_effect_series(model))).frame
     for factor, level in (("week", "period"), ("year", "year(period)")):
         curve = curves.where(f"factor = '{factor}'").selectExpr(f"{level} AS {factor}", "smooth")
-        effects = model.tables[factor].frame.join(curve, factor, "left")
-        model = model.with_effects(factor, effects.selectExpr(factor, "n", f"{time_effect} effect"))
+        fitted = model.tables[factor].frame.join(curve, factor, "left")
+        effects = fitted.selectExpr(factor, "n", f"{time_effect} AS effect")
+        model = model.with_effects(factor, effects)
     return model

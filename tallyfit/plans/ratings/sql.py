@@ -1,7 +1,7 @@
 """The rating queries restated in plain DuckDB SQL, with no thought of scale.
 
-Each public constant is named after the query whose result it states, and expects the input tables
-as views under their names. The tests compare the two.
+A constant named after a query states that query's result, and expects the input tables as views
+under their names. The tests compare the two. The rest are fragments that the statements share.
 """
 
 _FACTORS = ("item_id", "user_id", "week", "genres", "year")

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfit.cli import find_queries
@@ -9,54 +11,54 @@ from tallyfit.streaming import sql as stream_sql
 from tests.compare import assert_matches_sql
 
 STATEMENTS = vars(exam_sql) | vars(rating_sql) | vars(stream_sql)
-QUERIES = {
-    name: (query, STATEMENTS[name.upper()])
-    for name, query in find_queries().items()
-    if name.upper() in STATEMENTS
-}
+QUERIES = {name: query for name, query in find_queries().items() if name.upper() in STATEMENTS}
+
+ON_SAMPLE_TABLES = ["rating_model_job", "recommend_movies", "knn_classify"]
+ON_EMPTY_TABLES = [
+    "rating_report_job",
+    "rating_audit",
+    "rating_overview",
+    "missing_cells",
+    "predictor_screening",
+    "knn_classify",
+    "stream_weekly_means",
+]
+WITHOUT_BROADCASTS = [
+    "lambda_sweep",
+    "append_new_ratings",
+    "upsert_latest_ratings",
+    "stream_tidy_ratings",
+    "stream_rmse_monitor",
+]
+CASES = [
+    *((name, "awkward_dir") for name in QUERIES),
+    *((name, "small_dir") for name in ON_SAMPLE_TABLES),
+    *((name, "empty_dir") for name in ON_EMPTY_TABLES),
+]
 
 
 def check(spark, name, data_dir):
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name.upper()], data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, checked side by side, as one tiny query leaves most cores idle."""
+    tests = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, folder): pool.submit(check, spark, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query_matches_its_statement(outcomes, name, folder):
+    outcomes[name, folder].result()
 
 
-@pytest.mark.parametrize("name", ["rating_model_job", "recommend_movies", "knn_classify"])
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "rating_report_job",
-        "rating_audit",
-        "rating_overview",
-        "missing_cells",
-        "predictor_screening",
-        "knn_classify",
-        "stream_weekly_means",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "lambda_sweep",
-        "append_new_ratings",
-        "upsert_latest_ratings",
-        "stream_tidy_ratings",
-        "stream_rmse_monitor",
-    ],
-)
+@pytest.mark.parametrize("name", WITHOUT_BROADCASTS)
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, set_limits, name):
     set_limits(broadcast_bytes=0, task_rows=2000)
     check(spark, name, awkward_dir)
