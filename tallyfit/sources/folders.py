@@ -31,3 +31,7 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def delete(self) -> None:
+        """Remove this folder with all that it holds."""
+        self._system.delete(self._path, True)

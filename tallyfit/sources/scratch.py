@@ -1,24 +1,49 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a table there cuts its lineage, outlives any executor, and tells how large it is, which
-is what decides between a broadcast and a shuffle later on.
+is what decides between a broadcast and a shuffle later on. A table lasts until it is released,
+or else until the application ends. Only tables that this process wrote can be released.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tallyfit.functions.literals import quoted
 from tallyfit.session import broadcast_limit
 from tallyfit.sources.folders import Folder
 
-_application_folders: dict[str, str] = {}
-_application_lock = threading.Lock()
+
+class _Ledger:
+    """What this process has written: a folder per application, its tables, and the open scopes."""
+
+    def __init__(self):
+        self.lock = threading.Lock()
+        self.folders: dict[str, str] = {}
+        self.tables: set[str] = set()
+        self.scopes: ContextVar[tuple[list, ...]] = ContextVar("scratch_scopes", default=())
+
+    def __reduce__(self):
+        """A task whose code refers to the ledger gets an empty one: it owns no table."""
+        return _Ledger, ()
+
+
+_ledger = _Ledger()
 
 
 @dataclass(frozen=True)
@@ -28,6 +53,7 @@ class Measured:
     frame: DataFrame
     rows: int
     size: int
+    path: str | None = None
 
     @property
     def fits_broadcast(self) -> bool:
@@ -38,6 +64,14 @@ class Measured:
         """The same bounds for a filter or a no wider projection of this table."""
         return replace(self, frame=frame)
 
+    def release(self) -> None:
+        """Delete the table if :func:`stash` wrote it. No plan may read it afterwards."""
+        with _ledger.lock:
+            if self.path not in _ledger.tables:
+                return
+            _ledger.tables.remove(self.path)
+        Folder(self.frame.sparkSession, self.path).delete()
+
 
 def measure(frame: DataFrame) -> Measured:
     """Measure a table that is cheap to read again, in one pass."""
@@ -50,18 +84,50 @@ def stash(frame: DataFrame) -> Measured:
     path = scratch_path(spark, "table")
     sizes = Observation()
     frame.observe(sizes, *_size_metrics(frame)).write.parquet(path)
-    return Measured(spark.read.schema(frame.schema).parquet(path), **sizes.get)
+    table = Measured(spark.read.schema(frame.schema).parquet(path), **sizes.get, path=path)
+    with _ledger.lock:
+        _ledger.tables.add(path)
+    for tables in _ledger.scopes.get():
+        tables.append(table)
+    return table
+
+
+def stash_result(build: Callable[..., DataFrame], *arguments) -> Measured:
+    """Stash ``build(*arguments)`` and release the tables that were stashed to compute it."""
+    with scratch_scope() as tables:
+        result = stash(build(*arguments))
+        tables.pop()
+    return result
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[Measured]]:
+    """List the tables that are stashed within the block, and release those left at its end."""
+    tables: list[Measured] = []
+    token = _ledger.scopes.set((*_ledger.scopes.get(), tables))
+    try:
+        yield tables
+    finally:
+        _ledger.scopes.reset(token)
+        for table in tables:
+            table.release()
+
+
+def live_tables() -> frozenset[str]:
+    """The paths of the stashed tables that have not been released."""
+    with _ledger.lock:
+        return frozenset(_ledger.tables)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder that lasts as long as the Spark application."""
     application = spark.sparkContext.applicationId
-    with _application_lock:
-        if application not in _application_folders:
+    with _ledger.lock:
+        if application not in _ledger.folders:
             folder = f"{_checkpoint_root(spark)}/tallyfit-{uuid.uuid4().hex}"
             Folder(spark, folder).create_temporary()
-            _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+            _ledger.folders[application] = folder
+    return f"{_ledger.folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -84,7 +150,7 @@ def _size_metrics(frame: DataFrame) -> list[Column]:
 def _variable_width(field: StructField) -> str | None:
     """SQL for the bytes that a value takes beyond its fixed eight."""
     name, kind = quoted(field.name), field.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"coalesce(octet_length({name}), 0)"
     if isinstance(kind, AtomicType):
         return None
