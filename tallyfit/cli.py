@@ -34,6 +34,7 @@ JOBS = {
     "ingest-exams": Job(exam_jobs.ingest_exams, ["exams"], "cases"),
     "diagnosis-models": Job(exam_jobs.train_diagnosis_models, ["exams"], "results"),
     "diagnosis-report": Job(exam_jobs.write_diagnosis_report, ["exams"], "results"),
+    "diagnosis-selection": Job(exam_jobs.select_diagnosis_model, ["exams"], "tuning"),
 }
 
 

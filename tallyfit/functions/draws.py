@@ -6,13 +6,13 @@ A draw depends only on the seed and the key, so it survives reruns, retries and
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import quoted
 
 _UNIFORM_STEPS = 2**32
-_MOST_SUMMED_ROWS = 1000
 # The smallest 32-bit draw that gives each weight from 1 up; no draw reaches a weight of 13.
 _POISSON_STARTS = [
     math.ceil(cumulative * _UNIFORM_STEPS)
@@ -45,21 +45,32 @@ def bootstrap_weights(seed: int, key: str, resamples: int) -> Column:
     return F.expr(f"transform({draws}, draw -> {_poisson_weight('draw')})")
 
 
-def bootstrap_count(count: str, identity: str) -> Column:
-    """How many of ``count`` equal rows a resample holds; ``identity`` is a hash that seeds it.
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
+    mixed = values.astype(np.uint64)
+    mixed ^= mixed >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
-    Both are SQL expressions. Many rows' weights are not summed but drawn as one normal value.
+
+def poisson_counts(means: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A Poisson count for each whole-numbered mean, which follows from its 64-bit key alone.
+
+    Poisson counts add up, so one is drawn by inversion for each power of two in a mean.
     """
-    draw = f"pmod(xxhash64({identity}, {{}}), {_UNIFORM_STEPS})"
-    rows = f"sequence(1, least({count}, {_MOST_SUMMED_ROWS}))"
-    draws = f"transform({rows}, row -> {draw.format('row')})"
-    radius, angle = (f"(({draw.format(part)} + 0.5D) / {_UNIFORM_STEPS})" for part in (1, 2))
-    normal = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
-    return F.expr(
-        f"CASE WHEN {count} = 0 THEN 0 WHEN {count} <= {_MOST_SUMMED_ROWS}"
-        f" THEN aggregate({draws}, 0L, (total, draw) -> total + {_poisson_weight('draw')})"
-        f" ELSE floor({count} + sqrt({count}) * {normal} + 0.5D) END"
-    )
+    counts = np.zeros(len(means), np.int64)
+    for bit in range(int(means.max(initial=0)).bit_length()):
+        mean, rows = 2**bit, np.flatnonzero((means >> bit) & 1)
+        # Counts further out are less likely than the smallest step of a uniform double.
+        margin = 9 * math.isqrt(mean) + 20
+        values = np.arange(max(mean - margin, 0), mean + margin)
+        cumulative = np.cumsum(np.cumprod(np.r_[1, mean / values[1:]]))
+        uniform = (mix(keys[rows] + bit) >> 11) / 2**53
+        counts[rows] += values[np.searchsorted(cumulative, uniform * cumulative[-1])]
+    return counts
 
 
 def _poisson_weight(draw: str) -> str:

@@ -11,26 +11,29 @@ from tallyfit.operators.joins import lookup
 from tallyfit.session import run_together, task_rows
 from tallyfit.sources.scratch import stash
 
-# Every centre has one coordinate per name and is sent to all executors.
-_MOST_NAMES = 2**20
-
 
 def with_set_clusters(
-    rows: DataFrame, names: str, clusters: int = 10, starts: int = 4, seed: int = 1
+    rows: DataFrame,
+    names: str,
+    clusters: int = 10,
+    starts: int = 4,
+    seed: int = 1,
+    most_names: int = 2**20,
 ) -> DataFrame:
     """Add ``cluster``, from 1, for a column of sorted arrays; an empty array gets null.
 
     Each distinct set is clustered once, as a 0/1 vector weighted by its rows. The tightest of
-    several random starts is kept.
+    several random starts is kept. Every centre has one coordinate per name and is sent to all
+    executors, so more than ``most_names`` different names raise an error.
     """
     spark = rows.sparkSession
     sets = stash(rows.where(F.size(names) > 0).groupBy(names).count())
     if sets.rows <= 1:
         return rows.withColumn("cluster", F.when(F.size(names) > 0, 1))
-    encoder = CountVectorizer(inputCol=names, outputCol="features", vocabSize=_MOST_NAMES + 1)
+    encoder = CountVectorizer(inputCol=names, outputCol="features", vocabSize=most_names + 1)
     encoding = encoder.fit(sets.frame)
-    if len(encoding.vocabulary) > _MOST_NAMES:
-        raise ValueError(f"{names} holds more than {_MOST_NAMES} different names")
+    if len(encoding.vocabulary) > most_names:
+        raise ValueError(f"{names} holds more than {most_names} different names")
 
     # The random starts follow the partitioning, so a fixed layout makes them repeatable.
     partitions = -(-sets.rows // task_rows(spark))

@@ -4,14 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, double, quoted
 from tallyfit.functions.numbers import finite_sql
-
-# Every level becomes a model input, so columns with more than this in all are not categorical.
-MOST_LEVELS = 2000
+from tallyfit.sources.tables import literal_table
 
 
 class Term(NamedTuple):
@@ -72,16 +70,31 @@ class Encoding:
             f" WHEN {' AND '.join(['true', *known])} THEN 'scored' ELSE 'unseen_level' END"
         )
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per predictor with its ``codes``, which are null for a numeric one."""
+        rows = [(i, name, self.levels.get(name)) for i, name in enumerate(self.predictors)]
+        return literal_table(spark, rows, "position int, feature string, codes array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Encoding":
+        """The encoding that :meth:`as_table` describes."""
+        rows = sorted(table.collect())
+        levels = {row.feature: row.codes for row in rows if row.codes is not None}
+        return cls([row.feature for row in rows], levels)
+
 
 def learn_encoding(
-    rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str]
+    rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str], most_levels: int = 2000
 ) -> Encoding:
-    """Find the codes of those predictors that are categorical, in ascending order."""
+    """Find the codes of those predictors that are categorical, in ascending order.
+
+    Every level becomes a model input, so more than ``most_levels`` in all raise an error.
+    """
     names = [name for name in predictors if name in categorical]
     found = []
     if names:
-        found = rows.unpivot([], names, "feature", "code").distinct().take(MOST_LEVELS + 1)
-    if len(found) > MOST_LEVELS:
-        raise ValueError(f"{', '.join(names)} have more than {MOST_LEVELS} levels between them")
+        found = rows.unpivot([], names, "feature", "code").distinct().take(most_levels + 1)
+    if len(found) > most_levels:
+        raise ValueError(f"{', '.join(names)} have more than {most_levels} levels between them")
     levels = {name: sorted(row.code for row in found if row.feature == name) for name in names}
     return Encoding(predictors, levels)

@@ -38,6 +38,13 @@ class Points:
         """The same points with one sample, which holds every row once."""
         return Points(_as_one_sample(self.frame), self.rows, self.inputs, 1)
 
+    def with_whole(self) -> "Points":
+        """The same points with one more sample at the end, which holds every row once."""
+        frame = self.frame.withColumns(
+            {"weights": F.expr("weights || array(n)"), "held_out": F.expr("held_out || array(0L)")}
+        )
+        return Points(frame, self.rows, self.inputs, self.samples + 1)
+
     def by_sample(self) -> DataFrame:
         """One row per ``sample``, from 1, and point, with counts in place of the label.
 

@@ -1,13 +1,13 @@
 """Job output as numbered folders of Parquet tables.
 
-A commit counts only once its marker file exists, and nothing is overwritten, renamed or deleted.
+A commit counts only once its marker file exists, and nothing is overwritten or renamed.
 Readers therefore see all tables of a run or none, also on object stores, and a job that stopped
 half way is simply run again. One job writes to a folder at a time.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +25,33 @@ class CommitFolder:
 
     spark: SparkSession
     path: str
+    _written: list[str] = field(default_factory=list, init=False, compare=False)
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the tables as one new commit and return them as they were stored."""
+    def commit(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
+        """Write the tables as one new commit and return them as they were stored.
+
+        ``partition_by`` names, for some of the tables, a column to divide their files by.
+        """
         last = max((int(name.removeprefix(_PREFIX)) for name in self._attempts()), default=0)
         commit = f"{_PREFIX}{last + 1:08d}"
         paths = {name: self.table_path(name, commit) for name in tables}
-        run_together(self.spark, [partial(_write, tables[name], paths[name]) for name in tables])
+        columns = partition_by or {}
+        writes = [partial(_write, tables[name], paths[name], columns.get(name)) for name in tables]
+        run_together(self.spark, writes)
+        self._written.append(commit)
         Folder(self.spark, self.path).touch(f"{commit}/{_MARKER}")
         return {
             name: self.spark.read.schema(table.schema).parquet(paths[name])
             for name, table in tables.items()
         }
 
+    def expire_before(self, oldest: str) -> None:
+        """Delete the commits before ``oldest`` that this very object wrote, and no others."""
+        while self._written and self._written[0] < oldest:
+            Folder(self.spark, f"{self.path}/{self._written.pop(0)}").delete()
+
     def history(self) -> Iterator[str]:
         """The names of the finished commits, newest first."""
         folder = Folder(self.spark, self.path)
@@ -70,6 +84,6 @@ class CommitFolder:
         return [name for name in names if re.fullmatch(f"{_PREFIX}[0-9]{{8}}", name)]
 
 
-def _write(table: DataFrame, path: str) -> None:
+def _write(table: DataFrame, path: str, partition_by: str | None) -> None:
     """Write a table; a handful of literal rows stays in one file and in order."""
-    (table.coalesce(1) if table.isLocal() else table).write.parquet(path)
+    (table.coalesce(1) if table.isLocal() else table).write.parquet(path, partitionBy=partition_by)

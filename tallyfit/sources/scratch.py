@@ -5,10 +5,11 @@ is what decides between a broadcast and a shuffle later on. A table lasts until
 or else until the application ends. Only tables that this process wrote can be released.
 """
 
+import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -34,9 +35,9 @@ class _Ledger:
 
     def __init__(self):
         self.lock = threading.Lock()
-        self.folders: dict[str, str] = {}
+        self.folders: dict[tuple[str, str], str] = {}
         self.tables: set[str] = set()
-        self.scopes: ContextVar[tuple[list, ...]] = ContextVar("scratch_scopes", default=())
+        self.scopes: ContextVar[tuple[Scope, ...]] = ContextVar("scratch_scopes", default=())
 
     def __reduce__(self):
         """A task whose code refers to the ledger gets an empty one: it owns no table."""
@@ -78,38 +79,51 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(frame, *frame.agg(*_size_metrics(frame)).first())
 
 
-def stash(frame: DataFrame) -> Measured:
+def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> Measured:
     """Write a table to the scratch folder, measuring it on the way, and read it back."""
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     sizes = Observation()
-    frame.observe(sizes, *_size_metrics(frame)).write.parquet(path)
-    table = Measured(spark.read.schema(frame.schema).parquet(path), **sizes.get, path=path)
+    frame.observe(sizes, *_size_metrics(frame)).write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    if partition_by:
+        stored = stored.selectExpr(*map(quoted, frame.columns))
+    table = Measured(stored, **sizes.get, path=path)
     with _ledger.lock:
         _ledger.tables.add(path)
-    for tables in _ledger.scopes.get():
-        tables.append(table)
+    for scope in _ledger.scopes.get():
+        scope.tables[path] = table
     return table
 
 
 def stash_result(build: Callable[..., DataFrame], *arguments) -> Measured:
     """Stash ``build(*arguments)`` and release the tables that were stashed to compute it."""
-    with scratch_scope() as tables:
-        result = stash(build(*arguments))
-        tables.pop()
-    return result
+    with scratch_scope() as scope:
+        return scope.keep(stash(build(*arguments)))
+
+
+class Scope:
+    """The tables stashed so far within a :func:`scratch_scope`, by path."""
+
+    def __init__(self):
+        self.tables: dict[str, Measured] = {}
+
+    def keep(self, table: Measured) -> Measured:
+        """Let a table outlive this scope, though not any scope around it."""
+        self.tables.pop(table.path, None)
+        return table
 
 
 @contextmanager
-def scratch_scope() -> Iterator[list[Measured]]:
-    """List the tables that are stashed within the block, and release those left at its end."""
-    tables: list[Measured] = []
-    token = _ledger.scopes.set((*_ledger.scopes.get(), tables))
+def scratch_scope() -> Iterator[Scope]:
+    """Release the tables that are stashed within the block at its end, unless they are kept."""
+    scope = Scope()
+    token = _ledger.scopes.set((*_ledger.scopes.get(), scope))
     try:
-        yield tables
+        yield scope
     finally:
         _ledger.scopes.reset(token)
-        for table in tables:
+        for table in scope.tables.values():
             table.release()
 
 
@@ -121,13 +135,14 @@ def live_tables() -> frozenset[str]:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder that lasts as long as the Spark application."""
-    application = spark.sparkContext.applicationId
+    root = _checkpoint_root(spark)
+    place = (spark.sparkContext.applicationId, root)
     with _ledger.lock:
-        if application not in _ledger.folders:
-            folder = f"{_checkpoint_root(spark)}/tallyfit-{uuid.uuid4().hex}"
+        if place not in _ledger.folders:
+            folder = f"{root}/tallyfit-{uuid.uuid4().hex}"
             Folder(spark, folder).create_temporary()
-            _ledger.folders[application] = folder
-    return f"{_ledger.folders[application]}/{label}-{uuid.uuid4().hex}"
+            _ledger.folders[place] = folder
+    return f"{_ledger.folders[place]}/{label}-{uuid.uuid4().hex}"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -137,14 +152,17 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
-    return context.getCheckpointDir()
+    return f"file://{os.path.abspath(tempfile.gettempdir())}"
 
 
-def _size_metrics(frame: DataFrame) -> list[Column]:
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for an upper bound on the uncompressed size of a row."""
     fields = frame.schema.fields
-    widths = [f"{8 * (len(fields) + 1)}L", *filter(None, map(_variable_width, fields))]
-    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size")]
+    return " + ".join([f"{8 * (len(fields) + 1)}L", *filter(None, map(_variable_width, fields))])
+
+
+def _size_metrics(frame: DataFrame) -> list[Column]:
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes(frame)}), 0) AS size")]
 
 
 def _variable_width(field: StructField) -> str | None:

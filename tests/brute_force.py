@@ -48,9 +48,11 @@ def logistic(x, y, weights):
     return coefficients
 
 
-def votes(x, y, weights, query, ks):
+def votes(x, y, weights, query, ks, decimals=None):
     """For each k, the weight of the query's neighbours and of the positive ones."""
-    distances = ((x - query) ** 2).sum(axis=1).round(6)
+    distances = ((x - query) ** 2).sum(axis=1)
+    if decimals is not None:
+        distances = distances.round(decimals)
     _, ring = np.unique(distances, return_inverse=True)
     total, positive = (np.cumsum(np.bincount(ring, w)) for w in (weights, weights * y))
     last = np.minimum(np.searchsorted(total, ks), len(total) - 1)

@@ -8,6 +8,12 @@ from tallyfit.session import BROADCAST_BYTES, TASK_ROWS, session_builder
 from tests import awkward
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -29,12 +35,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

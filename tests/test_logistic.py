@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from tallyfit.models.encoding import MOST_LEVELS, Encoding, learn_encoding
+from tallyfit.models.encoding import Encoding, learn_encoding
 from tallyfit.models.logistic import LogisticModel, fit_logistic
 from tallyfit.models.points import collapse
 from tallyfit.plans.exams import logistic
@@ -124,4 +124,4 @@ def test_a_single_level_gives_no_input(spark):
 
 def test_an_identifier_is_refused_as_a_category(spark):
     with pytest.raises(ValueError, match="levels"):
-        learn_encoding(spark.range(MOST_LEVELS + 1), ["id"], ["id"])
+        learn_encoding(spark.range(2001), ["id"], ["id"])

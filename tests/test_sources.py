@@ -2,13 +2,17 @@
 
 import gzip
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyfit.session import run_together
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.delimited import DECIMAL, Field, parse_fields, split_fixed
-from tallyfit.sources.scratch import measure, stash
+from tallyfit.sources.folders import Folder
+from tallyfit.sources.scratch import live_tables, measure, scratch_scope, stash
 from tallyfit.sources.tables import literal_table
 from tallyfit.sources.text_files import read_lines
 from tests.compare import assert_same_rows, tuples
@@ -36,13 +40,27 @@ def test_the_last_fixed_field_keeps_the_remainder(spark):
     assert tuples(fields) == [("2", "A", "B (2001)::Comedy"), ("3", '"Short', "")]
 
 
-def test_a_stashed_table_lies_in_the_checkpoint_folder(spark):
-    stashed = stash(spark.range(5))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in path for path in stashed.frame.inputFiles())
+def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    stashed = stash(session.range(5))
+    assert all(str(tmp_path) in path for path in stashed.frame.inputFiles())
     assert stashed.rows == stashed.frame.count() == 5
 
 
+def test_a_scope_releases_only_what_it_wrote_and_does_not_keep(spark, tmp_path):
+    earlier, before = stash(spark.range(1)), live_tables()
+    with scratch_scope() as scope:
+        [passing] = run_together(spark, [lambda: stash(spark.range(2))])
+        kept = scope.keep(stash(passing.frame))
+    assert live_tables() == before | {kept.path}
+    assert Folder(spark, passing.path).names() == []
+    assert (earlier.frame.count(), kept.frame.count()) == (1, 2)
+    replace(kept, path=str(tmp_path)).release()
+    assert tmp_path.is_dir()
+
+
 def test_long_values_count_against_the_broadcast_limit(spark, set_limits):
     set_limits(broadcast_bytes=5000)
     rows = spark.range(10)
