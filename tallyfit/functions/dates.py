@@ -10,21 +10,16 @@ _WEEK = 7 * _DAY
 # Epoch day 0 is a Thursday, so the first Sunday is day 3 and its week opens half a day before 0.
 _FIRST_SUNDAY = 3
 _LEAD = _DAY // 2
-# Epoch days of 0001-01-07 and 9999-12-26, the first and last Sunday that a date can hold.
-_SUNDAYS = (-719_156, 2_932_891)
 
 
 def nearest_week(epoch_seconds: str) -> Column:
     """The date of the nearest Sunday 00:00 UTC; Wednesday noon goes to the later one.
 
-    Times outside the years 1 to 9999 give null, so there are at most 521,722 weeks.
+    It is null only for a null time, or if the days since 1970 do not fit the 32 bits of a date.
     """
     seconds = f"double({quoted(epoch_seconds)})"
     day = f"floor(({seconds} + {_LEAD}) / {_WEEK}) * 7 + {_FIRST_SUNDAY}"
-    return F.expr(
-        f"CASE WHEN {day} BETWEEN {_SUNDAYS[0]} AND {_SUNDAYS[1]}"
-        f" THEN date_from_unix_date(int({day})) END"
-    )
+    return F.expr(f"date_from_unix_date(try_cast({day} AS int))")
 
 
 def year_start(year: str) -> Column:

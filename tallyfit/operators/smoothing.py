@@ -1,8 +1,8 @@
 """Smooth curves through calendar series.
 
 A series table has ``factor``, ``period`` and ``value``, with one row per week or year of each
-factor. Spark does the aggregation that leads there; a series itself is bounded by the calendar
-and does not grow with the data, so each one is smoothed in a task.
+factor. Curves are computed by :mod:`tallyfit.operators.local_regression`, across the cluster. A
+confidence band needs a series in one task, and takes linear time there unless it is short.
 """
 
 import math
@@ -10,37 +10,38 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfit.operators.local_regression import SPAN, local_quadratic
+from tallyfit.sources.scratch import stash
 
-SPAN = 0.75
 # From this many observations on, confidence bands come from a spline instead of local regression.
 SPLINE_FROM = 1000
 
 _SPLINE_KNOTS = 10
 _SPLINE_PENALTIES = np.logspace(-10, 6, 161)
-_MATRIX_CELLS = 2**20
 
 
 def trend(series: DataFrame, points: int = 80) -> DataFrame:
     """The local quadratic regression at evenly spaced days ``x`` across each series."""
-
-    def fit(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
-        days, values = _in_order(observed)
-        grid = _grid(key, days, points)
-        return grid.assign(trend=_loess(days, values, grid["x"].to_numpy()))
-
-    return _by_factor(series).applyInPandas(fit, "factor string, point int, x double, trend double")
+    observed = stash(_observed(series)).frame
+    grid = (
+        observed.groupBy("factor")
+        .agg(F.expr("double(min(day)) AS first"), F.expr("double(max(day)) AS last"))
+        .where("first < last")
+        .selectExpr("*", f"explode(sequence(1, {points})) AS point")
+        .selectExpr("factor", "point", f"first + (last - first) * (point - 1) / {points - 1} AS x")
+    )
+    return local_quadratic(observed, stash(grid).frame).withColumnRenamed("fitted", "trend")
 
 
 def smooth(series: DataFrame) -> DataFrame:
     """The dated rows of the series, with the local quadratic regression there as ``smooth``."""
-
-    def fit(observed: pd.DataFrame) -> pd.DataFrame:
-        return observed.assign(smooth=_loess(*_in_order(observed), observed["day"].to_numpy(float)))
-
-    schema = "factor string, day int, value double, smooth double"
-    fitted = _by_factor(series).applyInPandas(fit, schema)
-    return fitted.selectExpr("factor", "date_from_unix_date(day) AS period", "value", "smooth")
+    observed = stash(_observed(series)).frame
+    return local_quadratic(observed, observed.selectExpr("*", "double(day) AS x")).selectExpr(
+        "factor", "date_from_unix_date(day) AS period", "value", "fitted AS smooth"
+    )
 
 
 def trend_with_band(series: DataFrame, points: int = 80, level: float = 0.95) -> DataFrame:
@@ -61,16 +62,16 @@ def trend_with_band(series: DataFrame, points: int = 80, level: float = 0.95) ->
             method=method, trend=curve, std_error=error, lower=curve - margin, upper=curve + margin
         )
 
-    return _by_factor(series).applyInPandas(
-        fit,
+    schema = (
         "factor string, point int, x double, method string,"
-        " trend double, std_error double, lower double, upper double",
+        " trend double, std_error double, lower double, upper double"
     )
+    return _observed(series).groupBy("factor").applyInPandas(fit, schema)
 
 
-def _by_factor(series: DataFrame) -> GroupedData:
+def _observed(series: DataFrame) -> DataFrame:
     dated = series.where("period IS NOT NULL")
-    return dated.selectExpr("factor", "unix_date(period) AS day", "value").groupBy("factor")
+    return dated.selectExpr("factor", "unix_date(period) AS day", "value")
 
 
 def _in_order(observed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +86,6 @@ def _grid(key: tuple, days: np.ndarray, points: int) -> pd.DataFrame:
     return pd.DataFrame({"factor": key[0], "point": steps + 1, "x": x})
 
 
-def _loess(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
-    batches = np.array_split(at, 1 + len(at) * len(x) // _MATRIX_CELLS)
-    return np.concatenate([_loess_weights(x, batch) @ y for batch in batches])
-
-
 def _loess_weights(x: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The matrix that maps observed values to the curve at ``at`` (Cleveland, 1979).
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import nearest_week, year_start
 from tallyfit.functions.literals import array, double
+from tallyfit.functions.numbers import finite
 from tallyfit.operators.distributions import histogram
 from tallyfit.operators.levels import coverage, level_means, level_text, summarize_means
 from tallyfit.operators.smoothing import trend, trend_with_band
 from tallyfit.plans.ratings.prepare import FACTORS, stored_facts, stored_ratings
+from tallyfit.sources.tables import read_table
 
 HISTOGRAM_FACTORS = ("item_id", "user_id", "genres")
 TIME_FACTORS = ("week", "year")
@@ -85,6 +87,13 @@ def trend_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_with_band(mean_series(spark, data_dir).withColumnRenamed("mean_rating", "value"))
 
 
+def archive_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend of the viewer panel's weekly mean ratings over the decades, with its 95% band."""
+    rated = read_table(spark, data_dir, "rating_archive").where(finite("rating"))
+    weeks = rated.groupBy(F.lit("week").alias("factor"), nearest_week("ts").alias("period"))
+    return trend_with_band(weeks.agg(F.avg("rating").alias("value"))).drop("factor")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of users and movies per week and overall, from mergeable sketches."""
     ids = _DISTINCT_COUNTS.values()

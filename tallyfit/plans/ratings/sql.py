@@ -11,7 +11,7 @@ DECIMAL_PATTERN = r"'-?([0-9]+\.?[0-9]*|\.[0-9]+)'"
 _TITLE = r"'(?s)^(.*) \(([0-9]{4})\) *$'"
 _NAME = f"CASE WHEN regexp_matches(title, {_TITLE}) THEN regexp_extract(title, {_TITLE}, 1) END"
 _YEAR = f"try_cast(regexp_extract(title, {_TITLE}, 2) AS INTEGER)"
-WEEK = "DATE '1970-01-04' + CAST(floor((ts + 43200) / 604800) * 7 AS INTEGER)"
+WEEK = "DATE '1970-01-01' + try_cast(floor((ts::DOUBLE + 43200) / 604800) * 7 + 3 AS INTEGER)"
 
 RATED = "SELECT * FROM ratings WHERE isfinite(rating)"
 RATED_EVENTS = "SELECT DISTINCT * FROM rating_feed WHERE isfinite(rating)"

@@ -35,6 +35,7 @@ _LINES = "line_no bigint, line string"
 
 SCHEMAS = {
     "ratings": f"row_key bigint, {_RATING}",
+    "rating_archive": f"row_key bigint, {_RATING}",
     "rating_feed": f"event_id bigint, {_RATING}, received_at timestamp",
     "rating_lines": _LINES,
     "movies": _MOVIE,

@@ -102,7 +102,7 @@ def write_table(path, name, rows):
 
 
 def tables():
-    """The rows of all nine input tables, the same on every call."""
+    """The rows of all ten input tables, the same on every call."""
     rng = random.Random(7)
     ratings = [_rating(rng) for _ in range(600)] + [(3, 1, 4.0, _WEDNESDAY_NOON)] * 300
     events = [_rating(rng) for _ in range(150)] + ratings[:20] + [(99, 1, 2.0, None)] * 2
@@ -119,6 +119,7 @@ def tables():
     visits = _keyed([(*visit, _MIDNIGHT) for visit in visits + [(None, *visits[0][1:])]])
     return {
         "ratings": _keyed(ratings),
+        "rating_archive": _keyed(ratings[::2]),
         "rating_feed": feed + feed[::7],
         "rating_lines": _lines(_ODD_RATING_LINES, ratings, "::"),
         "movies": movies,

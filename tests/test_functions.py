@@ -4,11 +4,12 @@ import hashlib
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import nearest_week, utc_date, year_start
-from tallyfit.functions.draws import bootstrap_count, bootstrap_weights
+from tallyfit.functions.draws import bootstrap_weights, mix, poisson_counts
 from tallyfit.functions.literals import double, quoted, text
 from tallyfit.functions.numbers import finite
 from tallyfit.functions.titles import genre_names, title_name, title_year
@@ -33,16 +34,19 @@ def test_weeks_change_on_wednesday_noon(spark):
     assert evaluate(spark, nearest_week("x"), "bigint", cases) == list(cases.values())
 
 
-def test_times_outside_the_calendar_have_no_week(spark):
+def test_every_time_has_a_week_as_far_as_dates_reach(spark):
     cases = {
-        -62_135_078_400: date(1, 1, 7),
-        -62_135_596_800: None,
-        253_401_782_400: date(9999, 12, 26),
-        253_402_300_799: None,
+        -62_135_078_400: "0001-01-07",
+        -62_135_596_800: "0000-12-31",
+        253_402_300_799: "+10000-01-02",
+        1_567_879_049_000: "+51654-02-08",
+        86_400 * (2**31 - 6): "+5881580-07-06",
+        86_400 * (2**31 + 1): None,
         2**63 - 1: None,
         -(2**63): None,
     }
-    assert evaluate(spark, nearest_week("x"), "bigint", cases) == list(cases.values())
+    weeks = evaluate(spark, nearest_week("x").cast("string"), "bigint", cases)
+    assert weeks == list(cases.values())
 
 
 def test_year_zero_has_no_date(spark):
@@ -102,9 +106,10 @@ def test_bootstrap_weights_invert_the_poisson_distribution(spark):
 
 
 @pytest.mark.parametrize("rows", [0, 1, 40, 10**9])
-def test_bootstrap_counts_have_poisson_moments(spark, rows):
-    counts = spark.range(20_000).select(bootstrap_count(f"{rows}L", "id").alias("n"))
-    mean, variance = counts.agg(F.avg("n"), F.variance("n")).first()
+def test_bootstrap_counts_have_poisson_moments(rows):
+    counts = poisson_counts(np.full(20_000, rows), mix(np.arange(20_000)))
+    mean, variance = counts.mean(), counts.var()
+    assert np.mean(counts == 0) == pytest.approx(math.exp(-rows), abs=0.01)
     assert mean == pytest.approx(rows, abs=4 * math.sqrt(rows / 20_000))
     assert variance == pytest.approx(rows, rel=0.05)
 

@@ -8,7 +8,11 @@ import pytest
 from tallyfit.operators.smoothing import smooth, trend, trend_with_band
 from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.effects import smooth_time_effects
-from tallyfit.plans.ratings.explore import smooth_trends, trend_confidence_bands
+from tallyfit.plans.ratings.explore import (
+    archive_trend_bands,
+    smooth_trends,
+    trend_confidence_bands,
+)
 from tallyfit.sources.tables import literal_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -33,6 +37,24 @@ def test_a_quadratic_is_reproduced(spark):
     assert curve["trend"].tolist() == pytest.approx(parabola(curve["x"]), abs=1e-8)
 
 
+def test_a_long_series_with_far_off_weeks(spark):
+    days = np.r_[-(2**31) + 5, np.arange(-10_000, 10_000) * 7, 18_146_747, 18_146_754]
+    values = np.sin(days / 9000) + np.random.default_rng(3).normal(0, 0.1, len(days))
+    pairs = zip(days.tolist(), values.tolist(), strict=True)
+    rows = literal_table(spark, pairs, "d int, value double")
+    smoothed = smooth(rows.selectExpr("'a' AS factor", "date_from_unix_date(d) AS period", "value"))
+    fitted = dict(smoothed.selectExpr("unix_date(period)", "smooth").collect())
+    assert len(fitted) == len(days)
+    for day in [*days[1::997].tolist(), 18_146_747]:
+        assert fitted[day] == pytest.approx(brute_force.loess(days, values, day), abs=1e-9)
+
+
+def test_the_archive_is_long_enough_for_the_spline(spark, medium_dir):
+    bands = archive_trend_bands(spark, medium_dir).collect()
+    assert [row.method for row in bands] == ["spline"] * 80
+    assert all(0.5 < row.lower < row.trend < row.upper < 5 for row in bands)
+
+
 def test_short_series_have_no_curve(spark):
     short = series(spark, one=([0], [1]), four=(range(4), [1, 3, 2, 5]))
     assert set(tuples(trend(short).select("factor", "trend"))) == {("four", None)}
