@@ -7,21 +7,24 @@ Those sums are linear in the earlier effects, so no residual is ever stored per
 holds the sum for every level still to be fitted; once a factor is settled, one scan looks its
 effects up and takes them off the ledger. Every effect table is thus joined to the rows once, and
 any number of penalty settings share the scans, each being one more sum in the same aggregate.
+The tables count the rows of every level, which also tells each join which levels are hot.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, double, quoted, text
-from tallyfit.operators.joins import gather_by, lookup, lookup_each
+from tallyfit.operators.joins import hot_keys, lookup, lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
 from tallyfit.operators.metrics import rmse
 from tallyfit.sources.commits import CommitFolder
-from tallyfit.sources.scratch import Measured, stash
+from tallyfit.sources.scratch import Measured, row_bytes, stash
 from tallyfit.sources.tables import literal_table
 
 # One penalty per factor, in fitting order. An infinite penalty leaves the factor out.
@@ -42,11 +45,11 @@ class EffectsModel:
     penalties: Mapping[str, float]
     tables: Mapping[str, Measured]
 
-    def transform(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Add each factor's effect as ``b_<factor>``, and two unclipped predictions.
 
         An unseen level has a null effect, which makes ``prediction`` null and counts as 0 in
-        ``prediction_filled``. For a stream, ``like`` is a table that shows which levels are hot.
+        ``prediction_filled``. The rows may be a stream.
         """
         names = {factor: quoted(f"b_{factor}") for factor in self.tables}
         effects = {
@@ -54,7 +57,7 @@ class EffectsModel:
             for f, table in self.tables.items()
         }
         mu, filled = double(self.mu), (f"coalesce({name}, 0)" for name in names.values())
-        return lookup_each(rows, effects, like).selectExpr(
+        return lookup_each(rows, effects, _hot_levels(self.tables, self.n)).selectExpr(
             "*",
             f"{' + '.join([mu, *names.values()])} AS prediction",
             f"{' + '.join([mu, *filled])} AS prediction_filled",
@@ -92,15 +95,13 @@ class EffectsModel:
         CommitFolder(self._spark, path).commit(self.as_tables())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "EffectsModel":
-        """Open the newest whole model in a folder."""
+    def load(cls, spark: SparkSession, path: str, commit: str | None = None) -> "EffectsModel":
+        """Open the model of a commit, or else the newest whole one in a folder."""
         folder = CommitFolder(spark, path)
-        commit = [folder.latest()]
-        settings = sorted(folder.read("model", commit).collect(), key=lambda row: row.position)
+        read = partial(folder.read, commits=[commit or folder.latest()])
+        settings = sorted(read("model").collect(), key=lambda row: row.position)
         tables = {
-            row.factor: Measured(
-                folder.read(f"effects_{row.factor}", commit), row.max_levels, row.max_bytes
-            )
+            row.factor: Measured(read(f"effects_{row.factor}"), row.max_levels, row.max_bytes)
             for row in settings
         }
         return cls(settings[0].mu, settings[0].n, {row.factor: row.lam for row in settings}, tables)
@@ -128,9 +129,12 @@ class EffectsGrid:
         """The model of one of the candidates."""
         tables = {}
         for position, (factor, table) in enumerate(self.tables.items()):
-            slot = _choices(self.candidates, position).index(candidate[:position])
+            slots = _choices(self.candidates, position)
+            slot = slots.index(candidate[:position])
             effect = f"sums[{slot}] / (n + {double(candidate[position])}) AS effect"
-            tables[factor] = table.narrowed_to(table.frame.selectExpr(quoted(factor), "n", effect))
+            effects = table.frame.selectExpr(quoted(factor), "n", effect)
+            size = table.size - 8 * len(slots) * table.rows
+            tables[factor] = replace(table, frame=effects, size=size)
         return EffectsModel(self.mu, self.n, dict(zip(tables, candidate, strict=True)), tables)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ class EffectsGrid:
             terms.append(f"coalesce({effect}, 0)")
         models = f"posexplode({array(self._settings())}) AS (candidate, _model)"
         return (
-            lookup_each(rows, tables)
+            lookup_each(rows, tables, _hot_levels(self.tables, self.n))
             .selectExpr("*", models)
             .selectExpr(
                 *map(quoted, [*rows.columns, *(f"n_{factor}" for factor in tables)]),
@@ -192,49 +196,54 @@ def fit_grid(
     mu: float | None = None,
 ) -> EffectsGrid:
     """Fit all candidates in one scan per factor; ``rows`` should be cheap to read again."""
-    n, mean = rows.selectExpr("count(*)", f"avg({quoted(outcome)})").first()
-    mu = mean if mu is None else mu
-    centred = f"{quoted(outcome)} - {double(mu)} AS _centred"
-    rows = rows.selectExpr(*map(quoted, factors), centred, "1L AS _copies")
-    ledger = _add_up(stack_factors(rows, factors[:1], ["_centred"]), factors[:1], "1", ["_centred"])
-    tables = {}
-    for position, factor in enumerate(factors):
-        tables[factor] = table = ledger.narrowed_to(levels_of(ledger.frame, factor, ["n", "sums"]))
-        if factor == factors[-1]:
-            break
-        choices = _choices(candidates, position + 1)
-        if position == 0:
-            ledger = _open_ledger(rows, table, factors, choices)
+    rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} AS _outcome", "1L AS _copies")
+    ledger = _add_up(stack_factors(rows, factors[:1], ["_outcome"]), factors[:1], "1", ["_outcome"])
+    n, tables = ledger.n, {}
+    if mu is None and n:
+        mu = ledger.total / n
+    rows = rows.withColumn("_centred", F.expr(f"_outcome - {double(mu)}"))
+    centred = ledger.first.frame.withColumn("sums", F.expr(f"array(sums[0] - n * {double(mu)})"))
+    tables[factors[0]] = ledger.first.narrowed_to(centred)
+    for position, (settled, factor) in enumerate(pairwise(factors)):
+        if position:
+            rows = _condensed(rows, factors[position:], ledger.levels.rows, n)
+        table, choices = tables[settled], _choices(candidates, position + 1)
+        matched = lookup(rows, table, [settled], hot=hot_keys(table.frame, [settled], n))
+        if position:
+            ledger = _deduct(matched, factors[position:], choices, ledger.levels.frame)
         else:
-            rows = _condensed(rows, factors[position:], ledger.rows, n)
-            ledger = _deduct(rows, table, factors[position:], choices, ledger.frame)
+            ledger = _open_ledger(matched, factors[1:], choices, not table.fits_broadcast)
+        tables[factor] = ledger.first
     return EffectsGrid(outcome, candidates, mu, n, tables)
 
 
+class _Ledger(NamedTuple):
+    """The levels of some factors, the table of the first, and that one's rows and first sum."""
+
+    levels: Measured
+    first: Measured
+    n: int
+    total: float
+
+
 def _open_ledger(
-    rows: DataFrame, table: Measured, factors: Sequence[str], choices: Sequence[Penalties]
-) -> Measured:
-    """The ledger of all factors but the first: their outcomes less the first one's effects."""
-    first, *later = factors
-    matched = lookup(rows, table, [first])
-    if len(choices) > 2 and not table.fits_broadcast:
+    matched: DataFrame, factors: Sequence[str], choices: Sequence[Penalties], shuffled: bool
+) -> _Ledger:
+    """The ledger of the factors: their outcomes less the effects that the rows were matched to."""
+    if shuffled and len(choices) > 2:
         # The join has scattered the rows. Regroup them while they are narrow, or each would
-        # cross the next shuffle alone with a sum for every candidate.
-        matched = gather_by(matched, later[:1], like=rows)
+        # cross the next shuffle alone with a sum for every candidate. Rebalancing splits hot keys.
+        matched = matched.hint("rebalance", F.col(quoted(factors[0])))
     amounts = [f"_centred - sums[0] / (n + {double(penalty)})" for (penalty,) in choices]
-    return _add_up(stack_factors(matched, later, ["_centred", "n", "sums"]), later, "1", amounts)
+    entries = stack_factors(matched, factors, ["_centred", "n", "sums"])
+    return _add_up(entries, factors, "1", amounts)
 
 
 def _deduct(
-    rows: DataFrame,
-    table: Measured,
-    factors: Sequence[str],
-    choices: Sequence[Penalties],
-    ledger: DataFrame,
-) -> Measured:
-    """Take the effects of the first of the factors off the ledger of the others."""
+    matched: DataFrame, factors: Sequence[str], choices: Sequence[Penalties], ledger: DataFrame
+) -> _Ledger:
+    """Take the matched effects of the first of the factors off the ledger of the others."""
     settled, *later = factors
-    matched = lookup(rows, table, [settled])
     deductions = stack_factors(matched, later, ["n", "sums", "_copies", "false AS carried"])
     balances = ledger.where(f"factor != {text(settled)}").selectExpr(
         "factor", *map(quoted, later), "n", "sums", "0L AS _copies", "true AS carried"
@@ -260,12 +269,26 @@ def _condensed(rows: DataFrame, factors: Sequence[str], levels: int, n: int) ->
 
 def _add_up(
     entries: DataFrame, factors: Sequence[str], count: str, amounts: Sequence[str]
-) -> Measured:
+) -> _Ledger:
     # The arithmetic belongs inside the sums: as a projection it would compile into one method
     # too large for the JVM to optimize, which is ten times slower.
     sums = array(f"sum({amount})" for amount in amounts)
-    levels = entries.groupBy("factor", *factors)
-    return stash(levels.agg(F.expr(f"sum({count}) AS n"), F.expr(f"{sums} AS sums")))
+    levels = entries.groupBy("factor", *factors).agg(
+        F.expr(f"sum({count}) AS n"), F.expr(f"{sums} AS sums")
+    )
+    size = row_bytes(levels_of(levels, factors[0], ["n", "sums"]))
+    measures = (
+        F.expr(f"coalesce(sum(IF(factor = {text(factors[0])}, {amount}, 0)), 0) AS {name}")
+        for name, amount in {"rows": "1", "size": size, "n": "n", "total": "sums[0]"}.items()
+    )
+    observation = Observation()
+    stored, seen = stash(levels.observe(observation, *measures)), observation.get
+    first = Measured(levels_of(stored.frame, factors[0], ["n", "sums"]), seen["rows"], seen["size"])
+    return _Ledger(stored, first, seen["n"], seen["total"])
+
+
+def _hot_levels(tables: Mapping[str, Measured], n: int) -> dict[str, DataFrame]:
+    return {factor: hot_keys(table.frame, [factor], n) for factor, table in tables.items()}
 
 
 def _choices(candidates: Sequence[Penalties], length: int) -> list[Penalties]:

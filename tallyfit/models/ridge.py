@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import double, quoted, text
 from tallyfit.models.effects import EffectsModel
 from tallyfit.operators.levels import stack_factors
-from tallyfit.sources.scratch import stash
+from tallyfit.sources.scratch import scratch_scope, stash
 
 logger = logging.getLogger(__name__)
 
@@ -47,10 +47,16 @@ def fit_joint_ridge(
     derived = {name for names in attributes.values() for name in names}
     model, gap, iterations = start, float("inf"), 0
     while gap > tolerance and iterations < max_iterations:
-        for factor in start.tables:
-            if factor not in derived:
-                model = _refit(rows, outcome, model, factor, attributes.get(factor, ()))
-        gap, iterations = _largest_move(rows, outcome, model), iterations + 1
+        superseded = model.tables.values() if iterations else []
+        with scratch_scope() as scope:
+            for factor in start.tables:
+                if factor not in derived:
+                    model = _refit(rows, outcome, model, factor, attributes.get(factor, ()))
+            gap, iterations = _largest_move(rows, outcome, model), iterations + 1
+            for table in model.tables.values():
+                scope.keep(table)
+        for table in superseded:
+            table.release()
     converged = gap <= tolerance
     logger.log(
         logging.INFO if converged else logging.WARNING,

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyfit.models.effects import EffectsGrid, EffectsModel, Penalties, fit_grid
+from tallyfit.sources.scratch import scratch_scope
 
 # The candidate penalties 0, 0.25, ..., 10.
 LAMBDAS = tuple(step / 4 for step in range(41))
@@ -60,7 +61,8 @@ def refine_penalties(
         visited.append(current)
         nearby = (c for i in range(len(factors)) for c in _changes_at(current, i, values))
         if untried := [candidate for candidate in dict.fromkeys(nearby) if candidate not in errors]:
-            errors.update(fit_grid(train, outcome, factors, untried).rmse(test))
+            with scratch_scope():
+                errors.update(fit_grid(train, outcome, factors, untried).rmse(test))
         best = min(visited, key=errors.get)
         moves = [min(_changes_at(best, i, values), key=errors.get) for i in range(len(factors))]
         best_move = min(moves, key=errors.get)

@@ -17,7 +17,7 @@ from tallyfit.functions.literals import double, quoted
 from tallyfit.operators.joins import lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
 from tallyfit.operators.quantiles import order_statistics, quantiles
-from tallyfit.sources.scratch import stash
+from tallyfit.sources.scratch import Measured, stash
 
 _QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # As many hexadecimal digits as a double holds exactly.
@@ -28,9 +28,7 @@ _LIKELY_MARGIN = 0.05
 
 def with_quartile_strata(rows: DataFrame, outcome: str) -> DataFrame:
     """Add ``stratum``: the right-closed interval between distinct quartiles, counted from 1."""
-    breaks = sorted(set(quantiles(rows, outcome, [], _QUARTILES).get((), [])))
-    passed = [f"int({quoted(outcome)} > {double(inner)})" for inner in breaks[1:-1]]
-    return rows.withColumn("stratum", F.expr(" + ".join(["1", *passed])))
+    return rows.withColumn("stratum", _stratum(rows, outcome))
 
 
 def with_holdout(rows: DataFrame, stratum: str, key: str, share: float, seed: int) -> DataFrame:
@@ -38,6 +36,49 @@ def with_holdout(rows: DataFrame, stratum: str, key: str, share: float, seed: in
 
     ``key`` must be unique, and the strata few, such as classes or quartiles.
     """
+    return rows.withColumn("holdout", _is_held_out(rows, stratum, key, share, seed))
+
+
+def with_unseen(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Add ``unseen``: true for held-out rows with a level that no remaining row has."""
+    return _with_lost(rows, _lost_levels(rows, factors), factors)
+
+
+def with_three_way_split(
+    rows: DataFrame, outcome: str, key: str, known: Sequence[str], share: float, seed: int
+) -> DataFrame:
+    """Add ``split``, such that evaluated rows have only known levels of the ``known`` factors.
+
+    A first draw gives "validation"; its rows with unseen levels go back. A second draw from all
+    other rows, with the next seed, gives "test"; its rows with unseen levels are "dropped". The
+    rest is "train". A draw is a few cutoffs and its lost levels, so the result is a single scan.
+    """
+    drawn = with_holdout(with_quartile_strata(rows, outcome), "stratum", key, share, seed)
+    lost = _lost_levels(drawn, known)
+    in_pool = F.expr("unseen OR NOT holdout AS _pool")
+    first = _with_lost(drawn, lost, known).select(*rows.columns, in_pool)
+    if not lost.fits_broadcast:
+        first = stash(first).frame
+    # Filters cannot be pushed below a generator, where each would hash the key anew.
+    first = first.withColumn("_pool", F.expr("explode(array(_pool))"))
+    second = first.withColumn("stratum", _stratum(first.where("_pool"), outcome))
+    held_out = _is_held_out(second.where("_pool"), "stratum", key, share, seed + 1)
+    second = second.withColumn("holdout", F.col("_pool") & held_out)
+    split = F.expr(
+        "CASE WHEN NOT _pool THEN 'validation' WHEN NOT holdout THEN 'train'"
+        " WHEN unseen THEN 'dropped' ELSE 'test' END AS split"
+    )
+    lost = _lost_levels(second.where("_pool"), known)
+    return _with_lost(second, lost, known).select(*rows.columns, split)
+
+
+def _stratum(rows: DataFrame, outcome: str) -> Column:
+    breaks = sorted(set(quantiles(rows, outcome, [], _QUARTILES).get((), [])))
+    passed = [f"int({quoted(outcome)} > {double(inner)})" for inner in breaks[1:-1]]
+    return F.expr(" + ".join(["1", *passed]))
+
+
+def _is_held_out(rows: DataFrame, stratum: str, key: str, share: float, seed: int) -> Column:
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     hashed = rows.withColumn("_digest", digest(seed, key))
@@ -45,14 +86,15 @@ def with_holdout(rows: DataFrame, stratum: str, key: str, share: float, seed: in
         F.when(F.equal_null(stratum, F.lit(level)), cutoff)
         for level, cutoff in _cutoffs(hashed, stratum, Fraction(str(share))).items()
     ]
-    holdout = F.col("_digest") <= F.coalesce(*cutoffs, F.lit(""))
-    return hashed.withColumn("holdout", holdout).drop("_digest")
+    return digest(seed, key) <= F.coalesce(*cutoffs, F.lit(""))
 
 
-def with_unseen(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add ``unseen``: true for held-out rows with a level that no remaining row has."""
+def _lost_levels(rows: DataFrame, factors: Sequence[str]) -> Measured:
     levels = stack_factors(rows, factors, ["holdout"]).groupBy("factor", *factors)
-    lost = stash(levels.agg(F.expr("bool_and(holdout) AS lost")).where("lost"))
+    return stash(levels.agg(F.expr("bool_and(holdout) AS lost")).where("lost"))
+
+
+def _with_lost(rows: DataFrame, lost: Measured, factors: Sequence[str]) -> DataFrame:
     flags = {factor: f"_lost_{position}" for position, factor in enumerate(factors)}
     tables = {
         factor: lost.narrowed_to(levels_of(lost.frame, factor, [f"lost AS {flag}"]))
@@ -70,29 +112,6 @@ def with_unseen(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
     return kept.unionByName(flag(rows.where("holdout")))
 
 
-def with_three_way_split(
-    rows: DataFrame, outcome: str, key: str, known: Sequence[str], share: float, seed: int
-) -> DataFrame:
-    """Add ``split``, such that evaluated rows have only known levels of the ``known`` factors.
-
-    A first draw gives "validation"; its rows with unseen levels go back. A second draw from all
-    other rows, with the next seed, gives "test"; its rows with unseen levels are "dropped". The
-    rest is "train".
-    """
-
-    def draw(pool: DataFrame, draw_seed: int, split: str) -> DataFrame:
-        drawn = with_holdout(with_quartile_strata(pool, outcome), "stratum", key, share, draw_seed)
-        return with_unseen(drawn, known).select(*rows.columns, F.expr(f"{split} AS split"))
-
-    first = stash(draw(rows, seed, "IF(holdout AND NOT unseen, 'validation', 'pool')")).frame
-    second = draw(
-        first.where("split = 'pool'"),
-        seed + 1,
-        "CASE WHEN NOT holdout THEN 'train' WHEN unseen THEN 'dropped' ELSE 'test' END",
-    )
-    return second.unionByName(first.where("split = 'validation'"))
-
-
 def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, str]:
     """Per stratum, a text that exactly its quota of digests do not exceed."""
     expected = int(share * 16**_PREFIX_DIGITS)

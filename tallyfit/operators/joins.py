@@ -2,42 +2,47 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import quoted
 from tallyfit.session import task_rows
 from tallyfit.sources.scratch import Measured, stash
 
-# A key is hot if it would take this share of a task's rows by itself.
+# A key is hot if it would take this share of a shuffle partition by itself, which bounds the hot
+# keys by the number of partitions, and also this share of the rows that a task can hold.
+_HOT_SHARE_OF_PARTITION = 0.25
 _HOT_SHARE_OF_TASK = 0.02
-# Hot keys are spotted in a sample that holds about this many rows of each. The sample only
-# decides which route a row takes, never its result.
+# Hot keys are spotted in a sample that holds at least about this many rows of each. The sample
+# only decides which route a row takes, never its result.
 _HOT_SAMPLE_ROWS = 100
-_MOST_HOT_KEYS = 10_000
 
 
 def lookup(
-    facts: DataFrame, table: Measured, keys: Sequence[str], like: DataFrame | None = None
+    facts: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    like: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every row of ``facts``.
 
     A table that measured small enough is broadcast. Otherwise both sides are shuffled, but the
     rows of hot keys are spread over many tasks and served from a broadcast of just those keys.
-    Hot keys are found in ``facts``, or in a table ``like`` it; a stream needs the latter.
+    Unless they are given as ``hot``, from :func:`hot_keys`, they are sought in ``facts`` or in a
+    table ``like`` it. A stream cannot be searched.
     """
     if table.fits_broadcast:
         return _left_join(facts, F.broadcast(table.frame), keys)
-    values = [name for name in table.frame.columns if name not in keys]
-    hot = _is_hot(like or facts, keys)
+    hot = hot or _sampled_hot_keys(like or facts, keys)
     if hot is None:
         return _left_join(facts, table.frame, keys)
-    hot_rows = table.frame.where(hot).withColumnsRenamed({v: f"_hot_{v}" for v in values})
-    shuffled = _left_join(
-        facts.withColumn("_salt", _salt(hot)),
-        table.frame.withColumn("_salt", _salt(hot)).where("_salt = 0"),
-        [*keys, "_salt"],
-    )
+    values = [name for name in table.frame.columns if name not in keys]
+    hot_rows = _salted(table.frame, hot).where("_salt > 0").drop("_salt")
+    hot_rows = hot_rows.withColumnsRenamed({name: f"_hot_{name}" for name in values})
+    # A constant would be folded into a filter, and no longer be part of the shuffle's key.
+    unsalted = table.frame.withColumn("_salt", F.expr("explode(array(0))"))
+    shuffled = _left_join(_salted(facts, hot), unsalted, [*keys, "_salt"])
     return _left_join(shuffled, F.broadcast(hot_rows), keys).selectExpr(
         *map(quoted, facts.columns),
         *(f"coalesce({quoted(v)}, {quoted(f'_hot_{v}')}) AS {quoted(v)}" for v in values),
@@ -45,15 +50,22 @@ def lookup(
 
 
 def lookup_each(
-    facts: DataFrame, tables: Mapping[str, Measured], like: DataFrame | None = None
+    facts: DataFrame, tables: Mapping[str, Measured], hot: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Chain one :func:`lookup` per key column, without running a join just to find hot keys."""
     enriched = facts
     for key, table in tables.items():
-        enriched = lookup(enriched, table, [key], like or facts)
+        enriched = lookup(enriched, table, [key], facts, hot and hot[key])
     return enriched
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """The hot keys of ``total`` rows, from a table with the number ``n`` of rows of each key."""
+    spark = counts.sparkSession
+    least = max(total / _most_hot_keys(spark), _HOT_SHARE_OF_TASK * task_rows(spark))
+    return counts.where(F.col("n") >= least).selectExpr(*map(quoted, keys))
+
+
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, repeats included."""
     return _mark_matches(rows, others, keys).where("_matched").drop("_matched")
@@ -64,14 +76,6 @@ def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return _mark_matches(rows, others, keys).where("_matched IS NULL").drop("_matched")
 
 
-def gather_by(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
-    """Shuffle rows so that equal keys meet, except those that are hot in the table ``like``."""
-    hot = _is_hot(like, keys)
-    if hot is None:
-        return rows.repartition(*keys)
-    return rows.withColumn("_salt", _salt(hot)).repartition(*keys, "_salt").drop("_salt")
-
-
 def _mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     present = others.select(*keys).distinct().withColumn("_matched", F.lit(True))
     return lookup(rows, stash(present), keys)
@@ -84,18 +88,23 @@ def _left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop(*aliases.values())
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the most frequent keys of ``rows``, if it has any that are hot."""
-    if rows.isStreaming:
-        return None
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    share = min(1.0, _HOT_SAMPLE_ROWS / (_HOT_SHARE_OF_TASK * task_rows(rows.sparkSession)))
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(share, 0).groupBy("key").count()
-    hottest = counts.where(f"count >= {_HOT_SAMPLE_ROWS}").orderBy(F.desc("count"))
-    hashes = ", ".join(f"{row.key}L" for row in hottest.take(_MOST_HOT_KEYS))
-    return F.expr(f"{key_hash} IN ({hashes})") if hashes else None
+def _most_hot_keys(spark: SparkSession) -> int:
+    return int(int(spark.conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE_OF_PARTITION)
 
 
-def _salt(hot: Column) -> Column:
-    """Zero for ordinary rows; hot rows only stay with those from the same input partition."""
-    return F.when(hot, F.expr("spark_partition_id() + 1")).otherwise(0)
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The most frequent keys of ``rows``, which include all that are hot; None if none can be."""
+    if rows.isStreaming:
+        return None
+    spark = rows.sparkSession
+    share = min(1.0, _HOT_SAMPLE_ROWS / (_HOT_SHARE_OF_TASK * task_rows(spark)))
+    counts = rows.select(*keys).sample(share, 0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(f"_rows >= {_HOT_SAMPLE_ROWS}").orderBy(F.desc("_rows"))
+    found = stash(frequent.limit(_most_hot_keys(spark)).drop("_rows"))
+    return found.frame if found.rows else None
+
+
+def _salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: 0 for ordinary rows, while hot ones stay with their input partition."""
+    marked = _left_join(rows, F.broadcast(hot.withColumn("_hot", F.lit(True))), hot.columns)
+    return marked.withColumn("_salt", F.expr("IF(_hot, spark_partition_id() + 1, 0)")).drop("_hot")

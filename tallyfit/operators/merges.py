@@ -5,6 +5,7 @@ Both kinds of merge can be repeated without effect, so a stopped job is just run
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.joins import anti_join, lookup, semi_join
 from tallyfit.operators.top import latest_per_key
 from tallyfit.sources.commits import CommitFolder
-from tallyfit.sources.scratch import measure
+from tallyfit.sources.scratch import Measured, measure
 
 _ROWS = "rows"
 _CHANGES = "changes"
@@ -46,7 +47,8 @@ class UpsertTarget:
     """A table with one row per key, where the row with the highest ``precedence`` wins.
 
     A merge stores only its own winners, and reading lays them over the last full copy. A new
-    full copy is written when more than ``max_pending`` merges would otherwise pile up.
+    full copy is written when more than ``max_pending`` merges would otherwise pile up, or when
+    their keys outgrow a broadcast, so that reading never shuffles the table.
     """
 
     folder: CommitFolder
@@ -65,10 +67,10 @@ class UpsertTarget:
             self.folder.commit({_ROWS: self._winners(delivery)})
             return
         copy, pending = self._current_commits()
-        if len(pending) < self.max_pending:
+        changes = self.folder.read(_CHANGES, pending).unionByName(delivery) if pending else delivery
+        if len(pending) < self.max_pending and self._changed_keys(changes).fits_broadcast:
             self.folder.commit({_CHANGES: self._winners(delivery)})
             return
-        changes = self.folder.read(_CHANGES, pending).unionByName(delivery) if pending else delivery
         self.folder.commit({_ROWS: self._overlay(self.folder.read(_ROWS, [copy]), changes)})
 
     def read(self) -> DataFrame:
@@ -77,6 +79,12 @@ class UpsertTarget:
         rows = self.folder.read(_ROWS, [copy])
         return self._overlay(rows, self.folder.read(_CHANGES, pending)) if pending else rows
 
+    def expire(self) -> None:
+        """Delete what this object wrote before the last two full copies; one may be being read."""
+        copies = (commit for commit in self.folder.history() if self.folder.holds(commit, _ROWS))
+        for previous in islice(copies, 1, 2):
+            self.folder.expire_before(previous)
+
     def _current_commits(self) -> tuple[str, list[str]]:
         """The newest full copy and the merges since."""
         pending = []
@@ -86,8 +94,11 @@ class UpsertTarget:
             pending.append(commit)
         raise FileNotFoundError(f"{self.folder.path} holds no table")
 
+    def _changed_keys(self, changes: DataFrame) -> Measured:
+        return measure(changes.select(*self.keys).withColumn("_changed", F.lit(True)))
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = measure(changes.select(*self.keys).withColumn("_changed", F.lit(True)))
+        changed = self._changed_keys(changes)
         if not changed.fits_broadcast:
             return self._winners(rows.unionByName(changes))
         marked = lookup(rows, changed.narrowed_to(changed.frame.distinct()), self.keys)

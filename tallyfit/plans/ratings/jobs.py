@@ -4,25 +4,26 @@ The inputs are tables of numbered lines, as :func:`tallyfit.sources.text_files.r
 them. A job writes its tables as one commit in ``output_dir`` and returns them by name.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.dates import nearest_week
 from tallyfit.functions.numbers import finite
 from tallyfit.operators.levels import level_means, summarize_means
 from tallyfit.plans.ratings.evaluate import Study, run_study
 from tallyfit.plans.ratings.explore import histograms_of, series_of, trends_of
-from tallyfit.plans.ratings.prepare import CONTENT, FACTORS, tidy, with_movie
+from tallyfit.plans.ratings.prepare import CONTENT, FACTORS, TIDY_COLUMNS, with_movie
 from tallyfit.plans.ratings.splits import describe_splits, with_split
 from tallyfit.session import run_together
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.delimited import parse_movies, parse_ratings
-from tallyfit.sources.scratch import scratch_path, stash
+from tallyfit.sources.scratch import scratch_path, scratch_scope, stash
 from tallyfit.sources.tables import literal_table, read_table
 
 PREVIEW_ROWS = 6
 
-_QUARANTINES = ("malformed_rating_lines", "malformed_movie_lines")
-
 
 def ingest_ratings(
     rating_lines: DataFrame, movie_lines: DataFrame, output_dir: str
@@ -30,6 +31,8 @@ def ingest_ratings(
     """Store the tidy ``ratings``, the ``movies`` and the malformed lines of both files.
 
     A rating's key is its line number. Of several catalogue lines with one id, the first counts.
+    Rating lines are parsed once, into ``ratings/status=accepted`` and ``ratings/status=malformed``;
+    only the latter keeps their text. The two are returned as separate tables.
     """
     entries = parse_movies(movie_lines)
     first_entries = (
@@ -38,13 +41,24 @@ def ingest_ratings(
         .agg(F.expr("min(struct(line_no, title, genres)) AS entry"))
     )
     movies = stash(first_entries.select("item_id", "entry.*")).frame
+    facts = with_movie(parse_ratings(rating_lines), movies).withColumn("week", nearest_week("ts"))
     tables = {
-        "ratings": tidy(_accepted(rating_lines), movies, "row_key"),
+        "ratings": facts.selectExpr(
+            "line_no AS row_key",
+            *TIDY_COLUMNS,
+            "IF(ok, NULL, line) AS line",
+            "IF(ok, 'accepted', 'malformed') AS status",
+        ),
         "movies": movies,
-        "malformed_rating_lines": _lines(parse_ratings(rating_lines).where("NOT ok")),
-        "malformed_movie_lines": _lines(entries.where("item_id IS NULL")),
+        "malformed_movie_lines": entries.where("item_id IS NULL").select("line_no", "line"),
+    }
+    folder = CommitFolder(rating_lines.sparkSession, output_dir)
+    stored = folder.commit(tables, {"ratings": "status"})
+    malformed = stored["ratings"].where("status = 'malformed'")
+    return stored | {
+        "ratings": stored["ratings"].where("status = 'accepted'").drop("line", "status"),
+        "malformed_rating_lines": malformed.selectExpr("row_key AS line_no", "line"),
     }
-    return CommitFolder(rating_lines.sparkSession, output_dir).commit(tables)
 
 
 def train_rating_model(
@@ -58,10 +72,14 @@ def train_rating_model(
     spark = rating_lines.sparkSession
     ingested = ingest_ratings(rating_lines, movie_lines, f"{output_dir}/ingested")
     study = run_study(_split_facts(ingested["ratings"]))
-    counts = [(name, ingested[name].count()) for name in ("ratings", *_QUARANTINES)]
+    # Parquet answers these from its footers.
+    counts = (
+        ingested[name].agg(F.lit(name).alias("destination"), F.count("*").alias("n"))
+        for name in ("ratings", "malformed_rating_lines", "malformed_movie_lines")
+    )
     tables = {
         **study.model.as_tables(),
-        "line_counts": literal_table(spark, counts, "destination string, n bigint"),
+        "line_counts": reduce(DataFrame.union, counts),
         "lambda_curve": study.curve,
         "results": study.results,
     }
@@ -125,16 +143,14 @@ def _raw_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "movie_lines")
 
 
-def _lines(parsed: DataFrame) -> DataFrame:
-    return parsed.select("line_no", "line")
-
-
 def _accepted(rating_lines: DataFrame) -> DataFrame:
     return parse_ratings(rating_lines).where("ok").selectExpr("line_no AS row_key", *CONTENT)
 
 
 def _split_facts(ratings: DataFrame) -> DataFrame:
-    return stash(with_split(ratings.where(finite("rating")).drop("title"))).frame
+    with scratch_scope() as scope:
+        facts = with_split(ratings.where(finite("rating")).drop("title"))
+        return scope.keep(stash(facts, partition_by=["split"])).frame
 
 
 def _previews(

@@ -22,7 +22,7 @@ from tallyfit.plans.ratings.prepare import (
 from tallyfit.session import run_together
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import scratch_path, stash
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import literal_table, read_table
 
 
 def append_new_ratings(
@@ -73,30 +73,33 @@ def upsert_movie_catalog(
 def refresh_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the stored model after new ratings and catalogue edits; show how each effect moved.
 
-    The model in ``<output_dir>/model`` keeps its mean and penalties. The new one is written
-    beside it and takes over only once it is whole. If there is no model yet, that of the stored
-    ratings is published first.
+    The old model is the one last published in ``<output_dir>/model``; if there is none, that of
+    the stored ratings is published first. The new one keeps its mean and penalties, is written
+    beside it with a note of its ``base``, and takes over only once it is whole. A later refresh
+    compares with the same base, so running one again gives the same result.
     """
     output_dir = output_dir or scratch_path(spark, "refresh")
-    model_dir = f"{output_dir}/model"
+    models = CommitFolder(spark, f"{output_dir}/model")
 
-    def current_model() -> EffectsModel:
-        if CommitFolder(spark, model_dir).is_empty():
-            publish_model(spark, data_dir, model_dir)
-        return EffectsModel.load(spark, model_dir)
+    def base_commit() -> str:
+        if models.is_empty():
+            publish_model(spark, data_dir, models.path)
+        latest = models.latest()
+        return models.read("base").first().commit if models.holds(latest, "base") else latest
 
-    old, ratings, movies = run_together(
+    base, ratings, movies = run_together(
         spark,
         [
-            current_model,
+            base_commit,
             lambda: append_new_ratings(spark, data_dir, f"{output_dir}/ratings"),
             lambda: upsert_movie_catalog(spark, data_dir, f"{output_dir}/movies"),
         ],
     )
+    old = EffectsModel.load(spark, models.path, base)
     facts = stash(with_factors(ratings, movies).select(*FACTORS, "rating")).frame
     penalties = tuple(old.penalties.values())
     new = fit_grid(facts, "rating", list(old.tables), [penalties], old.mu).model(penalties)
-    new.save(model_dir)
+    models.commit({**new.as_tables(), "base": literal_table(spark, [(base,)], "commit string")})
     return _compare(old, new)
 
 

@@ -11,7 +11,7 @@ from tallyfit.operators.holdout import (
 )
 from tallyfit.operators.levels import coverage
 from tallyfit.plans.ratings.prepare import FACTORS, stored_ratings, with_factors
-from tallyfit.sources.scratch import stash
+from tallyfit.sources.scratch import scratch_scope, stash
 from tallyfit.sources.tables import literal_table, read_table
 
 SEED = 1
@@ -27,10 +27,12 @@ def with_split(ratings: DataFrame) -> DataFrame:
 
 
 def split_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ratings with their factors and split, written once for the scans of a fit."""
-    ratings = with_split(stored_ratings(spark, data_dir))
-    facts = with_factors(ratings, read_table(spark, data_dir, "movies"))
-    return stash(facts.select("row_key", *FACTORS, "rating", "split")).frame
+    """The stored ratings with their factors, written once by split for the scans of a fit."""
+    with scratch_scope() as scope:
+        ratings = with_split(stored_ratings(spark, data_dir))
+        facts = with_factors(ratings, read_table(spark, data_dir, "movies"))
+        facts = facts.select("row_key", *FACTORS, "rating", "split")
+        return scope.keep(stash(facts, partition_by=["split"])).frame
 
 
 def describe_splits(ratings: DataFrame) -> DataFrame:

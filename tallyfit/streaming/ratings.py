@@ -2,8 +2,8 @@
 
 The feed delivers at least once and with no bound on lateness; every event counts exactly once.
 
-Where a stream is joined, ``past`` is a table of earlier events. It tells which users and movies
-are hot, should the catalogue or the model be too large to broadcast.
+Where a stream is joined, ``past`` is a table of earlier events. It tells which movies are hot,
+should the catalogue be too large to broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +85,7 @@ def follow_model_error(
 ) -> TotalsSink:
     """Keep a frozen model's error and its unseen levels per UTC day of receipt."""
     events = with_factors(_rated_once(feed, *CONTENT, "received_at"), movies, like=past)
-    scored = model.transform(events, like=with_factors(past, movies))
+    scored = model.transform(events)
     days = scored.groupBy(utc_date("received_at").alias("day")).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(prediction IS NULL) AS n_missing"),

@@ -42,7 +42,8 @@ class TotalsSink:
     """A table with the current row of every key of a streaming aggregate that counts ``n``.
 
     Each batch merges only the keys that changed. Counts never fall, so the higher ``n`` is the
-    newer row, and a batch that is replayed after a stop changes nothing.
+    newer row, and a batch that is replayed after a stop changes nothing. A running stream
+    deletes the superseded copies that it wrote itself.
     """
 
     def __init__(self, totals: DataFrame, output_dir: str, key: str, max_pending: int = 0):
@@ -66,6 +67,7 @@ class TotalsSink:
         changed.persist()
         try:
             self._target.merge(changed)
+            self._target.expire()
         finally:
             changed.unpersist()
 

@@ -5,15 +5,17 @@ import pytest
 
 from tallyfit.cli import main
 from tallyfit.models.effects import EffectsModel
+from tallyfit.models.points import collapse
 from tallyfit.plans.exams import sql as exam_sql
 from tallyfit.plans.exams.compare import classifier_leaderboard
-from tallyfit.plans.exams.jobs import diagnosis_model_job
+from tallyfit.plans.exams.jobs import diagnosis_model_job, diagnosis_selection_job
+from tallyfit.plans.exams.trees import fit_forest
 from tallyfit.plans.ratings import sql as rating_sql
 from tallyfit.plans.ratings.prepare import FACTORS
 from tallyfit.sources.commits import CommitFolder
 from tests import awkward, brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.exams import train_and_test
+from tests.exams import as_rows, resample_weights, train_and_test
 
 
 @pytest.fixture(scope="module")
@@ -43,22 +45,27 @@ def run(spark, raw_dir, tmp_path):
     return run_job
 
 
-def check_classifiers(results, tuning, train, test, inputs):
-    """The first three accuracies follow from the parameters that the tuning marks as best."""
+def check_classifiers(results, tuning, train, test, inputs, decimals=None):
+    """The accuracies follow from the parameters that the tuning marks as best."""
     rows = results.orderBy("step").collect()
     chosen = {row.method: row.parameter for row in tuning.where("best").collect()}
     assert [row.parameter for row in rows] == [None, *(chosen[row.method] for row in rows[1:])]
     x, queries = getattr(train, inputs), getattr(test, inputs)
     intercept, *slopes = brute_force.logistic(x, train.y, 1)
-    votes = [brute_force.votes(x, train.y, np.ones(len(x)), q, rows[1].parameter) for q in queries]
+    k, spark = rows[1].parameter, results.sparkSession
+    votes = [brute_force.votes(x, train.y, np.ones(len(x)), q, k, decimals) for q in queries]
+    forest = fit_forest(collapse(as_rows(spark, x, train.y), x.shape[1]))
+    by_forest = forest.transform(as_rows(spark, queries, test.y)).orderBy("row_key").collect()
     nodes = brute_force.Tree(x, train.y).pruned(rows[2].parameter)
     leaves = [nodes[brute_force.leaf_of(nodes, query)][1:] for query in queries]
     predictions = [
         intercept + queries @ slopes >= 0,
         *([2 * positive > n for n, positive in counts] for counts in (votes, leaves)),
+        [row.prediction for row in by_forest],
     ]
     expected = [np.mean(predicted == test.y) for predicted in predictions]
-    assert [row.accuracy for row in rows[:3]] == pytest.approx(expected)
+    assert [row.accuracy for row in rows] == pytest.approx(expected)
+    assert tuning.where("best AND accuracy > 0.5 AND accuracy_sd > 0").count() == 4
     assert [row.n for row in rows] == [len(queries)] * 4
     assert rows[3].parameter == x.shape[1]
 
@@ -66,9 +73,11 @@ def check_classifiers(results, tuning, train, test, inputs):
 def test_a_second_ingest_leaves_every_rating_line_once(run, raw_dir):
     run("ingest-ratings")
     output = run("ingest-ratings")
-    assert_matches_sql(output.read("ratings"), rating_sql.RATING_INGEST_JOB, raw_dir)
+    accepted = output.read("ratings/status=accepted").drop("line")
+    assert_matches_sql(accepted, rating_sql.RATING_INGEST_JOB, raw_dir)
     others = f"FROM rating_lines ANTI JOIN ({rating_sql.RATING_INGEST_JOB}) ON line_no = row_key"
-    assert_matches_sql(output.read("malformed_rating_lines"), others, raw_dir)
+    malformed = output.read("ratings/status=malformed").selectExpr("row_key AS line_no", "line")
+    assert_matches_sql(malformed, others, raw_dir)
 
 
 def test_rejected_exam_lines_have_a_reason(run, raw_dir):
@@ -76,7 +85,9 @@ def test_rejected_exam_lines_have_a_reason(run, raw_dir):
     SELECT line_no, line, IF(ok, 'incomplete', 'malformed') AS reason
     FROM patient_lines JOIN ({exam_sql.PARSE_PATIENT_LINES}) USING (line_no)
     ANTI JOIN ({exam_sql.PATIENT_INGEST_JOB}) ON line_no = row_key"""
-    assert_matches_sql(run("ingest-exams").read("rejected"), others, raw_dir)
+    rejected = run("ingest-exams").read("exams").where("status != 'complete'")
+    reasons = rejected.selectExpr("row_key AS line_no", "line", "status AS reason")
+    assert_matches_sql(reasons, others, raw_dir)
 
 
 def test_the_rating_job_stores_a_usable_model(spark, run, raw_dir, capsys):
@@ -122,7 +133,7 @@ def test_the_diagnosis_job_on_lines_equals_the_one_on_stored_exams(spark, raw_di
 
 def test_the_diagnosis_report_has_all_its_tables(run, raw_dir):
     output, (train, test) = run("diagnosis-report"), train_and_test(raw_dir)
-    check_classifiers(output.read("results"), output.read("tuning"), train, test, "full")
+    check_classifiers(output.read("results"), output.read("tuning"), train, test, "full", 6)
     assert_matches_sql(output.read("clean_preview"), exam_sql.PATIENT_PREVIEW, raw_dir)
     assert_matches_sql(output.read("missing_cells"), exam_sql.MISSING_CELLS, raw_dir)
     assert_matches_sql(output.read("densities"), exam_sql.CLASS_DENSITY, raw_dir)
@@ -134,6 +145,32 @@ def test_the_diagnosis_report_has_all_its_tables(run, raw_dir):
     assert output.read("tree_nodes").where("node_id = 1").first().n == len(train.y)
 
 
+def test_the_winner_is_chosen_on_the_resamples(spark, medium_dir, tmp_path):
+    rows = diagnosis_selection_job(spark, medium_dir).orderBy("step", "candidate").collect()
+    sizes = {1: 1, 2: 76, 3: 25, 4: 1}
+    assert [row[:2] for row in rows] == [(s, c + 1) for s in sizes for c in range(sizes[s])]
+    best = [row for row in rows if row.best]
+    assert [row.accuracy for row in best] == [
+        max(row.accuracy for row in rows if row.step == step) for step in sizes
+    ]
+    [winner] = [row for row in rows if row.chosen or row.test_accuracy is not None]
+    assert winner == max(best, key=lambda row: row.accuracy) == rows[0]
+
+    accepted = f"SELECT * EXCLUDE (ok) FROM ({exam_sql.PARSE_PATIENT_LINES}) WHERE ok"
+    tables = awkward.tables() | {"patients": tuples(run_sql(accepted, medium_dir))}
+    for name, table in tables.items():
+        awkward.write_table(tmp_path / f"{name}.parquet", name, table)
+    train, test = train_and_test(tmp_path)
+
+    def accuracy(weights, x, y):
+        intercept, *slopes = brute_force.logistic(train.full, train.y, weights)
+        return np.mean((intercept + x @ slopes >= 0) == y)
+
+    scores = [accuracy(w, train.full[w == 0], train.y[w == 0]) for w in resample_weights(tmp_path)]
+    expected = (np.mean(scores), np.std(scores, ddof=1), accuracy(1, test.full, test.y))
+    assert (winner.accuracy, winner.accuracy_sd, winner.test_accuracy) == pytest.approx(expected)
+
+
 def test_queries_are_listed_and_run_by_name(spark, raw_dir, tmp_path, capsys):
     main(["list"])
     assert "rating_audit" in capsys.readouterr().out

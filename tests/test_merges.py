@@ -43,6 +43,19 @@ def test_merges_write_only_what_is_new(spark, tmp_path):
     assert upserted.read().count() == appended.read().count() == 1002
 
 
+def test_only_own_superseded_copies_expire(spark, tmp_path):
+    def target():
+        return UpsertTarget(CommitFolder(spark, str(tmp_path)), ["id"], ["version"], max_pending=0)
+
+    target().merge(spark.range(3).selectExpr("id", "0 AS version"))
+    running = target()
+    for version in range(1, 5):
+        running.merge(spark.range(1).selectExpr("id", f"{version} AS version"))
+        running.expire()
+    assert list(running.folder.history()) == [f"commit-0000000{n}" for n in (5, 4, 1)]
+    assert_same_rows(running.read(), [(0, 4), (1, 0), (2, 0)])
+
+
 def test_appending_again_after_a_stop_gives_the_same_table(spark, awkward_dir, tmp_path):
     append_new_ratings(spark, awkward_dir, str(tmp_path))
     # Without its marker, the merge looks like one that stopped just before it finished.
@@ -52,11 +65,11 @@ def test_appending_again_after_a_stop_gives_the_same_table(spark, awkward_dir, t
         assert_matches_sql(merged, sql.APPEND_NEW_RATINGS, awkward_dir)
 
 
-def test_a_refresh_without_news_moves_nothing(spark, awkward_dir, tmp_path):
+def test_a_repeated_refresh_gives_the_same_comparison(spark, awkward_dir, tmp_path):
     first = refresh_effects(spark, awkward_dir, str(tmp_path))
     stored = EffectsModel.load(spark, str(tmp_path / "model"))
     assert_same_rows(stored.levels(), first.where("new_n > 0").drop("old_n", "old_effect"))
 
     second = refresh_effects(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(second.drop("old_n", "old_effect"), second.drop("new_n", "new_effect"))
+    assert_same_rows(second, first)
     assert len(list(CommitFolder(spark, str(tmp_path / "model")).history())) == 3

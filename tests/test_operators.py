@@ -9,15 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyfit.models.effects import fit_effects
 from tallyfit.operators.distributions import densities_by_label, histogram, label_gaps
-from tallyfit.operators.joins import anti_join, lookup, semi_join
+from tallyfit.operators.joins import anti_join, hot_keys, lookup, semi_join
 from tallyfit.operators.metrics import accuracy, confusion_counts, log_loss, rmse
 from tallyfit.operators.quantiles import order_statistics, quantiles
 from tallyfit.operators.row_keys import with_content_keys
 from tallyfit.operators.running import running_totals
+from tallyfit.plans.ratings.prepare import content_row_keys
+from tallyfit.plans.ratings.sql import RATED
 from tallyfit.sources.scratch import measure
 from tallyfit.sources.tables import literal_table
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -54,6 +57,28 @@ def test_a_hot_key_is_spread_over_tasks(unadaptive):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_any_number_of_hot_keys_is_spread(unadaptive):
+    unadaptive.conf.set("spark.sql.shuffle.partitions", 4000)
+    counts = unadaptive.range(12_000).selectExpr("id AS key", "1000000 - id AS n")
+    hot = hot_keys(counts, ["key"], total=12 * 10**9)
+    assert hot.count() == 12_000
+    unadaptive.conf.set("spark.sql.shuffle.partitions", 8)
+    facts = unadaptive.range(0, 64_000, 1, 64).selectExpr("greatest(id - 60000, 11999) AS key")
+    joined = lookup(facts, measure(counts), ["key"], hot=hot)
+    assert joined.where("n = 988001").count() == 64_000
+    assert largest_partition_share(joined) < 0.25
+
+
+def test_effect_lookups_never_search_for_hot_keys(unadaptive, monkeypatch):
+    rows = unadaptive.range(0, 60_000, 1, 32).selectExpr(
+        "id % 701 AS item", "IF(id % 2 = 0, 0, id) AS user", "double(id % 5) AS rating"
+    )
+    monkeypatch.setattr(type(rows), "sample", lambda *_: pytest.fail("a sample was drawn"))
+    scored = fit_effects(rows, "rating", ["item", "user"]).transform(rows)
+    assert scored.where("prediction IS NOT NULL").count() == 60_000
+    assert largest_partition_share(scored) < 0.25
+
+
 def test_running_totals_cross_partitions(unadaptive):
     rows = unadaptive.range(1000).selectExpr("int(id >= 900) AS g", "-id AS x", "id % 7 AS v")
     expected = rows.selectExpr(
@@ -94,6 +119,14 @@ def test_content_keys_are_unique_and_ignore_other_rows(spark):
     assert set(keyed) < set(tuples(with_content_keys(grown)))
 
 
+def test_every_stored_rating_gets_a_key_of_its_own(spark, awkward_dir):
+    keyed = content_row_keys(spark, awkward_dir)
+    content = "user_id, item_id, rating, ts"
+    numbered = f"SELECT {content}, row_number() OVER (PARTITION BY {content}) FROM ({RATED})"
+    assert_same_rows(keyed.drop("content_key"), run_sql(numbered, awkward_dir))
+    assert keyed.select("content_key").dropna().distinct().count() == keyed.count()
+
+
 def test_many_copies_are_numbered_in_many_tasks(unadaptive):
     unadaptive.conf.set("spark.tallyfit.taskRows", 100)
     keyed = with_content_keys(unadaptive.range(10_050).selectExpr("1 AS a"))

@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from tallyfit.plans.ratings.evaluate import tune_factor_lambdas
 from tallyfit.plans.ratings.genres import clustered_genre_model, genre_clusters
 from tallyfit.plans.ratings.prepare import FACTORS
 from tallyfit.sources.commits import CommitFolder
+from tallyfit.sources.scratch import live_tables
 from tallyfit.sources.tables import literal_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -89,7 +91,9 @@ def test_the_joint_fit_solves_the_ridge_equations(six_ratings):
     rows = six_ratings.selectExpr("*", "item > 10 AS genre")
     factors = ["item", "user", "genre"]
     start = fit_effects(rows, "rating", factors, penalty=2)
+    before = live_tables()
     fit = fit_joint_ridge(rows, "rating", start, {"item": ["genre"]}, tolerance=1e-4)
+    assert fit.iterations > 2 and len(live_tables() - before) == len(factors)
     effects = fit.model.levels().collect()
     x = np.array([[str(r[e.factor]).lower() == e.level for e in effects] for r in rows.collect()])
     y = np.array([row.rating - 3 for row in rows.collect()])
@@ -178,13 +182,35 @@ def test_a_few_sets_get_a_cluster_each(spark, sets):
     assert clusters == {None, *range(1, len(sets) + 1)}
 
 
-def test_the_smaller_models_keep_up_with_the_original(spark, small_dir):
-    rows = {row.model: row for row in clustered_genre_model(spark, small_dir).collect()}
-    statement = f"SELECT n, rmse FROM ({sql.FACTOR_ABLATION}) WHERE omitted = 'none'"
-    original = rows.pop("original")
-    assert_same_rows([(original.n, original.rmse)], run_sql(statement, small_dir))
-    assert rows["clustered genres"].n_genre_effects <= 11 < original.n_genre_effects
-    for row in rows.values():
-        assert row.rmse_change == pytest.approx(row.rmse - original.rmse)
-        assert row.rmse_change != 0
-        assert row.rmse_change < 0.01
+def test_the_smaller_models_equal_independent_fits(spark, awkward_dir):
+    clusters = {row.item_id: row.cluster for row in genre_clusters(spark, awkward_dir).collect()}
+    statement = f"FROM ({sql.TIDY_RATINGS}) JOIN ({sql.THREE_WAY_SPLIT}) USING (row_key)"
+    rows = run_sql(statement, awkward_dir).to_pylist()
+    rows = [row | {"cluster": clusters.get(row["item_id"])} for row in rows]
+    train, test = ([row for row in rows if row["split"] == name] for name in ("train", "test"))
+    mu = np.mean([row["rating"] for row in train])
+
+    def assess(genre_factors, blend=None):
+        factors = ["item_id", "user_id", "week", *genre_factors, "year"]
+        fitted = brute_force.effects(train, factors, [5] * len(factors), mu)
+        for factor in ("week", "year") if blend else ():
+            dated = [level for level in fitted[factor] if level]
+            days = [(v if factor == "week" else date(v, 1, 1)).toordinal() for v in dated]
+            effects, n = [fitted[factor][v] for v in dated], Counter(row[factor] for row in train)
+            for level, day, effect in zip(dated, days, effects, strict=True):
+                curve = brute_force.loess(days, effects, day)
+                fitted[factor][level] = blend(effect, curve, n[level])
+        error = math.sqrt(np.mean(brute_force.residuals(test, fitted, mu) ** 2))
+        return sum(len(fitted[f]) for f in genre_factors), blend is not None, len(test), error
+
+    expected = {
+        "original": assess(["genres"]),
+        "smooth time": assess(["genres"], lambda _, curve, n: curve),
+        "clustered genres": assess(["cluster"]),
+        "clustered genres and smooth time": assess(["cluster"], lambda _, curve, n: curve),
+        "shrunk toward clusters and curves": assess(
+            ["cluster", "genres"], lambda effect, curve, n: effect + curve * 5 / (n + 5)
+        ),
+    }
+    changes = [(name, *row, row[-1] - expected["original"][-1]) for name, row in expected.items()]
+    assert_same_rows(clustered_genre_model(spark, awkward_dir), changes)

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from tallyfit.plans.exams.logistic import score_new_patients
 from tallyfit.sources.tables import stream_table
 from tallyfit.streaming import ratings, sql
+from tallyfit.streaming.exams import stream_score_patients
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
@@ -29,11 +31,8 @@ def landing_folder(data_dir, source):
     return data_dir / f"{source}.parquet", rows
 
 
-@pytest.mark.parametrize(
-    ("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
-)
-def test_a_stream_resumes_after_a_crash(spark, awkward_dir, tmp_path, job, source, statement):
-    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
+def resumed_after_a_crash(spark, folder, job, source):
+    data_dir, output_dir = folder / "data", folder / "output"
     landing, rows = landing_folder(data_dir, source)
     awkward.write_table(landing / "first.parquet", source, rows[:90])
     job(spark, str(data_dir), str(output_dir))
@@ -41,7 +40,20 @@ def test_a_stream_resumes_after_a_crash(spark, awkward_dir, tmp_path, job, sourc
     for record in (output_dir / "checkpoint" / "commits").iterdir():
         record.unlink()
     awkward.write_table(landing / "second.parquet", source, rows[90:])
-    assert_matches_sql(job(spark, str(data_dir), str(output_dir)), statement, awkward_dir)
+    return job(spark, str(data_dir), str(output_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
+def test_a_stream_resumes_after_a_crash(spark, awkward_dir, tmp_path, job, source, statement):
+    assert_matches_sql(resumed_after_a_crash(spark, tmp_path, job, source), statement, awkward_dir)
+
+
+def test_scoring_exams_resumes_after_a_crash(spark, awkward_dir, tmp_path):
+    scored = resumed_after_a_crash(spark, tmp_path, stream_score_patients, "patient_intake")
+    at_once = score_new_patients(spark, awkward_dir).where("status = 'scored'").drop("status")
+    assert_same_rows(scored, at_once)
 
 
 def test_a_running_stream_quarantines_every_other_line(spark, awkward_dir, tmp_path):
