@@ -7,17 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of sequences of these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -24,7 +24,9 @@ class BlockedBloomFilter:
     blocks: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: Column, count: int, max_bytes: int) -> "BlockedBloomFilter":
+    def build(
+        cls, rows: DataFrame, key: Column, count: int, max_bytes: int
+    ) -> "BlockedBloomFilter":
         """Hold the keys of ``count`` rows in at most ``max_bytes``; beyond, more strangers pass."""
         blocks = max(1, math.ceil(min(count * _BYTES_PER_KEY, max_bytes) / _BLOCK_BYTES))
         filled = rows.groupBy(_block(key, blocks).alias("id")).agg(

@@ -56,7 +56,7 @@ class ContainmentSearch:
         return self._search(documents, benchmark).drop("tag").distinct()
 
     def mark(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Add ``contaminated``, ``n_items`` and their highest ``containment``, or 0, to all rows."""
+        """Add ``contaminated``, ``n_items`` and their highest ``containment``, or else 0."""
         verdicts = stash(
             self._search(documents, benchmark)
             .distinct()

@@ -51,7 +51,7 @@ _TOKEN_BYTES = bytes(
 
 
 def label_tokens(documents: DataFrame) -> DataFrame:
-    """``kind`` and ``token`` for every match of a pattern, and a null kind for other long tokens."""
+    """``kind`` and ``token`` for every match of a pattern; other long tokens have no kind."""
     return documents.select("text").mapInArrow(_label_tokens, "kind string, token string")
 
 
@@ -80,8 +80,8 @@ class SecretScanner:
             sample = of_kind.orderBy(F.xxhash64("token"), "token").take(sample_size)
             return Automaton.infer([row.token.encode() for row in sample])
 
-        kinds = sorted(row.kind for row in tokens.frame.select("kind").dropna().distinct().collect())
-        scanner = cls({kind: automaton(kind) for kind in kinds}, automaton(None))
+        kinds = sorted(tokens.frame.select("kind").dropna().distinct().collect())
+        scanner = cls({kind: automaton(kind) for (kind,) in kinds}, automaton(None))
         tokens.release()
         return scanner
 

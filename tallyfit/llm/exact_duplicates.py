@@ -95,9 +95,10 @@ def fingerprints(
 
 def _chunks(texts: DataFrame, size: int) -> DataFrame:
     """Replace ``text`` by one row for each ``chunk`` and its ``offset``; at least one."""
+    offsets = F.expr(f"sequence(0, greatest(length(text) - 1, 0), {size})")
     return (
         texts.withColumn("text", F.expr("binary(coalesce(text, ''))"))
-        .withColumn("offset", F.expr(f"explode(sequence(0, greatest(length(text) - 1, 0), {size}))"))
+        .withColumn("offset", F.explode(offsets))
         .withColumn("chunk", F.expr(f"substring(text, offset + 1, {size})"))
         .drop("text")
     )

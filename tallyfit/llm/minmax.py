@@ -16,7 +16,8 @@ import pandas as pd
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from tallyfit.llm.arrays import as_binary, as_lists, mix, offsets_of, ranges, runs, sums, tally
+from tallyfit.functions.draws import mix
+from tallyfit.llm.arrays import as_binary, as_lists, offsets_of, ranges, runs, sums, tally
 from tallyfit.llm.linking import PairTest
 from tallyfit.llm.texts import LOWERED, Words, gram_hashes, gram_starts, permutations, slices, utf8
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_binary, as_lists, offsets_of, owners, runs, sums, true_runs
@@ -91,12 +91,10 @@ class PrefixLayout:
 
     @classmethod
     def fit(cls, documents: DataFrame, shape: Shape, group_windows: int) -> "PrefixLayout":
-        """Count the prefixes of all lengths in one pass."""
+        """Count the prefixes of all lengths in one pass; the empty one counts all windows."""
         stride = max(1.0, group_windows * _CROWDED_SHARE / _CROWDED_HITS)
-        seen = Observation()
         crowded = stash(
             documents.mapInArrow(partial(_draw_prefixes, shape, stride), "level int, hash bigint")
-            .observe(seen, F.count_if(F.col("level") == 1).alias("windows"))
             .groupBy("level", "hash")
             .count()
             .where(F.col("count") * stride > group_windows * _CROWDED_SHARE)
@@ -104,7 +102,7 @@ class PrefixLayout:
         hits = dict(crowded.frame.groupBy("level").sum("count").collect())
         # A window that is placed by all its words travels alone, without sharing any of them.
         alone = max(0, hits.get(shape.anchor_words, 0) - hits.get(shape.whole_level, 0))
-        load = stride * (seen.get["windows"] + alone * shape.window / 3)
+        load = stride * (hits.get(0, 0) + alone * shape.window / 3)
         cores = documents.sparkSession.sparkContext.defaultParallelism
         groups = max(math.ceil(load / group_windows), cores)
         return cls(shape, groups, _bitmap(crowded.frame, crowded.rows))
@@ -130,8 +128,9 @@ def _draw_prefixes(
         windows = Windows(batch, shape)
         random = np.random.default_rng(windows.ids.view(np.uint64)[:1])
         drawn = random.choice(len(windows), random.binomial(len(windows), 1 / stride), False)
-        hashes = np.concatenate([windows.prefixes(level, drawn) for level in shape.levels])
-        levels = np.repeat(np.array(shape.levels, np.int32), len(drawn))
+        prefixes = (windows.prefixes(level, drawn) for level in shape.levels)
+        hashes = np.concatenate([np.zeros(len(drawn), np.uint64), *prefixes])
+        levels = np.repeat(np.array([0, *shape.levels], np.int32), len(drawn))
         yield pa.record_batch({"level": levels, "hash": hashes.view(np.int64)})
 
 
@@ -170,13 +169,9 @@ def _deal_suffixes(
         fragments = [data[begin:end] for begin, end in zip(begins, ends, strict=True)]
         cuts = runs(groups[first])
         shares = list(map(slice, cuts[:-1], cuts[1:]))
-        yield pa.record_batch(
-            {
-                "part": groups[first][cuts[:-1]],
-                "leaves": pa.array([compress(leaves[s].tobytes()) for s in shares], pa.binary()),
-                "words": pa.array([compress(b"\n".join(fragments[s])) for s in shares], pa.binary()),
-            }
-        )
+        heads = pa.array([compress(leaves[share].tobytes()) for share in shares], pa.binary())
+        bodies = pa.array([compress(b"\n".join(fragments[share])) for share in shares], pa.binary())
+        yield pa.record_batch({"part": groups[first][cuts[:-1]], "leaves": heads, "words": bodies})
 
 
 def _search_subtree(parcels: pa.Table, shape: Shape) -> pa.Table:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyfit.llm.arrays import mix
+from tallyfit.functions.draws import mix
 from tallyfit.llm.texts import Words, gram_hashes, gram_starts
 
 # A suffix ends in a terminator of random digits, so that even equal ones can be told apart.
@@ -44,7 +44,7 @@ class Shape:
 
 
 class Windows:
-    """All windows of a batch of texts: the ``rows`` they are in, their ``starts`` and ``anchors``."""
+    """All windows of a batch of texts, by their ``rows``, ``starts`` and ``anchors``."""
 
     def __init__(self, batch: pa.RecordBatch, shape: Shape):
         self.shape = shape

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tallyfit.llm.arrays import as_binary, mix, offsets_of, ranges, runs
+from tallyfit.functions.draws import mix
+from tallyfit.llm.arrays import as_binary, offsets_of, ranges, runs
 
 SPACE = ord(" ")
 # Text is worked on in slices of this size, which bounds the arrays derived from it.

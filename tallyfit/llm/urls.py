@@ -32,7 +32,7 @@ def judge_urls(
     blocks unless it is ``allow``. A rule fits its host and all subdomains if the path starts with
     its own. The longest rule wins; among equally long ones a blocking one does. A URL that no rule
     fits has a null ``rule``, and is blocked only if the ``url`` column of ``blocked`` lists it in
-    the sense of :func:`canonical_url`. ``filter_bytes`` bounds the filter and never changes results.
+    the sense of :func:`canonical_url`. ``filter_bytes`` bounds the filter; it changes no result.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Rules and listed
     URLs without a host are ignored. Every row is judged by itself, whatever its id.
