@@ -57,11 +57,12 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     queries = {}
     for package in map(import_module, _QUERY_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            queries.update(inspect.getmembers(import_module(module.name), _is_query))
+            queries.update(inspect.getmembers(import_module(module.name), is_query))
     return dict(sorted(queries.items()))
 
 
-def _is_query(member: object) -> bool:
+def is_query(member: object) -> bool:
+    """Whether something is a public function from ``(spark, data_dir)`` to a table."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)

@@ -13,7 +13,7 @@ The tables count the rows of every level, which also tells each join which level
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -196,23 +196,28 @@ def fit_grid(
     mu: float | None = None,
 ) -> EffectsGrid:
     """Fit all candidates in one scan per factor; ``rows`` should be cheap to read again."""
-    rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} AS _outcome", "1L AS _copies")
+    rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} AS _outcome")
     ledger = _add_up(stack_factors(rows, factors[:1], ["_outcome"]), factors[:1], "1", ["_outcome"])
-    n, tables = ledger.n, {}
+    n, tables, pairs = ledger.n, {}, None
     if mu is None and n:
         mu = ledger.total / n
     rows = rows.withColumn("_centred", F.expr(f"_outcome - {double(mu)}"))
     centred = ledger.first.frame.withColumn("sums", F.expr(f"array(sums[0] - n * {double(mu)})"))
     tables[factors[0]] = ledger.first.narrowed_to(centred)
     for position, (settled, factor) in enumerate(pairwise(factors)):
-        if position:
-            rows = _condensed(rows, factors[position:], ledger.levels.rows, n)
-        table, choices = tables[settled], _choices(candidates, position + 1)
-        matched = lookup(rows, table, [settled], hot=hot_keys(table.frame, [settled], n))
-        if position:
-            ledger = _deduct(matched, factors[position:], choices, ledger.levels.frame)
+        # Levels divide unevenly among the factors and most pairs never occur, so this is generous.
+        if position and not pairs and ledger.levels.rows**2 <= 8 * n:
+            pairs = _pair_counts(rows, factors[position:])
+        table, later = tables[settled], factors[position + 1 :]
+        choices, hot = _choices(candidates, position + 1), hot_keys(table.frame, [settled], n)
+        source = pairs.where(f"_settled = {text(settled)}") if pairs else rows
+        matched = lookup(source, table, [settled], hot=hot)
+        if position == 0:
+            ledger = _open_ledger(matched, later, choices, shuffled=not table.fits_broadcast)
         else:
-            ledger = _open_ledger(matched, factors[1:], choices, not table.fits_broadcast)
+            if not pairs:
+                matched = stack_factors(matched, later, ["n", "sums", "1L AS _copies"])
+            ledger = _deduct(matched, factors[position:], choices, ledger.levels.frame)
         tables[factor] = ledger.first
     return EffectsGrid(outcome, candidates, mu, n, tables)
 
@@ -240,14 +245,14 @@ def _open_ledger(
 
 
 def _deduct(
-    matched: DataFrame, factors: Sequence[str], choices: Sequence[Penalties], ledger: DataFrame
+    stacked: DataFrame, factors: Sequence[str], choices: Sequence[Penalties], ledger: DataFrame
 ) -> _Ledger:
     """Take the matched effects of the first of the factors off the ledger of the others."""
     settled, *later = factors
-    deductions = stack_factors(matched, later, ["n", "sums", "_copies", "false AS carried"])
-    balances = ledger.where(f"factor != {text(settled)}").selectExpr(
-        "factor", *map(quoted, later), "n", "sums", "0L AS _copies", "true AS carried"
-    )
+    columns = ["factor", *map(quoted, later), "n", "sums"]
+    deductions = stacked.selectExpr(*columns, "_copies", "false AS carried")
+    balances = ledger.where(f"factor != {text(settled)}")
+    balances = balances.selectExpr(*columns, "0L AS _copies", "true AS carried")
     slots = _choices(choices, len(choices[0]) - 1)
     amounts = [
         f"sums[{slots.index(choice[:-1])}] * IF(carried, 1, -_copies / (n + {double(choice[-1])}))"
@@ -256,15 +261,20 @@ def _deduct(
     return _add_up(deductions.unionByName(balances), later, "IF(carried, n, 0)", amounts)
 
 
-def _condensed(rows: DataFrame, factors: Sequence[str], levels: int, n: int) -> DataFrame:
-    """Count the rows per combination of the factors, if their levels are few enough to gain."""
-    # Levels divide unevenly among the factors and most combinations never occur, so this bound
-    # is generous.
-    most_combinations = (levels / len(factors)) ** len(factors)
-    if most_combinations > 4 * n:
-        return rows
-    counts = rows.groupBy(*factors).agg(F.expr("sum(_copies) AS _copies"))
-    return stash(counts).frame if len(factors) > 2 else counts
+def _pair_counts(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """How many rows each level of a ``_settled`` factor shares with each of a later ``factor``.
+
+    That is all that the remaining deductions need, so the rows are not scanned again.
+    """
+    names = [text(factor) for factor in factors]
+    both = array(f"struct({a} AS _settled, {b} AS factor)" for a, b in combinations(names, 2))
+    keys = (
+        f"IF({name} IN (_settled, factor), {column}, NULL) AS {column}"
+        for name, column in zip(names, map(quoted, factors), strict=True)
+    )
+    stacked = rows.selectExpr("*", f"inline({both})").selectExpr("_settled", "factor", *keys)
+    counts = stacked.groupBy("_settled", "factor", *factors).agg(F.expr("count(*) AS _copies"))
+    return stash(counts, partition_by=["_settled"]).frame if len(factors) > 2 else counts
 
 
 def _add_up(
@@ -282,7 +292,8 @@ def _add_up(
         for name, amount in {"rows": "1", "size": size, "n": "n", "total": "sums[0]"}.items()
     )
     observation = Observation()
-    stored, seen = stash(levels.observe(observation, *measures)), observation.get
+    stored = stash(levels.observe(observation, *measures), partition_by=["factor"])
+    seen = observation.get
     first = Measured(levels_of(stored.frame, factors[0], ["n", "sums"]), seen["rows"], seen["size"])
     return _Ledger(stored, first, seen["n"], seen["total"])
 

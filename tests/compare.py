@@ -1,17 +1,16 @@
 """Comparing tables regardless of row order and floating-point noise."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from tallyfit.sources.tables import SCHEMAS
-
 
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(data_dir).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
