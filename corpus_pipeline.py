@@ -6,6 +6,9 @@ go in the first stage, a repeated row is left once after the second, and an empt
 empty result; the operators' docstrings cover the other odd cases.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.llm.contamination import ContainmentSearch
@@ -14,9 +17,11 @@ from tallyfit.llm.exact_duplicates import drop_exact_duplicates
 from tallyfit.llm.language import LanguageModel
 from tallyfit.llm.lattice import Vocabulary
 from tallyfit.llm.near_duplicates import drop_near_duplicates
-from tallyfit.llm.packing import pack_documents
+from tallyfit.llm.packing import assemble_sequences, pack_documents
 from tallyfit.llm.queries import END_OF_DOCUMENT, LANGUAGE_VOCABULARY, PACKING_TOKENIZER
 from tallyfit.llm.tokens import TextEncoder
+from tallyfit.session import session_builder
+from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import stash_result
 
 
@@ -69,3 +74,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = written.frame, written
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and store the padded ``sequences`` and where their ``pieces`` came from."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the packed tables")
+    arguments = parser.parse_args(argv)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    pieces = run(spark, arguments.data)
+    sequences = assemble_sequences(pieces, pad_id=END_OF_DOCUMENT)
+    tables = {"sequences": sequences, "pieces": pieces.drop("ids")}
+    CommitFolder(spark, arguments.output).commit(tables)
+
+
+if __name__ == "__main__":
+    main()
