@@ -11,6 +11,7 @@ shorter one, so exclusion is one constant factor per context, which is folded in
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ from tallyfit.sources.scratch import stash
 _BOUNDARY = b"\xff"
 _SYMBOLS = 256
 _LONGEST_CONTEXT = 6
+_STEP_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -37,19 +39,26 @@ class PpmScorer:
     order: int
     columns = "score double, bits_per_byte double"
 
-    def events(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The deepest node for each byte and each end, and the offsets of the texts among them."""
+    def events(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The deepest node for each byte and each end, and the offsets of the texts among them.
+
+        They come in steps, so that a very long text needs little more memory than its bytes.
+        """
         data, offsets = utf8(pc.ascii_lower(texts), _BOUNDARY * self.order, _BOUNDARY)
         inside = np.ones(len(data), bool)
         inside[ranges(offsets[1:] - self.order, np.full(len(texts), self.order))] = False
-        bits = 8 * (self.order + 1)
-        nodes = (eight_bytes(data, ">") >> (64 - bits))[inside].view(np.int64)
-        nodes |= 1 << bits
-        return nodes, offsets_of(np.diff(offsets) - self.order)
+        windows, bits = eight_bytes(data, ">"), 8 * (self.order + 1)
+        ahead = offsets_of(np.diff(offsets) - self.order)
+        for first in range(0, len(data), _STEP_BYTES):
+            step = slice(first, first + _STEP_BYTES)
+            nodes = (windows[step] >> (64 - bits))[inside[step]].view(np.int64)
+            nodes |= 1 << bits
+            yield nodes, ahead.clip(0, len(nodes))
+            ahead -= len(nodes)
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """The nodes and escapes of all depths that the texts can reach."""
-        nodes, keys = self.events(texts)[0], []
+        nodes, keys = np.concatenate([tally(nodes)[0] for nodes, _ in self.events(texts)]), []
         for context in reversed(range(self.order + 1)):
             nodes = tally(nodes)[0]
             keys += [nodes, -tally(nodes >> 8)[0]]
@@ -58,9 +67,11 @@ class PpmScorer:
 
     def score(self, texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
         """Each text's log10 probability, and its code length per byte, the end included."""
-        nodes, offsets = self.events(texts)
-        totals = sums(self._log_probabilities(nodes, self.order, lookup), offsets)
-        return {"score": totals, "bits_per_byte": -totals * math.log2(10) / np.diff(offsets)}
+        totals, lengths = np.zeros((2, len(texts)))
+        for nodes, offsets in self.events(texts):
+            totals += sums(self._log_probabilities(nodes, self.order, lookup), offsets)
+            lengths += np.diff(offsets)
+        return {"score": totals, "bits_per_byte": -totals * math.log2(10) / lengths}
 
     def _log_probabilities(self, nodes: np.ndarray, context: int, lookup: Lookup) -> np.ndarray:
         if context < 0:
@@ -88,7 +99,7 @@ class PpmModel:
         if not 0 <= order <= _LONGEST_CONTEXT:
             raise ValueError(f"order must be between 0 and {_LONGEST_CONTEXT}")
         scorer = PpmScorer(order)
-        deepest = count_keys(documents, lambda texts: scorer.events(texts)[0])
+        deepest = count_keys(documents, lambda texts: (nodes for nodes, _ in scorer.events(texts)))
         depth = F.col("depth")
         nodes = stash(
             deepest.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))

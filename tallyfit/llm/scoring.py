@@ -6,7 +6,7 @@ key is hot, since it is asked for at most once per block, and nothing is broadca
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import Protocol
 
@@ -23,6 +23,8 @@ from tallyfit.llm.texts import slices
 
 # Gives the model's value under each key, or NaN where it has none.
 Lookup = Callable[[np.ndarray], np.ndarray]
+# Gives a key for everything in some texts that a model counts, in one or more arrays.
+Events = Callable[[pa.Array], Iterable[np.ndarray]]
 
 _SLICE_BYTES = 2**21
 _COUNTED_BYTES = 2**26
@@ -78,17 +80,16 @@ def score_documents(
     )
 
 
-def count_keys(documents: DataFrame, events: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def count_keys(documents: DataFrame, events: Events) -> DataFrame:
     """``key`` and ``n``: how often ``events`` gives each key over all texts."""
     counted = documents.select("text").mapInArrow(partial(_count, events), "key bigint, n bigint")
     return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count(
-    events: Callable[[pa.Array], np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count(events: Events, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _COUNTED_BYTES):
-        tallies = [tally(events(part["text"])) for part in slices([batch], _SLICE_BYTES)]
+        parts = slices([batch], _SLICE_BYTES)
+        tallies = [tally(keys) for part in parts for keys in events(part["text"])]
         keys, counts = map(np.concatenate, zip(*tallies, strict=True))
         order = np.argsort(keys)
         offsets = runs(keys[order])

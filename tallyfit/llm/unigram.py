@@ -49,7 +49,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, documents: DataFrame) -> "UnigramModel":
         """Count the tokens of every row; a null or blank text is just its end."""
-        counts = stash(count_keys(documents, lambda texts: _tokens(texts)[0]))
+        counts = stash(count_keys(documents, lambda texts: _tokens(texts)[:1]))
         (tokens,) = counts.frame.agg(F.expr("coalesce(sum(n), 0)")).first()
         table = counts.frame.selectExpr("key", "double(n) AS value")
         return cls(table, UnigramScorer(tokens, counts.rows))

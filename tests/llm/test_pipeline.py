@@ -4,7 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tallyfit.llm.__main__ import main
 from tallyfit.llm.corpus import read_corpus
+from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import live_tables, stash
 from tests.llm.samples import edited, prose, with_clashes
 
@@ -48,4 +50,12 @@ def test_a_run_packs_what_is_left_and_keeps_only_its_result(spark, tmp_path):
 
 
 def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).collect() == []
+    corpus_pipeline.main([f"--data={write_folder(tmp_path, [])}", f"--output={tmp_path}/out"])
+    assert CommitFolder(spark, f"{tmp_path}/out").read("sequences").collect() == []
+
+
+def test_a_single_query_runs_by_name(spark, tmp_path):
+    folder = write_folder(tmp_path, [(1, "a"), (2, "a")])
+    main(["exact_dedup", f"--data={folder}", f"--output={tmp_path}/out"])
+    stored = CommitFolder(spark, f"{tmp_path}/out").read("exact_dedup")
+    assert [row.keep_id for row in stored.collect()] == [2, 2]

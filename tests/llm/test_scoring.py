@@ -63,7 +63,8 @@ def test_exclusion_wastes_no_probability():
 
 
 @pytest.mark.parametrize(("training", "order"), [(TRAINING, 0), (TRAINING, 6), ([], 4)])
-def test_scores_of_odd_rows(spark, training, order):
+def test_scores_of_odd_rows(spark, monkeypatch, training, order):
+    monkeypatch.setattr("tallyfit.llm.ppm._STEP_BYTES", 1001)
     learned = documents(spark, enumerate(training))
     rows = [*enumerate([*ODD_TEXTS, *TRAINING, "the Cat that"]), (None, "the"), (3, "one")]
     models = [UnigramModel.fit(learned), PpmModel.fit(learned, order)]
