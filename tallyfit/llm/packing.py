@@ -21,7 +21,6 @@ from tallyfit.llm.tokens import TextEncoder
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _ENCODED_BYTES = 2**25
-_PIECES_PER_BATCH = 512
 _GROUP_SHIFT = 32
 
 
@@ -110,22 +109,28 @@ def _cut_pieces(
     encoder: TextEncoder, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _ENCODED_BYTES):
-        ids, offsets = encoder.encode(batch["text"])
-        ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-        offsets = offsets + np.arange(len(offsets))
-        totals = np.diff(offsets)
-        counts = -(-totals // capacity)
-        rows = np.repeat(np.arange(len(batch)), counts)
-        starts = ranges(0, counts) * capacity
-        bounds = np.append(offsets[rows] + starts, len(ids))
-        pieces = {
-            "doc_id": batch["doc_id"].take(rows),
+        parts = list(slices([batch]))
+        encoded = encoder.encode([part["text"] for part in parts])
+        for part, (ids, offsets) in zip(parts, encoded, strict=True):
+            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+            yield _pieces(part["doc_id"], ids, offsets + np.arange(len(offsets)), capacity)
+
+
+def _pieces(owners: pa.Array, ids: np.ndarray, offsets: np.ndarray, size: int) -> pa.RecordBatch:
+    totals = np.diff(offsets)
+    counts = -(-totals // size)
+    rows = np.repeat(np.arange(len(owners)), counts)
+    starts = ranges(0, counts) * size
+    bounds = np.append(offsets[rows] + starts, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": owners.take(rows),
             "start": starts,
             "length": np.diff(bounds),
             "doc_tokens": totals[rows],
             "ids": as_binary(ids, bounds).cast(pa.binary()),
         }
-        yield from pa.table(pieces).to_batches(_PIECES_PER_BATCH)
+    )
 
 
 def _pack_group(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Token ids for whole Arrow columns, from a ``tokenizers`` file."""
 
 import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,8 +14,7 @@ from tallyfit.llm.texts import SPACE, utf8
 
 # The first bytes of characters that cannot be white space: printable ASCII, and the lead bytes of
 # UTF-8 other than those of U+0085, U+00A0, U+1680, U+2000-U+205F and U+3000.
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_VISIBLE = bytes(0x21 <= b <= 0x7E or 0xC3 <= b <= 0xE0 or 0xE4 <= b <= 0xF4 for b in range(256))
 _WORDS_PER_CALL = 128
 
 
@@ -33,28 +33,27 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             return cls(file.read())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets; a null text has none.
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column, the ids of all its texts and their offsets; a null text has none.
 
-        A byte-level tokenizer never merges across the space before a word, so with such a one
-        each distinct word is encoded only once.
+        A byte-level tokenizer never merges across the edges of a word, so with such a one each
+        distinct word of all the columns is encoded only once.
         """
-        data, offsets = utf8(texts)
         if self._token_bytes is None:
-            return self._encode_each(data, offsets)
-        cuts = _word_starts(data)
-        cuts[offsets[1:][offsets[1:] > 0] - 1] = False
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        words = as_binary(data, bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        lengths = sums(ids.value_lengths().to_numpy(), np.searchsorted(bounds, offsets))
-        return ids.flatten().to_numpy(), offsets_of(lengths)
+            yield from (self._encode_each(*utf8(texts)) for texts in columns)
+            return
+        split = [_split_words(*utf8(texts)) for texts in columns]
+        unified = pa.chunked_array([words for words, _ in split]).unify_dictionaries().chunks
+        known = self._encode_words(unified[0].dictionary)
+        for words, (_, offsets) in zip(unified, split, strict=True):
+            ids = known.take(words.indices)
+            lengths = sums(ids.value_lengths().to_numpy(), offsets)
+            yield ids.flatten().to_numpy(), offsets_of(lengths)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
         data, bounds = utf8(words)
-        joinable = _word_starts(data)[bounds]
+        joinable = _word_edges(data)[bounds]
         joinable[:-1] &= np.diff(bounds) > 1
         joinable[::_WORDS_PER_CALL] = False
         ids, _ = self._encode_each(data, bounds[~joinable])
@@ -101,9 +100,24 @@ class TextEncoder:
         return lengths
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For every position and the end, whether a space and a visible character start there."""
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == SPACE)
-    starts[spaces] = _VISIBLE[data[1:][spaces]]
-    return starts
+def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at the edges of their words, and their offsets among those parts."""
+    cuts = _word_edges(data)
+    cuts[offsets[offsets > 0] - 1] = False
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    return as_binary(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For every position and the end, whether it is certain that no token spans it.
+
+    That is so at a space before a visible character, and between an ASCII letter and any other
+    kind of ASCII character.
+    """
+    visible = np.frombuffer(data.tobytes().translate(_VISIBLE), bool)
+    letter = (data | 0x20) - ord("a") < 26
+    edges = np.zeros(len(data) + 1, bool)
+    edges[:-2] = (data[:-1] == SPACE) & visible[1:]
+    edges[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return edges

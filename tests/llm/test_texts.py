@@ -44,8 +44,8 @@ def test_ids_equal_those_of_encoding_each_text_whole(name):
     @given(TEXTS)
     @settings(deadline=None, max_examples=300)
     def check(texts):
-        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-        expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
-        assert [ids[first:end].tolist() for first, end in pairwise(offsets)] == expected
+        encoded = encoder.encode([pa.array(part, pa.string()) for part in (texts[:2], texts[2:])])
+        found = [ids[first:end].tolist() for ids, cuts in encoded for first, end in pairwise(cuts)]
+        assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
     check()
