@@ -20,26 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_binary, as_lists, offsets_of, owners, runs, sums, true_runs
+from tallyfit.llm.corpus import join_side
 from tallyfit.llm.suffix_tree import Shape, Windows, repeated_windows
 from tallyfit.llm.texts import Words, gram_starts, slices
 from tallyfit.operators.joins import lookup
-from tallyfit.sources.scratch import stash
+from tallyfit.sources.scratch import stash, stash_result
 
 # A prefix is crowded if it would fill this share of a group. It is recognised by this many hits
 # among the windows that are drawn for counting, which affects the layout and never the result.
 _CROWDED_SHARE = 1 / 16
 _CROWDED_HITS = 32
 _MOST_BITMAP_WORDS = 2**22
+_GROUPS_PER_TASK = 4
 _PARCEL_SLICE_BYTES = 4 * 2**20
 _LEAF = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("lead", "<i2"), ("terminated", "?")])
 _SPAN_BITS = 32
 
 _PARCELS = "part int, leaves binary, words binary"
 _FINDINGS = "doc_id bigint, spans array<bigint>, passage binary"
-_RESULT = (
-    "doc_id bigint, text string, n_words bigint, n_removed bigint,"
-    " removed array<struct<start: bigint, end: bigint>>"
-)
+_REMOVED = "removed array<struct<start: bigint, end: bigint>>"
+_RESULT = f"doc_id bigint, text string, n_words bigint, n_removed bigint, {_REMOVED}"
 
 
 def remove_repeats(
@@ -63,16 +63,9 @@ def remove_repeats(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     named = texts.where("doc_id IS NOT NULL")
     layout = PrefixLayout.fit(named, shape, group_windows)
-    findings = stash(
-        named.mapInArrow(partial(_deal_suffixes, layout), _PARCELS)
-        .repartitionById(layout.groups, "part")
-        .groupBy("part")
-        .applyInArrow(lambda parcels: _search_subtree(parcels, shape), _FINDINGS)
-    ).frame
-    repeats = findings.where("passage IS NULL").unionByName(_later_firsts(findings))
-    cuts = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    # Rows without an id bypass the join, where they would all meet in one task.
-    rows = named.join(cuts, "doc_id", "left").unionByName(
+    cuts = stash_result(_repeated_ranges, named, layout)
+    # Rows without an id bypass the join, where they could all meet in one task.
+    rows = named.join(join_side(cuts), "doc_id", "left").unionByName(
         texts.where("doc_id IS NULL"), allowMissingColumns=True
     )
     return rows.mapInArrow(_cut_words, _RESULT)
@@ -121,6 +114,20 @@ class PrefixLayout:
         return (((prefixes >> 32) * self.groups) >> 32).astype(np.int32), terminated
 
 
+def _repeated_ranges(documents: DataFrame, layout: PrefixLayout) -> DataFrame:
+    """The maximal ranges to cut from each document that has any."""
+    cores, shape = documents.sparkSession.sparkContext.defaultParallelism, layout.shape
+    findings = stash(
+        documents.mapInArrow(partial(_deal_suffixes, layout), _PARCELS)
+        .repartitionById(max(layout.groups // _GROUPS_PER_TASK, cores), "part")
+        .groupBy("part")
+        .applyInArrow(lambda parcels: _search_subtree(parcels, shape), _FINDINGS)
+    ).frame
+    repeats = findings.where("passage IS NULL").unionByName(_later_firsts(findings))
+    spans = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return spans.mapInArrow(_merge_spans, f"doc_id bigint, {_REMOVED}")
+
+
 def _draw_prefixes(
     shape: Shape, stride: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -216,16 +223,29 @@ def _later_firsts(findings: DataFrame) -> DataFrame:
     return lookup(firsts, earliest, ["passage"]).where(place > F.col("earliest")).drop("earliest")
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Lifting each row above the one before lets a single sort serve them all.
+        lifts = np.arange(len(batch) + 1) << _SPAN_BITS
+        lift = np.repeat(lifts[:-1], batch["spans"].value_lengths())
+        starts, ends = np.sort(np.divmod(batch["spans"].flatten().to_numpy(), 2**_SPAN_BITS) + lift)
+        apart = starts[1:] > ends[:-1]
+        starts, ends = starts[np.r_[True, apart]], ends[np.r_[apart, True]]
+        pairs = pa.record_batch({"start": starts % 2**_SPAN_BITS, "end": ends % 2**_SPAN_BITS})
+        removed = as_lists(pairs.to_struct_array(), np.searchsorted(starts, lifts))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed})
+
+
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = Words.of(batch["text"])
-        spans = batch["spans"].flatten().to_numpy()
-        rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().fill_null(0))
+        words, ranges = Words.of(batch["text"]), batch["removed"].flatten()
+        counts = batch["removed"].value_lengths().fill_null(0).to_numpy()
+        rows = np.repeat(np.arange(len(batch)), counts)
         opened, closed = (
             np.bincount(
                 words.offsets[rows] + np.minimum(edge, words.counts[rows]), minlength=len(words) + 1
             )
-            for edge in np.divmod(spans, 2**_SPAN_BITS)
+            for edge in map(np.asarray, ranges.flatten())
         )
         removed = np.cumsum(opened - closed)[:-1] > 0
 
@@ -238,16 +258,6 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text": pc.ascii_rtrim(kept.view(pa.large_string()), " ").cast(pa.string()),
                 "n_words": words.counts,
                 "n_removed": sums(removed, words.offsets),
-                "removed": _maximal_ranges(removed, words),
+                "removed": as_lists(ranges, offsets_of(counts)),
             }
         )
-
-
-def _maximal_ranges(removed: np.ndarray, words: Words) -> pa.ListArray:
-    rows = np.repeat(np.arange(len(words.counts)), words.counts)
-    stretches = runs(rows, removed)
-    is_cut = removed[stretches[:-1]]
-    starts, ends = stretches[:-1][is_cut], stretches[1:][is_cut]
-    origins = words.offsets[rows[starts]]
-    pairs = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    return as_lists(pairs, np.searchsorted(starts, words.offsets))
