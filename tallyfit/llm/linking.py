@@ -2,8 +2,9 @@
 
 Within a task, a breadth-first search compares a member only with those not yet reached, and
 keeps one link per member. A group that is too large for that is dealt into random chunks, twice,
-which connects nearly all of a mass of copies at linear cost. Whatever then lies outside the
-group's largest component is compared with every chunk, so that no link is lost.
+which connects nearly all of a mass of copies at linear cost. The stragglers, which then lie
+outside the group's largest component, are compared with every chunk, so that no link is lost. If
+they are too many for that to stay linear, the caller is asked for finer groups first.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,15 +25,21 @@ from tallyfit.sources.scratch import Measured, stash
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SEARCHED_BYTES = 2**21
+_STRAGGLER_CHUNKS = 4
 
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, comparer: Callable[[pa.Array], PairTest]
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Callable[[pa.Array], PairTest],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Measured:
     """The :func:`connected_components` of all linked pairs that share a group.
 
-    ``members`` has ``group``, ``doc_id`` and ``load``, the share of a chunk that the member
-    takes. ``payloads`` has ``doc_id`` and ``payload``, from which ``comparer`` makes the test.
+    ``members`` has ``group``, ``doc_id``, the ``component_id`` known so far, ``load``, which is the
+    share of a chunk that the member takes, and ``promise``; the most promising member joins every
+    chunk. ``payloads`` has ``doc_id`` and ``payload``, from which ``comparer`` makes the test.
+    ``regroup`` gives new members among which all linked ones of different components still meet.
     """
 
     def search(tiles: DataFrame) -> DataFrame:
@@ -41,16 +48,27 @@ def link_groups(
         return ordered.mapInArrow(partial(_search_tiles, comparer), LINKS)
 
     crowded = stash(
-        members.groupBy("group")
-        .agg(F.ceil(F.sum("load")).alias("chunks"))
-        .where(F.col("chunks") > 1)
+        members.groupBy("group").agg(F.expr("ceil(sum(load)) AS chunks")).where("chunks > 1")
     )
     sized = lookup(members, crowded, ["group"])
-    components = connected_components(search(_chunks(sized)))
+    small = (
+        sized.where("chunks IS NULL")
+        .withColumn("company", F.count("*").over(Window.partitionBy("group")))
+        .where("company > 1")
+        .selectExpr("xxhash64(group) AS tile", "doc_id", "component_id")
+    )
     if not crowded.rows:
-        return components
-    tiles = _straggler_tiles(sized.where("chunks IS NOT NULL"), components)
-    return connected_components(search(tiles).unionByName(components.frame))
+        return connected_components(search(small))
+
+    large = stash(sized.where("chunks IS NOT NULL")).frame
+    components = connected_components(search(small.union(_chunks(large))))
+    unsettled = _unsettled(large, components)
+    too_many = F.col("minor") > _STRAGGLER_CHUNKS if regroup else F.lit(False)
+    links = search(_straggler_tiles(unsettled.where(~too_many))).union(components.frame)
+    if not unsettled.where(too_many).isEmpty():
+        finer = regroup(unsettled.where(too_many))
+        links = links.union(link_groups(finer, payloads, comparer).frame)
+    return connected_components(links)
 
 
 def _chunk(deal: Column, chunks: Column) -> Column:
@@ -58,28 +76,29 @@ def _chunk(deal: Column, chunks: Column) -> Column:
 
 
 def _chunks(members: DataFrame) -> DataFrame:
-    """Small groups whole and crowded ones in two deals of chunks, without lone members."""
+    """Two deals of each group into its number of ``chunks``; its hub joins all of the first."""
     deal = F.col("deal")
-    tile = F.xxhash64("group", deal, _chunk(deal, F.col("chunks")))
-    return (
-        members.withColumn("deal", F.expr("explode(if(chunks IS NULL, array(0), array(0, 1)))"))
-        .select(tile.alias("tile"), "doc_id")
-        .withColumn("company", F.count("*").over(Window.partitionBy("tile")))
-        .where("company > 1")
-        .selectExpr("tile", "doc_id", "doc_id AS component_id")
+    dealt = members.withColumn("deal", F.expr("explode(array(0, 1))")).select(
+        F.xxhash64("group", deal, _chunk(deal, F.col("chunks"))), "doc_id", "component_id"
+    )
+    hubs = (
+        members.groupBy("group", "chunks")
+        .agg(F.max(F.struct("promise", "doc_id", "component_id")).alias("hub"))
+        .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
+        .selectExpr("xxhash64(group, 0, chunk)", "hub.doc_id", "hub.component_id")
     )
+    return dealt.union(hubs)
 
 
-def _straggler_tiles(members: DataFrame, components: Measured) -> DataFrame:
-    """Pairs of chunks in which every member outside its group's main component meets all others.
+def _unsettled(members: DataFrame, components: Measured) -> DataFrame:
+    """The members of groups that still have several components, with the ``main`` one's id.
 
-    The stragglers fill the first ``minor`` chunks, and the main component fills the rest.
+    The stragglers fill ``minor`` chunks, and the main component ``major`` ones.
     """
-    labelled = stash(
-        lookup(members, components, ["doc_id"]).selectExpr(
-            "group", "doc_id", "load", "coalesce(component_id, doc_id) AS component_id"
-        )
-    ).frame
+    roots = components.narrowed_to(components.frame.toDF("component_id", "root"))
+    labelled = lookup(members, roots, ["component_id"]).selectExpr(
+        "group", "doc_id", "load", "coalesce(root, component_id) AS component_id"
+    )
     layouts = stash(
         labelled.groupBy("group", "component_id")
         .agg(F.sum("load").alias("load"))
@@ -92,16 +111,16 @@ def _straggler_tiles(members: DataFrame, components: Measured) -> DataFrame:
         )
         .where("components > 1")
     )
+    return lookup(labelled, layouts, ["group"]).where("main IS NOT NULL")
+
+
+def _straggler_tiles(members: DataFrame) -> DataFrame:
+    """Pairs of chunks in which every straggler meets all other members of its group."""
     minor, major, in_main = F.col("minor"), F.col("major"), F.expr("component_id = main")
     own = F.when(in_main, minor + _chunk(F.lit(0), major)).otherwise(_chunk(F.lit(0), minor))
     partners = F.sequence(F.lit(0), F.when(in_main, minor).otherwise(minor + major) - 1)
-    return (
-        lookup(labelled, layouts, ["group"])
-        .where("main IS NOT NULL")
-        .select("group", "doc_id", "component_id", own.alias("own"), F.explode(partners))
-        .selectExpr(
-            "xxhash64(group, least(own, col), greatest(own, col)) AS tile", "doc_id", "component_id"
-        )
+    return members.select("*", own.alias("own"), F.explode(partners).alias("other")).selectExpr(
+        "xxhash64(group, least(own, other), greatest(own, other)) AS tile", "doc_id", "component_id"
     )
 
 

@@ -85,11 +85,9 @@ class MinMaxHasher:
         rows = self.band_rows
         bands = self.width // rows
         for batch in slices(batches, _HASHED_BYTES):
-            words = Words.of(batch["text"], LOWERED)
-            hashes, starts, offsets = self._shingled(words.hashes(), words)
-            shingles = gram_hashes(hashes, self.shingle_words)[starts]
-            sets = [tally(shingles[first:end])[0] for first, end in pairwise(offsets)]
-            signatures = self.signatures(shingles, offsets)
+            sets = self._hashed_sets(batch["text"])
+            sizes = np.array(list(map(len, sets)))
+            signatures = self.signatures(np.concatenate(sets), offsets_of(sizes))
             buckets = mix(np.arange(1, bands + 1))
             for row in range(rows):
                 buckets = mix(buckets + signatures[:, row : bands * rows : rows])
@@ -99,7 +97,7 @@ class MinMaxHasher:
                 {
                     "doc_id": batch["doc_id"],
                     "tag": batch["tag"],
-                    "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "n_shingles": sizes,
                     "n_bytes": np.diff(utf8(batch["text"])[1]),
                     "set_digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                     "buckets": as_lists(buckets.ravel().view(np.int64), each * bands),
@@ -107,6 +105,15 @@ class MinMaxHasher:
                 }
             )
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``text`` by its ``n_shingles``, and one row for the hash of each ``shingle``."""
+        for batch in slices(batches, _HASHED_BYTES):
+            sets = self._hashed_sets(batch["text"])
+            sizes = np.array(list(map(len, sets)))
+            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            repeated = sized.take(np.repeat(np.arange(len(batch)), sizes))
+            yield repeated.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
     def compare_sketches(self, sketches: pa.Array) -> PairTest:
         """A test that rules out the pairs whose signatures differ too much for a link."""
         values, least = utf8(sketches)[0].reshape(-1, self.width), self.least_agreement
@@ -146,6 +153,12 @@ class MinMaxHasher:
         padded = np.insert(symbols, np.repeat(words.offsets[1:], padding), 0)
         return padded, *gram_starts(offsets_of(counts + padding), self.shingle_words)
 
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(texts, LOWERED)
+        hashes, starts, offsets = self._shingled(words.hashes(), words)
+        shingles = gram_hashes(hashes, self.shingle_words)[starts]
+        return [tally(shingles[first:end])[0] for first, end in pairwise(offsets)]
+
     def _numbered_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, LOWERED)
         codes = words.strings().dictionary_encode().indices.to_numpy().astype(np.int64) + 1

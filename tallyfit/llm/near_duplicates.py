@@ -4,10 +4,14 @@
 2. Those that share a band, and enough of their signatures, are joined into candidate clusters.
 3. Within each cluster, links are confirmed on the full sets. Only these links form components.
 
-Only the texts of candidates are ever shuffled, once each unless their cluster is very large.
+Only the texts of candidates are ever shuffled, once each unless their cluster is very large. A
+bucket or cluster that is crowded with unlinked documents, as by a common template, is divided
+further by their rarest shingles.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.corpus import ROW_KEY, join_side, keyed, with_verdicts
@@ -60,11 +64,14 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
     )
     distinct = collapsed.where(linkable & F.expr("doc_id = first_id"))
 
-    row_load = F.lit(1 / chunk_rows)
+    row_load, regroup = F.lit(1 / chunk_rows), partial(_by_rare_shingles, texts, hasher)
+    apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
+    buckets = F.explode("buckets").alias("group")
     clusters = link_groups(
-        distinct.select(F.explode("buckets").alias("group"), "doc_id", row_load.alias("load")),
+        distinct.select(buckets, "doc_id", row_load.alias("load"), *apart),
         distinct.selectExpr("doc_id", "sketch AS payload"),
         hasher.compare_sketches,
+        regroup,
     ).frame
     candidates = stash(
         clusters.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) doc_id")
@@ -76,7 +83,8 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
     payloads = stash(
         texts.join(join_side(candidates), "doc_id", "semi").selectExpr("doc_id", "text AS payload")
     )
-    components = link_groups(candidates.frame, payloads.frame, hasher.compare_texts)
+    members = candidates.frame.select("*", *apart)
+    components = link_groups(members, payloads.frame, hasher.compare_texts, regroup)
     payloads.release()
 
     roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
@@ -87,3 +95,35 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
+
+
+def _by_rare_shingles(texts: DataFrame, hasher: MinMaxHasher, members: DataFrame) -> DataFrame:
+    """Group documents by each shingle that could be the rarest they share with a linked one.
+
+    Two documents share no more than the shingles from that one on, in order of frequency. So a
+    document joins a shingle's group only if enough remain to reach the threshold with the group's
+    smallest member (Xiao et al., 2008). Shingles within a single component do not count.
+    """
+    known = stash(members.select("doc_id", "component_id", "load").distinct())
+    schema = "doc_id bigint, tag bigint, component_id bigint, load double"
+    shingles = texts.join(join_side(known), "doc_id").mapInArrow(
+        hasher.list_shingles, f"{schema}, n_shingles bigint, shingle bigint"
+    )
+    shared = stash(
+        shingles.groupBy("shingle")
+        .agg(F.expr("IF(min(component_id) < max(component_id), count(*), NULL) AS holders"))
+        .dropna()
+    )
+    threshold, size = hasher.threshold - 1e-6, F.col("n_shingles")
+    commonest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("holders"), "shingle")
+    prefixes = stash(
+        lookup(shingles, shared, ["shingle"])
+        .where("holders IS NOT NULL")
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .where(F.col("remaining") >= threshold * size)
+        .withColumn("promise", F.col("remaining") * (1 + 1 / threshold) - size)
+    ).frame
+    smallest = stash(prefixes.groupBy("shingle").agg(F.min(size).alias("smallest")))
+    # The promise is the size of the largest set that a document could still be linked with.
+    hopeful = lookup(prefixes, smallest, ["shingle"]).where("promise >= smallest")
+    return hopeful.selectExpr("shingle AS group", "doc_id", "component_id", "load", "promise")

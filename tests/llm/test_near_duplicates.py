@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tallyfit.llm import linking
 from tallyfit.llm.components import LINKS, connected_components
 from tallyfit.llm.minmax import MinMaxHasher
 from tallyfit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -56,6 +57,22 @@ def test_groups_are_exact_however_they_are_chunked(spark, set_limits, width, chu
     assert_same_rows(groups, brute_force(rows, width))
 
 
+def test_a_common_template_does_not_make_all_pages_meet(spark, monkeypatch):
+    template = prose("template", 100)
+    texts = [template + prose(n, 4 + n % 60) for n in range(480)]
+    rows = list(enumerate(map(" ".join, texts + [text[1:] for text in texts[::7]])))
+    copies, straggler_tiles = [], linking._straggler_tiles
+
+    def counted(members):
+        copies.append(straggler_tiles(members).count())
+        return straggler_tiles(members)
+
+    monkeypatch.setattr(linking, "_straggler_tiles", counted)
+    groups = near_duplicate_groups(documents(spark, rows), chunk_rows=16)
+    assert_same_rows(groups, brute_force(rows, 5))
+    assert sum(copies[-2:]) < len(rows)
+
+
 def test_one_of_each_group_stays_and_odd_ids_are_harmless(spark):
     words = prose(1, 200)
     text, near = " ".join(words), " ".join(edited(words, 1, 1))
