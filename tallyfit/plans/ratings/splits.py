@@ -12,7 +12,7 @@ from tallyfit.operators.holdout import (
 from tallyfit.operators.levels import coverage
 from tallyfit.plans.ratings.prepare import FACTORS, stored_ratings, with_factors
 from tallyfit.sources.scratch import scratch_scope, stash
-from tallyfit.sources.tables import literal_table, read_table
+from tallyfit.sources.tables import literal_table, read_table, spread
 
 SEED = 1
 HOLDOUT_SHARE = 0.1
@@ -31,7 +31,7 @@ def split_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope() as scope:
         ratings = with_split(stored_ratings(spark, data_dir))
         facts = with_factors(ratings, read_table(spark, data_dir, "movies"))
-        facts = facts.select("row_key", *FACTORS, "rating", "split")
+        facts = spread(facts.select("row_key", *FACTORS, "rating", "split"))
         return scope.keep(stash(facts, partition_by=["split"])).frame
 
 

@@ -84,7 +84,8 @@ def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> Measured:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     sizes = Observation()
-    frame.observe(sizes, *_size_metrics(frame)).write.partitionBy(*partition_by).parquet(path)
+    writer = frame.observe(sizes, *_size_metrics(frame)).write.partitionBy(*partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     if partition_by:
         stored = stored.selectExpr(*map(quoted, frame.columns))
