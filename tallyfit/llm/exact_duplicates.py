@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, with_verdicts
 from tallyfit.llm.texts import utf8
 from tallyfit.operators.joins import lookup
-from tallyfit.sources.scratch import Measured, stash
+from tallyfit.sources.scratch import stash, stash_result
 
 CHUNK_BYTES = 2**16
 MODULUS = 2**61 - 1
@@ -45,14 +45,15 @@ def mark_exact_duplicates(
         group_size=F.coalesce("group_size", F.lit(1)),
         kept=keep_id.eqNullSafe(F.col("doc_id")),
     )
-    return with_verdicts(keyed(documents), _copies(documents, chunk_bytes, modulus)).select(*added)
+    copies = stash_result(_copies, documents, chunk_bytes, modulus)
+    return with_verdicts(keyed(documents), copies).select(*added)
 
 
 def drop_exact_duplicates(
     documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS
 ) -> DataFrame:
     """One row per distinct text, unchanged: the one :func:`mark_exact_duplicates` keeps, once."""
-    copies = _copies(documents, chunk_bytes, modulus)
+    copies = stash_result(_copies, documents, chunk_bytes, modulus)
     is_keeper = F.struct(*ROW_KEY) == F.col("keeper")
     once = F.col("n_rows") == 1
     surplus = copies.narrowed_to(copies.frame.where(~(is_keeper & once)).select(*ROW_KEY))
@@ -124,7 +125,7 @@ def _shifted_hash(size: int, modulus: int) -> Column:
     return hash_chunks("chunk", "offset")
 
 
-def _copies(documents: DataFrame, chunk_bytes: int, modulus: int) -> Measured:
+def _copies(documents: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
     """``keeper``, ``n_rows`` and ``group_size`` of the rows whose text occurs more than once.
 
     Suspects that differ from their keeper share a fingerprint by chance. They are grouped again
@@ -148,7 +149,7 @@ def _copies(documents: DataFrame, chunk_bytes: int, modulus: int) -> Measured:
         pending = with_verdicts(suspects.frame, unequal, "semi").select(*pending.columns)
     copies = reduce(DataFrame.union, verified).select(*ROW_KEY, "n_rows", "keeper")
     sizes = stash(copies.groupBy("keeper").agg(F.sum("n_rows").alias("group_size")))
-    return stash(lookup(copies, sizes, ["keeper"]))
+    return lookup(copies, sizes, ["keeper"])
 
 
 def _unequal(suspects: DataFrame, chunk_bytes: int) -> DataFrame:

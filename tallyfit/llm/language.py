@@ -21,8 +21,8 @@ from tallyfit.sources.scratch import stash
 
 UNDETERMINED = "und"
 
-# This share of a language's probability is spread evenly, so that no piece is impossible.
-_SMOOTHING = 0.01
+# At least this share of a language's probability is spread evenly, so that no piece is impossible.
+_LEAST_SMOOTHING = 0.01
 # A longer run without spaces is read as several words, which keeps its probability within a double.
 _WORD_BYTES = 36
 # Divided by the number of languages, these bound the arrays of a task.
@@ -59,18 +59,23 @@ class LanguageModel:
             .mapInArrow(_count_words, "lang string, word binary, uses bigint")
             .groupBy("lang", "word")
             .agg(F.sum("uses").alias("uses"))
-        ).frame
-        labels = counts.select("lang").distinct().take(most_languages + 1)
+        )
+        labels = counts.frame.select("lang").distinct().take(most_languages + 1)
         if len(labels) > most_languages:
             raise ValueError(f"lang has more than {most_languages} values")
         even = np.full((vocabulary.size, len(labels)), 1 / vocabulary.size, np.float32)
         model = cls(vocabulary, tuple(sorted(row.lang for row in labels)), even)
         for _ in range(iterations if labels else 0):
-            model = model._improved(counts)
+            model = model._improved(counts.frame)
+        counts.release()
         return model
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score``, its posterior probability if all are equally likely.
+        """Add ``lang_pred``, the language under which the text is likeliest, and its ``score``.
+
+        The score is that language's posterior probability for the text's average word, against
+        the other languages and against pieces drawn at random. It is near 1 for plain prose, near
+        0.5 for an even mixture of two languages, and near 0 for gibberish or an unknown language.
 
         Only ``text`` is read, all of it. A null text, a text without a letter, and any text under
         a model that learned nothing get ``und`` and 0. A tie goes to the first language by name.
@@ -88,8 +93,8 @@ class LanguageModel:
             return documents.where(_has_letter())
         return documents.where(_has_letter() & (self._guess()["score"] >= min_score))
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural logarithm of each text's probability (row) in each language (column)."""
+    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log probability of each text (row) in each language, and its word count."""
         words = _spaced_words(texts)
         coded = words.strings().dictionary_encode()
         width = len(self.languages)
@@ -98,22 +103,28 @@ class LanguageModel:
             totals = lattice.likelihoods(lambda _, p: self.probabilities.take(p, axis=0), width)
             by_word[:, chosen] = np.log(totals).T
         codes = coded.indices.to_numpy()
-        return np.column_stack([sums(row.take(codes), words.offsets) for row in by_word])
+        by_text = [sums(row.take(codes), words.offsets) for row in by_word]
+        return np.column_stack(by_text), words.counts
 
     def _guess(self) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        at_random = np.full((self.vocabulary.size, 1), 1 / self.vocabulary.size, np.float32)
+        names = (*self.languages, UNDETERMINED)
+        rivals = LanguageModel(self.vocabulary, names, np.hstack([self.probabilities, at_random]))
 
         @F.arrow_udf("lang string, score double")
         def guess_language(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-            size = min(_SCORED_BYTES // len(self.languages), _COUNTED_BYTES)
-            parts = slices([pa.record_batch({"text": texts})], size)
-            scores = np.concatenate([self.log_likelihoods(part["text"]) for part in parts])
-            posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            parts = slices([pa.record_batch({"text": texts})], _SCORED_BYTES // max(len(names), 4))
+            results = zip(*(rivals.log_likelihoods(part["text"]) for part in parts), strict=True)
+            totals, counts = map(np.concatenate, results)
+            per_word = totals / np.maximum(counts, 1)[:, None]
+            odds = np.exp(per_word - per_word.max(axis=1, keepdims=True))
             known = has_letter.to_numpy(zero_copy_only=False)
-            best = np.where(known, scores.argmax(axis=1), len(self.languages))
-            names = pa.array([*self.languages, UNDETERMINED]).take(best)
-            return pa.StructArray.from_arrays([names, posterior * known], ["lang", "score"])
+            best = np.where(known, totals[:, :-1].argmax(axis=1), len(names) - 1)
+            score = known * odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+            guesses = {"lang": pa.array(names).take(best), "score": score}
+            return pa.record_batch(guesses).to_struct_array()
 
         return guess_language("text", _has_letter())
 
@@ -127,7 +138,10 @@ class LanguageModel:
         )
         uses = np.zeros(self.probabilities.shape)
         uses.flat[expected["cell"].to_numpy()] = expected["uses"].to_numpy()
-        smoothed = (1 - _SMOOTHING) * uses / uses.sum(axis=0) + _SMOOTHING / len(uses)
+        # The more of a language's uses were first ones, the likelier is an unseen piece.
+        total, firsts = uses.sum(axis=0), np.minimum(uses, 1).sum(axis=0)
+        novelty = np.maximum(firsts / (total + firsts), _LEAST_SMOOTHING)
+        smoothed = (1 - novelty) * uses / total + novelty / len(uses)
         return replace(self, probabilities=smoothed.astype(np.float32))
 
     def _expected_uses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from tallyfit.llm.corpus import ROW_KEY, join_side, keyed, with_verdicts
 from tallyfit.llm.linking import link_groups
 from tallyfit.llm.minmax import SIGNATURES, MinMaxHasher
 from tallyfit.operators.joins import lookup
-from tallyfit.sources.scratch import stash
+from tallyfit.sources.scratch import Measured, scratch_scope, stash
 
 CHUNK_ROWS = 256
 _CHUNK_BYTES = 2**21
@@ -35,7 +35,8 @@ def near_duplicate_groups(
     Groups are searched in chunks of ``chunk_rows`` documents, which does not affect the result.
 
     A null or blank text has no shingles and no links. A row with a null id has no links either;
-    it is kept, with a null component. Rows that share an id count as one document.
+    it is kept, with a null component. Repeated rows get the same verdict, and different texts
+    under one id pool their links, unless a smaller id has the very same shingles.
     """
     return _groups(documents, hasher, chunk_rows).drop("tag")
 
@@ -63,7 +64,22 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
         "first_id", F.coalesce(F.when(linkable, F.col("first_id")), "doc_id")
     )
     distinct = collapsed.where(linkable & F.expr("doc_id = first_id"))
+    with scratch_scope() as scope:
+        components = scope.keep(_components(distinct, texts, hasher, chunk_rows))
+    roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
+    component = F.coalesce("component_id", "first_id")
+    return lookup(collapsed, roots, ["first_id"]).select(
+        *ROW_KEY,
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
 
+def _components(
+    distinct: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
+) -> Measured:
+    """Cluster the signed sets by their bands, and link each cluster by its texts."""
     row_load, regroup = F.lit(1 / chunk_rows), partial(_by_rare_shingles, texts, hasher)
     apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
     buckets = F.explode("buckets").alias("group")
@@ -84,17 +100,7 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
         texts.join(join_side(candidates), "doc_id", "semi").selectExpr("doc_id", "text AS payload")
     )
     members = candidates.frame.select("*", *apart)
-    components = link_groups(members, payloads.frame, hasher.compare_texts, regroup)
-    payloads.release()
-
-    roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
-    component = F.coalesce("component_id", "first_id")
-    return lookup(collapsed, roots, ["first_id"]).select(
-        *ROW_KEY,
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    return link_groups(members, payloads.frame, hasher.compare_texts, regroup)
 
 
 def _by_rare_shingles(texts: DataFrame, hasher: MinMaxHasher, members: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Language identification: the sums against enumeration, and the model by held-out accuracy."""
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -61,7 +60,7 @@ def test_expected_uses_weigh_each_segmentation_by_its_probability():
 
 def test_a_text_is_scored_whole_even_without_spaces():
     scorer = LanguageModel(Vocabulary.of(PIECES), ("aa", "zz"), CHANCES)
-    scores = scorer.log_likelihoods(pa.array(["c" * 5000, None, "ABab\n bb"]))
+    scores, _ = scorer.log_likelihoods(pa.array(["c" * 5000, None, "ABab\n bb"]))
     space, letter = np.log(CHANCES[[ord(" "), ord("c")]])
     expected = [space + 5000 * letter, [0, 0], np.log(likelihood(b" abab") * likelihood(b" bb"))]
     assert np.allclose(scores, expected)
@@ -75,7 +74,7 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
     assert len(predicted) == len(rows)
     for row in predicted:
         if any(map(str.isalpha, row.text or "")):
-            assert row.lang_pred in model.languages and 0.5 <= row.score <= 1
+            assert row.lang_pred in model.languages and 0 < row.score <= 1
         else:
             assert (row.lang_pred, row.score) == ("und", 0)
     assert {r.text: r.lang_pred for r in predicted}.items() >= {("ABA", "aa"), ("zyx", "zz")}
@@ -84,10 +83,15 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
     assert kept.count() == sum(row.score >= 0.9 for row in predicted)
 
 
+def test_an_unknown_language_is_rejected(spark, model):
+    table = documents(spark, [(1, "aba abab " * 50), (2, "совсем другой язык " * 50), (3, "xyz")])
+    assert sorted(row.doc_id for row in model.keep_identified(table).collect()) == [1, 3]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     labelled = literal_table(spark, [("same", "b"), ("same", "a")], LABELLED)
     tied = LanguageModel.fit(labelled, Vocabulary.of([]), iterations=1).predict(labelled).first()
-    assert tied.lang_pred == "a" and math.isclose(tied.score, 0.5)
+    assert tied.lang_pred == "a" and tied.score == pytest.approx(0.5)
 
 
 def test_nothing_to_learn_from_or_to_predict(spark, model):

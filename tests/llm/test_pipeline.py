@@ -11,10 +11,10 @@ from tallyfit.sources.scratch import live_tables, stash
 from tests.llm.samples import edited, prose, with_clashes
 
 ORIGINAL, ITEM = prose("original", 300), prose("item", 20)
-CLEAN = [(10 + n, " ".join(prose(n, 50))) for n in range(5)] + [(None, "x" * 70_000)]
+CLEAN = [(10 + n, " ".join(prose(n, 50))) for n in range(5)] + [(None, " ".join(prose(9, 9000)))]
 # What each stage drops, in order.
 DROPPED = [
-    [(1, None), (2, ""), (3, "12 34 !!")],
+    [(1, None), (2, ""), (3, "12 34 !!"), (None, "x" * 70_000)],
     [(4, " ".join(ORIGINAL)), CLEAN[0]],
     [(6, " ".join(edited(ORIGINAL, 1, 1)))],
     [(7, " ".join(prose("host", 400) + ITEM))],
