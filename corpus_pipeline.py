@@ -26,7 +26,7 @@ from tallyfit.sources.scratch import stash_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows; drop texts without a letter or a clear one."""
+    """Learn the languages from the labelled rows; drop blank texts, gibberish and the unclear."""
     vocabulary = Vocabulary.load(tokenizer_file(LANGUAGE_VOCABULARY))
     return LanguageModel.fit(docs, vocabulary).keep_identified(docs)
 
