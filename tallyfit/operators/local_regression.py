@@ -56,14 +56,14 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
         .where("support > 2.5")
     ).frame
     terms = weighted_nodes(centred).selectExpr("*", "offset - centre AS t", "totals[node] AS y")
-    means = {"t2": "count * t * t", "t3": "count * t * t * t", "t4": "count * t * t * t * t"}
-    means |= {"y": "y", "yt": "y * t", "yt2": "y * t * t"}
+    means = {f"t{power}": "count" + " * t" * power for power in range(1, 5)}
+    means |= {"y": "y", "yt1": "y * t", "yt2": "y * t * t"}
     moments = terms.groupBy(*_PLACE, "centre").agg(
         *(F.expr(f"sum(weight * {t}) / sum(weight * count) AS {name}") for name, t in means.items())
     )
     # The quadratic is expanded in the orthogonal polynomials 1, t and t * (t - tilt) - t2.
     bend = "try_divide(yt2 - tilt * yt - t2 * y, t4 - tilt * t3 - t2 * t2)"
-    return moments.selectExpr("*", "try_divide(t3, t2) AS tilt").selectExpr(
+    return moments.selectExpr("*", "try_divide(t3, t2) AS tilt", "yt1 - y * t1 AS yt").selectExpr(
         *_PLACE,
         f"y - centre * try_divide(yt, t2) + {bend} * (centre * (centre + tilt) - t2) AS fitted",
     )

@@ -1,5 +1,7 @@
 """Properties of physical plans that the results alone would not show."""
 
+import re
+
 import pytest
 
 from tallyfit.operators.top import top_per_group
@@ -7,7 +9,8 @@ from tallyfit.plans.exams.design import design_matrix
 from tallyfit.plans.exams.prepare import parse_patient_lines
 from tallyfit.plans.ratings.explore import factor_group_means, mean_series, rating_overview
 from tallyfit.plans.ratings.prepare import parse_rating_lines, rating_audit, tidy_ratings
-from tallyfit.plans.ratings.splits import approx_stratified_holdout, split_by_quantile
+from tallyfit.plans.ratings.splits import approx_stratified_holdout, split_by_quantile, split_facts
+from tallyfit.sources.scratch import live_tables
 
 
 @pytest.fixture
@@ -47,6 +50,13 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir, plan_of):
     assert "PushedFilters: [IsNotNull(rating)]" in plan
 
 
+def test_facts_are_stored_once_and_read_by_split(spark, small_dir, plan_of):
+    before = live_tables()
+    plan = plan_of(split_facts(spark, small_dir).where("split = 'test'"))
+    assert len(live_tables() - before) == 1
+    assert re.search(r"PartitionFilters: .* = test", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 2 AS side")
     assert "3, Partial" in plan_of(top_per_group(rows, ["side"], ["id"], 3))

@@ -49,6 +49,14 @@ def test_a_long_series_with_far_off_weeks(spark):
         assert fitted[day] == pytest.approx(brute_force.loess(days, values, day), abs=1e-9)
 
 
+def test_a_trend_across_a_huge_gap_stays_on_a_straight_line(spark):
+    days = [*range(16_500, 19_400, 7), 18_146_747]
+    rows = literal_table(spark, [(day, 3 + day / 1e7) for day in days], "d int, value double")
+    dated = rows.selectExpr("'a' AS factor", "date_from_unix_date(d) AS period", "value")
+    curve = trend(dated).toPandas()
+    assert curve["trend"].tolist() == pytest.approx(3 + curve["x"] / 1e7, abs=1e-5)
+
+
 def test_the_archive_is_long_enough_for_the_spline(spark, medium_dir):
     bands = archive_trend_bands(spark, medium_dir).collect()
     assert [row.method for row in bands] == ["spline"] * 80
