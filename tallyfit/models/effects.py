@@ -205,8 +205,8 @@ def fit_grid(
     centred = ledger.first.frame.withColumn("sums", F.expr(f"array(sums[0] - n * {double(mu)})"))
     tables[factors[0]] = ledger.first.narrowed_to(centred)
     for position, (settled, factor) in enumerate(pairwise(factors)):
-        # Levels divide unevenly among the factors and most pairs never occur, so this is generous.
-        if position and not pairs and ledger.levels.rows**2 <= 8 * n:
+        # Most pairs of levels never occur, and counting them pays the sooner the more sums follow.
+        if position and not pairs and ledger.levels.rows**2 <= min(len(candidates), 8) * n:
             pairs = _pair_counts(rows, factors[position:])
         table, later = tables[settled], factors[position + 1 :]
         choices, hot = _choices(candidates, position + 1), hot_keys(table.frame, [settled], n)
@@ -241,7 +241,7 @@ def _open_ledger(
         matched = matched.hint("rebalance", F.col(quoted(factors[0])))
     amounts = [f"_centred - sums[0] / (n + {double(penalty)})" for (penalty,) in choices]
     entries = stack_factors(matched, factors, ["_centred", "n", "sums"])
-    return _add_up(entries, factors, "1", amounts)
+    return _add_up(entries, factors, "1", amounts, partition_by=["factor"])
 
 
 def _deduct(
@@ -278,7 +278,11 @@ def _pair_counts(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 
 def _add_up(
-    entries: DataFrame, factors: Sequence[str], count: str, amounts: Sequence[str]
+    entries: DataFrame,
+    factors: Sequence[str],
+    count: str,
+    amounts: Sequence[str],
+    partition_by: Sequence[str] = (),
 ) -> _Ledger:
     # The arithmetic belongs inside the sums: as a projection it would compile into one method
     # too large for the JVM to optimize, which is ten times slower.
@@ -292,7 +296,7 @@ def _add_up(
         for name, amount in {"rows": "1", "size": size, "n": "n", "total": "sums[0]"}.items()
     )
     observation = Observation()
-    stored = stash(levels.observe(observation, *measures), partition_by=["factor"])
+    stored = stash(levels.observe(observation, *measures), partition_by)
     seen = observation.get
     first = Measured(levels_of(stored.frame, factors[0], ["n", "sums"]), seen["rows"], seen["size"])
     return _Ledger(stored, first, seen["n"], seen["total"])
