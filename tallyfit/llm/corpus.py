@@ -16,9 +16,22 @@ SCHEMAS = {
 # What a verdict is filed under. The tag only tells apart rows whose id is null or used twice.
 ROW_KEY = ("doc_id", "tag")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have text reach Python 8 MB at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, so Spark's default of 64 MB can cost an
+    executor some 200 MB more for each core.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a text table under its declared schema."""
+    """Read a text table under its declared schema, and :func:`limit_batches`."""
+    limit_batches(spark)
     return spread(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_binary, ranges
 from tallyfit.llm.corpus import text_bytes
-from tallyfit.llm.texts import slices
+from tallyfit.llm.texts import bundles
 from tallyfit.llm.tokens import TextEncoder
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_ENCODED_BYTES = 2**25
+_ENCODED_BYTES = 2**24
 _GROUP_SHIFT = 32
 
 
@@ -108,8 +108,7 @@ class Bins:
 def _cut_pieces(
     encoder: TextEncoder, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _ENCODED_BYTES):
-        parts = list(slices([batch]))
+    for parts in bundles(batches, _ENCODED_BYTES):
         encoded = encoder.encode([part["text"] for part in parts])
         for part, (ids, offsets) in zip(parts, encoded, strict=True):
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)

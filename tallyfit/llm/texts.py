@@ -62,6 +62,19 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, end - first)
 
 
+def bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The :func:`slices` in lists of about ``size`` bytes, however the batches were cut."""
+    parts, filled = [], 0
+    for part in slices(batches):
+        parts.append(part)
+        filled += part.nbytes
+        if filled >= size:
+            yield parts
+            parts, filled = [], 0
+    if parts:
+        yield parts
+
+
 def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For every position, the eight bytes from there on as one integer."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
