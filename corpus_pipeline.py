@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.llm.contamination import ContainmentSearch
-from tallyfit.llm.corpus import read_corpus, tokenizer_file
+from tallyfit.llm.corpus import limit_batches, read_corpus, tokenizer_file
 from tallyfit.llm.exact_duplicates import drop_exact_duplicates
 from tallyfit.llm.language import LanguageModel
 from tallyfit.llm.lattice import Vocabulary
@@ -27,17 +27,20 @@ from tallyfit.sources.scratch import stash_result
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows; drop blank texts, gibberish and the unclear."""
+    limit_batches(spark)
     vocabulary = Vocabulary.load(tokenizer_file(LANGUAGE_VOCABULARY))
     return LanguageModel.fit(docs, vocabulary).keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep one row, that with the largest id; null counts as empty."""
+    limit_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% alike 5-word shingles keep the smallest id; null ids all stay."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and give the pieces with their token ids."""
+    limit_batches(spark)
     encoder = TextEncoder.load(tokenizer_file(PACKING_TOKENIZER))
     return pack_documents(docs, encoder, END_OF_DOCUMENT)
 
