@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, with_verdicts
+from tallyfit.llm.namesakes import distinct_rows
 from tallyfit.llm.texts import utf8
 from tallyfit.operators.joins import lookup
 from tallyfit.sources.scratch import stash, stash_result
@@ -74,8 +75,10 @@ def fingerprints(
         raise ValueError("Expected 1 <= chunk_bytes <= 2**24 and 1 < modulus < 2**62")
     texts = keyed(documents).drop("row")
     huge = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes
+    # The input partition keeps the chunks of a row that is repeated very often from all meeting.
+    dealt = _chunks(texts.where(huge), chunk_bytes).withColumn("origin", F.spark_partition_id())
     chunks = _chunks(texts.where(~huge), chunk_bytes).union(
-        _chunks(texts.where(huge), chunk_bytes).repartition(*ROW_KEY, "offset")
+        dealt.repartition(*ROW_KEY, "offset", "origin").drop("origin")
     )
     terms = chunks.select(
         *ROW_KEY,
@@ -131,7 +134,7 @@ def _copies(documents: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
     Suspects that differ from their keeper share a fingerprint by chance. They are grouped again
     among themselves until none is left.
     """
-    texts = keyed(documents).drop("row")
+    texts = distinct_rows(keyed(documents).drop("row"))
     pending, verified = stash(fingerprints(documents, chunk_bytes, modulus)).frame, []
     while not verified or not pending.isEmpty():
         classes = stash(

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_binary, ranges
 from tallyfit.llm.corpus import text_bytes
+from tallyfit.llm.namesakes import with_serials
 from tallyfit.llm.texts import bundles
 from tallyfit.llm.tokens import TextEncoder
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, serial bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _ENCODED_BYTES = 2**24
 _GROUP_SHIFT = 32
 
@@ -40,19 +41,19 @@ def pack_documents(
     the pieces of about ``group_bytes`` of text; sequence ids are unique but not consecutive.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or it is
-    repeated. Pieces of equal length are taken by id and start, so the result depends on the rows
-    and the seed but not on how the input is partitioned.
+    repeated; ``serial`` numbers the rows of one id from 0. Pieces of equal length are taken by row
+    and start, so the result depends on the rows and the seed but not on how they are partitioned.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     groups = max(1, math.ceil(text_bytes(documents) / group_bytes))
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "serial", "start"), F.lit(groups))
     return (
-        documents.select(F.col("doc_id").cast("bigint"), "text")
+        with_serials(documents.select(F.col("doc_id").cast("bigint"), "text"), F.xxhash64("text"))
         .mapInArrow(partial(_cut_pieces, encoder, end_id, capacity), _PIECES)
         .withColumn("group", group.cast("int"))
         .repartitionById(groups, "group")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
+        .sortWithinPartitions(F.desc("length"), "doc_id", "serial", "start")
         .mapInArrow(partial(_pack_group, capacity), f"{_PIECES}, sequence_id bigint, offset bigint")
     )
 
@@ -112,18 +113,19 @@ def _cut_pieces(
         encoded = encoder.encode([part["text"] for part in parts])
         for part, (ids, offsets) in zip(parts, encoded, strict=True):
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-            yield _pieces(part["doc_id"], ids, offsets + np.arange(len(offsets)), capacity)
+            yield _pieces(part, ids, offsets + np.arange(len(offsets)), capacity)
 
 
-def _pieces(owners: pa.Array, ids: np.ndarray, offsets: np.ndarray, size: int) -> pa.RecordBatch:
+def _pieces(part: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, size: int) -> pa.RecordBatch:
     totals = np.diff(offsets)
     counts = -(-totals // size)
-    rows = np.repeat(np.arange(len(owners)), counts)
+    rows = np.repeat(np.arange(len(part)), counts)
     starts = ranges(0, counts) * size
     bounds = np.append(offsets[rows] + starts, len(ids))
     return pa.record_batch(
         {
-            "doc_id": owners.take(rows),
+            "doc_id": part["doc_id"].take(rows),
+            "serial": part["serial"].take(rows),
             "start": starts,
             "length": np.diff(bounds),
             "doc_tokens": totals[rows],

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import runs, sums, tally
 from tallyfit.llm.corpus import text_bytes
+from tallyfit.llm.namesakes import with_serials
 from tallyfit.llm.texts import slices
 
 # Gives the model's value under each key, or NaN where it has none.
@@ -54,17 +55,15 @@ def score_documents(
 ) -> DataFrame:
     """``doc_id`` and the columns of all models, for every input row; texts are shuffled once.
 
-    A row's scores depend on its whole text and nothing else, so null or repeated ids do no harm.
-    A null text counts as empty.
+    A row's scores depend on its whole text and nothing else. A null text counts as empty. Repeated
+    rows, and rows that share an id or lack one, are dealt out and scored like any others.
     """
     scorers = [model.scorer for model in models]
     cores = documents.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil(text_bytes(documents) / block_bytes), cores)
-    blocks = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block"),
-        F.col("doc_id").cast("bigint"),
-        "text",
-    ).repartitionById(count, "block")
+    rows = with_serials(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    dealt = F.pmod(F.xxhash64("doc_id", "serial"), F.lit(count)).cast("int")
+    blocks = rows.select(dealt.alias("block"), "doc_id", "text").repartitionById(count, "block")
     wanted = blocks.groupBy("block").applyInArrow(
         lambda block: _request(block, scorers), "asker int, model int, key bigint"
     )

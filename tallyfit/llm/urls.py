@@ -26,7 +26,7 @@ def judge_urls(
     blocked: DataFrame | None = None,
     filter_bytes: int = 2**25,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with ``page_id`` and ``url``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
 
     ``rules`` has ``rule``, a host and a path such as ``example.net/en/``, and ``verdict``, which
     blocks unless it is ``allow``. A rule fits its host and all subdomains if the path starts with
@@ -35,14 +35,13 @@ def judge_urls(
     the sense of :func:`canonical_url`. ``filter_bytes`` bounds the filter; it changes no result.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Rules and listed
-    URLs without a host are ignored. Every row is judged by itself, whatever its id.
+    URLs without a host are ignored. Every row is judged by its URL alone, however often that occurs.
     """
     entries = _entries(rules, blocked)
     bloom = BlockedBloomFilter.build(entries.frame, F.col("entry"), entries.rows, filter_bytes)
     url = F.col("url")
     parsed = pages.select(
         F.struct("*").alias("row"),
-        F.struct("page_id", "url").alias("page"),
         url,
         url_host(url).alias("host"),
         url_path(url).alias("path"),
@@ -50,15 +49,15 @@ def judge_urls(
     fitting = _fitting_rules(entries.frame)
     if blocked is not None:
         fitting = F.array_append(fitting, _page_entry(url))
-    possible = parsed.select("page", F.explode(fitting).alias("entry")).where(
+    possible = parsed.select(url, F.explode(fitting).alias("entry")).where(
         bloom.might_contain(F.col("entry"))
     )
     precedence = F.struct(F.length("rule").alias("length"), "verdict", "rule")
     hashed = entries.narrowed_to(entries.frame.hint("shuffle_hash"))
-    winners = (
+    winners = stash(
         lookup(possible, entries if entries.fits_broadcast else hashed, ["entry"])
         .where("verdict IS NOT NULL")
-        .groupBy("page")
+        .groupBy(url)
         .agg(F.max(precedence).alias("winner"))
     )
     added = row_with(
@@ -68,7 +67,7 @@ def judge_urls(
         rule=F.col("winner.rule"),
         verdict=F.coalesce("winner.verdict", F.lit("allow")),
     )
-    return parsed.join(winners, "page", "left").select(*added)
+    return lookup(parsed, winners, ["url"]).select(*added)
 
 
 def url_host(url: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -63,6 +63,16 @@ def test_repeated_rows_and_no_rows(spark, encoder):
     assert pack_documents(documents(spark, []), encoder, END).collect() == []
 
 
+def test_rows_of_one_id_are_told_apart_and_fill_many_groups(spark, encoder, ids_of):
+    texts = ["the same text"] * 3000 + [" ".join(prose(n, 40)) for n in range(5)]
+    table = documents(spark, [(7, text) for text in texts])
+    pieces, read_back = pack_documents(table, encoder, END, 50, 9000).collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        read_back[piece.serial] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert sorted(read_back.values()) == sorted(map(ids_of, texts))
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 400
+
+
 def test_the_query_digests_the_right_ids_and_pads_little(spark, medium_dir, ids_of):
     ids = {row.doc_id: ids_of(row.text) for row in read_corpus(spark, medium_dir).collect()}
     pieces = sequence_packing(spark, medium_dir).collect()

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.llm.corpus import read_corpus
 from tallyfit.llm.ppm import PpmModel
@@ -74,6 +75,14 @@ def test_scores_of_odd_rows(spark, monkeypatch, training, order):
     assert score_documents(documents(spark, []), models).collect() == []
 
 
+def test_a_row_that_is_repeated_very_often_fills_many_blocks(spark):
+    table = documents(spark, [(7, "the same text")] * 3000)
+    scored = score_documents(table, [UnigramModel.fit(table)], 9000)
+    tasks = scored.groupBy(F.spark_partition_id(), "n_known").count().collect()
+    assert sum(row["count"] for row in tasks if row.n_known == 4) == 3000
+    assert max(row["count"] for row in tasks) < 400
+
+
 def test_the_query_learns_only_from_its_training_fold(spark, small_dir):
     texts = dict(read_corpus(spark, small_dir).select("doc_id", "text").collect())
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
