@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_binary, as_lists, offsets_of, owners, runs, sums, true_runs
-from tallyfit.llm.corpus import join_side
+from tallyfit.llm.corpus import ROW_KEY
+from tallyfit.llm.namesakes import split_namesakes
 from tallyfit.llm.suffix_tree import Shape, Windows, repeated_windows
 from tallyfit.llm.texts import Words, gram_starts, slices
 from tallyfit.operators.joins import lookup
@@ -33,11 +34,13 @@ _CROWDED_HITS = 32
 _MOST_BITMAP_WORDS = 2**22
 _GROUPS_PER_TASK = 4
 _PARCEL_SLICE_BYTES = 4 * 2**20
-_LEAF = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("lead", "<i2"), ("terminated", "?")])
+_LEAF = np.dtype(
+    [("doc_id", "<i8"), ("tag", "<i8"), ("start", "<i4"), ("lead", "<i2"), ("terminated", "?")]
+)
 _SPAN_BITS = 32
 
 _PARCELS = "part int, leaves binary, words binary"
-_FINDINGS = "doc_id bigint, spans array<bigint>, passage binary"
+_FINDINGS = "doc_id bigint, tag bigint, spans array<bigint>, passage binary"
 _REMOVED = "removed array<struct<start: bigint, end: bigint>>"
 _RESULT = f"doc_id bigint, text string, n_words bigint, n_removed bigint, {_REMOVED}"
 
@@ -54,21 +57,20 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``text`` (the kept words joined by one space),
     ``n_words``, ``n_removed`` and ``removed``, the maximal ranges of word positions that were cut.
     A null or blank text has no words, and a text shorter than the window loses none. A row with a
-    null id is neither cut nor compared. Rows that share an id are not earlier than one another,
-    and each loses the positions that any of them does.
+    null id is neither cut nor compared. Among rows that share an id only a window further left is
+    earlier, so a repeated row is not cut for being repeated.
     """
     if not 1 <= anchor_words < window < 2**15:
         raise ValueError("Expected 1 <= anchor_words < window < 32768")
     shape = Shape(window, anchor_words)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    named = texts.where("doc_id IS NOT NULL")
+    alone, namesakes = split_namesakes(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    # Every leaf carries its row's tag, which compresses to nothing where it is constant.
+    alone = alone.withColumn("tag", F.expr("0L"))
+    namesakes = namesakes.withColumn("tag", F.xxhash64("text"))
+    named = alone.union(namesakes.distinct()).where("doc_id IS NOT NULL")
     layout = PrefixLayout.fit(named, shape, group_windows)
     cuts = stash_result(_repeated_ranges, named, layout)
-    # Rows without an id bypass the join, where they could all meet in one task.
-    rows = named.join(join_side(cuts), "doc_id", "left").unionByName(
-        texts.where("doc_id IS NULL"), allowMissingColumns=True
-    )
-    return rows.mapInArrow(_cut_words, _RESULT)
+    return lookup(alone.union(namesakes), cuts, ROW_KEY).mapInArrow(_cut_words, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -124,8 +126,8 @@ def _repeated_ranges(documents: DataFrame, layout: PrefixLayout) -> DataFrame:
         .applyInArrow(lambda parcels: _search_subtree(parcels, shape), _FINDINGS)
     ).frame
     repeats = findings.where("passage IS NULL").unionByName(_later_firsts(findings))
-    spans = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return spans.mapInArrow(_merge_spans, f"doc_id bigint, {_REMOVED}")
+    spans = repeats.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return spans.mapInArrow(_merge_spans, f"doc_id bigint, tag bigint, {_REMOVED}")
 
 
 def _draw_prefixes(
@@ -166,7 +168,7 @@ def _deal_suffixes(
         first, last = stretches[:-1][order], stretches[1:][order] - 1
         starts, rows = windows.starts[first], windows.rows[first]
         leaves = np.zeros(len(first), _LEAF)
-        leaves["doc_id"] = windows.ids[rows]
+        leaves["doc_id"], leaves["tag"] = windows.ids[rows], windows.tags[rows]
         leaves["start"] = starts - words.offsets[rows]
         leaves["lead"] = windows.anchors[first] - starts
         leaves["terminated"] = terminated[first]
@@ -193,25 +195,25 @@ def _search_subtree(parcels: pa.Table, shape: Shape) -> pa.Table:
     ranks = np.repeat(np.arange(len(ties)), ties)
     repeated = repeated_windows(fragments, leaves["lead"], ranks, shape)
 
-    def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The documents of these runs of window starts, and the packed word ranges they cover."""
+    def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row keys of these runs of window starts, and the packed word ranges they cover."""
         leaf = owners(fragments.offsets, starts)
         shift = leaves["start"][leaf] - fragments.offsets[leaf]
         packed = ((starts + shift) << _SPAN_BITS) | (ends + shift + shape.window - 1)
-        return leaves["doc_id"][leaf], packed
+        return leaves["doc_id"][leaf], leaves["tag"][leaf], packed
 
-    ids, cut = spans(*true_runs(repeated))
-    by_document = runs(ids)
-    no_passage = pa.nulls(len(by_document) - 1, pa.binary())
-    repeats = [ids[by_document[:-1]], as_lists(cut, by_document), no_passage]
+    ids, tags, cut = spans(*true_runs(repeated))
+    by_row = runs(ids, tags)
+    no_passage = pa.nulls(len(by_row) - 1, pa.binary())
+    repeats = [ids[by_row[:-1]], tags[by_row[:-1]], as_lists(cut, by_row), no_passage]
 
     starts, offsets = gram_starts(fragments.offsets, shape.window)
     starts = starts[np.repeat(leaves["terminated"], np.diff(offsets)) & ~repeated[starts]]
-    ids, first = spans(starts, starts + 1)
+    ids, tags, first = spans(starts, starts + 1)
     limits = zip(fragments.bounds[starts], fragments.bounds[starts + shape.window], strict=True)
     passages = pa.array([fragments.data[begin:end].tobytes() for begin, end in limits], pa.binary())
-    firsts = [ids, as_lists(first, np.arange(len(ids) + 1)), passages]
-    names = ["doc_id", "spans", "passage"]
+    firsts = [ids, tags, as_lists(first, np.arange(len(ids) + 1)), passages]
+    names = [*ROW_KEY, "spans", "passage"]
     return pa.concat_tables([pa.table(repeats, names), pa.table(firsts, names)])
 
 
@@ -233,7 +235,7 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = starts[np.r_[True, apart]], ends[np.r_[apart, True]]
         pairs = pa.record_batch({"start": starts % 2**_SPAN_BITS, "end": ends % 2**_SPAN_BITS})
         removed = as_lists(pairs.to_struct_array(), np.searchsorted(starts, lifts))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed})
+        yield batch.select(ROW_KEY).append_column("removed", removed)
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

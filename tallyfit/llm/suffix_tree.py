@@ -48,7 +48,7 @@ class Windows:
 
     def __init__(self, batch: pa.RecordBatch, shape: Shape):
         self.shape = shape
-        self.ids = batch["doc_id"].to_numpy()
+        self.ids, self.tags = batch["doc_id"].to_numpy(), batch["tag"].to_numpy()
         self.words = Words.of(batch["text"])
         self.starts, offsets = gram_starts(self.words.offsets, shape.window)
         self.rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
@@ -69,7 +69,7 @@ class Windows:
         rows = self.rows[chosen]
         places = (anchors - self.words.offsets[rows]).astype(np.uint64)
         modulus = 2 ** (_DIGIT_BITS * (level - shape.whole_level))
-        digits = mix(mix(self.ids[rows]) + places) % modulus
+        digits = mix(mix(self.ids[rows] ^ self.tags[rows]) + places) % modulus
         return mix(self._hash_words(anchors, shape.anchor_words) + modulus + digits)
 
     def _hash_words(self, starts: np.ndarray, count: int) -> np.ndarray:

@@ -3,9 +3,9 @@
 import random
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
+from tallyfit.llm.corpus import keyed
 from tallyfit.llm.substrings import PrefixLayout, remove_repeats
 from tallyfit.llm.suffix_tree import Shape, Windows
 from tests.compare import assert_same_rows
@@ -50,10 +50,10 @@ def test_all_later_copies_go_however_the_tree_is_cut(spark, window, anchor_words
 
 def test_no_group_is_much_larger_than_asked_for(spark):
     rows, shape = skewed_rows() + [(1, "again " * 3000)], Shape(20, 5)
-    layout = PrefixLayout.fit(documents(spark, rows).select("doc_id", "text"), shape, 1000)
-    ids, texts = zip(*rows, strict=True)
-    windows = Windows(pa.record_batch({"doc_id": ids, "text": texts}), shape)
-    groups, terminated = layout.place(windows)
+    rows += [(2, " ".join([*prose("shared", 20), str(n)])) for n in range(1200)]
+    texts = keyed(documents(spark, rows)).drop("row")
+    [batch] = texts.toArrow().combine_chunks().to_batches()
+    groups, terminated = PrefixLayout.fit(texts, shape, 1000).place(Windows(batch, shape))
     assert max(Counter(groups.tolist()).values()) < 1000
     assert 0 < terminated.mean() < 1
 
@@ -67,5 +67,14 @@ def test_ranges_are_maximal_and_odd_ids_are_left_alone(spark):
     assert_same_rows(result, [(1, 0, []), (1, 0, []), cut, cut, (None, 0, [])])
 
 
+@pytest.mark.parametrize("broadcast", [None, 0])
+def test_texts_under_one_id_lose_only_their_own_repeats(spark, set_limits, broadcast):
+    set_limits(broadcast_bytes=broadcast, task_rows=1000)
+    copied, fresh = (" ".join(prose(seed, 30)) for seed in ("copied", "fresh"))
+    rows = [(1, copied), (2, fresh), *[(2, copied), (None, copied)] * 150]
+    expected = [(1, copied), (2, fresh), *[(2, ""), (None, copied)] * 150]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
