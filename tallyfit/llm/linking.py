@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import offsets_of, runs
 from tallyfit.llm.components import LINKS, connected_components
+from tallyfit.llm.corpus import ROW_KEY
 from tallyfit.operators.joins import lookup
 from tallyfit.sources.scratch import Measured, stash
 
 # Tells for pairs of row numbers whether they are linked; equal left rows are adjacent.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_MEMBER = (*ROW_KEY, "component_id")
 _SEARCHED_BYTES = 2**21
 _STRAGGLER_CHUNKS = 4
 
@@ -36,14 +38,14 @@ def link_groups(
 ) -> Measured:
     """The :func:`connected_components` of all linked pairs that share a group.
 
-    ``members`` has ``group``, ``doc_id``, the ``component_id`` known so far, ``load``, which is the
-    share of a chunk that the member takes, and ``promise``; the most promising member joins every
-    chunk. ``payloads`` has ``doc_id`` and ``payload``, from which ``comparer`` makes the test.
+    ``members`` has ``group``, the row key, the ``component_id`` known so far, ``load``, which is
+    the share of a chunk that the member takes, and ``promise``; the most promising member joins
+    every chunk. ``payloads`` has one ``payload`` per row key, which ``comparer`` makes a test of.
     ``regroup`` gives new members among which all linked ones of different components still meet.
     """
 
     def search(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(payloads, "doc_id").select("tile", "component_id", "payload")
+        loaded = tiles.join(payloads, list(ROW_KEY)).select("tile", "component_id", "payload")
         ordered = loaded.repartition("tile").sortWithinPartitions("tile", "component_id")
         return ordered.mapInArrow(partial(_search_tiles, comparer), LINKS)
 
@@ -55,7 +57,7 @@ def link_groups(
         sized.where("chunks IS NULL")
         .withColumn("company", F.count("*").over(Window.partitionBy("group")))
         .where("company > 1")
-        .selectExpr("xxhash64(group) AS tile", "doc_id", "component_id")
+        .selectExpr("xxhash64(group) AS tile", *_MEMBER)
     )
     if not crowded.rows:
         return connected_components(search(small))
@@ -72,20 +74,20 @@ def link_groups(
 
 
 def _chunk(deal: Column, chunks: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "doc_id", deal), chunks)
+    return F.pmod(F.xxhash64("group", *ROW_KEY, deal), chunks)
 
 
 def _chunks(members: DataFrame) -> DataFrame:
     """Two deals of each group into its number of ``chunks``; its hub joins all of the first."""
     deal = F.col("deal")
     dealt = members.withColumn("deal", F.expr("explode(array(0, 1))")).select(
-        F.xxhash64("group", deal, _chunk(deal, F.col("chunks"))), "doc_id", "component_id"
+        F.xxhash64("group", deal, _chunk(deal, F.col("chunks"))), *_MEMBER
     )
     hubs = (
         members.groupBy("group", "chunks")
-        .agg(F.max(F.struct("promise", "doc_id", "component_id")).alias("hub"))
+        .agg(F.max(F.struct("promise", *_MEMBER)).alias("hub"))
         .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
-        .selectExpr("xxhash64(group, 0, chunk)", "hub.doc_id", "hub.component_id")
+        .selectExpr("xxhash64(group, 0, chunk)", "hub.doc_id", "hub.tag", "hub.component_id")
     )
     return dealt.union(hubs)
 
@@ -97,7 +99,7 @@ def _unsettled(members: DataFrame, components: Measured) -> DataFrame:
     """
     roots = components.narrowed_to(components.frame.toDF("component_id", "root"))
     labelled = lookup(members, roots, ["component_id"]).selectExpr(
-        "group", "doc_id", "load", "coalesce(root, component_id) AS component_id"
+        "group", *ROW_KEY, "load", "coalesce(root, component_id) AS component_id"
     )
     layouts = stash(
         labelled.groupBy("group", "component_id")
@@ -120,7 +122,7 @@ def _straggler_tiles(members: DataFrame) -> DataFrame:
     own = F.when(in_main, minor + _chunk(F.lit(0), major)).otherwise(_chunk(F.lit(0), minor))
     partners = F.sequence(F.lit(0), F.when(in_main, minor).otherwise(minor + major) - 1)
     return members.select("*", own.alias("own"), F.explode(partners).alias("other")).selectExpr(
-        "xxhash64(group, least(own, other), greatest(own, other)) AS tile", "doc_id", "component_id"
+        "xxhash64(group, least(own, other), greatest(own, other)) AS tile", *_MEMBER
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.corpus import ROW_KEY, join_side, keyed, with_verdicts
 from tallyfit.llm.linking import link_groups
 from tallyfit.llm.minmax import SIGNATURES, MinMaxHasher
+from tallyfit.llm.namesakes import distinct_rows
 from tallyfit.operators.joins import lookup
 from tallyfit.sources.scratch import Measured, scratch_scope, stash
 
@@ -63,9 +64,9 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
     collapsed = lookup(signed, equal_sets, ["set_digest"]).withColumn(
         "first_id", F.coalesce(F.when(linkable, F.col("first_id")), "doc_id")
     )
-    distinct = collapsed.where(linkable & F.expr("doc_id = first_id"))
     with scratch_scope() as scope:
-        components = scope.keep(_components(distinct, texts, hasher, chunk_rows))
+        distinct = distinct_rows(collapsed.where(linkable & F.expr("doc_id = first_id")))
+        components = scope.keep(_components(distinct, distinct_rows(texts), hasher, chunk_rows))
     roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
     component = F.coalesce("component_id", "first_id")
     return lookup(collapsed, roots, ["first_id"]).select(
@@ -84,21 +85,20 @@ def _components(
     apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
     buckets = F.explode("buckets").alias("group")
     clusters = link_groups(
-        distinct.select(buckets, "doc_id", row_load.alias("load"), *apart),
-        distinct.selectExpr("doc_id", "sketch AS payload"),
+        distinct.select(buckets, *ROW_KEY, row_load.alias("load"), *apart),
+        distinct.selectExpr(*ROW_KEY, "sketch AS payload"),
         hasher.compare_sketches,
         regroup,
     ).frame
+    text_load = F.least(F.greatest(F.col("n_bytes") / _CHUNK_BYTES, row_load), F.lit(1))
     candidates = stash(
         clusters.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) doc_id")
         .distinct()
         .join(distinct, "doc_id")
-        .groupBy("group", "doc_id")
-        .agg(F.least(F.greatest(F.max("n_bytes") / _CHUNK_BYTES, row_load), F.lit(1)).alias("load"))
-    )
-    payloads = stash(
-        texts.join(join_side(candidates), "doc_id", "semi").selectExpr("doc_id", "text AS payload")
+        .select("group", *ROW_KEY, text_load.alias("load"))
     )
+    wanted = texts.join(join_side(candidates), list(ROW_KEY), "semi")
+    payloads = stash(wanted.withColumnRenamed("text", "payload"))
     members = candidates.frame.select("*", *apart)
     return link_groups(members, payloads.frame, hasher.compare_texts, regroup)
 
@@ -110,9 +110,9 @@ def _by_rare_shingles(texts: DataFrame, hasher: MinMaxHasher, members: DataFrame
     document joins a shingle's group only if enough remain to reach the threshold with the group's
     smallest member (Xiao et al., 2008). Shingles within a single component do not count.
     """
-    known = stash(members.select("doc_id", "component_id", "load").distinct())
+    known = stash(members.select(*ROW_KEY, "component_id", "load").distinct())
     schema = "doc_id bigint, tag bigint, component_id bigint, load double"
-    shingles = texts.join(join_side(known), "doc_id").mapInArrow(
+    shingles = texts.join(join_side(known), list(ROW_KEY)).mapInArrow(
         hasher.list_shingles, f"{schema}, n_shingles bigint, shingle bigint"
     )
     shared = stash(
@@ -132,4 +132,4 @@ def _by_rare_shingles(texts: DataFrame, hasher: MinMaxHasher, members: DataFrame
     smallest = stash(prefixes.groupBy("shingle").agg(F.min(size).alias("smallest")))
     # The promise is the size of the largest set that a document could still be linked with.
     hopeful = lookup(prefixes, smallest, ["shingle"]).where("promise >= smallest")
-    return hopeful.selectExpr("shingle AS group", "doc_id", "component_id", "load", "promise")
+    return hopeful.selectExpr("shingle AS group", *ROW_KEY, "component_id", "load", "promise")

@@ -9,6 +9,7 @@ import pytest
 
 from tallyfit.llm import linking
 from tallyfit.llm.components import LINKS, connected_components
+from tallyfit.llm.corpus import ROW_KEY
 from tallyfit.llm.minmax import MinMaxHasher
 from tallyfit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyfit.sources.tables import literal_table
@@ -84,6 +85,20 @@ def test_one_of_each_group_stays_and_odd_ids_are_harmless(spark):
     assert_same_rows(kept, table.where("NOT doc_id <=> 7"))
 
 
+def test_rows_of_one_id_are_not_paired_with_each_other(spark, monkeypatch):
+    words, link_groups = prose(1, 200), linking.link_groups
+    rows = [(3, " ".join(edited(words, 1, 1))), (9, " ".join(prose(2, 200)[1:]))]
+    rows += [(7, " ".join(words))] * 1000 + [(7, " ".join(prose(n, 200))) for n in range(2, 500)]
+
+    def checked(members, payloads, *arguments):
+        assert members.join(payloads, list(ROW_KEY)).count() == members.count() <= 32 * 501
+        return link_groups(members, payloads, *arguments)
+
+    monkeypatch.setattr("tallyfit.llm.near_duplicates.link_groups", checked)
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(doc_id, 3) for doc_id, _ in rows])
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
