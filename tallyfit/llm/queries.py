@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.llm.collocations import mine_collocations
 from tallyfit.llm.contamination import ContainmentSearch
 from tallyfit.llm.corpus import in_fold, read_corpus, tokenizer_file
 from tallyfit.llm.credentials import LEARNED, PATTERNS, SecretScanner, label_tokens
 from tallyfit.llm.exact_duplicates import mark_exact_duplicates
+from tallyfit.llm.infill import FillInMiddle
 from tallyfit.llm.language import LanguageModel
 from tallyfit.llm.lattice import Vocabulary
 from tallyfit.llm.minmax import MinMaxHasher
@@ -19,6 +21,7 @@ from tallyfit.llm.substrings import remove_repeats
 from tallyfit.llm.tokens import TextEncoder
 from tallyfit.llm.unigram import UnigramModel
 from tallyfit.llm.urls import judge_urls
+from tallyfit.llm.vector_search import nearest_vectors
 from tallyfit.sources.tables import literal_table
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -142,6 +145,41 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling; digest the outputs and their way back."""
+    infill = FillInMiddle()
+    outputs = infill.transform(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return infill.restore(outputs.withColumn("output_sha256", F.sha2("text", 256))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, find the five vectors with the largest cosine among all others."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(read_corpus(spark, data_dir)).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "uses AS a",
+        "left_uses AS l",
+        "right_uses AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
 def _listed(spans: Column) -> Column:
     each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")

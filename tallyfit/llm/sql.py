@@ -111,3 +111,89 @@ SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
 FROM documents LEFT JOIN leaks USING (doc_id)
 GROUP BY doc_id
 """
+
+_TOKENS = r"regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+')"
+
+FILL_IN_MIDDLE = f"""
+WITH drawn AS (
+    SELECT doc_id, text, {_TOKENS} AS tokens, len(tokens) AS n,
+        [('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+),
+parts AS (
+    SELECT *, coalesce(array_to_string(tokens[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(tokens[high + 1:n], ''), '') AS suffix
+    FROM cut
+)
+SELECT doc_id, n, form,
+    IF(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN text
+        WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        ELSE concat('<S>', suffix, '<P>', prefix, '<M>', middle) END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""
+
+NEAREST_EMBEDDINGS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x != 0]) > 0
+),
+pairs AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)
+        / (sqrt(list_dot_product(q.v, q.v)) * sqrt(list_dot_product(c.v, c.v))) AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id AND len(q.v) = len(c.v)
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM pairs QUALIFY rank <= 5
+"""
+
+_CLAUSES = rf"regexp_split_to_array({_LOWERED_TEXT}, '[.,;:!?\x0A-\x0D]')"
+
+PHRASE_COLLOCATIONS = f"""
+WITH clauses AS (
+    SELECT lang, {_WORDS.format(text="clause")} AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest({_CLAUSES}) AS clause FROM documents)
+),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang,
+            unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+        FROM clauses, range(1, 4) widths(width)
+    )
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+longer AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3
+),
+cuts AS (
+    SELECT c.*, unnest(range(1, len(c.words))) AS k FROM candidates c
+    ANTI JOIN longer o ON o.lang = c.lang AND o.words = c.words AND 100 * o.a >= 50 * c.a
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

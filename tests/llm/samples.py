@@ -26,6 +26,8 @@ ODD_TEXTS = [
     "x" * 70_000,
     "again " * 3000,
 ]
+# Two words that have the same 64-bit hash.
+COLLIDING_WORDS = ("aaaaaaaabbbbbbbb", "tzzkzijcyw70pwv1")
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 

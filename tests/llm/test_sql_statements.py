@@ -16,6 +16,9 @@ from tests.compare import assert_same_rows
         pytest.param(queries.exact_dedup, sql.EXACT_DEDUP, id="exact_dedup"),
         pytest.param(queries.url_filter, sql.URL_FILTER, id="url_filter"),
         pytest.param(queries.decontamination, sql.DECONTAMINATION, id="decontamination"),
+        pytest.param(queries.fill_in_middle, sql.FILL_IN_MIDDLE, id="fill_in_middle"),
+        pytest.param(queries.nearest_embeddings, sql.NEAREST_EMBEDDINGS, id="nearest_embeddings"),
+        pytest.param(queries.phrase_collocations, sql.PHRASE_COLLOCATIONS, id="collocations"),
     ],
 )
 def test_query_matches_its_statement(spark, small_dir, query, statement):
