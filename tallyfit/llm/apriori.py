@@ -2,23 +2,28 @@
 
 A phrase can be frequent only if the two phrases that are one word shorter are (Agrawal and Srikant,
 1994). Pairing all of those up would be quadratic, so candidates are taken from the text instead,
-and pruned by hashing (Park et al., 1995): a phrase occurs no more often than its hash does. Each
-length takes one scan, which skips the phrases that the shorter ones have ruled out.
+and pruned by hashing (Park et al., 1995): a phrase occurs no more often than its bucket is hit.
+Each length takes one scan, which skips the phrases that the shorter ones have ruled out.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyfit.functions.draws import mix
-from tallyfit.llm.arrays import as_binary, offsets_of, owners, ranges, tally
+from tallyfit.llm.arrays import as_binary, owners, runs, tally
+from tallyfit.llm.corpus import text_bytes
+from tallyfit.llm.parcels import pack, unpack
 from tallyfit.llm.texts import LOWERED, Words, bundles, encoded, slices, utf8
 from tallyfit.sources.scratch import Measured, stash
 
@@ -26,9 +31,13 @@ from tallyfit.sources.scratch import Measured, stash
 _PUNCTUATION = b".,;:!?"
 _ENDS_CLAUSE = np.isin(np.arange(256), list(_PUNCTUATION + b"\n\v\f\r"))
 _SPELLING = LOWERED.translate(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)))
+_NEWLINE = ord("\n")
 
 _BUNDLE_BYTES = 2**22
-# A screen has at most this many words of 64 bits, 16 MB, and sets these many bits for a hash.
+# Buckets are added up in parts. There is one part, of 2^26 buckets, for this much text.
+_PART_BYTES = 2**23
+_PART_BITS = 26
+# A screen has at most this many words of 64 bits, 16 MB, and sets this many bits for a bucket.
 _SCREEN_WORDS = 2**21
 _SCREEN_PROBES = 4
 
@@ -52,41 +61,17 @@ class Clauses:
             rows = pa.Table.from_batches(bundle)
             words = Words.of(rows["text"].combine_chunks(), _SPELLING)
             labels, counts = rows["lang"].combine_chunks().dictionary_encode(), words.counts
-            left = np.repeat(words.offsets[1:], counts) - np.arange(len(words))
+            left = (np.repeat(words.offsets[1:], counts) - np.arange(len(words))).astype(np.int32)
             yield cls(words, left, np.repeat(labels.indices.to_numpy(), counts), labels.dictionary)
 
-    def hashed_phrases(self, screens: Sequence["Screen"]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For 1, 2, ... words: the starts and hashes of the phrases whose parts passed a screen."""
-        words = self.words.hashes()
-        seeds = np.fromiter(map(xxh3_64_intdigest, encoded(self.languages).tolist()), np.uint64)
-        starts, hashes = np.arange(len(words)), mix(seeds[self.language] + words)
-        yield starts, hashes.view(np.int64)
-        for shorter, screen in enumerate(screens, start=1):
-            passed = np.zeros(len(words) + 1, bool)
-            passed[starts] = screen.passes(hashes.view(np.int64))
-            going = passed[starts] & passed[starts + 1] & (self.left[starts] > shorter)
-            starts = starts[going]
-            hashes = mix(hashes[going] + words[starts + shorter])
-            yield starts, hashes.view(np.int64)
-
-    def candidates(self, screens: Sequence["Screen"]) -> pa.Table:
-        """``lang``, ``phrase`` and ``hash`` of the distinct phrases that pass all screens."""
-        data, bounds, found = self.words.data, self.words.bounds, []
-        levels = zip(screens, self.hashed_phrases(screens[:-1]), strict=True)
-        for width, (screen, (starts, hashes)) in enumerate(levels, start=1):
-            passed = screen.passes(hashes)
-            starts, hashes = starts[passed], hashes[passed]
-            sizes = bounds[starts + width] - bounds[starts] - 1
-            spelled = as_binary(data[ranges(bounds[starts], sizes)], offsets_of(sizes))
-            numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
-            _, firsts = np.unique((numbers << 32) | self.language[starts], return_index=True)
-            columns = {
-                "lang": self.languages.take(self.language[starts[firsts]]),
-                "phrase": spelled.take(firsts).cast(pa.binary()),
-                "hash": hashes[firsts],
-            }
-            found.append(pa.table(columns))
-        return pa.concat_tables(found)
+    def lines(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the phrases of that many words, one to a line, and their offsets."""
+        words = self.words.strings()
+        parts = (words.take(starts + step) for step in range(width))
+        data, offsets = utf8(pc.binary_join_element_wise(*parts, pa.scalar(b"", words.type)))
+        data = data.copy()
+        data[offsets[1:] - 1] = _NEWLINE
+        return data, offsets
 
 
 @dataclass(frozen=True)
@@ -96,55 +81,112 @@ class Screen:
     bits: np.ndarray
 
     @classmethod
-    def of(cls, hashes: Measured) -> "Screen":
-        """Fold a table's column ``hash`` into a screen, by aggregation."""
-        size = min(2 ** (hashes.rows // 3).bit_length(), _SCREEN_WORDS)
-        mask = " | ".join(f"shiftleft(1L, int(shiftright(hash, {s}) & 63))" for s in _probes())
-        words = hashes.frame.groupBy(F.expr(f"hash & {size - 1} AS word"))
-        filled = words.agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
+    def of(cls, marks: Measured) -> "Screen":
+        """Fold a table of :meth:`marks` into a screen."""
+        size = min(2 ** (marks.rows // 2).bit_length(), _SCREEN_WORDS)
+        words = marks.frame.groupBy(F.expr(f"address & {size - 1} AS word"))
+        filled = words.agg(F.bit_or("mask").alias("bits")).toArrow()
         bits = np.zeros(size, np.int64)
         bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(bits)
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash may be one of the table's."""
-        masks = reduce(np.bitwise_or, (1 << ((hashes >> shift) & 63) for shift in _probes()))
-        return self.bits[hashes & (len(self.bits) - 1)] & masks == masks
+    @staticmethod
+    def marks(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``address`` of each bucket's word, and the ``mask`` of its bits there."""
+        hashes = mix(buckets).view(np.int64)
+        bits = (1 << ((hashes >> (58 - 6 * probe)) & 63) for probe in range(_SCREEN_PROBES))
+        return hashes, reduce(np.bitwise_or, bits)
+
+    def passes(self, buckets: np.ndarray) -> np.ndarray:
+        """Whether each bucket may have been marked."""
+        addresses, masks = self.marks(buckets)
+        return self.bits[addresses & (len(self.bits) - 1)] & masks == masks
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """The hashes that are frequent, and a broadcast :class:`Screen` of them for each length."""
+    """For each length, a broadcast :class:`Screen` of the buckets with ``min_count`` hits.
+
+    ``frequent`` counts those buckets, which is about the number of candidates.
+    """
 
-    hashes: Sequence[Measured]
-    screens: Sequence[Broadcast]
+    min_count: int
+    parts: int
+    screens: tuple[Broadcast, ...] = ()
+    frequent: int = 0
 
     @classmethod
     def fit(cls, texts: DataFrame, max_words: int, min_count: int) -> "Sieve":
-        """Count the hashes of the phrases in all rows of a non-null ``lang`` and a ``text``."""
-        hashes, screens = [], []
+        """Hash the phrases of all rows, which have a non-null ``lang`` and a ``text``."""
+        context = texts.sparkSession.sparkContext
+        parts = max(math.ceil(text_bytes(texts) / _PART_BYTES), 4 * context.defaultParallelism)
+        sieve = cls(min_count, parts)
         for _ in range(max_words):
-            tallies = texts.mapInArrow(partial(_tally, tuple(screens)), "hash bigint, n bigint")
-            totals = tallies.groupBy("hash").agg(F.sum("n").alias("n"))
-            hashes.append(stash(totals.where(F.col("n") >= min_count).select("hash")))
-            screens.append(texts.sparkSession.sparkContext.broadcast(Screen.of(hashes[-1])))
-        return cls(hashes, screens)
-
-    @property
-    def rows(self) -> int:
-        """About how many candidates there are."""
-        return sum(table.rows for table in self.hashes)
-
-    def candidates(self, texts: DataFrame) -> Measured:
-        """The distinct ``lang`` and binary ``phrase`` behind the frequent hashes."""
-        schema = "lang string, phrase binary, hash bigint"
-        spelled = texts.mapInArrow(partial(_spell, tuple(self.screens)), schema).distinct()
-        frequent = reduce(DataFrame.union, (table.frame for table in self.hashes))
-        return stash(spelled.join(frequent, "hash", "semi").drop("hash"))
-
+            hits = texts.mapInArrow(sieve._hits, "part bigint, parcel binary")
+            marks = stash(_frequent_marks(hits, min_count))
+            screens = (*sieve.screens, context.broadcast(Screen.of(marks)))
+            sieve = replace(sieve, screens=screens, frequent=sieve.frequent + marks.rows)
+            marks.release()
+        return sieve
+
+    def candidates(self, texts: DataFrame) -> DataFrame:
+        """The distinct ``lang`` and binary ``phrase`` of all phrases that pass."""
+        spelled = texts.mapInArrow(self._spelled, "lang string, part bigint, parcel binary")
+        return spelled.groupBy("lang", "part").applyInArrow(_distinct, "lang string, phrase binary")
+
+    def candidates_in(self, clauses: Clauses) -> pa.Table:
+        """Like :meth:`candidates`, for the text that a task holds."""
+        found = []
+        for width, starts, _ in self._distinct_passing(clauses):
+            phrases = _without_newline(as_binary(*clauses.lines(starts, width)))
+            languages = clauses.languages.take(clauses.language[starts])
+            found.append(pa.table({"lang": languages, "phrase": phrases}))
+        return pa.concat_tables(found)
 
-def _probes() -> range:
-    return range(64 - 6 * _SCREEN_PROBES, 64, 6)
+    def _sift(self, clauses: Clauses, lengths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words: the starts and buckets of the phrases that no screen rules out."""
+        words = clauses.words.hashes()
+        seeds = np.fromiter(map(xxh3_64_intdigest, encoded(clauses.languages).tolist()), np.uint64)
+        starts, hashes = np.arange(len(words)), seeds[clauses.language]
+        for done in range(lengths):
+            hashes = mix(hashes + words[starts + done])
+            buckets = (hashes % (self.parts << _PART_BITS)).view(np.int64)
+            if done < len(self.screens):
+                passed = np.flatnonzero(self.screens[done].value.passes(buckets))
+                starts, hashes, buckets = starts[passed], hashes[passed], buckets[passed]
+            yield starts, buckets
+            # A phrase grows only if the one that starts a word later has passed as well.
+            going = np.flatnonzero((np.diff(starts) == 1) & (clauses.left[starts[:-1]] > done + 1))
+            starts, hashes = starts[going], hashes[going]
+
+    def _distinct_passing(self, clauses: Clauses) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By width, one start of each passing phrase, told apart by its words, and its part."""
+        codes = clauses.words.strings().dictionary_encode().indices.to_numpy()
+        numbers = clauses.language.astype(np.int64)
+        for done, (starts, buckets) in enumerate(self._sift(clauses, len(self.screens))):
+            numbers[starts], kinds = pd.factorize((numbers[starts] << 32) | codes[starts + done])
+            chosen = np.empty(len(kinds), np.int64)
+            chosen[numbers[starts]] = np.arange(len(starts))
+            yield done + 1, starts[chosen], buckets[chosen] >> _PART_BITS
+
+    def _hits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for clauses in Clauses.of(batches):
+            *_, (_, longest) = self._sift(clauses, len(self.screens) + 1)
+            parts, places = np.divmod(_enough_of_each(longest, self.min_count), 2**_PART_BITS)
+            offsets, gaps = runs(parts), np.diff(places, prepend=0).astype(np.uint32)
+            gaps[offsets[:-1]] = places[offsets[:-1]]
+            yield pa.record_batch({"part": parts[offsets[:-1]], "parcel": pack(gaps, offsets)})
+
+    def _spelled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for clauses in Clauses.of(batches):
+            for width, starts, parts in self._distinct_passing(clauses):
+                groups = parts * len(clauses.languages) + clauses.language[starts]
+                order = np.argsort(groups)
+                data, offsets = clauses.lines(starts[order], width)
+                edges = runs(groups[order])
+                parts, languages = np.divmod(groups[order[edges[:-1]]], len(clauses.languages))
+                keys = {"lang": clauses.languages.take(languages), "part": parts}
+                yield pa.record_batch(keys | {"parcel": pack(data, offsets[edges])})
 
 
 def _split_at_punctuation(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -156,16 +198,37 @@ def _split_at_punctuation(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"lang": languages, "text": as_binary(data, edges)})
 
 
-def _tally(
-    screens: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for clauses in Clauses.of(batches):
-        *_, (_, longest) = clauses.hashed_phrases([screen.value for screen in screens])
-        yield pa.record_batch(list(tally(longest)), names=["hash", "n"])
+def _frequent_marks(parcels: DataFrame, min_count: int) -> DataFrame:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(0, np.int64)
+        for batch in batches:
+            first = batch["part"][0].as_py() << _PART_BITS
+            more = [gaps.cumsum(dtype=np.int64) for gaps in unpack(batch["parcel"], np.uint32)]
+            hits = _enough_of_each(np.append(hits, first + np.concatenate(more)), min_count)
+        buckets, counts = tally(hits)
+        addresses, masks = Screen.marks(buckets[counts == min_count])
+        yield pa.record_batch({"address": addresses, "mask": masks})
+
+    return parcels.groupBy("part").applyInArrow(mark, "address bigint, mask bigint")
+
+
+def _enough_of_each(hits: np.ndarray, min_count: int) -> np.ndarray:
+    """The hits in order. Further hits of a bucket that is already frequent tell nothing new."""
+    ordered, needed = np.sort(hits), np.ones(len(hits), bool)
+    needed[min_count:] = ordered[min_count:] != ordered[:-min_count]
+    return ordered[needed]
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases of one language and part, each as it is first seen."""
+    seen = pa.array([], pa.large_binary())
+    for batch in batches:
+        data = np.concatenate(list(unpack(batch["parcel"], np.uint8)))
+        lines, known = as_binary(data, np.flatnonzero(np.append(True, data == _NEWLINE))), len(seen)
+        seen = pc.unique(pa.chunked_array([seen, lines]))
+        fresh = _without_newline(seen[known:])
+        yield pa.record_batch({"lang": pa.repeat(batch["lang"][0], len(fresh)), "phrase": fresh})
 
 
-def _spell(
-    screens: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for clauses in Clauses.of(batches):
-        yield from clauses.candidates([screen.value for screen in screens]).to_batches()
+def _without_newline(lines: pa.Array) -> pa.Array:
+    return pc.binary_slice(lines, 0, -1).cast(pa.binary())

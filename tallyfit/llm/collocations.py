@@ -1,17 +1,25 @@
 """Rank a corpus's frequent phrases by how strongly their words belong together."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.literals import array
 from tallyfit.llm.phrases import PhraseCounter
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.top import top_per_group
-from tallyfit.sources.scratch import Measured, measure
+from tallyfit.sources.scratch import Measured, measure, stash
 
 SCORE_SCALE = 1_000_000
 
+# A phrase without its last word, and without its first.
+_ENDS = {
+    "head": "substring_index(phrase, ' ', n_words - 1)",
+    "tail": "substring_index(phrase, ' ', 1 - n_words)",
+}
+
 
 def mine_collocations(
     documents: DataFrame,
@@ -42,38 +50,54 @@ def score_phrases(counts: Measured, nested_percent: int = 50) -> DataFrame:
     counts, and the first among equals. ``lang_words`` is the language's number of words. A phrase
     is left out if a longer counted one around it has ``nested_percent`` of its uses or more.
     """
-    phrases = counts.frame.where("n_words >= 2")
-    cuts = _standing_alone(phrases, nested_percent).selectExpr(
-        "*", "explode(sequence(1, n_words - 1)) AS cut"
-    )
-    cuts = cuts.withColumns(
-        {
-            "left": F.expr("substring_index(phrase, ' ', cut)"),
-            "right": F.expr("substring_index(phrase, ' ', cut - n_words)"),
-        }
-    )
-    counted = cuts
-    for side in ("left", "right"):
-        parts = counts.frame.selectExpr("lang", f"phrase AS {side}", f"uses AS {side}_uses")
-        counted = lookup(counted, counts.narrowed_to(parts), ["lang", side], like=cuts)
-    uses, left, right = (f"CAST({n} AS decimal(19))" for n in ("uses", "left_uses", "right_uses"))
-    score = f"({uses} * {uses} * {SCORE_SCALE}) div ({left} * {right})"
-    weakest = counted.groupBy("lang", "phrase", "n_words", "uses").agg(
-        F.expr(f"min(struct({score} AS score, cut, left_uses, right_uses)) AS weakest")
-    )
+    (longest,) = counts.frame.agg(F.expr("greatest(max(n_words), 2)")).first()
+    words = counts.frame.where("n_words = 1")
+    level = measure(words.selectExpr("*", "array(uses) AS heads", "array(uses) AS tails"))
+    scored = []
+    for length in range(2, longest + 1):
+        level = stash(_with_part_counts(counts.frame.where(f"n_words = {length}"), level))
+        if scored:
+            nested = _mostly_nested(level.frame, nested_percent)
+            scored[-1] = scored[-1].join(nested, ["lang", "phrase"], "anti")
+        scored.append(_at_weakest_cut(level.frame, length))
     totals = counts.frame.where("n_words = 0").selectExpr("lang", "uses AS lang_words")
-    return lookup(weakest.select("*", "weakest.*").drop("weakest"), measure(totals), ["lang"])
+    return lookup(reduce(DataFrame.unionByName, scored), measure(totals), ["lang"])
+
+
+def _with_part_counts(phrases: DataFrame, shorter: Measured) -> DataFrame:
+    """Add the uses of the first 1, 2, ... words as ``heads``, and of the rest as ``tails``.
+
+    ``tails[k]`` is for the phrase without its first ``k`` words. Both arrays are inherited from
+    the two phrases that are one word shorter.
+    """
+    counted = phrases = phrases.withColumns({end: F.expr(part) for end, part in _ENDS.items()})
+    for end in _ENDS:
+        parts = shorter.frame.selectExpr("lang", f"phrase AS {end}", f"{end}s")
+        counted = lookup(counted, shorter.narrowed_to(parts), ["lang", end], like=phrases)
+    own = {"heads": F.expr("heads || array(uses)"), "tails": F.expr("array(uses) || tails")}
+    return counted.withColumns(own).drop(*_ENDS)
+
+
+def _at_weakest_cut(phrases: DataFrame, length: int) -> DataFrame:
+    def cut(k: int) -> str:
+        left, right = f"heads[{k - 1}]", f"tails[{k}]"
+        uses, *parts = (f"CAST({count} AS decimal(19))" for count in ("uses", left, right))
+        score = f"({uses} * {uses} * {SCORE_SCALE}) div ({' * '.join(parts)})"
+        return f"struct({score} AS score, {k} AS cut, {left} AS left_uses, {right} AS right_uses)"
+
+    weakest = F.expr(f"array_min({array(map(cut, range(1, length)))})")
+    return phrases.withColumn("weakest", weakest).select("lang", "phrase", "uses", "weakest.*")
 
 
-def _standing_alone(phrases: DataFrame, nested_percent: int) -> DataFrame:
-    """The phrases that are not mostly part of a longer one.
+def _mostly_nested(phrases: DataFrame, nested_percent: int) -> DataFrame:
+    """The phrases, one word shorter, that owe this share of their uses to one of these.
 
-    The most frequent phrase around another is just one word longer, so only those are looked at.
+    Still longer phrases are no more frequent, so they need not be looked at.
     """
-    ends = ", ".join(f"substring_index(phrase, ' ', {n})" for n in ("n_words - 1", "1 - n_words"))
-    inner = phrases.where("n_words >= 3").selectExpr(
-        "lang", f"explode(array({ends})) AS phrase", "n_words - 1 AS n_words", "uses AS around"
+    nested = (
+        phrases.where(f"100 * uses >= {nested_percent:d} * {part_uses}").selectExpr(
+            "lang", f"{_ENDS[end]} AS phrase"
+        )
+        for end, part_uses in (("head", "heads[n_words - 2]"), ("tail", "tails[1]"))
     )
-    both = phrases.unionByName(inner, allowMissingColumns=True).groupBy("lang", "phrase", "n_words")
-    both = both.agg(F.max("uses").alias("uses"), F.max("around").alias("around"))
-    return both.where(f"around IS NULL OR 100 * around < {nested_percent:d} * uses").drop("around")
+    return DataFrame.union(*nested)

@@ -1,12 +1,11 @@
 """Count the frequent phrases of a corpus exactly, by walking tries of candidates over it.
 
-The candidates are dealt into shards of bounded size, and each shard becomes a double-array trie
-that is broadcast for one scan. Every word of the text starts a walk. All walks take their next
-step together, and the states that they reach are counted, so tasks send numbers and no text.
+The sorted candidates are cut into shards of bounded size. Each becomes a double-array trie that is
+broadcast for one scan of its languages. Every word of the text starts a walk. All walks take their
+next step together, and the states that they reach are counted, so tasks send numbers and no text.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,21 +13,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.apriori import Clauses, Sieve
-from tallyfit.llm.double_array import ROOT, DoubleArrayTrie
+from tallyfit.llm.double_array import DEAD, ROOT, DoubleArrayTrie
 from tallyfit.llm.language import UNDETERMINED
+from tallyfit.llm.parcels import pack, unpack
 from tallyfit.llm.texts import Words, encoded
+from tallyfit.operators.running import running_totals
 from tallyfit.sources.scratch import Measured, stash, stash_result
 
 _TRIES = (
     "shard bigint, vocabulary array<binary>, base array<int>, check array<int>,"
     " accepting array<int>"
 )
-# What a candidate of two short words measures.
-_CANDIDATE_BYTES = 40
+# What a candidate adds to a trie besides its text, and about what it takes with it.
+_STATE_BYTES = 20
+_CANDIDATE_BYTES = 32
+# The counts of this many candidates are summed together.
+_SUMMED_PLACES = 2**12
 
 
 @dataclass(frozen=True)
@@ -71,14 +75,15 @@ class PhraseTrie:
         symbols, trie = self._numbers(clauses.words.strings()), self.trie
         roots = np.full(len(clauses.languages), ROOT, np.int32)
         states = trie.advance(roots, self._numbers(clauses.languages))[clauses.language]
-        visits = np.bincount(states, minlength=len(trie.base))
-        positions = np.arange(len(symbols))
+        positions = np.flatnonzero(states != DEAD)
+        states = states[positions]
+        visited = [states]
         while len(positions):
             states = trie.advance(states, symbols[positions])
-            visits += np.bincount(states, minlength=len(visits))
-            going = np.flatnonzero((states > 0) & (clauses.left[positions] > 1))
+            visited.append(states)
+            going = np.flatnonzero((states != DEAD) & (clauses.left[positions] > 1))
             positions, states = positions[going] + 1, states[going]
-        return visits[trie.accepting]
+        return np.bincount(np.concatenate(visited), minlength=len(trie.base))[trie.accepting]
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(encoded(words), self.vocabulary).fill_null(-1).to_numpy()
@@ -118,10 +123,11 @@ class PhraseCounter:
 
     def _frequent(self, texts: DataFrame) -> DataFrame:
         sieve = Sieve.fit(texts, self.max_words, self.min_count)
-        if 0 < sieve.rows * _CANDIDATE_BYTES <= self.most_shards * self.shard_bytes:
-            counts = _count_by_shards(texts, sieve.candidates(texts), self.shard_bytes)
+        if 0 < sieve.frequent * _CANDIDATE_BYTES <= self.most_shards * self.shard_bytes:
+            listed = stash_result(_in_shards, sieve.candidates(texts), self.shard_bytes)
+            counts = _count_by_shards(texts, listed.frame)
         else:
-            walk = partial(_walk_own_tries, tuple(sieve.screens))
+            walk = partial(_walk_own_tries, sieve)
             counts = texts.mapInArrow(walk, "lang string, phrase binary, uses bigint")
             counts = counts.groupBy("lang", "phrase").agg(F.sum("uses").alias("uses"))
         frequent = counts.where(F.col("uses") >= self.min_count)
@@ -130,43 +136,55 @@ class PhraseCounter:
         )
 
 
-def _count_by_shards(texts: DataFrame, candidates: Measured, shard_bytes: int) -> DataFrame:
-    shards = math.ceil(candidates.size / shard_bytes)
-    empty = candidates.frame.select("lang", F.lit(b"").alias("phrase")).distinct()
-    dealt = candidates.frame.union(empty).withColumn(
-        "shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards))
+def _in_shards(candidates: DataFrame, shard_bytes: int) -> DataFrame:
+    """The candidates and each language's empty phrase, with their ``place`` and ``shard``."""
+    candidates = stash(candidates).frame
+    empty = candidates.select("lang", F.lit(b"").alias("phrase")).distinct()
+    size = f"{_STATE_BYTES} + length(phrase) AS bytes"
+    sized = candidates.union(empty).selectExpr("*", "1 AS rows", size)
+    return running_totals(sized, [], ["lang", "phrase"], ["rows", "bytes"]).selectExpr(
+        "lang", "phrase", "running_rows AS place", f"running_bytes div {shard_bytes:d} AS shard"
     )
-    place = F.row_number().over(Window.partitionBy("shard").orderBy("phrase", "lang")) - 1
-    listed = stash(dealt.withColumn("place", place)).frame
+
+
+def _count_by_shards(texts: DataFrame, listed: DataFrame) -> DataFrame:
     tries = stash(listed.groupBy("shard").applyInArrow(_build_trie, _TRIES), ["shard"]).frame
-    totals = []
-    for (shard,) in tries.select("shard").collect():
+    shards, totals = listed.groupBy("shard").agg(F.min("place"), F.min("lang"), F.max("lang")), []
+    for shard, first_place, *languages in shards.collect():
         trie = PhraseTrie.from_row(tries.where(F.col("shard") == shard).toArrow())
         sent = texts.sparkSession.sparkContext.broadcast(trie)
-        counts = texts.mapInArrow(partial(_walk, sent), "place bigint, uses bigint")
-        summed = counts.groupBy("place").agg(F.sum("uses").alias("uses"))
-        totals.append(stash(summed.withColumn("shard", F.lit(shard))).frame)
+        counts = texts.where(F.col("lang").between(*languages)).mapInArrow(
+            partial(_walk, sent, first_place), "place bigint, parcel binary"
+        )
+        summed = counts.groupBy("place").applyInArrow(_add_up, "place bigint, uses bigint")
+        totals.append(stash(summed).frame)
         sent.destroy()
-    return listed.join(reduce(DataFrame.union, totals), ["shard", "place"])
+    return listed.join(reduce(DataFrame.union, totals), "place")
 
 
 def _build_trie(shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], **PhraseTrie.of(shard.sort_by("place")).as_row()})
 
 
-def _walk(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(
+    sent: Broadcast, first_place: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(len(sent.value.trie.accepting), np.int64)
     for clauses in Clauses.of(batches):
         uses += sent.value.count(clauses)
-    places = np.flatnonzero(uses)
-    yield pa.record_batch({"place": places, "uses": uses[places]})
+    offsets = np.arange(0, len(uses) + _SUMMED_PLACES, _SUMMED_PLACES)
+    yield pa.record_batch({"place": first_place + offsets[:-1], "parcel": pack(uses, offsets)})
 
 
-def _walk_own_tries(
-    screens: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
+def _add_up(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    uses = sum(counts for batch in batches for counts in unpack(batch["parcel"], np.int64))
+    yield pa.record_batch({"place": key[0].as_py() + np.arange(len(uses)), "uses": uses})
+
+
+def _walk_own_tries(sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for clauses in Clauses.of(batches):
-        own = clauses.candidates([screen.value for screen in screens]).drop_columns("hash")
         empty = {"lang": clauses.languages, "phrase": pa.repeat(b"", len(clauses.languages))}
-        own = pa.concat_tables([pa.table(empty), own])
+        own = pa.concat_tables([pa.table(empty), sieve.candidates_in(clauses)])
         yield from own.append_column("uses", [PhraseTrie.of(own).count(clauses)]).to_batches()
