@@ -7,24 +7,26 @@ words, so that sum is a product over the words, and each distinct word is worked
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import offsets_of, ranges, sums, tally
+from tallyfit.llm.arrays import offsets_of, runs, sums, tally
 from tallyfit.llm.corpus import row_with
-from tallyfit.llm.lattice import Vocabulary, lattices
-from tallyfit.llm.texts import LOWERED, Words, slices
+from tallyfit.llm.lattice import Lattice, Vocabulary
+from tallyfit.llm.long_lattice import LongLattice
+from tallyfit.llm.texts import LOWERED, Words, slices, utf8
 from tallyfit.sources.scratch import stash
 
 UNDETERMINED = "und"
 
 # At least this share of a language's probability is spread evenly, so that no piece is impossible.
 _LEAST_SMOOTHING = 0.01
-# A longer run without spaces is read as several words, which keeps its probability within a double.
-_WORD_BYTES = 36
+# The probability of a longer word may not fit a double, so it is summed as a logarithm.
+_SHORT_WORD_BYTES = 36
 # Divided by the number of languages, these bound the arrays of a task.
 _LATTICE_CELLS = 2**17
 _SCORED_BYTES = 2**26
@@ -79,6 +81,8 @@ class LanguageModel:
 
         Only ``text`` is read, all of it. A null text, a text without a letter, and any text under
         a model that learned nothing get ``und`` and 0. A tie goes to the first language by name.
+        Texts and words of any length are summed whole. Repeated rows get equal results, and an
+        empty table gives none.
         """
         guessed = documents.select(F.struct("*").alias("row"), self._guess().alias("guess"))
         guess = F.col("guess")
@@ -99,13 +103,26 @@ class LanguageModel:
         coded = words.strings().dictionary_encode()
         width = len(self.languages)
         by_word = np.zeros((width, len(coded.dictionary)), np.float32)
-        for chosen, lattice in lattices(coded.dictionary, self.vocabulary, _LATTICE_CELLS // width):
-            totals = lattice.likelihoods(lambda _, p: self.probabilities.take(p, axis=0), width)
-            by_word[:, chosen] = np.log(totals).T
+        for chosen, lattice in self._lattices(coded.dictionary, _LATTICE_CELLS // width):
+            totals = lattice.log_likelihoods(lambda _, p: self.probabilities.take(p, axis=0), width)
+            by_word[:, chosen] = totals.T
         codes = coded.indices.to_numpy()
         by_text = [sums(row.take(codes), words.offsets) for row in by_word]
         return np.column_stack(by_text), words.counts
 
+    def _lattices(
+        self, words: pa.Array, size: int
+    ) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+        """Lattices with the room of about ``size`` common words, and the positions of theirs."""
+        lengths = np.diff(utf8(words)[1])
+        order = np.argsort(-lengths, kind="stable")
+        long, short = np.split(order, [np.count_nonzero(lengths > _SHORT_WORD_BYTES)])
+        for first, end in pairwise(runs(offsets_of(lengths[long])[:-1] // (8 * size))):
+            yield long[first:end], LongLattice(words.take(long[first:end]), self.vocabulary)
+        for first in range(0, len(short), size):
+            chosen = short[first : first + size]
+            yield chosen, Lattice(words.take(chosen), self.vocabulary)
+
     def _guess(self) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
@@ -150,7 +167,7 @@ class LanguageModel:
         for batch in batches:
             coded = batch["lang"].dictionary_encode()
             columns = np.array([self.languages.index(name) for name in coded.dictionary.tolist()])
-            for chosen, lattice in lattices(batch["word"], self.vocabulary, _LATTICE_CELLS):
+            for chosen, lattice in self._lattices(batch["word"], _LATTICE_CELLS):
                 column = columns[coded.indices.to_numpy()[chosen]]
                 count = batch["uses"].to_numpy()[chosen]
                 arcs = lattice.expected_uses(lambda w, p, at=column: flat[p * width + at[w]])
@@ -167,14 +184,7 @@ def _has_letter() -> Column:
 def _spaced_words(texts: pa.Array) -> Words:
     """Lower-cased words with their space in front, as the pieces have it."""
     words = Words.of(texts, LOWERED)
-    bounds, offsets = words.bounds, words.offsets
-    long = np.flatnonzero(np.diff(bounds) > _WORD_BYTES)
-    if len(long):
-        extra = (bounds[long + 1] - bounds[long] - 1) // _WORD_BYTES
-        cuts = np.repeat(bounds[long], extra) + _WORD_BYTES * ranges(1, extra)
-        bounds = np.insert(bounds, np.repeat(long + 1, extra), cuts)
-        offsets = offsets + offsets_of(extra)[np.searchsorted(long, offsets)]
-    return Words(np.roll(words.data, 1), bounds, offsets)
+    return replace(words, data=np.roll(words.data, 1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

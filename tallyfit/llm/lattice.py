@@ -53,7 +53,10 @@ class Vocabulary:
 
 
 class Lattice:
-    """Every occurrence of a piece in some non-empty words, which must be sorted longest first."""
+    """Every occurrence of a piece in some non-empty words, which must be sorted longest first.
+
+    It multiplies plain probabilities, which is fast but suits only short words.
+    """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, offsets = utf8(words)
@@ -78,6 +81,10 @@ class Lattice:
         """Each word's probability under each model, summed over its segmentations."""
         return self._at_word_ends(self._forward(weights, models))
 
+    def log_likelihoods(self, weights: Weights, models: int) -> np.ndarray:
+        """The logarithms of the :meth:`likelihoods`."""
+        return np.log(self.likelihoods(weights, models))
+
     def expected_uses(self, weights: Weights) -> Iterator[tuple[np.ndarray, ...]]:
         """Words, pieces, and the posterior probability of each occurrence, under one model."""
         forward = self._forward(weights, 1)
@@ -102,13 +109,3 @@ class Lattice:
     def _at_word_ends(self, forward: list[np.ndarray]) -> np.ndarray:
         ends = reversed(range(len(forward)))
         return np.concatenate([forward[end][self._reach[end + 1] :] for end in ends])
-
-
-def lattices(
-    words: pa.Array, vocabulary: Vocabulary, size: int
-) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of at most ``size`` words each, with the positions of their words."""
-    order = np.argsort(-np.diff(utf8(words)[1]), kind="stable")
-    for first in range(0, len(order), size):
-        chosen = order[first : first + size]
-        yield chosen, Lattice(words.take(chosen), vocabulary)

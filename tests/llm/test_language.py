@@ -1,16 +1,21 @@
 """Language identification: the sums against enumeration, and the model by held-out accuracy."""
 
+import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfit.llm.corpus import read_corpus
 from tallyfit.llm.language import LanguageModel
 from tallyfit.llm.lattice import Lattice, Vocabulary
+from tallyfit.llm.long_lattice import LongLattice
 from tallyfit.llm.queries import language_id
 from tallyfit.sources.tables import literal_table
+from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
 
 PIECES = [b"ab", b"ba", b"aba", b"abab", b"bbb", b" a", b" ab"]
@@ -45,13 +50,15 @@ def test_the_forward_sum_covers_all_segmentations():
     assert np.allclose(totals, [likelihood(word) for word in WORDS], rtol=1e-12, atol=0)
 
 
-def test_expected_uses_weigh_each_segmentation_by_its_probability():
+@pytest.mark.parametrize("kind", [Lattice, LongLattice])
+def test_expected_uses_weigh_each_segmentation_by_its_probability(monkeypatch, kind):
+    monkeypatch.setattr("tallyfit.llm.long_lattice._STRETCH_BYTES", 3)
     expected, found = Counter(), Counter()
     for row, word in enumerate(WORDS):
         for pieces in segmentations(word):
             for piece in pieces:
                 expected[row, piece] += CHANCES[pieces, 0].prod() / likelihood(word)[0]
-    lattice = Lattice(pa.array(WORDS), Vocabulary.of(PIECES))
+    lattice = kind(pa.array(WORDS), Vocabulary.of(PIECES))
     for arcs in lattice.expected_uses(lambda _, pieces: CHANCES[pieces, :1]):
         for row, piece, posterior in zip(*arcs, strict=True):
             found[row, piece] += posterior
@@ -66,6 +73,23 @@ def test_a_text_is_scored_whole_even_without_spaces():
     assert np.allclose(scores, expected)
 
 
+def test_long_runs_keep_the_segmentations_that_span_any_cut():
+    def forward(word):
+        sums = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            starts = [start for start in range(max(end - 4, 0), end) if word[start:end] in NUMBERS]
+            ways = [sums[start] + np.log(CHANCES[NUMBERS[word[start:end]]]) for start in starts]
+            sums.append(np.logaddexp.reduce(ways))
+        return sums[-1]
+
+    rng = random.Random(0)
+    runs = ["".join(rng.choices("ab", k=n)) for n in (35, 36, 37, 511, 512, 1500, 100_000)]
+    scorer = LanguageModel(Vocabulary.of(PIECES), ("aa", "zz"), CHANCES)
+    scores, words = scorer.log_likelihoods(pa.array(runs))
+    assert np.allclose(scores, [forward(f" {run}".encode()) for run in runs], rtol=1e-7, atol=0)
+    assert words.tolist() == [1] * len(runs)
+
+
 def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ABA"), (50, "zyx"), (50, "zyx")]
     table = documents(spark, rows)
@@ -107,3 +131,14 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     held_out = predicted.where("held_out AND lang_pred <> 'und'")
     count, accuracy = held_out.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert count > 200 and accuracy > 0.98
+
+
+def test_held_out_labels_change_nothing(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/documents.parquet")
+    rows = table.to_pylist()
+    held_out = {row["doc_id"]: zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 for row in rows}
+    relabelled = [row | {"lang": "xx"} if held_out[row["doc_id"]] else row for row in rows]
+    pq.write_table(pa.Table.from_pylist(relabelled, table.schema), tmp_path / "documents.parquet")
+    predicted = language_id(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.held_out for row in predicted} == held_out
+    assert_same_rows(predicted, language_id(spark, small_dir), tolerance=1e-5)
