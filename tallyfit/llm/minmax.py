@@ -80,7 +80,8 @@ class MinMaxHasher:
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn ``doc_id``, ``tag`` and ``text`` into rows of :data:`SIGNATURES`.
 
-        ``buckets`` has a hash of each band, and ``sketch`` one byte of each value.
+        ``buckets`` has a hash of each band, and ``sketch`` one byte of each value. ``n_shingles``
+        is exact, whereas an equal ``set_digest`` promises only equal signatures.
         """
         rows = self.band_rows
         bands = self.width // rows
@@ -97,7 +98,7 @@ class MinMaxHasher:
                 {
                     "doc_id": batch["doc_id"],
                     "tag": batch["tag"],
-                    "n_shingles": sizes,
+                    "n_shingles": np.diff(self._numbered_sets(batch["text"])[1]),
                     "n_bytes": np.diff(utf8(batch["text"])[1]),
                     "set_digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                     "buckets": as_lists(buckets.ravel().view(np.int64), each * bands),

@@ -1,8 +1,9 @@
 """Find groups of near-duplicate documents by banding min-max hash signatures.
 
-1. Documents with the same set of shingles collapse into one.
+1. Of the documents whose shingles hash alike, one stands for all.
 2. Those that share a band, and enough of their signatures, are joined into candidate clusters.
-3. Within each cluster, links are confirmed on the full sets. Only these links form components.
+3. Within each cluster, every link is confirmed on the full sets, those between documents that
+   hashed alike included. Only these links form components.
 
 Only the texts of candidates are ever shuffled, once each unless their cluster is very large. A
 bucket or cluster that is crowded with unlinked documents, as by a common template, is divided
@@ -37,7 +38,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and no links. A row with a null id has no links either;
     it is kept, with a null component. Repeated rows get the same verdict, and different texts
-    under one id pool their links, unless a smaller id has the very same shingles.
+    under one id pool their links. Texts of any length are compared whole, and an empty table gives
+    an empty result.
     """
     return _groups(documents, hasher, chunk_rows).drop("tag")
 
@@ -53,23 +55,11 @@ def drop_near_duplicates(
 def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> DataFrame:
     texts = keyed(documents).drop("row")
     signed = stash(texts.mapInArrow(hasher.sign, SIGNATURES)).frame
-    linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    equal_sets = stash(
-        signed.where(linkable)
-        .groupBy("set_digest")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    collapsed = lookup(signed, equal_sets, ["set_digest"]).withColumn(
-        "first_id", F.coalesce(F.when(linkable, F.col("first_id")), "doc_id")
-    )
     with scratch_scope() as scope:
-        distinct = distinct_rows(collapsed.where(linkable & F.expr("doc_id = first_id")))
-        components = scope.keep(_components(distinct, distinct_rows(texts), hasher, chunk_rows))
-    roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
-    component = F.coalesce("component_id", "first_id")
-    return lookup(collapsed, roots, ["first_id"]).select(
+        linkable = distinct_rows(signed.where("doc_id IS NOT NULL AND n_shingles > 0"))
+        components = scope.keep(_components(linkable, distinct_rows(texts), hasher, chunk_rows))
+    component = F.coalesce("component_id", "doc_id")
+    return lookup(signed, components, ["doc_id"]).select(
         *ROW_KEY,
         "n_shingles",
         component.alias("component_id"),
@@ -78,24 +68,35 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
 
 
 def _components(
-    distinct: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
+    signed: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
 ) -> Measured:
     """Cluster the signed sets by their bands, and link each cluster by its texts."""
     row_load, regroup = F.lit(1 / chunk_rows), partial(_by_rare_shingles, texts, hasher)
+    alike = stash(
+        signed.groupBy("set_digest")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id < last_id")
+        .drop("last_id")
+    )
+    signed = lookup(signed, alike, ["set_digest"])
+    signed = signed.withColumn("proxy", F.coalesce("first_id", "doc_id"))
+    proxies = signed.where("doc_id = proxy")
     apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
     buckets = F.explode("buckets").alias("group")
     clusters = link_groups(
-        distinct.select(buckets, *ROW_KEY, row_load.alias("load"), *apart),
-        distinct.selectExpr(*ROW_KEY, "sketch AS payload"),
+        proxies.select(buckets, *ROW_KEY, row_load.alias("load"), *apart),
+        proxies.selectExpr(*ROW_KEY, "sketch AS payload"),
         hasher.compare_sketches,
         regroup,
     ).frame
+    clustered = clusters.selectExpr(
+        "component_id AS group", "explode(array(doc_id, component_id)) AS proxy"
+    )
     text_load = F.least(F.greatest(F.col("n_bytes") / _CHUNK_BYTES, row_load), F.lit(1))
     candidates = stash(
-        clusters.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) doc_id")
-        .distinct()
-        .join(distinct, "doc_id")
-        .select("group", *ROW_KEY, text_load.alias("load"))
+        lookup(signed, stash(clustered.distinct()), ["proxy"])
+        .select(F.coalesce("group", "first_id").alias("group"), *ROW_KEY, text_load.alias("load"))
+        .where("group IS NOT NULL")
     )
     wanted = texts.join(join_side(candidates), list(ROW_KEY), "semi")
     payloads = stash(wanted.withColumnRenamed("text", "payload"))

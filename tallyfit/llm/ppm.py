@@ -38,6 +38,7 @@ class PpmScorer:
 
     order: int
     columns = "score double, bits_per_byte double"
+    keyed_by = "key"
 
     def events(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The deepest node for each byte and each end, and the offsets of the texts among them.

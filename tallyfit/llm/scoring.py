@@ -1,6 +1,6 @@
 """Score documents with count-based models that are too large for any one machine.
 
-A model is a distributed table of numbers under 64-bit keys. The documents are dealt into blocks,
+A model is a distributed table of numbers under exact keys. The documents are dealt into blocks,
 each block asks once for every key that its texts need, and a join brings it just those rows. No
 key is hot, since it is asked for at most once per block, and nothing is broadcast or pruned.
 """
@@ -23,20 +23,23 @@ from tallyfit.llm.namesakes import with_serials
 from tallyfit.llm.texts import slices
 
 # Gives the model's value under each key, or NaN where it has none.
-Lookup = Callable[[np.ndarray], np.ndarray]
+Lookup = Callable[[np.ndarray | pa.Array], np.ndarray]
 # Gives a key for everything in some texts that a model counts, in one or more arrays.
 Events = Callable[[pa.Array], Iterable[np.ndarray]]
 
+# The columns that can key a model, each with the value that it has in the rows of other models.
+_UNUSED = {"key": 0, "word": b""}
 _SLICE_BYTES = 2**21
 _COUNTED_BYTES = 2**26
 
 
 class Scorer(Protocol):
-    """The part of a model that runs in tasks."""
+    """The part of a model that runs in tasks. It is ``keyed_by`` "key" or by "word"."""
 
     columns: str
+    keyed_by: str
 
-    def keys(self, texts: pa.Array) -> np.ndarray:
+    def keys(self, texts: pa.Array) -> np.ndarray | pa.Array:
         """The keys that :meth:`score` may look up for these texts."""
 
     def score(self, texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
@@ -44,7 +47,7 @@ class Scorer(Protocol):
 
 
 class Model(Protocol):
-    """A table of ``key`` bigint and ``value`` double, and the way to score with it."""
+    """A table of a double ``value`` by bigint ``key`` or binary ``word``, and its scorer."""
 
     table: DataFrame
     scorer: Scorer
@@ -56,7 +59,8 @@ def score_documents(
     """``doc_id`` and the columns of all models, for every input row; texts are shuffled once.
 
     A row's scores depend on its whole text and nothing else. A null text counts as empty. Repeated
-    rows, and rows that share an id or lack one, are dealt out and scored like any others.
+    rows, and rows that share an id or lack one, are dealt out and scored like any others. A
+    text of any length is scored whole, and an empty table gives an empty result.
     """
     scorers = [model.scorer for model in models]
     cores = documents.sparkSession.sparkContext.defaultParallelism
@@ -65,10 +69,15 @@ def score_documents(
     dealt = F.pmod(F.xxhash64("doc_id", "serial"), F.lit(count)).cast("int")
     blocks = rows.select(dealt.alias("block"), "doc_id", "text").repartitionById(count, "block")
     wanted = blocks.groupBy("block").applyInArrow(
-        lambda block: _request(block, scorers), "asker int, model int, key bigint"
+        lambda block: _request(block, scorers), "asker int, model int, key bigint, word binary"
     )
-    tables = (m.table.select(F.lit(n).alias("model"), "key", "value") for n, m in enumerate(models))
-    answers = wanted.join(reduce(DataFrame.union, tables), ["model", "key"])
+    tables = (
+        model.table.withColumn("model", F.lit(number)).withColumns(
+            {column: F.lit(blank) for column, blank in _unused(model.scorer).items()}
+        )
+        for number, model in enumerate(models)
+    )
+    answers = wanted.join(reduce(DataFrame.unionByName, tables), [*_UNUSED, "model"])
     return (
         blocks.groupBy("block")
         .cogroup(answers.repartitionById(count, "asker").groupBy("asker"))
@@ -95,24 +104,33 @@ def _count(events: Events, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"key": keys[order[offsets[:-1]]], "n": sums(counts[order], offsets)})
 
 
+def _unused(scorer: Scorer) -> dict[str, int | bytes]:
+    return {column: blank for column, blank in _UNUSED.items() if column != scorer.keyed_by}
+
+
 def _request(block: pa.Table, scorers: Sequence[Scorer]) -> pa.Table:
-    parts = list(slices(block.to_batches(), _SLICE_BYTES))
-    keys = [tally(np.concatenate([s.keys(part["text"]) for part in parts]))[0] for s in scorers]
-    models = np.repeat(np.arange(len(keys), dtype=np.int32), list(map(len, keys)))
-    asker = pa.repeat(block["block"][0], len(models))
-    return pa.table({"asker": asker, "model": models, "key": np.concatenate(keys)})
+    parts, requests = list(slices(block.to_batches(), _SLICE_BYTES)), []
+    for number, scorer in enumerate(scorers):
+        keys = pa.chunked_array([scorer.keys(part["text"]) for part in parts]).unique()
+        same = {"asker": block["block"][0], "model": np.int32(number), **_unused(scorer)}
+        columns = {name: pa.repeat(value, len(keys)) for name, value in same.items()}
+        request = pa.table(columns | {scorer.keyed_by: keys})
+        requests.append(request.select(["asker", "model", *_UNUSED]))
+    return pa.concat_tables(requests)
 
 
 def _score(block: pa.Table, answers: pa.Table, scorers: Sequence[Scorer]) -> pa.Table:
     columns = {"doc_id": block["doc_id"]}
     for number, scorer in enumerate(scorers):
-        lookup = _lookup(answers.filter(pc.equal(answers["model"], number)))
+        lookup = _lookup(answers.filter(pc.equal(answers["model"], number)), scorer.keyed_by)
         parts = [scorer.score(p["text"], lookup) for p in slices(block.to_batches(), _SLICE_BYTES)]
         columns |= {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     return pa.table(columns)
 
 
-def _lookup(rows: pa.Table) -> Lookup:
-    index = pd.Index(rows["key"].to_numpy())
+def _lookup(rows: pa.Table, keyed_by: str) -> Lookup:
     values = np.append(rows["value"].to_numpy(), np.nan)
+    if keyed_by == "word":
+        return lambda words: values[pc.index_in(words, rows["word"]).fill_null(-1).to_numpy()]
+    index = pd.Index(rows["key"].to_numpy())
     return lambda keys: values[index.get_indexer(keys)]

@@ -1,5 +1,6 @@
 """A word unigram model with add-one smoothing: the yardstick for better language models."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import offsets_of, sums, tally
-from tallyfit.llm.scoring import Lookup, count_keys
-from tallyfit.llm.texts import LOWERED, Words
+from tallyfit.llm.arrays import sums
+from tallyfit.llm.scoring import Lookup
+from tallyfit.llm.texts import LOWERED, Words, slices
 from tallyfit.sources.scratch import stash
 
-_END = -1
+# The token that ends every text. No word is empty.
+_END = b""
+_COUNTED_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -22,26 +25,31 @@ class UnigramScorer:
     tokens: int
     distinct: int
     columns = "n_tokens bigint, n_known bigint, base_score double"
+    keyed_by = "word"
 
-    def keys(self, texts: pa.Array) -> np.ndarray:
+    def keys(self, texts: pa.Array) -> pa.Array:
         """The distinct tokens."""
-        return tally(_tokens(texts)[0])[0]
+        return _tokens(Words.of(texts, LOWERED)).unique().cast(pa.binary())
 
     def score(self, texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
         """Each text's tokens, those of them seen in training, and its log10 probability."""
-        tokens, offsets = _tokens(texts)
-        counts = np.nan_to_num(lookup(tokens))
+        words = Words.of(texts, LOWERED)
+        counts = np.nan_to_num(lookup(_tokens(words).cast(pa.binary())))
         chances = (counts + 1) / (self.tokens + self.distinct + 1)
+
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return sums(values[: len(words)], words.offsets) + values[len(words) :]
+
         return {
-            "n_tokens": np.diff(offsets),
-            "n_known": sums(counts > 0, offsets),
-            "base_score": sums(np.log10(chances), offsets),
+            "n_tokens": words.counts + 1,
+            "n_known": by_text(counts > 0),
+            "base_score": by_text(np.log10(chances)),
         }
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The count of every token: a word with A-Z lowered, filed under its 64-bit hash, or an end."""
+    """The count of every token, filed under its bytes: a word with A-Z lowered, or an end."""
 
     table: DataFrame
     scorer: UnigramScorer
@@ -49,13 +57,20 @@ class UnigramModel:
     @classmethod
     def fit(cls, documents: DataFrame) -> "UnigramModel":
         """Count the tokens of every row; a null or blank text is just its end."""
-        counts = stash(count_keys(documents, lambda texts: _tokens(texts)[:1]))
+        tallies = documents.select("text").mapInArrow(_count, "word binary, n bigint")
+        counts = stash(tallies.groupBy("word").agg(F.sum("n").alias("n")))
         (tokens,) = counts.frame.agg(F.expr("coalesce(sum(n), 0)")).first()
-        table = counts.frame.selectExpr("key", "double(n) AS value")
+        table = counts.frame.selectExpr("word", "double(n) AS value")
         return cls(table, UnigramScorer(tokens, counts.rows))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts, LOWERED)
-    tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END)
-    return tokens, offsets_of(words.counts + 1)
+def _tokens(words: Words) -> pa.Array:
+    """The words of all texts, and then their ends."""
+    ends = pa.repeat(pa.scalar(_END, pa.large_binary()), len(words.counts))
+    return pa.concat_arrays([words.strings(), ends])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _COUNTED_BYTES):
+        tokens, counts = _tokens(Words.of(batch["text"], LOWERED)).value_counts().flatten()
+        yield pa.record_batch({"word": tokens.cast(pa.binary()), "n": counts})

@@ -14,7 +14,15 @@ from tallyfit.llm.minmax import MinMaxHasher
 from tallyfit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyfit.sources.tables import literal_table
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents, edited, lowered, prose, words_of
+from tests.llm.samples import (
+    COLLIDING_WORDS,
+    ODD_TEXTS,
+    documents,
+    edited,
+    lowered,
+    prose,
+    words_of,
+)
 
 
 def smallest_reachable(ids, links):
@@ -58,6 +66,18 @@ def test_groups_are_exact_however_they_are_chunked(spark, set_limits, width, chu
     assert_same_rows(groups, brute_force(rows, width))
 
 
+def test_equal_hashes_link_nothing_by_themselves(spark):
+    class FewBits(MinMaxHasher):
+        def _hashed_sets(self, texts):
+            return [np.unique(hashes % 16 + 1) for hashes in MinMaxHasher._hashed_sets(self, texts)]
+
+    colliding = [*enumerate(COLLIDING_WORDS, start=1000), (1002, " a b c ".join(COLLIDING_WORDS))]
+    groups = near_duplicate_groups(documents(spark, colliding), MinMaxHasher(1))
+    assert_same_rows(groups, brute_force(colliding, 1))
+    rows = borderline_rows()
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), FewBits()), brute_force(rows, 5))
+
+
 def test_a_common_template_does_not_make_all_pages_meet(spark, monkeypatch):
     template = prose("template", 100)
     texts = [template + prose(n, 4 + n % 60) for n in range(480)]

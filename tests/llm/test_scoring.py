@@ -13,9 +13,10 @@ from tallyfit.llm.queries import lm_scoring
 from tallyfit.llm.scoring import score_documents
 from tallyfit.llm.unigram import UnigramModel
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents, lowered, prose, words_of
+from tests.llm.samples import COLLIDING_WORDS, ODD_TEXTS, documents, lowered, prose, words_of
 
 TRAINING = [" ".join(prose(n, 40)) for n in range(12)] + ["The cat, the hat", "one", None]
+TRAINING.append(COLLIDING_WORDS[0])
 
 
 class PlainPpm:
@@ -68,6 +69,7 @@ def test_scores_of_odd_rows(spark, monkeypatch, training, order):
     monkeypatch.setattr("tallyfit.llm.ppm._STEP_BYTES", 1001)
     learned = documents(spark, enumerate(training))
     rows = [*enumerate([*ODD_TEXTS, *TRAINING, "the Cat that"]), (None, "the"), (3, "one")]
+    rows.append((99, COLLIDING_WORDS[1]))
     models = [UnigramModel.fit(learned), PpmModel.fit(learned, order)]
     counts, plain = Counter(t for x in training for t in tokens_of(x)), PlainPpm(training, order)
     expected = [(i, *unigram_scores(counts, text), *plain.scores(text)) for i, text in rows]
