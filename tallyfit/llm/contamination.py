@@ -2,16 +2,19 @@
 
 A short item inside a long document has a tiny Jaccard similarity with it, which plain MinHash
 would miss. So the items are partitioned by size, and for each partition the text is cut into
-blocks of that size. A document that contains the share ``t`` of an item's ``q`` shingles, however
-scattered, then has a block with the item's minimum hash with a probability of at least
-``t * q / (q + block)``. Each partition uses as many hashes as that bound calls for, and every hit
-is verified on the shingles themselves.
+blocks of that size. Every hit is verified on the shingles themselves.
+
+Items often share a stem, which would make each document with that stem a candidate for them all.
+So only an item's ``r`` rarest shingles are signed. A leak lacks at most ``m`` of the item's
+shingles. However scattered the others are, some block then has the item's minimum hash with a
+probability of at least ``(r - m) / (r + block - 1)``, and each partition uses as many hashes as
+that bound calls for.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import owners, ranges
+from tallyfit.llm.arrays import offsets_of, owners, ranges, runs
 from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, text_bytes, with_verdicts
 from tallyfit.llm.texts import BARE, Words, encoded, gram_hashes, gram_starts, permutations, slices
 from tallyfit.sources.scratch import stash
 
 _LEAKS = "doc_id bigint, tag bigint, item_id bigint, containment double"
 _SCREEN_SLOTS_PER_ITEM = 8
+# A task keeps the shingles of this many items at hand.
+_CACHED_ITEMS = 4096
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,10 @@ class ContainmentSearch:
     with a probability below ``miss_rate``. Tasks hold an index of about ``index_bytes`` of item
     text at a time; a larger benchmark is searched in several passes.
 
-    A document or item that is null, or has fewer words than a shingle, matches nothing. Every row
-    is judged by its own text, whatever its id, and a repeated item counts once.
+    An item of fewer words than a shingle is one shingle of its own width. A document or item that
+    is null or has no word matches nothing. Every row is judged by its own whole text, whatever its
+    id and length, and a repeated item counts once. Without documents the result is empty, and
+    without items all documents are clean.
     """
 
     shingle_words: int = 5
@@ -93,10 +100,17 @@ class ContainmentSearch:
         turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
         texts, found = keyed(documents).drop("row"), []
         for number in range(passes):
-            index = _Index(self, items.where(turn == number).toArrow())
-            found.append(stash(texts.mapInArrow(index.search, _LEAKS)).frame)
+            indexes = list(self._indexes(items.where(turn == number).toArrow()))
+            found.append(stash(texts.mapInArrow(partial(_search_all, indexes), _LEAKS)).frame)
         return reduce(DataFrame.union, found)
 
+    def _indexes(self, items: pa.Table) -> Iterator["_Index"]:
+        """One index for each width of shingle."""
+        counts = Words.of(items["text"].combine_chunks(), BARE).counts
+        widths = np.minimum(counts, self.shingle_words)
+        for width in np.unique(widths[widths > 0]).tolist():
+            yield _Index(replace(self, shingle_words=width), items.filter(widths == width))
+
 
 class _Minima:
     """The items of one partition, filed under their minimum in one permutation."""
@@ -124,46 +138,54 @@ class _Index:
         self._settings = settings
         self._ids = items["item_id"].combine_chunks()
         self._texts = encoded(items["text"].combine_chunks())
-        sizes = np.array([len(set(settings.shingles(t))) for t in self._texts.tolist()], np.int64)
-        usable = np.flatnonzero(sizes)
-        blocks = 2 ** np.ceil(np.log2(sizes[usable])).astype(np.int64)
-        chances = settings.threshold * sizes[usable] / (sizes[usable] + blocks)
-        needed = np.ceil(math.log(settings.miss_rate) / np.log1p(-chances)).astype(np.int64)
-        self._multipliers = permutations(needed.max(initial=0), settings.seed)
-        self._largest = int(blocks.max(initial=1))
-
-        hashes, offsets = settings.shingle_hashes(self._texts)
+        sizes = np.array([len(self.shingles_of(item)) for item in range(len(items))])
+        spare = np.minimum(((1 - settings.threshold + 1e-9) * sizes).astype(np.int64), sizes - 1)
+        hashes, signed = _rarest(*settings.shingle_hashes(self._texts), spare + spare // 4 + 1)
+        blocks = 2 ** np.ceil(np.log2(signed)).astype(np.int64)
+        misses = 1 - np.maximum(signed - spare, 1) / (signed + blocks - 1)
+        needed = math.log(settings.miss_rate) / np.log(np.maximum(misses, settings.miss_rate))
+        self._multipliers = permutations(math.ceil(needed.max()), settings.seed)
+        self._largest = int(blocks.max())
+
         self._tables = []
         for number, multiplier in enumerate(self._multipliers):
-            minima = np.minimum.reduceat(hashes.astype(np.uint32) * multiplier, offsets[usable])
+            permuted = hashes.astype(np.uint32) * multiplier
+            minima = np.minimum.reduceat(permuted, offsets_of(signed)[:-1])
             self._tables.append(
                 {
-                    block: _Minima(minima[blocks == block], usable[blocks == block])
+                    block: _Minima(minima[blocks == block], np.flatnonzero(blocks == block))
                     for block in np.unique(blocks[needed > number]).tolist()
                 }
             )
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingles_of(self, item: int) -> set[tuple[bytes, ...]]:
+        """All distinct shingles of an item."""
+        return set(self._settings.shingles(self._texts[item].as_py()))
+
+    def search(
+        self, batch: pa.RecordBatch, shingles_of: Callable[[int], set]
+    ) -> Iterator[pa.RecordBatch]:
         """The verified leaks of the documents."""
-        for batch in slices(batches):
-            leaks = list(self._verified(encoded(batch["text"])))
-            if leaks:
-                rows, items, shares = map(pa.array, zip(*leaks, strict=True))
-                found = batch.select(ROW_KEY).take(rows)
-                found = found.append_column("item_id", self._ids.take(items))
-                yield found.append_column("containment", shares)
-
-    def _verified(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+        leaks = list(self._verified(encoded(batch["text"]), shingles_of))
+        if leaks:
+            rows, items, shares = map(pa.array, zip(*leaks, strict=True))
+            found = batch.select(ROW_KEY).take(rows)
+            found = found.append_column("item_id", self._ids.take(items))
+            yield found.append_column("containment", shares)
+
+    def _verified(
+        self, texts: pa.Array, shingles_of: Callable[[int], set]
+    ) -> Iterator[tuple[int, int, float]]:
         shingles = self._settings.shingles
-        for row, pairs in groupby(sorted(self._candidates(texts)), itemgetter(0)):
-            sets = {item: set(shingles(self._texts[item].as_py())) for _, item in pairs}
+        for row, pairs in groupby(sorted(self.candidates(texts)), itemgetter(0)):
+            sets = {item: shingles_of(item) for _, item in pairs}
             present = set().union(*sets.values()).intersection(shingles(texts[row].as_py()))
             for item, wanted in sets.items():
                 share = len(wanted & present) / len(wanted)
                 if share >= self._settings.threshold:
                     yield row, item, share
 
-    def _candidates(self, texts: pa.Array) -> set[tuple[int, int]]:
+    def candidates(self, texts: pa.Array) -> set[tuple[int, int]]:
         """Pairs of row and item. A block may span rows; it counts for the one with its minimum."""
         hashes, offsets = self._settings.shingle_hashes(texts)
         hashes = hashes.astype(np.uint32)
@@ -181,3 +203,32 @@ class _Index:
                 rows = owners(offsets, positions)
                 pairs.update(zip(rows.tolist(), items[hit].tolist(), strict=True))
         return pairs
+
+
+def _rarest(
+    hashes: np.ndarray, offsets: np.ndarray, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's ``least`` distinct hashes that the fewest items have, with all as rare as those.
+
+    Returns them item by item, and their numbers.
+    """
+    items = np.repeat(np.arange(len(least)), np.diff(offsets))
+    order = np.lexsort((items, hashes))
+    distinct = order[runs(hashes[order], items[order])[:-1]]
+    hashes, items = hashes[distinct], items[distinct]
+    holders = np.diff(runs(hashes))
+    holders = np.repeat(holders, holders)
+    order = np.lexsort((holders, items))
+    firsts = runs(items[order])
+    most_holders = holders[order[np.minimum(firsts[:-1] + least, firsts[1:]) - 1]]
+    kept = order[holders[order] <= most_holders[items[order]]]
+    return hashes[kept], np.bincount(items[kept])
+
+
+def _search_all(
+    indexes: Sequence[_Index], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    cached = [lru_cache(_CACHED_ITEMS)(index.shingles_of) for index in indexes]
+    for batch in slices(batches):
+        for index, shingles_of in zip(indexes, cached, strict=True):
+            yield from index.search(batch, shingles_of)

@@ -91,16 +91,20 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix
 """
 
 _BARE_SHINGLES = f"""
-    SELECT DISTINCT {{key}},
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-    FROM (SELECT {{key}}, {_BARE_WORDS.format(text=_LOWERED_TEXT)} AS words FROM {{table}})
+    SELECT DISTINCT {{key}}, unnest([
+        array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+    ]) AS shingle
+    FROM (SELECT {{key}}, {_BARE_WORDS.format(text=_LOWERED_TEXT)} AS words FROM {{table}}),
+        range(1, 6) widths(width)
 """
 
 DECONTAMINATION = f"""
 WITH texts AS ({_BARE_SHINGLES.format(key="doc_id", table="documents")}),
 items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS n
-    FROM ({_BARE_SHINGLES.format(key="item_id", table="benchmark")})
+    FROM (
+        {_BARE_SHINGLES.format(key="item_id", table="benchmark")} WHERE width = least(len(words), 5)
+    )
 ),
 leaks AS (
     SELECT doc_id, count(*) / n AS share FROM texts JOIN items USING (shingle)

@@ -3,6 +3,7 @@
 import random
 from string import punctuation
 
+import pyarrow as pa
 import pytest
 
 from tallyfit.llm.contamination import ContainmentSearch
@@ -13,9 +14,10 @@ from tests.llm.samples import ODD_TEXTS, documents, edited, lowered, prose, word
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text):
+def shingles(text, widths=None):
     words = words_of(lowered(text).translate(dict.fromkeys(map(ord, punctuation), " ")))
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    widths = widths or [min(len(words), 5) or 1]
+    return {tuple(words[at : at + n]) for n in widths for at in range(len(words) - n + 1)}
 
 
 @pytest.mark.parametrize(("threshold", "index_bytes"), [(0.8, 2**24), (0.3, 3000)])
@@ -33,7 +35,7 @@ def test_every_leak_is_found_wherever_its_parts_lie(spark, threshold, index_byte
     sets = {item_id: shingles(item) for item_id, item in items if shingles(item)}
     shares = [
         (doc_id, item_id, len(wanted & present) / len(wanted))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in rows)
+        for doc_id, present in ((doc_id, shingles(text, [3, 5])) for doc_id, text in rows)
         for item_id, wanted in sets.items()
     ]
     search = ContainmentSearch(threshold=threshold, index_bytes=index_bytes)
@@ -41,6 +43,17 @@ def test_every_leak_is_found_wherever_its_parts_lie(spark, threshold, index_byte
     assert_same_rows(leaks, [row for row in shares if row[2] >= threshold])
 
 
+def test_a_common_stem_does_not_make_every_item_a_candidate():
+    stem = prose("stem", 10)
+    items = [" ".join(stem + prose(n, 4 + n % 20)) for n in range(8000)]
+    [index] = ContainmentSearch()._indexes(pa.table({"item_id": range(8000), "text": items}))
+    clean = [" ".join(prose(f"clean {n}", 300) + stem) for n in range(40)]
+    assert len(index.candidates(pa.array(clean))) < 0.001 * 40 * 8000
+    # Each of these lacks as many of its item's rarest shingles as a leak can.
+    barely = [item.rsplit(" ", len(shingles(item)) // 5)[0] for item in items]
+    assert index.candidates(pa.array(barely)) >= {(n, n) for n in range(8000)}
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = "what is the sum of two and two"
     leak = f"Quiz: {item.upper()}?"
@@ -60,3 +73,5 @@ def test_each_row_is_judged_by_its_own_text(spark):
 def test_nothing_to_search_or_to_find(spark, rows, items):
     benchmark = literal_table(spark, items, ITEMS)
     assert ContainmentSearch().keep_clean(documents(spark, rows), benchmark).count() == len(rows)
+    marked = ContainmentSearch().mark(documents(spark, rows), benchmark)
+    assert [row.contaminated for row in marked.collect()] == [False] * len(rows)
