@@ -43,7 +43,7 @@ LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
-_MIN_CANDIDATE = 12
+_SHORTEST_MATCH = min(pattern.min_length for pattern in PATTERNS.values())
 # Marks the bytes that tokens are made of with 1, the dot with 2, and all others with 0.
 _TOKEN_BYTES = bytes(
     (chr(byte) in ascii_letters + digits + "+/_-") + 2 * (chr(byte) == ".") for byte in range(256)
@@ -57,10 +57,14 @@ def label_tokens(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """One automaton for each kind of credential, and one for ordinary tokens."""
+    """One automaton for each kind of credential, and one for ordinary tokens.
+
+    A token is a candidate if it is as long as the ``shortest`` pattern or labelled credential.
+    """
 
     formats: dict[str, Automaton]
     ordinary: Automaton
+    shortest: int = _SHORTEST_MATCH
 
     @classmethod
     def fit(
@@ -80,8 +84,10 @@ class SecretScanner:
             sample = of_kind.orderBy(F.xxhash64("token"), "token").take(sample_size)
             return Automaton.infer([row.token.encode() for row in sample])
 
-        kinds = sorted(tokens.frame.select("kind").dropna().distinct().collect())
-        scanner = cls({kind: automaton(kind) for (kind,) in kinds}, automaton(None))
+        kinds = tokens.frame.dropna().groupBy("kind").agg(F.min(F.length("token"))).collect()
+        shortest = min([_SHORTEST_MATCH, *(length for _, length in kinds)])
+        formats = {kind: automaton(kind) for kind, _ in sorted(kinds)}
+        scanner = cls(formats, automaton(None), shortest)
         tokens.release()
         return scanner
 
@@ -95,10 +101,10 @@ class SecretScanner:
         """Add ``secrets``, the ``kind``, ``start``, ``end`` and ``score`` of each span in ``text``.
 
         Each pattern's leftmost matches that do not overlap are taken, and the short ones dropped.
-        A token of 12 or more characters that none of these touches is added as ``learned`` if it
-        scores at least ``min_score``. Positions count code points and ends are exclusive; spans
-        are ordered by start, then as in :data:`KINDS`. A null or empty text has none. Every row
-        is judged by its whole text alone.
+        A candidate token that none of these touches is added as ``learned`` if it scores at least
+        ``min_score``. Positions count code points and ends are exclusive; spans are ordered by
+        start, then as in :data:`KINDS`. A null or empty text has none. Every row, repeated or not,
+        is judged by its whole text alone, however long. An empty table gives an empty result.
         """
 
         @F.arrow_udf(_SPANS)
@@ -111,7 +117,7 @@ class SecretScanner:
     def _spans(self, texts: pa.Array, min_score: float) -> pa.ListArray:
         data, offsets = utf8(texts, after=b"\n")
         found, scores = [], []
-        for start, kind, token in sorted(_tokens(texts, data, offsets)):
+        for start, kind, token in sorted(_tokens(texts, data, offsets, self.shortest)):
             score = self.score(token)
             if KINDS[kind] != LEARNED or score >= min_score:
                 found.append((start, kind, len(token)))
@@ -130,7 +136,7 @@ class SecretScanner:
 
 
 def _tokens(
-    texts: pa.Array, data: np.ndarray, offsets: np.ndarray
+    texts: pa.Array, data: np.ndarray, offsets: np.ndarray, shortest: int
 ) -> Iterator[tuple[int, int, bytes]]:
     """The byte position, number of the kind and bytes of all matches and other candidates."""
     content, matched = data.tobytes(), bytearray(len(data))
@@ -147,7 +153,7 @@ def _tokens(
     inside = marks == 1
     inside[1:-1] |= (marks[1:-1] == 2) & inside[:-2] & inside[2:]
     starts, ends = true_runs(inside)
-    long = ends - starts >= _MIN_CANDIDATE
+    long = ends - starts >= shortest
     for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
         if matched.find(1, start, end) < 0:
             yield start, len(PATTERNS), content[start:end]
@@ -156,7 +162,7 @@ def _tokens(
 def _label_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     labels = [*PATTERNS, None]
     for batch in slices(batches):
-        found = _tokens(batch["text"], *utf8(batch["text"], after=b"\n"))
+        found = _tokens(batch["text"], *utf8(batch["text"], after=b"\n"), _SHORTEST_MATCH)
         pairs = list(dict.fromkeys((labels[kind], token.decode()) for _, kind, token in found))
         kinds, tokens = (pa.array([pair[n] for pair in pairs], pa.string()) for n in (0, 1))
         yield pa.record_batch({"kind": kinds, "token": tokens})
