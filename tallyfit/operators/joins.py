@@ -1,4 +1,4 @@
-"""Many-to-one joins that match null to null and stand up to hot keys."""
+"""Equi-joins that stand up to hot keys. The many-to-one joins match null to null."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import quoted
-from tallyfit.session import task_rows
+from tallyfit.session import shuffle_partitions, task_rows
 from tallyfit.sources.scratch import Measured, stash
 
 # A key is hot if it would take this share of a shuffle partition by itself, which bounds the hot
@@ -76,6 +76,34 @@ def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return _mark_matches(rows, others, keys).where("_matched IS NULL").drop("_matched")
 
 
+def inner_join(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """All pairs with equal, non-null keys; either side may repeat a key.
+
+    Unless the table is broadcast, the rows of a hot key are dealt into lanes, and the table's rows
+    of that key are copied to each.
+    """
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.frame), list(keys))
+    hot = _sampled_hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table.frame, list(keys))
+    lanes = shuffle_partitions(rows.sparkSession)
+    one = F.expr(f"IF(_hot, spark_partition_id() % {lanes}, 0)")
+    every = F.expr(f"explode(sequence(0, IF(_hot, {lanes - 1}, 0)))")
+    dealt = _marked(rows, hot).withColumn("_lane", one).drop("_hot")
+    copied = _marked(table.frame, hot).withColumn("_lane", every).drop("_hot")
+    return dealt.join(copied, [*keys, "_lane"]).drop("_lane")
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the hot ones, if there are any."""
+    hot = _sampled_hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    marked = _marked(rows, hot)
+    return marked.where("_hot IS NULL").drop("_hot"), marked.where("_hot").drop("_hot")
+
+
 def _mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     present = others.select(*keys).distinct().withColumn("_matched", F.lit(True))
     return lookup(rows, stash(present), keys)
@@ -89,7 +117,7 @@ def _left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _most_hot_keys(spark: SparkSession) -> int:
-    return int(int(spark.conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE_OF_PARTITION)
+    return int(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
 
 
 def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -104,7 +132,12 @@ def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return found.frame if found.rows else None
 
 
+def _marked(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``_hot``: true for the rows of these keys, and null for the others."""
+    return _left_join(rows, F.broadcast(hot.withColumn("_hot", F.lit(True))), hot.columns)
+
+
 def _salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Add ``_salt``: 0 for ordinary rows, while hot ones stay with their input partition."""
-    marked = _left_join(rows, F.broadcast(hot.withColumn("_hot", F.lit(True))), hot.columns)
-    return marked.withColumn("_salt", F.expr("IF(_hot, spark_partition_id() + 1, 0)")).drop("_hot")
+    salt = F.expr("IF(_hot, spark_partition_id() + 1, 0)")
+    return _marked(rows, hot).withColumn("_salt", salt).drop("_hot")

@@ -19,6 +19,12 @@ _ROWS = "rows"
 _CHANGES = "changes"
 
 
+def new_rows(stored: DataFrame, delivery: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The delivered rows whose content equals that of no stored row."""
+    # Cutting the table down to the delivered content first spares it a shuffle.
+    return anti_join(delivery, semi_join(stored, delivery, content), content)
+
+
 @dataclass(frozen=True)
 class AppendTarget:
     """A table that only gains rows. Each merge writes nothing but the rows that it adds."""
@@ -33,9 +39,7 @@ class AppendTarget:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivered rows whose content equals that of no stored row."""
-        # Cutting the table down to the delivered content first spares it a shuffle.
-        known = semi_join(self.read(), delivery, self.content)
-        self.folder.commit({_ROWS: anti_join(delivery, known, self.content)})
+        self.folder.commit({_ROWS: new_rows(self.read(), delivery, self.content)})
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -49,12 +53,16 @@ class UpsertTarget:
     A merge stores only its own winners, and reading lays them over the last full copy. A new
     full copy is written when more than ``max_pending`` merges would otherwise pile up, or when
     their keys outgrow a broadcast, so that reading never shuffles the table.
+
+    A winner whose boolean column ``tombstone`` is true deletes its key. The next full copy forgets
+    it, so a table with deletions needs its deliveries in their order of precedence.
     """
 
     folder: CommitFolder
     keys: Sequence[str]
     precedence: Sequence[str]
     max_pending: int = 16
+    tombstone: str | None = None
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the winners among the first rows, unless the table exists."""
@@ -69,7 +77,7 @@ class UpsertTarget:
         copy, pending = self._current_commits()
         changes = self.folder.read(_CHANGES, pending).unionByName(delivery) if pending else delivery
         if len(pending) < self.max_pending and self._changed_keys(changes).fits_broadcast:
-            self.folder.commit({_CHANGES: self._winners(delivery)})
+            self.folder.commit({_CHANGES: latest_per_key(delivery, self.keys, self.precedence)})
             return
         self.folder.commit({_ROWS: self._overlay(self.folder.read(_ROWS, [copy]), changes)})
 
@@ -79,6 +87,11 @@ class UpsertTarget:
         rows = self.folder.read(_ROWS, [copy])
         return self._overlay(rows, self.folder.read(_CHANGES, pending)) if pending else rows
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest merge wrote, which include all that it changed."""
+        commit = self.folder.latest()
+        return self.folder.read(_ROWS if self.folder.holds(commit, _ROWS) else _CHANGES, [commit])
+
     def expire(self) -> None:
         """Delete what this object wrote before the last two full copies; one may be being read."""
         copies = (commit for commit in self.folder.history() if self.folder.holds(commit, _ROWS))
@@ -107,4 +120,5 @@ class UpsertTarget:
         return untouched.unionByName(self._winners(contested.unionByName(changes)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.precedence)
+        winners = latest_per_key(rows, self.keys, self.precedence)
+        return winners.where(~F.col(self.tombstone)) if self.tombstone else winners
