@@ -3,7 +3,8 @@
 Every stage takes the session, the documents that its predecessor kept, and the data folder. All
 but the last return those rows that they keep, with their columns unchanged. Null and blank texts
 go in the first stage, a repeated row is left once after the second, and an empty table gives an
-empty result; the operators' docstrings cover the other odd cases.
+empty result. Every stage reads a text whole, however long it is, and takes further columns of any
+name. The operators' docstrings cover the other odd cases.
 """
 
 import argparse
@@ -45,7 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts with 80% of a benchmark item's 5-word shingles; null texts have none."""
+    """Drop texts with 80% of a benchmark item's 5-word shingles, or all of a shorter item."""
     return ContainmentSearch().keep_clean(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 

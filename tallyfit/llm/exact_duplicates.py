@@ -37,7 +37,8 @@ def mark_exact_duplicates(
 
     Texts are equal if their bytes are, and null counts as empty. Of equal texts the one with the
     largest id is kept; a null id is the smallest. ``group_size`` counts rows. A repeated row is
-    returned as often as it came, with the same verdict. Neither parameter affects the result.
+    returned as often as it came, with the same verdict. Texts of any length are compared whole, and
+    an empty table gives an empty result. Neither parameter affects the result.
     """
     keep_id = F.when(F.col("keeper").isNull(), F.col("doc_id")).otherwise(F.col("keeper.doc_id"))
     added = row_with(

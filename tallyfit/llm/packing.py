@@ -43,6 +43,7 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, also if its id is null or it is
     repeated; ``serial`` numbers the rows of one id from 0. Pieces of equal length are taken by row
     and start, so the result depends on the rows and the seed but not on how they are partitioned.
+    A text of any length fills as many sequences as it takes, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -58,7 +58,8 @@ def remove_repeats(
     ``n_words``, ``n_removed`` and ``removed``, the maximal ranges of word positions that were cut.
     A null or blank text has no words, and a text shorter than the window loses none. A row with a
     null id is neither cut nor compared. Among rows that share an id only a window further left is
-    earlier, so a repeated row is not cut for being repeated.
+    earlier, so a repeated row is not cut for being repeated. A text of any length is searched
+    whole, and an empty table gives an empty result.
     """
     if not 1 <= anchor_words < window < 2**15:
         raise ValueError("Expected 1 <= anchor_words < window < 32768")

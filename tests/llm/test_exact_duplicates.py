@@ -54,3 +54,4 @@ def test_colliding_fingerprints_are_told_apart(spark):
 
 def test_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
+    assert mark_exact_duplicates(documents(spark, [])).collect() == []

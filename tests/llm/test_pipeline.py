@@ -40,6 +40,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         left = [tuple(row) for row in kept.select("doc_id", "text").collect()]
         assert sorted(left, key=repr) == sorted(sum(DROPPED[number:], KEPT), key=repr)
         docs = kept
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert {row.doc_id for row in pieces.select("doc_id").collect()} == {i for i, _ in KEPT}
 
 
 def test_a_run_packs_what_is_left_and_keeps_only_its_result(spark, tmp_path):
