@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.plans.exams import jobs as exam_jobs
+from tallyfit.plans.exams.winner import keep_best_classifier
 from tallyfit.plans.ratings import jobs as rating_jobs
 from tallyfit.session import session_builder
 from tallyfit.sources.commits import CommitFolder
@@ -35,6 +36,7 @@ JOBS = {
     "diagnosis-models": Job(exam_jobs.train_diagnosis_models, ["exams"], "results"),
     "diagnosis-report": Job(exam_jobs.write_diagnosis_report, ["exams"], "results"),
     "diagnosis-selection": Job(exam_jobs.select_diagnosis_model, ["exams"], "tuning"),
+    "diagnosis-winner": Job(keep_best_classifier, ["exams"], "tuning"),
 }
 
 

@@ -12,18 +12,20 @@ The tables count the rows of every level, which also tells each join which level
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasRegParam
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, double, quoted, text
+from tallyfit.models.stages import ReadTable, SharedScanEstimator, TableModel
 from tallyfit.operators.joins import hot_keys, lookup, lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
 from tallyfit.operators.metrics import rmse
-from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import Measured, row_bytes, stash
 from tallyfit.sources.tables import literal_table
 
@@ -36,8 +38,8 @@ _SETTINGS = (
 )
 
 
-@dataclass(frozen=True)
-class EffectsModel:
+@dataclass
+class EffectsModel(TableModel, HasPredictionCol):
     """A fitted model. Each table has the factor's column, ``n`` and ``effect``."""
 
     mu: float | None
@@ -45,31 +47,32 @@ class EffectsModel:
     penalties: Mapping[str, float]
     tables: Mapping[str, Measured]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         """Add each factor's effect as ``b_<factor>``, and two unclipped predictions.
 
-        An unseen level has a null effect, which makes ``prediction`` null and counts as 0 in
-        ``prediction_filled``. The rows may be a stream.
+        An unseen level has a null effect, which makes ``<predictionCol>`` null and counts as 0 in
+        ``<predictionCol>_filled``. The rows may be a stream.
         """
+        prediction = self.getPredictionCol()
         names = {factor: quoted(f"b_{factor}") for factor in self.tables}
         effects = {
             f: table.narrowed_to(table.frame.selectExpr(quoted(f), f"effect AS {names[f]}"))
             for f, table in self.tables.items()
         }
         mu, filled = double(self.mu), (f"coalesce({name}, 0)" for name in names.values())
-        return lookup_each(rows, effects, _hot_levels(self.tables, self.n)).selectExpr(
+        return lookup_each(dataset, effects, _hot_levels(self.tables, self.n)).selectExpr(
             "*",
-            f"{' + '.join([mu, *names.values()])} AS prediction",
-            f"{' + '.join([mu, *filled])} AS prediction_filled",
+            f"{' + '.join([mu, *names.values()])} AS {quoted(prediction)}",
+            f"{' + '.join([mu, *filled])} AS {quoted(f'{prediction}_filled')}",
         )
 
     def restricted_to(self, factors: Sequence[str]) -> "EffectsModel":
         """The mean and only these factors' effects, as they are."""
-        return replace(self, tables={factor: self.tables[factor] for factor in factors})
+        return self._with_tables({factor: self.tables[factor] for factor in factors})
 
     def with_effects(self, factor: str, effects: DataFrame) -> "EffectsModel":
         """The model with one factor's table replaced."""
-        return replace(self, tables={**self.tables, factor: stash(effects)})
+        return self._with_tables({**self.tables, factor: stash(effects)})
 
     def levels(self) -> DataFrame:
         """The effects in one table of ``factor``, ``level`` as text, ``n`` and ``effect``."""
@@ -82,23 +85,18 @@ class EffectsModel:
         return reduce(DataFrame.unionByName, parts)
 
     def as_tables(self) -> dict[str, DataFrame]:
-        """The tables that :meth:`load` needs to find in a commit."""
+        """One table of effects per factor, and ``model``, which has the settings."""
         settings = [
             (position, factor, self.penalties[factor], self.mu, self.n, table.rows, table.size)
             for position, (factor, table) in enumerate(self.tables.items(), start=1)
         ]
         effects = {f"effects_{factor}": table.frame for factor, table in self.tables.items()}
-        return {"model": literal_table(self._spark, settings, _SETTINGS), **effects}
-
-    def save(self, path: str) -> None:
-        """Store the model beside any earlier ones; it replaces them only once it is whole."""
-        CommitFolder(self._spark, path).commit(self.as_tables())
+        spark = next(iter(effects.values())).sparkSession
+        return {"model": literal_table(spark, settings, _SETTINGS), **effects}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, commit: str | None = None) -> "EffectsModel":
-        """Open the model of a commit, or else the newest whole one in a folder."""
-        folder = CommitFolder(spark, path)
-        read = partial(folder.read, commits=[commit or folder.latest()])
+    def from_tables(cls, read: ReadTable) -> "EffectsModel":
+        """The model that :meth:`as_tables` describes."""
         settings = sorted(read("model").collect(), key=lambda row: row.position)
         tables = {
             row.factor: Measured(read(f"effects_{row.factor}"), row.max_levels, row.max_bytes)
@@ -106,9 +104,60 @@ class EffectsModel:
         }
         return cls(settings[0].mu, settings[0].n, {row.factor: row.lam for row in settings}, tables)
 
-    @property
-    def _spark(self) -> SparkSession:
-        return next(iter(self.tables.values())).frame.sparkSession
+    def _with_tables(self, tables: Mapping[str, Measured]) -> "EffectsModel":
+        return self._copyValues(replace(self, tables=tables))
+
+
+class AdditiveEffects(SharedScanEstimator, HasLabelCol, HasPredictionCol, HasRegParam):
+    """Fits an :class:`EffectsModel` to rows with a finite label. Null is a level of any factor.
+
+    ``regParam`` is the penalty that all factors share. Settings that differ only in penalties are
+    fitted in the same scans, so a ``CrossValidator`` pays for one fit per fold.
+    """
+
+    factorCols = Param(
+        Params._dummy(), "factorCols", "the factors, in fitting order", TypeConverters.toListString
+    )
+    factorPenalties = Param(
+        Params._dummy(),
+        "factorPenalties",
+        "one penalty per factor, in place of regParam",
+        TypeConverters.toListFloat,
+    )
+    mean = Param(
+        Params._dummy(), "mean", "a fixed mean, in place of the label's", TypeConverters.toFloat
+    )
+    stashed = Param(
+        Params._dummy(),
+        "stashed",
+        "whether to write the rows once before scanning them, as they are costly to compute",
+        TypeConverters.toBoolean,
+    )
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(regParam=0.0, factorPenalties=None, mean=None, stashed=False)
+
+    def _scans(self) -> tuple[str, tuple[str, ...], float | None, bool]:
+        factors, mean, stashed = map(self.getOrDefault, ("factorCols", "mean", "stashed"))
+        return self.getLabelCol(), tuple(factors), mean, stashed
+
+    @classmethod
+    def _fit_together(
+        cls, rows: DataFrame, settings: Sequence["AdditiveEffects"]
+    ) -> list[EffectsModel]:
+        outcome, factors, mu, stashed = settings[0]._scans()
+        candidates = [each._penalties() for each in settings]
+        if stashed:
+            rows = stash(rows.selectExpr(*map(quoted, (*factors, outcome)))).frame
+        return list(map(fit_grid(rows, outcome, factors, candidates, mu).model, candidates))
+
+    def _penalties(self) -> Penalties:
+        count = len(self.getOrDefault("factorCols"))
+        penalties = self.getOrDefault("factorPenalties") or [self.getRegParam()] * count
+        if not count or len(penalties) != count or min(penalties) < 0:
+            raise ValueError("Expected some factors, and a penalty of at least 0 for each")
+        return tuple(penalties)
 
 
 @dataclass(frozen=True)
@@ -176,18 +225,6 @@ class EffectsGrid:
             yield f"struct({', '.join(fields)})"
 
 
-def fit_effects(
-    rows: DataFrame,
-    outcome: str,
-    factors: Sequence[str],
-    penalty: float = 0.0,
-    mu: float | None = None,
-) -> EffectsModel:
-    """Fit one model with a shared penalty. ``mu`` defaults to the mean outcome."""
-    candidate = (penalty,) * len(factors)
-    return fit_grid(rows, outcome, factors, [candidate], mu).model(candidate)
-
-
 def fit_grid(
     rows: DataFrame,
     outcome: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, double, quoted
 from tallyfit.functions.numbers import finite_sql
+from tallyfit.models.stages import ReadTable, TableModel
 from tallyfit.sources.tables import literal_table
 
 
@@ -31,8 +32,8 @@ class Term(NamedTuple):
         return column if self.code is None else f"double({column} = {double(self.code)})"
 
 
-@dataclass(frozen=True)
-class Encoding:
+@dataclass
+class Encoding(TableModel):
     """Numeric predictors stay as they are; others get an indicator per level but the lowest."""
 
     predictors: Sequence[str]
@@ -70,15 +71,21 @@ class Encoding:
             f" WHEN {' AND '.join(['true', *known])} THEN 'scored' ELSE 'unseen_level' END"
         )
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Add ``status``, and ``features``, which are null unless a row can be scored."""
+        features = F.when(F.col("status") == "scored", self.features())
+        return dataset.withColumn("status", self.status()).withColumn("features", features)
+
+    def as_tables(self) -> dict[str, DataFrame]:
         """One row per predictor with its ``codes``, which are null for a numeric one."""
         rows = [(i, name, self.levels.get(name)) for i, name in enumerate(self.predictors)]
-        return literal_table(spark, rows, "position int, feature string, codes array<double>")
+        schema = "position int, feature string, codes array<double>"
+        return {"levels": literal_table(SparkSession.active(), rows, schema)}
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Encoding":
-        """The encoding that :meth:`as_table` describes."""
-        rows = sorted(table.collect())
+    def from_tables(cls, read: ReadTable) -> "Encoding":
+        """The encoding that :meth:`as_tables` describes."""
+        rows = sorted(read("levels").collect())
         levels = {row.feature: row.codes for row in rows if row.codes is not None}
         return cls([row.feature for row in rows], levels)
 

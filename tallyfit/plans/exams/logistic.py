@@ -19,7 +19,7 @@ from tallyfit.sources.tables import PREDICTORS, read_table
 def publish_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the model on the stored training cases, save it and return its folder."""
     model_dir = model_dir or scratch_path(spark, "diagnosis-model")
-    _fit(stored_design(spark, data_dir)).save(spark, model_dir)
+    _fit(stored_design(spark, data_dir)).publish(model_dir)
     return model_dir
 
 
@@ -27,7 +27,7 @@ def logistic_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The log odds per unit of each input. The stored ``fit`` table tells if they converged."""
-    model = LogisticModel.load(spark, publish_model(spark, data_dir, output_dir))
+    model = LogisticModel.published(spark, publish_model(spark, data_dir, output_dir))
     return model.terms(spark).select("feature", "level_no", "coefficient").dropna()
 
 
@@ -81,7 +81,7 @@ def score_new_patients(
     ``status`` says why a visit could not be scored. Without ``model_dir``, a model of the stored
     exams is published first.
     """
-    model = LogisticModel.load(spark, model_dir or publish_model(spark, data_dir))
+    model = LogisticModel.published(spark, model_dir or publish_model(spark, data_dir))
     intake = read_table(spark, data_dir, "patient_intake")
     visits = intake.select("visit_id", *model.encoding.predictors).distinct()
     predictions = model.transform(visits).select("visit_id", "status", "probability", "prediction")

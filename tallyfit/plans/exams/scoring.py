@@ -4,12 +4,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import double
 from tallyfit.models.encoding import Encoding
 from tallyfit.models.neighbours.knn import NeighbourModel, tune_neighbours
-from tallyfit.models.points import Points
 from tallyfit.models.trees.forest import ForestModel
 from tallyfit.models.trees.tree import TreeModel, tune_tree
 from tallyfit.operators.joins import lookup
@@ -18,7 +16,7 @@ from tallyfit.plans.exams.neighbours import K_CANDIDATES
 from tallyfit.plans.exams.trees import CP_CANDIDATES, fit_forest
 from tallyfit.session import run_together
 from tallyfit.sources.commits import CommitFolder
-from tallyfit.sources.scratch import measure, scratch_path, scratch_scope, stash, stash_result
+from tallyfit.sources.scratch import scratch_path, scratch_scope, stash, stash_result
 from tallyfit.sources.tables import literal_table, read_table
 
 
@@ -49,15 +47,10 @@ class Classifiers:
 
     def save(self, path: str) -> None:
         """Store the models, their levels and their parameters as one commit."""
-        points = self.neighbours.points
-        spark, settings = points.frame.sparkSession, [(self.neighbours.k, points.rows, self.cp)]
-        tables = {
-            "parameters": literal_table(spark, settings, "k int, n_points bigint, cp double"),
-            "levels": self.encoding.as_table(spark),
-            "neighbours": points.frame.select("features", "label", "n"),
-            "tree": self.tree.table.frame,
-            **self.forest.as_tables(),
-        }
+        spark = self.tree.table.frame.sparkSession
+        tables = {"pruning": literal_table(spark, [(self.cp,)], "cp double")}
+        for model in (self.encoding, self.neighbours, self.tree, self.forest):
+            tables |= model.as_tables()
         CommitFolder(spark, path).commit(tables)
 
     @classmethod
@@ -65,17 +58,13 @@ class Classifiers:
         """Open the newest whole set of models in a folder."""
         folder = CommitFolder(spark, path)
         read = partial(folder.read, commits=[folder.latest()])
-        k, n_points, cp = read("parameters").first()
-        encoding = Encoding.from_table(read("levels"))
-        neighbours = NeighbourModel(Points(read("neighbours"), n_points, len(encoding.terms), 1), k)
-        tree = TreeModel(measure(read("tree")))
-        return cls(encoding, neighbours, cp, tree, ForestModel.from_tables(read))
+        kinds = (Encoding, NeighbourModel, TreeModel, ForestModel)
+        encoding, neighbours, tree, forest = (kind.from_tables(read) for kind in kinds)
+        return cls(encoding, neighbours, read("pruning").first().cp, tree, forest)
 
     def transform(self, exams: DataFrame) -> DataFrame:
         """Add ``status`` and, where it is "scored", each model's share of votes for label 1."""
-        coded = exams.withColumn("status", self.encoding.status()).withColumn(
-            "features", F.when(F.col("status") == "scored", self.encoding.features())
-        )
+        coded = self.encoding.transform(exams)
         scores = stash_result(self._scores, coded.select("features").dropna().distinct())
         return lookup(coded, scores, ["features"]).drop("features")
 

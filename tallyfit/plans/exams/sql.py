@@ -163,3 +163,9 @@ SELECT row_key, label, count(vote) AS n_neighbours, count(*) FILTER (vote = 1) A
     (2 * n_positive > n_neighbours)::INT AS prediction
 FROM neighbours GROUP BY row_key, label
 """
+
+DIAGNOSIS_CUBE = f"""
+SELECT grouping_id(sex, chest_pain, exercise_angina) AS grouping_id, sex, chest_pain,
+    exercise_angina, count(*) AS n, avg(label) AS disease_share, avg(age) AS mean_age
+FROM ({_CASES}) GROUP BY CUBE (sex, chest_pain, exercise_angina)
+"""

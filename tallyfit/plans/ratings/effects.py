@@ -1,10 +1,12 @@
 """Effects of movie, user, time and genre, fitted on all stored ratings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import year_start
-from tallyfit.models.effects import EffectsModel, fit_effects, fit_grid
+from tallyfit.models.effects import AdditiveEffects, EffectsModel, fit_grid
 from tallyfit.models.ridge import fit_joint_ridge
 from tallyfit.operators.smoothing import smooth
 from tallyfit.operators.top import top_per_group
@@ -18,15 +20,20 @@ LAMBDA = 5.0
 TOP_COUNT = 10
 
 
+def rating_effects(factors: Sequence[str] = FACTORS, **params) -> AdditiveEffects:
+    """The estimator of these factors' effects on ``rating``."""
+    return AdditiveEffects(labelCol="rating", factorCols=factors, **params)
+
+
 def fit_stored_ratings(spark: SparkSession, data_dir: str, penalty: float = LAMBDA) -> EffectsModel:
     """The five-factor model of all stored ratings."""
-    return fit_effects(stash(stored_facts(spark, data_dir)).frame, "rating", FACTORS, penalty)
+    return rating_effects(regParam=penalty, stashed=True).fit(stored_facts(spark, data_dir))
 
 
 def publish_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the model of the stored ratings, save it and return its folder."""
     model_dir = model_dir or scratch_path(spark, "rating-model")
-    fit_stored_ratings(spark, data_dir).save(model_dir)
+    fit_stored_ratings(spark, data_dir).publish(model_dir)
     return model_dir
 
 
@@ -39,13 +46,13 @@ def time_effect_series(model: EffectsModel) -> DataFrame:
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each movie is rated above or below the overall mean ``mu``, without shrinkage."""
-    model = fit_effects(stored_ratings(spark, data_dir), "rating", ["item_id"])
+    model = rating_effects(["item_id"]).fit(stored_ratings(spark, data_dir))
     return model.tables["item_id"].frame.withColumn("mu", F.lit(model.mu).cast("double"))
 
 
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generous each user is once the movies they chose are allowed for, without shrinkage."""
-    model = fit_effects(stored_ratings(spark, data_dir), "rating", ["item_id", "user_id"])
+    model = rating_effects(["item_id", "user_id"]).fit(stored_ratings(spark, data_dir))
     return model.tables["user_id"].frame
 
 
@@ -59,7 +66,7 @@ def regularized_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the five shrunk effects; return them as stored, with the mean as "mu"."""
-    model = EffectsModel.load(spark, publish_model(spark, data_dir, output_dir))
+    model = EffectsModel.published(spark, publish_model(spark, data_dir, output_dir))
     schema = "factor string, level string, n bigint, effect double"
     return model.levels().union(literal_table(spark, [("mu", None, model.n, model.mu)], schema))
 
@@ -72,7 +79,7 @@ def joint_ridge_effects(
     The model is stored together with a ``convergence`` table.
     """
     facts = stash(stored_facts(spark, data_dir)).frame
-    start = fit_effects(facts, "rating", FACTORS, LAMBDA)
+    start = rating_effects(regParam=LAMBDA).fit(facts)
     fit = fit_joint_ridge(facts, "rating", start, attributes={"item_id": ("genres", "year")})
     convergence = literal_table(
         spark,

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import double
-from tallyfit.models.effects import EffectsModel, fit_effects, fit_grid
+from tallyfit.functions.numbers import finite
+from tallyfit.models.backtest import backtest_effects
+from tallyfit.models.effects import EffectsModel, fit_grid
 from tallyfit.models.shrinkage import Sweep, refine_penalties, sweep_penalty
 from tallyfit.operators.metrics import rmse
-from tallyfit.plans.ratings.effects import LAMBDA
-from tallyfit.plans.ratings.prepare import FACTORS
+from tallyfit.plans.ratings.effects import LAMBDA, rating_effects
+from tallyfit.plans.ratings.prepare import FACTORS, with_factors
 from tallyfit.plans.ratings.splits import split_facts
 from tallyfit.session import run_together
-from tallyfit.sources.scratch import stash
-from tallyfit.sources.tables import literal_table
+from tallyfit.sources.commits import CommitFolder
+from tallyfit.sources.scratch import scratch_path, scratch_scope, stash
+from tallyfit.sources.tables import literal_table, read_table
 
 # The names of the eight rows of the results table.
 METHODS = (
@@ -69,7 +72,7 @@ def lambda_curve(spark: SparkSession, sweep: Sweep) -> DataFrame:
 def refit(facts: DataFrame, sweep: Sweep) -> EffectsModel:
     """The model at the best lambda on all rows but validation. It keeps the mean of train."""
     rows = facts.where("split != 'validation'")
-    return fit_effects(rows, "rating", FACTORS, sweep.best, mu=sweep.grid.mu)
+    return rating_effects(regParam=sweep.best, mean=sweep.grid.mu).fit(rows)
 
 
 def run_study(facts: DataFrame) -> Study:
@@ -91,7 +94,7 @@ def run_study(facts: DataFrame) -> Study:
 def effect_ladder_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the test error changes as the five unshrunk effects join the mean one by one."""
     train, test = train_and_test(split_facts(spark, data_dir))
-    return ladder(fit_effects(train, "rating", FACTORS), test)
+    return ladder(rating_effects().fit(train), test)
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +163,33 @@ def tune_factor_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
+def rating_backtest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refit the model on the archive's past, year by year; store its error on each next year.
+
+    A rating's ``period`` is the calendar year of its week. Unlike a random holdout, this shows
+    what new users, new movies and unseen weeks cost.
+    """
+    folder = CommitFolder(spark, output_dir or scratch_path(spark, "rating-backtest"))
+    archive = read_table(spark, data_dir, "rating_archive").where(finite("rating"))
+    with scratch_scope():
+        facts = with_factors(archive, read_table(spark, data_dir, "movies"))
+        facts = stash(facts.selectExpr(*FACTORS, "rating", "year(week) AS period")).frame
+        errors = backtest_effects(facts, "rating", FACTORS, "period", LAMBDA).selectExpr(
+            "period",
+            "n_train",
+            "mu",
+            "n",
+            "n_new_user_id AS n_new_user",
+            "n_new_item_id AS n_new_item",
+            "rmse",
+            "bias",
+            "rmse_baseline",
+        )
+        return folder.commit({"errors": errors})["errors"]
+
+
 def _score_validation(facts: DataFrame, model: EffectsModel) -> DataFrame:
     scored = model.transform(facts.where("split = 'validation'"))
     return scored.selectExpr("row_key", "rating", "prediction_filled AS prediction")

@@ -95,7 +95,7 @@ def refresh_effects(spark: SparkSession, data_dir: str, output_dir: str | None =
             lambda: upsert_movie_catalog(spark, data_dir, f"{output_dir}/movies"),
         ],
     )
-    old = EffectsModel.load(spark, models.path, base)
+    old = EffectsModel.published(spark, models.path, base)
     facts = stash(with_factors(ratings, movies).select(*FACTORS, "rating")).frame
     penalties = tuple(old.penalties.values())
     new = fit_grid(facts, "rating", list(old.tables), [penalties], old.mu).model(penalties)

@@ -23,7 +23,7 @@ def predict_ratings(
     Each effect is shown, and is null where the model has not seen the level. Without
     ``model_dir``, a model of the stored ratings is published first.
     """
-    model = EffectsModel.load(spark, model_dir or publish_model(spark, data_dir))
+    model = EffectsModel.published(spark, model_dir or publish_model(spark, data_dir))
     events = with_factors(feed_events(spark, data_dir), read_table(spark, data_dir, "movies"))
     predictions = model.transform(events).selectExpr(
         "event_id",

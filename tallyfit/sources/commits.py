@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.session import run_together
@@ -28,18 +29,23 @@ class CommitFolder:
     _written: list[str] = field(default_factory=list, init=False, compare=False)
 
     def commit(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str] | None = None,
+        models: Mapping[str, MLWritable] | None = None,
     ) -> dict[str, DataFrame]:
         """Write the tables as one new commit and return them as they were stored.
 
         ``partition_by`` names, for some of the tables, a column to divide their files by.
+        ``models`` are saved in the same commit, each at the :meth:`table_path` of its name.
         """
         last = max((int(name.removeprefix(_PREFIX)) for name in self._attempts()), default=0)
         commit = f"{_PREFIX}{last + 1:08d}"
         paths = {name: self.table_path(name, commit) for name in tables}
         columns = partition_by or {}
         writes = [partial(_write, tables[name], paths[name], columns.get(name)) for name in tables]
-        run_together(self.spark, writes)
+        saves = [partial(m.save, self.table_path(n, commit)) for n, m in (models or {}).items()]
+        run_together(self.spark, writes + saves)
         self._written.append(commit)
         Folder(self.spark, self.path).touch(f"{commit}/{_MARKER}")
         return {

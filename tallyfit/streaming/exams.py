@@ -33,5 +33,5 @@ def stream_score_patients(
     if CommitFolder(spark, model_dir).is_empty():
         publish_model(spark, data_dir, model_dir)
     intake = stream_table(spark, data_dir, "patient_intake")
-    table = catch_up(follow_intake(intake, LogisticModel.load(spark, model_dir), output_dir))
+    table = catch_up(follow_intake(intake, LogisticModel.published(spark, model_dir), output_dir))
     return table.where("status = 'scored'").select("visit_id", "probability", "prediction")

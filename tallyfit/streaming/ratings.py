@@ -141,7 +141,7 @@ def stream_rmse_monitor(
     model_dir = f"{output_dir}/model"
     if CommitFolder(spark, model_dir).is_empty():
         publish_model(spark, data_dir, model_dir)
-    model = EffectsModel.load(spark, model_dir)
+    model = EffectsModel.published(spark, model_dir)
     past, movies = (read_table(spark, data_dir, name) for name in ("rating_feed", "movies"))
     return catch_up(follow_model_error(_feed(spark, data_dir), past, movies, model, output_dir))
 

@@ -43,7 +43,7 @@ def test_coefficients_equal_mllib(spark, awkward_dir, tmp_path):
     ]
     fitted = [term.coefficient for term in terms]
     assert fitted == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-7)
-    assert LogisticModel.load(spark, str(tmp_path)).converged
+    assert LogisticModel.published(spark, str(tmp_path)).converged
 
 
 def test_predictions_and_their_confusion_matrix(spark, awkward_dir):

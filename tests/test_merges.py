@@ -67,7 +67,7 @@ def test_appending_again_after_a_stop_gives_the_same_table(spark, awkward_dir, t
 
 def test_a_repeated_refresh_gives_the_same_comparison(spark, awkward_dir, tmp_path):
     first = refresh_effects(spark, awkward_dir, str(tmp_path))
-    stored = EffectsModel.load(spark, str(tmp_path / "model"))
+    stored = EffectsModel.published(spark, str(tmp_path / "model"))
     assert_same_rows(stored.levels(), first.where("new_n > 0").drop("old_n", "old_effect"))
 
     second = refresh_effects(spark, awkward_dir, str(tmp_path))

@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyfit.models.effects import fit_effects
 from tallyfit.operators.distributions import densities_by_label, histogram, label_gaps
 from tallyfit.operators.joins import anti_join, hot_keys, lookup, semi_join
 from tallyfit.operators.metrics import accuracy, confusion_counts, log_loss, rmse
 from tallyfit.operators.quantiles import order_statistics, quantiles
 from tallyfit.operators.row_keys import with_content_keys
 from tallyfit.operators.running import running_totals
+from tallyfit.plans.ratings.effects import rating_effects
 from tallyfit.plans.ratings.prepare import content_row_keys
 from tallyfit.plans.ratings.sql import RATED
 from tallyfit.sources.scratch import measure
@@ -74,7 +74,7 @@ def test_effect_lookups_never_search_for_hot_keys(unadaptive, monkeypatch):
         "id % 701 AS item", "IF(id % 2 = 0, 0, id) AS user", "double(id % 5) AS rating"
     )
     monkeypatch.setattr(type(rows), "sample", lambda *_: pytest.fail("a sample was drawn"))
-    scored = fit_effects(rows, "rating", ["item", "user"]).transform(rows)
+    scored = rating_effects(["item", "user"]).fit(rows).transform(rows)
     assert scored.where("prediction IS NOT NULL").count() == 60_000
     assert largest_partition_share(scored) < 0.25
 

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 
 from tallyfit.models.clusters import with_set_clusters
-from tallyfit.models.effects import EffectsModel, fit_effects, fit_grid
+from tallyfit.models.effects import EffectsModel, fit_grid
 from tallyfit.models.recommend import best_unseen_items
 from tallyfit.models.ridge import fit_joint_ridge
 from tallyfit.models.shrinkage import LAMBDAS
 from tallyfit.plans.ratings import sql
-from tallyfit.plans.ratings.effects import joint_ridge_effects
+from tallyfit.plans.ratings.effects import joint_ridge_effects, rating_effects
 from tallyfit.plans.ratings.evaluate import tune_factor_lambdas
 from tallyfit.plans.ratings.genres import clustered_genre_model, genre_clusters
 from tallyfit.plans.ratings.prepare import FACTORS
@@ -32,7 +32,7 @@ def six_ratings(spark):
 
 
 def test_shrunk_effects_by_hand(six_ratings):
-    model = fit_effects(six_ratings, "rating", ["item", "user"], penalty=1)
+    model = rating_effects(["item", "user"], regParam=1).fit(six_ratings)
     items = [("item", "10", 3, 3 / 4), ("item", "20", 2, -1 / 3), ("item", "30", 1, -1.0)]
     users = [("user", "1", 2, 19 / 36), ("user", "2", 2, -5 / 36), ("user", "3", 2, -7 / 12)]
     assert (model.mu, model.n) == (3, 6)
@@ -40,10 +40,10 @@ def test_shrunk_effects_by_hand(six_ratings):
 
 
 def test_a_stored_model_shows_what_it_has_not_seen(spark, six_ratings, tmp_path):
-    fit_effects(six_ratings, "rating", ["item", "user"]).save(str(tmp_path))
+    rating_effects(["item", "user"]).fit(six_ratings).publish(str(tmp_path))
     pairs = literal_table(spark, [(3, 20), (9, 10)], "user int, item int")
     expected = [(3, 20, -0.5, -0.5, 2.0, 2.0), (9, 10, 1.0, None, None, 4.0)]
-    assert_same_rows(EffectsModel.load(spark, str(tmp_path)).transform(pairs), expected)
+    assert_same_rows(EffectsModel.published(spark, str(tmp_path)).transform(pairs), expected)
 
 
 def test_a_grid_equals_separate_fits(six_ratings):
@@ -64,7 +64,7 @@ def test_rows_are_condensed_without_changing_the_effects(spark):
     rows = spark.range(500).selectExpr(*levels, "double(id % 5) AS rating")
     fitted = brute_force.effects(rows.toArrow().to_pylist(), factors, [2] * 4, 2)
     expected = [(f, level and str(level), b) for f in factors for level, b in fitted[f].items()]
-    assert_same_rows(fit_effects(rows, "rating", factors, 2).levels().drop("n"), expected)
+    assert_same_rows(rating_effects(factors, regParam=2).fit(rows).levels().drop("n"), expected)
 
 
 def test_no_single_change_improves_the_tuned_lambdas(spark, awkward_dir):
@@ -90,7 +90,7 @@ def test_no_single_change_improves_the_tuned_lambdas(spark, awkward_dir):
 def test_the_joint_fit_solves_the_ridge_equations(six_ratings):
     rows = six_ratings.selectExpr("*", "item > 10 AS genre")
     factors = ["item", "user", "genre"]
-    start = fit_effects(rows, "rating", factors, penalty=2)
+    start = rating_effects(factors, regParam=2).fit(rows)
     before = live_tables()
     fit = fit_joint_ridge(rows, "rating", start, {"item": ["genre"]}, tolerance=1e-4)
     assert fit.iterations > 2 and len(live_tables() - before) == len(factors)
@@ -103,7 +103,7 @@ def test_the_joint_fit_solves_the_ridge_equations(six_ratings):
 
 
 def test_the_joint_fit_says_when_it_stops_early(six_ratings):
-    start = fit_effects(six_ratings, "rating", ["item", "user"], penalty=0.1)
+    start = rating_effects(["item", "user"], regParam=0.1).fit(six_ratings)
     assert not fit_joint_ridge(six_ratings, "rating", start, {}, 1e-9, max_iterations=1).converged
 
 
