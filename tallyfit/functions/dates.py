@@ -23,9 +23,17 @@ def nearest_week(epoch_seconds: str) -> Column:
 
 
 def year_start(year: str) -> Column:
-    """1 January of a year, or null if the calendar has no such year."""
-    name = quoted(year)
-    return F.expr(f"CASE WHEN {name} BETWEEN 1 AND 9999 THEN make_date({name}, 1, 1) END")
+    """1 January of a year. As in ISO 8601, the year 0 is the one before the year 1."""
+    return F.expr(f"make_date({quoted(year)}, 1, 1)")
+
+
+def first_second_from(timestamp: str) -> Column:
+    """The first whole epoch second that is not before an instant.
+
+    Comparing seconds with it equals comparing them with the instant, and cannot overflow.
+    """
+    seconds, micros = (f"{unit}({quoted(timestamp)})" for unit in ("unix_seconds", "unix_micros"))
+    return F.expr(f"{seconds} + int({micros} % 1000000 != 0)")
 
 
 def utc_date(timestamp: str) -> Column:

@@ -11,6 +11,7 @@ from tallyfit.functions.numbers import finite
 from tallyfit.operators.distributions import histogram
 from tallyfit.operators.levels import coverage, level_means, level_text, summarize_means
 from tallyfit.operators.smoothing import trend, trend_with_band
+from tallyfit.operators.subtotals import Measure, rollup, subtotals
 from tallyfit.plans.ratings.prepare import FACTORS, stored_facts, stored_ratings
 from tallyfit.sources.tables import read_table
 
@@ -51,6 +52,11 @@ def trends_of(series: DataFrame) -> DataFrame:
     return trend(series.withColumnRenamed("mean_rating", "value"))
 
 
+def bands_of(series: DataFrame) -> DataFrame:
+    """The trends through the series of :func:`series_of`, with their 95% confidence bands."""
+    return trend_with_band(series.withColumnRenamed("mean_rating", "value"))
+
+
 def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of stored ratings, users and movies, and the mean rating."""
     return overview(stored_ratings(spark, data_dir))
@@ -62,6 +68,17 @@ def factor_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select("factor", level_text(FACTORS), "n", F.expr("mean AS mean_rating"))
 
 
+def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating counts and means by genres, release year and week, with subtotals and the total.
+
+    ``depth`` is the number of those three that a row is grouped by. It alone tells a subtotal from
+    the ratings that lack a year or a week.
+    """
+    dimensions, mean = ("genres", "year", "week"), Measure("avg", "rating")
+    totals = subtotals(stored_facts(spark, data_dir), rollup(*dimensions), mean_rating=mean)
+    return totals.select("depth", *dimensions, "n", "mean_rating")
+
+
 def mean_of_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factor's mean of level means, in which a rare level counts as much as a common one."""
     return summarize_means(_stored_means(spark, data_dir, FACTORS))
@@ -84,7 +101,7 @@ def smooth_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week and release-year trends with their 95% confidence bands."""
-    return trend_with_band(mean_series(spark, data_dir).withColumnRenamed("mean_rating", "value"))
+    return bands_of(mean_series(spark, data_dir))
 
 
 def archive_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyfit.functions.dates import nearest_week
 from tallyfit.functions.numbers import finite
 from tallyfit.operators.levels import level_means, summarize_means
 from tallyfit.plans.ratings.evaluate import Study, run_study
-from tallyfit.plans.ratings.explore import histograms_of, series_of, trends_of
+from tallyfit.plans.ratings.explore import bands_of, histograms_of, series_of, trends_of
 from tallyfit.plans.ratings.prepare import CONTENT, FACTORS, TIDY_COLUMNS, with_movie
 from tallyfit.plans.ratings.splits import describe_splits, with_split
 from tallyfit.session import run_together
@@ -66,7 +66,7 @@ def train_rating_model(
 ) -> dict[str, DataFrame]:
     """Ingest, split, tune and refit; store the model, ``lambda_curve`` and the eight ``results``.
 
-    ``output_dir`` can then be opened with ``EffectsModel.load``. The ingested tables go to its
+    ``output_dir`` can then be opened with ``EffectsModel.published``. The ingested tables go to its
     subfolder ``ingested``, and ``line_counts`` says how many lines went where.
     """
     spark = rating_lines.sparkSession
@@ -107,6 +107,7 @@ def write_rating_report(
         "histograms": histograms_of(means),
         "mean_series": series_of(means),
         "trends": trends_of(series_of(means)),
+        "trend_bands": bands_of(series_of(means)),
         "split_sizes": sizes,
         "lambda_curve": study.curve,
         "results": study.results,

@@ -72,11 +72,14 @@ def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's name, release year and 1 January of that year; null without a closing year."""
+    """Each movie's name, release year and 1 January of that year; null without a closing year.
+
+    "(0000)" stands in for an unknown date, so it gives the year 0 and no ``release_date``.
+    """
     parts = read_table(spark, data_dir, "movies").select(
         "item_id", title_name("title").alias("name"), title_year("title").alias("year")
     )
-    return parts.withColumn("release_date", year_start("year"))
+    return parts.withColumn("release_date", F.when(F.col("year") > 0, year_start("year")))
 
 
 def tidy_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -325,7 +325,7 @@ MEAN_SERIES = f"""
 WITH facts AS ({tidy(RATED)}), dated AS (
     SELECT 'week' AS factor, week AS period, rating FROM facts
     UNION ALL
-    SELECT 'year', make_date(nullif(year, 0), 1, 1), rating FROM facts
+    SELECT 'year', make_date(year, 1, 1), rating FROM facts
 )
 SELECT factor, period, count(*) AS n, avg(rating) AS mean_rating,
     avg(avg(rating)) OVER (PARTITION BY factor) AS baseline
@@ -479,3 +479,102 @@ SELECT coalesce(a.factor, b.factor) AS factor, coalesce(a.level, b.level) AS lev
 FROM ({_levels("model")}) a
 FULL JOIN ({_levels("fresh")}) b ON a.factor = b.factor AND a.level IS NOT DISTINCT FROM b.level
 """
+
+RATING_PIPELINE_JOB = f"""
+SELECT event_id, week, genres, year, prediction, prediction_filled FROM ({SCORED_EVENTS})
+"""
+
+RATING_ROLLUP = f"""
+WITH facts AS ({tidy(RATED)})
+SELECT 3 AS depth, genres, year, week, count(*) AS n, avg(rating) AS mean_rating
+FROM facts GROUP BY genres, year, week
+UNION ALL SELECT 2, genres, year, NULL, count(*), avg(rating) FROM facts GROUP BY genres, year
+UNION ALL SELECT 1, genres, NULL, NULL, count(*), avg(rating) FROM facts GROUP BY genres
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*), avg(rating) FROM facts
+"""
+
+# By how many microseconds a rating comes after an edit.
+_SINCE_EDIT = "ts::HUGEINT * 1000000 - epoch_us(changed_at)"
+
+FEED_CATALOG_AS_OF = f"""
+WITH latest AS (
+    SELECT e.*, update_id, title, genres
+    FROM ({RATED_EVENTS}) e
+    LEFT JOIN movie_updates u ON u.item_id = e.item_id AND {_SINCE_EDIT} >= 0
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY changed_at DESC, update_id DESC) = 1
+), entries AS (
+    SELECT e.* EXCLUDE (title, genres),
+        IF(update_id IS NOT NULL, 'update', IF(m.item_id IS NULL, 'unknown', 'catalog')) AS source,
+        IF(update_id IS NULL, m.title, e.title) AS title,
+        IF(update_id IS NULL, m.genres, e.genres) AS genres
+    FROM latest e LEFT JOIN movies m ON m.item_id = e.item_id
+)
+SELECT event_id, user_id, item_id, rating, ts, source, update_id, title, {_YEAR} AS year, genres
+FROM entries
+"""
+
+CATALOG_EDIT_IMPACT = f"""
+WITH pairs AS (
+    SELECT update_id, item_id, {_SINCE_EDIT} AS since,
+        IF(since >= -604800000000 AND since < 0, rating, NULL) AS earlier,
+        IF(since >= 0 AND since < 604800000000, rating, NULL) AS later
+    FROM movie_updates LEFT JOIN ({APPEND_NEW_RATINGS}) USING (item_id)
+)
+SELECT update_id, item_id, count(earlier) AS n_before, avg(earlier) AS mean_before,
+    count(later) AS n_after, avg(later) AS mean_after
+FROM pairs GROUP BY ALL
+"""
+
+USER_RATING_HISTORY = f"""
+SELECT row_key, user_id, ts, rating, row_number() OVER history AS position,
+    try_cast(ts::HUGEINT - lag(ts) OVER history AS BIGINT) AS gap_before,
+    try_cast(lead(ts) OVER history - ts::HUGEINT AS BIGINT) AS gap_after,
+    avg(rating) OVER (history ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS moving_mean,
+    avg(rating) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_mean
+FROM ({RATED}) WHERE user_id IS NOT NULL AND ts IS NOT NULL
+WINDOW history AS (PARTITION BY user_id ORDER BY ts, row_key)
+"""
+
+
+def in_sittings(rows: str, time: str = "ts", gap: int = 1800) -> str:
+    """The rows that have a user and a time, with the number of their user's ``sitting``."""
+    return f"""
+    SELECT *, count(*) FILTER (pause > {gap}) OVER (PARTITION BY user_id ORDER BY {time}) AS sitting
+    FROM (
+        SELECT *, {time}::HUGEINT - lag({time}) OVER (PARTITION BY user_id ORDER BY {time}) AS pause
+        FROM ({rows}) WHERE user_id IS NOT NULL AND {time} IS NOT NULL
+    )"""
+
+
+RATING_SITTINGS = f"""
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n, avg(rating) AS mean_rating
+FROM ({in_sittings(RATED)}) GROUP BY user_id, sitting
+"""
+
+_FOLD_EFFECTS = "".join(
+    f""", residuals_{position + 1} AS (
+        SELECT * REPLACE (
+            error - coalesce(sum(error) FILTER (past) OVER same, 0)
+                / (count(*) FILTER (past) OVER same + 5) AS error
+        ), NOT bool_or(past) OVER same AS new_{factor}
+        FROM residuals_{position} WINDOW same AS (PARTITION BY fold, {factor})
+    )"""
+    for position, factor in enumerate(_FACTORS)
+)
+
+RATING_BACKTEST_JOB = f"""
+WITH facts AS (
+    SELECT *, year(week)::INT AS period
+    FROM ({tidy("FROM rating_archive WHERE isfinite(rating)")}) WHERE week IS NOT NULL
+), residuals_0 AS (
+    SELECT *, period < fold AS past,
+        avg(rating) FILTER (period < fold) OVER (PARTITION BY fold) AS mu, rating - mu AS error
+    FROM facts JOIN (SELECT DISTINCT period AS fold FROM facts) ON period <= fold
+){_FOLD_EFFECTS}
+SELECT fold AS period, count(*) FILTER (past) AS n_train, any_value(mu) AS mu,
+    count(*) FILTER (NOT past) AS n, count(*) FILTER (new_user_id) AS n_new_user,
+    count(*) FILTER (new_item_id) AS n_new_item, sqrt(avg(error ** 2) FILTER (NOT past)) AS rmse,
+    avg(error) FILTER (NOT past) AS bias,
+    sqrt(avg((rating - mu) ** 2) FILTER (NOT past)) AS rmse_baseline
+FROM residuals_{len(_FACTORS)} GROUP BY fold HAVING n_train > 0
+"""

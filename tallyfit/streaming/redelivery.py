@@ -10,13 +10,28 @@ from pyspark.sql import DataFrame
 def once_per_id(stream: DataFrame, key: str) -> DataFrame:
     """The first row of every non-null id, however late its copies come.
 
-    There is no watermark, so a late row always counts and a late copy never does. Streaming
-    deduplication has no map-side step of its own; without the one here, a row that is redelivered
-    over and over would send all its copies through one task.
+    There is no watermark, so a late row always counts and a late copy never does.
+    """
+    return _thinned(stream, key).dropDuplicates([key])
+
+
+def once_within_watermark(stream: DataFrame, key: str, time: str, delay: str) -> DataFrame:
+    """Like :func:`once_per_id`, but ids are forgotten once ``time`` is ``delay`` behind the latest.
+
+    Copies must carry the same time. Rows behind the watermark are dropped, copies or not.
+    """
+    return _thinned(stream, key).withWatermark(time, delay).dropDuplicates([key, time])
+
+
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each id within a batch of one task.
+
+    Streaming deduplication has no map-side step of its own; without this one, a row that is
+    redelivered over and over would send all its copies through one task.
     """
 
     def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(first_in_batch, stream.schema)

@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfit.operators.merges import UpsertTarget
+from tallyfit.operators.sessions import Sessions, SessionTable
 from tallyfit.sources.commits import CommitFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a stream runs with, unless the session says otherwise.
+_DEFAULTS = {
+    # Redeliveries may come at any time, so seen ids pile up and belong on disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The rows of a hot key are merged into session windows before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 _starting = threading.Lock()
 
 
@@ -72,7 +80,26 @@ class TotalsSink:
             changed.unpersist()
 
 
-def catch_up(sink: AppendSink | TotalsSink) -> DataFrame:
+class SessionSink:
+    """A table of sessions that starts from some ``earlier`` events and follows a stream of more."""
+
+    def __init__(self, events: DataFrame, earlier: DataFrame, sessions: Sessions, output_dir: str):
+        self._events, self._earlier, self._output_dir = events, earlier, output_dir
+        folder = CommitFolder(events.sparkSession, f"{output_dir}/table")
+        self._table = SessionTable(folder, sessions)
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream."""
+        self._table.start_from(self._earlier)
+        writer = self._events.writeStream.foreachBatch(self._table.merge)
+        return _start(self._events.sparkSession, writer, self._output_dir, interval)
+
+    def read(self) -> DataFrame:
+        """The sessions as of the last finished batch."""
+        return self._table.read()
+
+
+def catch_up(sink: AppendSink | TotalsSink | SessionSink) -> DataFrame:
     """Process everything that has arrived and return the table."""
     sink.start().awaitTermination()
     return sink.read()
@@ -83,13 +110,13 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-    # Redeliveries may come at any time, so seen ids never expire and belong on disk rather than
-    # the heap. A query copies the session's settings as it starts.
+    # A query copies the session's settings as it starts.
     with _starting:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _DEFAULTS[key])
         try:
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                spark.conf.unset(key)

@@ -6,6 +6,7 @@ from tallyfit.plans.ratings.sql import (
     RATED_EVENTS,
     SCORED_EVENTS,
     WEEK,
+    in_sittings,
     tidy,
 )
 
@@ -29,3 +30,20 @@ SELECT DATE '1970-01-01' + floor(epoch(received_at) / 86400)::INT AS day, count(
     sqrt(avg((rating - prediction_filled) ** 2)) AS rmse, avg(rating - prediction_filled) AS bias
 FROM ({SCORED_EVENTS}) WHERE isfinite(rating) GROUP BY 1
 """
+
+STREAM_RATING_SESSIONS = f"""
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n,
+    count(*) FILTER (epoch_us(received_at) > (ts::HUGEINT + 1800) * 1000000) AS n_late,
+    avg(rating) AS mean_rating
+FROM ({in_sittings(f"{RATED} UNION ALL BY NAME {RATED_EVENTS}")}) GROUP BY user_id, sitting
+"""
+
+_ARRIVALS = f"SELECT *, epoch_us(received_at) AS micros FROM ({RATED_EVENTS})"
+
+# The watermark is kept in whole milliseconds, one day behind the latest arrival.
+STREAM_CLOSED_SITTINGS = f"""
+SELECT user_id, min(micros) AS first_micros, max(micros) AS last_micros, count(*) AS n,
+    avg(rating) AS mean_rating
+FROM ({in_sittings(_ARRIVALS, "micros", 1_800_000_000)}) GROUP BY user_id, sitting
+QUALIFY last_micros + 1800000000 <= max(last_micros) OVER () // 1000 * 1000 - 86400000000
+"""

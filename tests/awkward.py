@@ -131,6 +131,34 @@ def tables():
     }
 
 
+def tables_with_extreme_times():
+    """The rating tables, with times at the limits of 64 bits and on the edges of every window."""
+    rng, week, midnight = random.Random(8), 604_800, int(_MIDNIGHT.timestamp())
+    edges = (-week, -1800, 0, 1800, 3601, week)
+    near = [midnight + edge + shift for edge in edges for shift in (-1, 0, 1)]
+    far = [None, 0, -(2**63), 1800 - 2**63, 2**63 - 1, 2**63 - 1802, -(10**11), 10**12, 10**15]
+    ratings = [
+        (rng.randint(1, 12), rng.choice([1, 2, 99, None]), rng.randint(1, 10) / 2, ts)
+        for ts in (near + far) * 8
+    ]
+    ratings += [(50, 1, 3.0, -(2**63)), (50, 1, 4.0, 2**63 - 1)]
+    instants = [_MIDNIGHT + timedelta(microseconds=n) for n in (-1, 0, 0, 1, 500_000, 10**6)]
+    instants.append(datetime(1969, 12, 31, 23, 59, 59, 500_000, timezone.utc))
+    updates = [
+        (item, rng.choice(_TITLES), rng.choice(_GENRES), at)
+        for item in (1, 2, 99)
+        for at in rng.sample(instants, 6)
+    ]
+    feed = _keyed([(*rating, rng.choice(instants)) for rating in ratings[:130]])
+    return {
+        "ratings": _keyed(ratings[100:]),
+        "rating_archive": _keyed(ratings),
+        "rating_feed": feed + feed[::5],
+        "movies": tables()["movies"],
+        "movie_updates": _keyed(updates),
+    }
+
+
 def _keyed(rows):
     return [(3 * position - 10, *row) for position, row in enumerate(rows)]
 

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 
 def run_sql(statement, data_dir):
@@ -35,7 +36,13 @@ def assert_matches_sql(frame, statement, data_dir):
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+    assert_same_rows(_with_dates_as_days(actual), _with_dates_as_days(expected))
+
+
+def _with_dates_as_days(table):
+    """Python's own dates cover only the years 1 to 9999."""
+    fields = (f.with_type(pa.int32()) if f.type == pa.date32() else f for f in table.schema)
+    return table.cast(pa.schema(fields))
 
 
 def _sort_key(row):

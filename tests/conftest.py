@@ -51,6 +51,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def extreme_times_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("extreme-times")
+    for name, rows in awkward.tables_with_extreme_times().items():
+        awkward.write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -49,9 +49,9 @@ def test_every_time_has_a_week_as_far_as_dates_reach(spark):
     assert weeks == list(cases.values())
 
 
-def test_year_zero_has_no_date(spark):
-    starts = evaluate(spark, year_start("x"), "int", [1987, 0, None])
-    assert starts == [date(1987, 1, 1), None, None]
+def test_year_zero_starts_before_year_one(spark):
+    starts = evaluate(spark, year_start("x").cast("string"), "int", [1987, 0, None])
+    assert starts == ["1987-01-01", "0000-01-01", None]
 
 
 def test_utc_dates_change_at_utc_midnight(spark):

@@ -95,7 +95,7 @@ def test_the_rating_job_stores_a_usable_model(spark, run, raw_dir, capsys):
     assert "Final RMSE on Validation Set" in capsys.readouterr().out
     assert_matches_sql(output.read("results"), rating_sql.RATING_MODEL_JOB, raw_dir)
     [best] = output.read("lambda_curve").where("best").collect()
-    model = EffectsModel.load(spark, output.path)
+    model = EffectsModel.published(spark, output.path)
     assert model.penalties == dict.fromkeys(FACTORS, best.lam)
     counts = dict(output.read("line_counts").collect())
     assert model.n + output.read("results").where("step = 8").first().n == counts["ratings"]
@@ -113,6 +113,7 @@ def test_the_rating_report_has_all_its_tables(run, raw_dir):
         "joined_preview": 6,
         "histograms": 90,
         "trends": 160,
+        "trend_bands": 160,
         "split_sizes": 4,
         "lambda_curve": 41,
         "results": 8,

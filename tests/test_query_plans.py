@@ -4,10 +4,17 @@ import re
 
 import pytest
 
+from tallyfit.operators.intervals import Span, overlap_join
 from tallyfit.operators.top import top_per_group
 from tallyfit.plans.exams.design import design_matrix
 from tallyfit.plans.exams.prepare import parse_patient_lines
-from tallyfit.plans.ratings.explore import factor_group_means, mean_series, rating_overview
+from tallyfit.plans.ratings.explore import (
+    factor_group_means,
+    mean_series,
+    rating_overview,
+    rating_rollup,
+)
+from tallyfit.plans.ratings.history import user_rating_history
 from tallyfit.plans.ratings.prepare import parse_rating_lines, rating_audit, tidy_ratings
 from tallyfit.plans.ratings.splits import approx_stratified_holdout, split_by_quantile, split_facts
 from tallyfit.sources.scratch import live_tables
@@ -39,7 +46,9 @@ def test_row_wise_queries_neither_shuffle_nor_call_python(spark, small_dir, plan
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [factor_group_means, rating_audit, rating_overview])
+@pytest.mark.parametrize(
+    "query", [factor_group_means, rating_audit, rating_overview, rating_rollup]
+)
 def test_summaries_scan_the_ratings_once(spark, small_dir, plan_of, query):
     assert plan_of(query(spark, small_dir)).count("ratings.parquet") == 1
 
@@ -57,6 +66,20 @@ def test_facts_are_stored_once_and_read_by_split(spark, small_dir, plan_of):
     assert re.search(r"PartitionFilters: .* = test", plan)
 
 
+def test_ordinary_histories_take_one_shuffle(spark, small_dir, plan_of):
+    assert plan_of(user_rating_history(spark, small_dir)).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_intervals_meet_in_an_equi_join(spark, plan_of, keys):
+    def spans(name):
+        return spark.range(50).selectExpr(*(f"id % 3 AS {key}" for key in keys), f"id AS {name}")
+
+    plan = plan_of(overlap_join(spans("a"), spans("b"), keys, Span("a", "a"), Span("b", "b")))
+    assert "HashJoin" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 2 AS side")
     assert "3, Partial" in plan_of(top_per_group(rows, ["side"], ["id"], 3))

@@ -13,7 +13,13 @@ from tests.compare import assert_matches_sql
 STATEMENTS = vars(exam_sql) | vars(rating_sql) | vars(stream_sql)
 QUERIES = {name: query for name, query in find_queries().items() if name.upper() in STATEMENTS}
 
-ON_SAMPLE_TABLES = ["rating_model_job", "recommend_movies", "knn_classify"]
+ON_SAMPLE_TABLES = [
+    "rating_model_job",
+    "recommend_movies",
+    "knn_classify",
+    "feed_catalog_as_of",
+    "catalog_edit_impact",
+]
 ON_EMPTY_TABLES = [
     "rating_report_job",
     "rating_audit",
@@ -22,6 +28,19 @@ ON_EMPTY_TABLES = [
     "predictor_screening",
     "knn_classify",
     "stream_weekly_means",
+    "rating_rollup",
+    "rating_backtest_job",
+    "catalog_edit_impact",
+    "stream_rating_sessions",
+]
+ON_EXTREME_TIMES = [
+    "tidy_ratings",
+    "rating_rollup",
+    "rating_backtest_job",
+    "feed_catalog_as_of",
+    "catalog_edit_impact",
+    "user_rating_history",
+    "stream_rating_sessions",
 ]
 WITHOUT_BROADCASTS = [
     "lambda_sweep",
@@ -29,11 +48,14 @@ WITHOUT_BROADCASTS = [
     "upsert_latest_ratings",
     "stream_tidy_ratings",
     "stream_rmse_monitor",
+    "rating_backtest_job",
+    "user_rating_history",
 ]
 CASES = [
     *((name, "awkward_dir") for name in QUERIES),
     *((name, "small_dir") for name in ON_SAMPLE_TABLES),
     *((name, "empty_dir") for name in ON_EMPTY_TABLES),
+    *((name, "extreme_times_dir") for name in ON_EXTREME_TIMES),
 ]
 
 

@@ -1,12 +1,14 @@
 """Streams end up with the same table across batches, late copies, restarts and replays."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
 from tallyfit.plans.exams.logistic import score_new_patients
+from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.tables import stream_table
-from tallyfit.streaming import ratings, sql
+from tallyfit.streaming import ratings, sittings, sql
 from tallyfit.streaming.exams import stream_score_patients
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -17,6 +19,7 @@ STREAMS = [
     (ratings.stream_weekly_means, "rating_feed", sql.STREAM_WEEKLY_MEANS),
     (ratings.stream_item_effects, "rating_feed", sql.STREAM_ITEM_EFFECTS),
     (ratings.stream_rmse_monitor, "rating_feed", sql.STREAM_RMSE_MONITOR),
+    (sittings.stream_rating_sessions, "rating_feed", sql.STREAM_RATING_SESSIONS),
 ]
 
 
@@ -74,6 +77,30 @@ def test_a_running_stream_quarantines_every_other_line(spark, awkward_dir, tmp_p
     assert_same_rows(quarantine, run_sql(statement, awkward_dir))
 
 
+def test_a_watermark_closes_sittings_frees_state_and_counts_late_rows(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
+    landing, rows = landing_folder(data_dir, "rating_feed")
+    rows.sort(key=lambda row: row[-1])
+    much_later = (10**6, 1, 1, 3.0, 0, rows[-1][-1] + timedelta(days=3))
+    too_late = [(10**6 + n, 2, 1, 3.0, 0, rows[0][-1]) for n in (1, 2)]
+
+    def deliver(name, delivery):
+        awkward.write_table(landing / f"{name}.parquet", "rating_feed", delivery)
+        closed = sittings.stream_closed_sittings(spark, str(data_dir), output_dir)
+        batches = CommitFolder(spark, f"{output_dir}/progress").read("batches")
+        return closed, sorted(batches.collect())
+
+    _, before = deliver("first", rows[:100])
+    awkward.write_table(landing / "stragglers.parquet", "rating_feed", too_late)
+    closed, after = deliver("second", [*rows[90:], much_later])
+
+    awkward.write_table(tmp_path / "rating_feed.parquet", "rating_feed", [*rows, much_later])
+    assert_matches_sql(closed, sql.STREAM_CLOSED_SITTINGS, tmp_path)
+    assert [sum(batch.n_late for batch in run) for run in (before, after)] == [0, len(too_late)]
+    assert before[-1].state_rows > 50
+    assert after[-1].state_rows == 2
+
+
 def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, awkward_dir, tmp_path):
     before = dict(spark.conf.getAll)
     ratings.stream_weekly_means(spark, awkward_dir, str(tmp_path))
