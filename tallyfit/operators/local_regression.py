@@ -23,6 +23,7 @@ SPAN = 0.75
 _NODES = [math.cos(math.pi * (node + 0.5) / 14) for node in range(14)]
 _LEVELS = "explode(sequence(0, 31)) AS level"
 _PLACE = ["factor", "x"]
+_STRETCH = ["factor", "level", "stretch"]
 
 
 def local_quadratic(observed: DataFrame, places: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
 
     def weighted_nodes(neighbourhoods: DataFrame) -> DataFrame:
         return (
-            lookup(_cover(neighbourhoods), stretches, ["factor", "level", "stretch"])
+            lookup(_cover(neighbourhoods), stretches, _STRETCH)
             .selectExpr("*", "posexplode(counts) AS (node, count)")
             .selectExpr("*", f"middle - x + half * {array(map(double, _NODES))}[node] AS offset")
             .selectExpr("*", "pow(1 - pow(abs(offset) / radius, 3), 3) AS weight")
@@ -55,22 +56,40 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
         )
         .where("support > 2.5")
     ).frame
-    terms = weighted_nodes(centred).selectExpr("*", "offset - centre AS t", "totals[node] AS y")
-    means = {f"t{power}": "count" + " * t" * power for power in range(1, 5)}
-    means |= {"y": "y", "yt1": "y * t", "yt2": "y * t * t"}
-    moments = terms.groupBy(*_PLACE, "centre").agg(
-        *(F.expr(f"sum(weight * {t}) / sum(weight * count) AS {name}") for name, t in means.items())
-    )
+
+    def weighted_means(fits: DataFrame, **terms: str) -> DataFrame:
+        nodes = weighted_nodes(fits).selectExpr("*", "offset - centre t", "totals[node] total")
+        means = (f"sum(weight * {t}) / sum(weight * count) AS {name}" for name, t in terms.items())
+        return nodes.groupBy(*fits.columns).agg(*map(F.expr, means))
+
     # The quadratic is expanded in the orthogonal polynomials 1, t and t * (t - tilt) - t2.
-    bend = "try_divide(yt2 - tilt * yt - t2 * y, t4 - tilt * t3 - t2 * t2)"
-    return moments.selectExpr("*", "try_divide(t3, t2) AS tilt", "yt1 - y * t1 AS yt").selectExpr(
-        *_PLACE,
-        f"y - centre * try_divide(yt, t2) + {bend} * (centre * (centre + tilt) - t2) AS fitted",
+    moments = weighted_means(
+        centred, t2="count * t * t", t3="count * t * t * t", y="total", yt="total * t"
     )
+    lines = moments.selectExpr("*", "try_divide(t3, t2) AS tilt", "try_divide(yt, t2) AS slope")
+    # The third is fitted to what the line leaves. Taken from higher moments it would lose its
+    # digits wherever one lone observation faces a far cluster.
+    square, rest = "(t * (t - tilt) - t2)", "(total - count * (y + slope * t))"
+    bends = weighted_means(
+        stash(lines).frame,
+        q=f"count * {square}",
+        qt=f"count * {square} * t",
+        qq=f"count * {square} * {square}",
+        rt=f"{rest} * t",
+        rq=f"{rest} * {square}",
+    )
+    # But for rounding, q, qt and rt would be 0.
+    here = "centre * (centre + tilt + try_divide(qt, t2)) - t2 - q"
+    line = "y - centre * (slope + try_divide(rt, t2))"
+    return bends.selectExpr(*_PLACE, f"{line} + try_divide(rq, qq) * ({here}) AS fitted")
 
 
 def _stretches(observed: DataFrame) -> DataFrame:
-    """The ``counts`` and ``totals`` at the nodes of each occupied stretch of ``2**level`` days."""
+    """The ``counts`` and ``totals`` at the nodes of each occupied stretch of ``2**level`` days.
+
+    The nodes span just the observed days. Where there are none the polynomial may be far larger,
+    and its rounding errors would swamp the sum.
+    """
 
     def at_nodes(amount: str) -> Column:
         sums = []
@@ -81,13 +100,16 @@ def _stretches(observed: DataFrame) -> DataFrame:
             sums.append(f"sum({amount} * {share}) / {scale}")
         return F.expr(array(sums))
 
+    placed = observed.selectExpr("*", _LEVELS)
+    placed = placed.selectExpr("*", "shiftright(bigint(day), level) AS stretch")
+    extents = placed.groupBy(*_STRETCH).agg(
+        F.expr("(double(max(day)) + min(day)) / 2 AS middle"),
+        F.expr("(double(max(day)) - min(day)) / 2 AS half"),
+    )
     return (
-        observed.selectExpr("*", _LEVELS)
-        .selectExpr("*", "shiftright(bigint(day), level) AS stretch")
-        .selectExpr("*", "(pow(2, level) - 1) / 2 AS half")
-        .selectExpr("*", "shiftleft(stretch, level) + half AS middle")
+        lookup(placed, stash(extents), _STRETCH)
         .selectExpr("*", "(day - middle) / greatest(half, 0.5D) AS t")
-        .groupBy("factor", "level", "stretch", "middle", "half")
+        .groupBy(*_STRETCH, "middle", "half")
         .agg(at_nodes("1").alias("counts"), at_nodes("value").alias("totals"))
     )
 

@@ -1,8 +1,9 @@
 """Smooth curves through calendar series.
 
 A series table has ``factor``, ``period`` and ``value``, with one row per week or year of each
-factor. Curves are computed by :mod:`tallyfit.operators.local_regression`, across the cluster. A
-confidence band needs a series in one task, and takes linear time there unless it is short.
+factor. Curves are computed by :mod:`tallyfit.operators.local_regression`, across the cluster. For
+a confidence band, Spark condenses a long series into a few sums per piece of its spline. Only a
+series of fewer than ``SPLINE_FROM`` rows ever meets in one task.
 """
 
 import math
@@ -13,6 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.literals import array
+from tallyfit.operators.frames import lead, position, with_frames
+from tallyfit.operators.joins import lookup
 from tallyfit.operators.local_regression import SPAN, local_quadratic
 from tallyfit.sources.scratch import stash
 
@@ -22,6 +26,9 @@ SPLINE_FROM = 1000
 _SPLINE_KNOTS = 10
 _SPLINE_PENALTIES = np.logspace(-10, 6, 161)
 
+# A curve, its standard errors, and how many of those make up the margin.
+_Estimate = tuple[np.ndarray, np.ndarray, float]
+
 
 def trend(series: DataFrame, points: int = 80) -> DataFrame:
     """The local quadratic regression at evenly spaced days ``x`` across each series."""
@@ -51,22 +58,61 @@ def trend_with_band(series: DataFrame, points: int = 80, level: float = 0.95) ->
     for one of ``SPLINE_FROM`` observations or more.
     """
 
-    def fit(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
-        days, values = _in_order(observed)
-        grid = _grid(key, days, points)
-        method = "loess" if len(days) < SPLINE_FROM else "spline"
-        estimate = _loess_band if method == "loess" else _spline_band
-        curve, error, quantile = estimate(days, values, grid["x"].to_numpy(), level)
+    def band(grid: pd.DataFrame, method: str, estimate: _Estimate) -> pd.DataFrame:
+        curve, error, quantile = estimate
         margin = quantile * error
         return grid.assign(
             method=method, trend=curve, std_error=error, lower=curve - margin, upper=curve + margin
         )
 
+    def by_loess(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
+        days, values = _in_order(observed)
+        grid = _grid(key, days, points)
+        return band(grid, "loess", _loess_band(days, values, grid["x"].to_numpy(), level))
+
+    def by_spline(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        grid = _grid(key, pieces["knots"][0], points)
+        return band(grid, "spline", _spline_band(pieces, grid["x"].to_numpy(), level))
+
     schema = (
         "factor string, point int, x double, method string,"
         " trend double, std_error double, lower double, upper double"
     )
-    return _observed(series).groupBy("factor").applyInPandas(fit, schema)
+    observed = stash(_observed(series)).frame
+    sizes = stash(observed.groupBy("factor").agg(F.expr("count(*) n"), F.expr("avg(value) mean")))
+    sized, is_long = lookup(observed, sizes, ["factor"]), F.col("n") >= SPLINE_FROM
+    bands = sized.where(~is_long).groupBy("factor").applyInPandas(by_loess, schema)
+    if sizes.frame.where(is_long).isEmpty():
+        return bands
+    pieces = _sums_by_piece(sized.where(is_long))
+    return bands.union(pieces.groupBy("factor").applyInPandas(by_spline, schema))
+
+
+def _sums_by_piece(observed: DataFrame) -> DataFrame:
+    """All that a cubic spline's fit needs: power sums for each piece between two of its knots.
+
+    The knots are evenly spaced quantiles of the days, and the values are taken about their mean.
+    """
+    ranked = with_frames(observed, ["factor"], ["day"], rank=position(), following=lead("day"))
+    last = _SPLINE_KNOTS - 1
+    places = f"transform(sequence(0, {last}), k -> 1 + k * (n - 1) / {last})"
+    knots = (
+        ranked.selectExpr("*", f"explode(filter({places}, place -> floor(place) = rank)) AS place")
+        .selectExpr("factor", "day + coalesce((place - rank) * (following - day), 0) AS knot")
+        .groupBy("factor")
+        .agg(F.expr("sort_array(collect_list(knot)) AS knots"))
+    )
+    return (
+        lookup(observed, stash(knots), ["factor"])
+        .selectExpr("*", "greatest(size(filter(knots, knot -> knot < day)) - 1, 0) AS piece")
+        .selectExpr("*", "(day - knots[piece]) / (knots[piece + 1] - knots[piece]) AS along")
+        .groupBy("factor", "mean", "knots", "piece")
+        .agg(
+            F.expr(array(f"sum(pow(along, {k}))" for k in range(7))).alias("powers"),
+            F.expr(array(f"sum((value - mean) * pow(along, {k}))" for k in range(4))).alias("sums"),
+            F.expr("sum(pow(value - mean, 2)) AS squares"),
+        )
+    )
 
 
 def _observed(series: DataFrame) -> DataFrame:
@@ -114,9 +160,7 @@ def _loess_weights(x: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.where(supported, weight * influence, np.nan)
 
 
-def _loess_band(
-    x: np.ndarray, y: np.ndarray, at: np.ndarray, level: float
-) -> tuple[np.ndarray, np.ndarray, float]:
+def _loess_band(x: np.ndarray, y: np.ndarray, at: np.ndarray, level: float) -> _Estimate:
     """The curve, its standard error and the t quantile (Cleveland and Devlin, 1988)."""
     weights = _loess_weights(x, at)
     to_residuals = np.eye(len(x)) - _loess_weights(x, x)
@@ -136,24 +180,28 @@ def _student_quantile(level: float, freedom: float) -> float:
     return math.sqrt(freedom) * math.tan(np.interp(level * mass[-1], mass, edges[1:]))
 
 
-def _spline_band(
-    x: np.ndarray, y: np.ndarray, at: np.ndarray, level: float
-) -> tuple[np.ndarray, np.ndarray, float]:
+def _spline_band(pieces: pd.DataFrame, at: np.ndarray, level: float) -> _Estimate:
     """The curve, its standard error and the normal quantile.
 
     The penalty maximizes the restricted likelihood (Wood, 2017, sections 5.3.1 and 6.2.6).
     """
-    x, at = (x - x[0]) / (x[-1] - x[0]), (at - x[0]) / (x[-1] - x[0])
-    knots = np.quantile(x, np.linspace(0, 1, _SPLINE_KNOTS))
-    basis, roughness = _natural_spline(knots, x)
-    gram, moments = basis.T @ basis, basis.T @ y
+    days, powers = pieces["knots"][0], np.stack(pieces["powers"])
+    knots, at = ((x - days[0]) / (days[-1] - days[0]) for x in (days, at))
+    # Within a piece each basis function is a cubic, which four of its values determine.
+    along = np.linspace(0, 1, 4)
+    probes = (knots[:-1, None] + np.outer(np.diff(knots), along))[pieces["piece"]]
+    basis, roughness = _natural_spline(knots, probes.ravel())
+    cubics = np.linalg.inv(np.vander(along, increasing=True)) @ basis.reshape(*probes.shape, -1)
+    products = powers[:, np.add.outer(range(4), range(4))]
+    gram = np.einsum("pia,pij,pjb->ab", cubics, products, cubics)
+    moments = np.einsum("pia,pi->a", cubics, np.stack(pieces["sums"]))
     # A straight line has no roughness, so two coefficients go unpenalized.
-    freedom, penalized = len(x) - 2, _SPLINE_KNOTS - 2
+    freedom, penalized = powers[:, 0].sum() - 2, _SPLINE_KNOTS - 2
 
     def solve(penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
         system = gram + penalty * roughness
         heights = np.linalg.solve(system, moments)
-        loss = np.sum((y - basis @ heights) ** 2) + penalty * heights @ roughness @ heights
+        loss = pieces["squares"].sum() - heights @ moments
         variance = max(loss / freedom, np.finfo(float).tiny)
         complexity = np.linalg.slogdet(system)[1] - penalized * math.log(penalty)
         return freedom * math.log(variance) + complexity, heights, variance * np.linalg.inv(system)
@@ -161,7 +209,7 @@ def _spline_band(
     _, heights, covariance = min(map(solve, _SPLINE_PENALTIES), key=lambda fit: fit[0])
     there, _ = _natural_spline(knots, at)
     error = np.sqrt(np.sum(there @ covariance * there, axis=1))
-    return there @ heights, error, NormalDist().inv_cdf((1 + level) / 2)
+    return pieces["mean"][0] + there @ heights, error, NormalDist().inv_cdf((1 + level) / 2)
 
 
 def _natural_spline(knots: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

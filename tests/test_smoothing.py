@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.operators.smoothing import smooth, trend, trend_with_band
 from tallyfit.plans.ratings import sql
@@ -71,11 +72,11 @@ def test_short_series_have_no_curve(spark):
 
 
 def test_rating_trends(spark, awkward_dir):
-    means = tuples(run_sql(sql.MEAN_SERIES, awkward_dir))
+    in_days = "SELECT factor, period - DATE '1970-01-01' AS day, mean_rating"
+    means = tuples(run_sql(f"{in_days} FROM ({sql.MEAN_SERIES}) WHERE day NOTNULL", awkward_dir))
     expected = []
     for factor in ("week", "year"):
-        dated = [((row[1] - EPOCH).days, row[3]) for row in means if row[0] == factor and row[1]]
-        x, y = zip(*dated, strict=True)
+        x, y = zip(*(row[1:] for row in means if row[0] == factor), strict=True)
         grid = enumerate(np.linspace(min(x), max(x), 80).tolist(), start=1)
         expected += [(factor, point, at, brute_force.loess(x, y, at)) for point, at in grid]
     assert_same_rows(smooth_trends(spark, awkward_dir), expected)
@@ -86,14 +87,13 @@ def test_rating_trends(spark, awkward_dir):
 def test_smooth_time_effects(spark, awkward_dir):
     effects = tuples(run_sql(sql.REGULARIZED_EFFECTS, awkward_dir))
     expected = []
-    for factor, as_date in (("week", date.fromisoformat), ("year", lambda y: date(int(y), 1, 1))):
-        dated = {as_date(v): b for f, v, _, b in effects if f == factor and v not in (None, "0")}
-        x, y = [(period - EPOCH).days for period in dated], list(dated.values())
-        expected += [
-            (factor, period, effect, brute_force.loess(x, y, (period - EPOCH).days))
-            for period, effect in dated.items()
-        ]
-    assert_same_rows(smooth_time_effects(spark, awkward_dir), expected)
+    for factor in ("week", "year"):
+        dates = {np.datetime64(v.zfill(4), "D"): b for f, v, _, b in effects if f == factor and v}
+        dated = {int(period.astype(int)): effect for period, effect in dates.items()}
+        x, y = list(dated), list(dated.values())
+        expected += [(factor, day, b, brute_force.loess(x, y, day)) for day, b in dated.items()]
+    smoothed = smooth_time_effects(spark, awkward_dir)
+    assert_same_rows(smoothed.withColumn("period", F.unix_date("period")), expected)
 
 
 def test_the_loess_band_follows_from_the_smoother_being_linear(spark):
@@ -119,3 +119,23 @@ def test_bands_cover_the_true_curve_about_95_times_in_100(spark, length, method)
     assert set(bands["method"]) == {method}
     covered = (bands["lower"] <= truth(bands["x"])) & (truth(bands["x"]) <= bands["upper"])
     assert 0.92 < covered.mean() < 0.985
+
+
+def test_the_spline_from_sums_equals_a_fit_to_the_observations(spark, set_limits, monkeypatch):
+    set_limits(task_rows=5000)
+    monkeypatch.setattr("tallyfit.operators.smoothing._SPLINE_PENALTIES", [1e-16])
+    rng = np.random.default_rng(3)
+    days = np.sort(rng.choice(9000, 1200, replace=False))
+    values = 3 + np.sin(days / 900) + rng.normal(0, 0.3, 1200)
+    band = trend_with_band(series(spark, a=(days, values))).toPandas()
+
+    def natural_basis(x):
+        knots = np.quantile(days, np.linspace(0, 1, 10))
+        cubes = np.maximum(x[:, None] - knots[:-1], 0) ** 3 / (knots[-1] - knots[:-1])
+        return np.column_stack([x**0, x / 1e4, (cubes[:, :-1] - cubes[:, -1:]) / 1e8])
+
+    weights = natural_basis(band["x"].to_numpy()) @ np.linalg.pinv(natural_basis(days))
+    [squares] = np.linalg.lstsq(natural_basis(days), values)[1]
+    assert band["trend"].tolist() == pytest.approx(weights @ values)
+    errors = np.sqrt(squares / (len(days) - 2) * (weights**2).sum(axis=1))
+    assert band["std_error"].tolist() == pytest.approx(errors)
