@@ -114,10 +114,16 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into eight shards of equal count and equal mixture of sources."""
     text = F.coalesce("text", F.lit(""))
-    return assign_shards(read_corpus(spark, data_dir), 8).select(
+    digests = read_corpus(spark, data_dir).select(
         "doc_id",
+        "source",
         (F.octet_length(text).cast("bigint") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
+    )
+    return assign_shards(digests, 8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
