@@ -81,10 +81,15 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL."""
+def url_filter(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL.
+
+    A page that no rule fits is blocked if the text files at ``blocklist``, which have one URL to a
+    line, list it in any spelling.
+    """
     rules = literal_table(spark, URL_RULES, "rule string, verdict string")
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rules)
+    listed = spark.read.text(blocklist) if blocklist else literal_table(spark, [], "url string")
+    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rules, listed.toDF("url"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

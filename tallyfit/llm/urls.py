@@ -35,7 +35,8 @@ def judge_urls(
     the sense of :func:`canonical_url`. ``filter_bytes`` bounds the filter; it changes no result.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Rules and listed
-    URLs without a host are ignored. Every row is judged by its URL alone, however often that occurs.
+    URLs without a host are ignored. Every row is judged by its whole URL alone, however long that
+    is and however often it occurs. An empty table of pages gives an empty result.
     """
     entries = _entries(rules, blocked)
     bloom = BlockedBloomFilter.build(entries.frame, F.col("entry"), entries.rows, filter_bytes)
@@ -67,7 +68,7 @@ def judge_urls(
         rule=F.col("winner.rule"),
         verdict=F.coalesce("winner.verdict", F.lit("allow")),
     )
-    return lookup(parsed, winners, ["url"]).select(*added)
+    return _with_winners(parsed, winners, filter_bytes).select(*added)
 
 
 def url_host(url: Column) -> Column:
@@ -93,6 +94,16 @@ def canonical_url(url: Column) -> Column:
     return F.concat_ws("?", F.concat(host, F.rtrim(url_path(url), F.lit("/"))), query)
 
 
+def _with_winners(pages: DataFrame, winners: Measured, filter_bytes: int) -> DataFrame:
+    """Look each URL up. If that takes a shuffle, pages that surely have no winner go around it."""
+    if winners.fits_broadcast:
+        return lookup(pages, winners, ["url"])
+    url = F.col("url")
+    bloom = BlockedBloomFilter.build(winners.frame, url, winners.rows, filter_bytes)
+    suspects = lookup(pages.where(bloom.might_contain(url)), winners, ["url"])
+    return suspects.unionByName(pages.where(~bloom.might_contain(url)), allowMissingColumns=True)
+
+
 def _lowered(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.bloom import BlockedBloomFilter
 from tallyfit.llm.queries import URL_RULES, url_filter
 from tallyfit.llm.urls import canonical_url, judge_urls
+from tallyfit.operators.joins import lookup
 from tallyfit.sources.tables import literal_table
 from tests.compare import assert_same_rows
 from tests.llm.samples import lowered, with_clashes
@@ -82,6 +83,26 @@ def test_listed_pages_are_blocked_in_any_spelling_unless_a_rule_fits(spark):
     assert pages.select(canonical_url(F.col("url"))).first()[0] == "example.org/a?x=1&y=2"
 
 
+def test_of_a_million_listed_urls_only_possible_hits_are_joined(
+    spark, set_limits, monkeypatch, tmp_path
+):
+    set_limits(broadcast_bytes=0)
+    listed = spark.range(10**6).selectExpr("concat('https://www.a.example/', 20 * id, '/')")
+    listed.write.text(str(tmp_path / "list"))
+    pages = spark.range(4000).selectExpr("id AS page_id", "concat('http://A.example/', id) AS url")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    joined = []
+
+    def counted(rows, *arguments):
+        joined.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr("tallyfit.llm.urls.lookup", counted)
+    judged = url_filter(spark, str(tmp_path), str(tmp_path / "list")).select("page_id", "verdict")
+    assert_same_rows(judged, [(n, "allow" if n % 20 else "block") for n in range(4000)])
+    assert len(joined) == 2 and all(200 <= count < 240 for count in joined)
+
+
 def test_the_filter_misses_nothing_and_admits_little(spark):
     bloom = BlockedBloomFilter.build(spark.range(5000), F.col("id"), 5000, 2**20)
     passed = spark.range(105_000).where(bloom.might_contain(F.col("id")))
