@@ -84,3 +84,9 @@ def test_query_matches_its_statement(outcomes, name, folder):
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, set_limits, name):
     set_limits(broadcast_bytes=0, task_rows=2000)
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["feed_catalog_as_of", "catalog_edit_impact", "rating_sittings"])
+def test_when_the_hot_movie_and_the_shared_account_are_split(spark, medium_dir, set_limits, name):
+    set_limits(broadcast_bytes=0, task_rows=2000)
+    check(spark, name, medium_dir)
