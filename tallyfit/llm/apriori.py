@@ -9,7 +9,6 @@ Each length takes one scan, which skips the phrases that the shorter ones have r
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,15 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyfit.functions.draws import mix
 from tallyfit.llm.arrays import as_binary, owners, runs, tally
 from tallyfit.llm.corpus import text_bytes
 from tallyfit.llm.parcels import pack, unpack
+from tallyfit.llm.screen import Screen
 from tallyfit.llm.texts import LOWERED, Words, bundles, encoded, slices, utf8
-from tallyfit.sources.scratch import Measured, stash
+from tallyfit.sources.scratch import stash
 
 # No phrase reaches across this punctuation, or across a line break.
 _PUNCTUATION = b".,;:!?"
@@ -37,9 +36,6 @@ _BUNDLE_BYTES = 2**22
 # Buckets are added up in parts. There is one part, of 2^26 buckets, for this much text.
 _PART_BYTES = 2**23
 _PART_BITS = 26
-# A screen has at most this many words of 64 bits, 16 MB, and sets this many bits for a bucket.
-_SCREEN_WORDS = 2**21
-_SCREEN_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -74,35 +70,6 @@ class Clauses:
         return data, offsets
 
 
-@dataclass(frozen=True)
-class Screen:
-    """A Bloom filter of bounded size. Once it is overfull it prunes less, but never wrongly."""
-
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, marks: Measured) -> "Screen":
-        """Fold a table of :meth:`marks` into a screen."""
-        size = min(2 ** (marks.rows // 2).bit_length(), _SCREEN_WORDS)
-        words = marks.frame.groupBy(F.expr(f"address & {size - 1} AS word"))
-        filled = words.agg(F.bit_or("mask").alias("bits")).toArrow()
-        bits = np.zeros(size, np.int64)
-        bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(bits)
-
-    @staticmethod
-    def marks(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``address`` of each bucket's word, and the ``mask`` of its bits there."""
-        hashes = mix(buckets).view(np.int64)
-        bits = (1 << ((hashes >> (58 - 6 * probe)) & 63) for probe in range(_SCREEN_PROBES))
-        return hashes, reduce(np.bitwise_or, bits)
-
-    def passes(self, buckets: np.ndarray) -> np.ndarray:
-        """Whether each bucket may have been marked."""
-        addresses, masks = self.marks(buckets)
-        return self.bits[addresses & (len(self.bits) - 1)] & masks == masks
-
-
 @dataclass(frozen=True)
 class Sieve:
     """For each length, a broadcast :class:`Screen` of the buckets with ``min_count`` hits.

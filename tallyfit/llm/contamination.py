@@ -12,26 +12,32 @@ that bound calls for.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import offsets_of, owners, ranges, runs
-from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, text_bytes, with_verdicts
+from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, with_verdicts
+from tallyfit.llm.screen import Screen
 from tallyfit.llm.texts import BARE, Words, encoded, gram_hashes, gram_starts, permutations, slices
-from tallyfit.sources.scratch import stash
+from tallyfit.operators.joins import inner_join
+from tallyfit.sources.scratch import Measured, stash, stash_result
 
 _LEAKS = "doc_id bigint, tag bigint, item_id bigint, containment double"
+_FILED = "item bigint, width bigint, number bigint, block bigint, address bigint, mask bigint"
 _SCREEN_SLOTS_PER_ITEM = 8
 # A task keeps the shingles of this many items at hand.
 _CACHED_ITEMS = 4096
+# A joined document is verified against this many of its candidates at a time.
+_ITEMS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -39,8 +45,8 @@ class ContainmentSearch:
     """What counts as a leak: a document that has ``threshold`` of an item's distinct shingles.
 
     Words are split at ASCII white space and punctuation, with A-Z lowered. A leak is overlooked
-    with a probability below ``miss_rate``. Tasks hold an index of about ``index_bytes`` of item
-    text at a time; a larger benchmark is searched in several passes.
+    with a probability below ``miss_rate``. A benchmark of up to ``index_bytes`` is sent to every
+    task as an index. A larger one stays a table, and meets the documents in a join on the minima.
 
     An item of fewer words than a shingle is one shingle of its own width. A document or item that
     is null or has no word matches nothing. Every row is judged by its own whole text, whatever its
@@ -95,14 +101,59 @@ class ContainmentSearch:
         return zip(*(words[step:] for step in range(self.shingle_words)), strict=False)
 
     def _search(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        items = stash(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()).frame
-        passes = max(1, math.ceil(text_bytes(items) / self.index_bytes))
-        turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-        texts, found = keyed(documents).drop("row"), []
-        for number in range(passes):
-            indexes = list(self._indexes(items.where(turn == number).toArrow()))
-            found.append(stash(texts.mapInArrow(partial(_search_all, indexes), _LEAKS)).frame)
-        return reduce(DataFrame.union, found)
+        items = stash(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct())
+        texts = keyed(documents).drop("row")
+        if items.size > self.index_bytes:
+            return stash_result(self._search_by_join, texts, items).frame
+        indexes = list(self._indexes(items.frame.toArrow()))
+        return stash(texts.mapInArrow(partial(_search_all, indexes), _LEAKS)).frame
+
+    def _search_by_join(self, texts: DataFrame, items: Measured) -> DataFrame:
+        """Hash the texts once, and fetch the items of the minima that a screen lets through.
+
+        Texts and items are joined by their hashes, whose collisions can only add candidates.
+        """
+
+        def file(part: pa.Table) -> pa.Table:
+            return pa.concat_tables(t for index in self._indexes(part) for t in index.filed())
+
+        worded = items.frame.where(F.col("text").rlike(r"[^\s\p{Punct}]"))
+        part = F.pmod(F.xxhash64("text"), F.lit(math.ceil(items.size / self.index_bytes)))
+        parts = worded.select(part.alias("part"), F.xxhash64("text").alias("item_id"), "text")
+        filed = stash(parts.groupBy("part").applyInArrow(file, _FILED))
+        screen, probes = texts.sparkSession.sparkContext.broadcast(Screen.of(filed)), {}
+        for shape in sorted(filed.frame.select("width", "number", "block").distinct().collect()):
+            by_number = probes.setdefault(replace(self, shingle_words=shape.width), {})
+            by_number.setdefault(shape.number, {})[shape.block] = _Probe(screen, tuple(shape))
+        asked = texts.mapInArrow(partial(_probe_all, probes), "tag bigint, address bigint")
+        pairs = inner_join(stash(asked).frame, filed, ["address"]).select("tag", "item").distinct()
+
+        turn = F.row_number().over(Window.partitionBy("tag").orderBy("item"))
+        pairs = stash(pairs.withColumn("turn", F.floor(turn / _ITEMS_PER_ROW))).frame
+        entries = stash(worded.selectExpr("xxhash64(text) AS item", "struct(*) AS entry"))
+        lists = inner_join(pairs, entries, ["item"]).groupBy("tag", "turn")
+        lists = stash(lists.agg(F.collect_list("entry").alias("items")))
+        return inner_join(texts, lists, ["tag"]).mapInArrow(self._verify_lists, _LEAKS)
+
+    def _verify_lists(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def share(item: str, shingles_of_text: Callable[[int], set]) -> float:
+            width = min(len(item.encode().translate(BARE).split()), self.shingle_words)
+            wanted = shingles(item, width)
+            return len(wanted & shingles_of_text(width)) / len(wanted)
+
+        def shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
+            return set(replace(self, shingle_words=width).shingles(text.encode()))
+
+        for batch in slices(batches):
+            shares = []
+            for row in batch.select(["text", "items"]).to_pylist():
+                of_text = lru_cache(partial(shingles, row["text"] or ""))
+                shares += [share(item["text"], of_text) for item in row["items"]]
+            rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths())
+            pairs = batch.select(ROW_KEY).take(rows)
+            pairs = pairs.append_column("item_id", batch["items"].flatten().field("item_id"))
+            pairs = pairs.append_column("containment", pa.array(shares))
+            yield pairs.filter(np.array(shares) >= self.threshold)
 
     def _indexes(self, items: pa.Table) -> Iterator["_Index"]:
         """One index for each width of shingle."""
@@ -117,18 +168,32 @@ class _Minima:
 
     def __init__(self, minima: np.ndarray, items: np.ndarray):
         order = np.argsort(minima)
-        self._minima, self._items = minima[order], items[order].astype(np.int32)
+        self.minima, self.items = minima[order], items[order].astype(np.int32)
         self._screen = np.zeros(2 ** (_SCREEN_SLOTS_PER_ITEM * len(items)).bit_length(), bool)
         self._screen[minima & (len(self._screen) - 1)] = True
 
     def matches(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a position in ``minima`` and an item with that minimum."""
         blocks = np.flatnonzero(self._screen.take(minima & (len(self._screen) - 1)))
-        firsts = np.searchsorted(self._minima, minima[blocks])
-        found = self._minima.take(firsts, mode="clip") == minima[blocks]
+        firsts = np.searchsorted(self.minima, minima[blocks])
+        found = self.minima.take(firsts, mode="clip") == minima[blocks]
         blocks, firsts = blocks[found], firsts[found]
-        counts = np.searchsorted(self._minima, minima[blocks], side="right") - firsts
-        return np.repeat(blocks, counts), self._items[ranges(firsts, counts)]
+        counts = np.searchsorted(self.minima, minima[blocks], side="right") - firsts
+        return np.repeat(blocks, counts), self.items[ranges(firsts, counts)]
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """Stands in for the :class:`_Minima` of a width, permutation and block that are in a table."""
+
+    screen: Broadcast
+    shape: tuple[int, int, int]
+
+    def matches(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``minima`` that some item may have, and their addresses in the table."""
+        keys = _keys(self.shape, minima)
+        blocks = np.flatnonzero(self.screen.value.passes(keys))
+        return blocks, Screen.marks(keys[blocks])[0]
 
 
 class _Index:
@@ -144,11 +209,9 @@ class _Index:
         blocks = 2 ** np.ceil(np.log2(signed)).astype(np.int64)
         misses = 1 - np.maximum(signed - spare, 1) / (signed + blocks - 1)
         needed = math.log(settings.miss_rate) / np.log(np.maximum(misses, settings.miss_rate))
-        self._multipliers = permutations(math.ceil(needed.max()), settings.seed)
-        self._largest = int(blocks.max())
 
         self._tables = []
-        for number, multiplier in enumerate(self._multipliers):
+        for number, multiplier in enumerate(permutations(math.ceil(needed.max()), settings.seed)):
             permuted = hashes.astype(np.uint32) * multiplier
             minima = np.minimum.reduceat(permuted, offsets_of(signed)[:-1])
             self._tables.append(
@@ -186,23 +249,48 @@ class _Index:
                     yield row, item, share
 
     def candidates(self, texts: pa.Array) -> set[tuple[int, int]]:
-        """Pairs of row and item. A block may span rows; it counts for the one with its minimum."""
-        hashes, offsets = self._settings.shingle_hashes(texts)
-        hashes = hashes.astype(np.uint32)
-        permuted = np.full(len(hashes) + -len(hashes) % self._largest, 2**32 - 1, np.uint32)
-        pairs = set()
-        for multiplier, partitions in zip(self._multipliers, self._tables, strict=True):
-            np.multiply(hashes, multiplier, out=permuted[: len(hashes)])
-            minima, width = permuted, 1
+        """The pairs of a row and an item that share a minimum."""
+        return _matches(self._settings, self._tables, texts)
+
+    def filed(self) -> Iterator[pa.Table]:
+        """Every minimum of every item, as rows that a join can find."""
+        for number, partitions in enumerate(self._tables):
             for block, table in partitions.items():
-                while width < block:
-                    minima, width = np.minimum(minima[0::2], minima[1::2]), 2 * width
-                hits, items = table.matches(minima)
-                hit, place = np.nonzero(permuted.reshape(-1, block)[hits] == minima[hits, None])
-                positions = np.minimum(hits[hit] * block + place, len(hashes) - 1)
-                rows = owners(offsets, positions)
-                pairs.update(zip(rows.tolist(), items[hit].tolist(), strict=True))
-        return pairs
+                shape = {"width": self._settings.shingle_words, "number": number, "block": block}
+                address, mask = Screen.marks(_keys(tuple(shape.values()), table.minima))
+                same = {name: np.full(len(mask), value) for name, value in shape.items()}
+                item = self._ids.take(table.items)
+                yield pa.table({"item": item, **same, "address": address, "mask": mask})
+
+
+def _keys(shape: tuple[int, int, int], minima: np.ndarray) -> np.ndarray:
+    width, number, block = shape
+    return minima.astype(np.int64) ^ (width << 56 | number << 38 | block.bit_length() << 32)
+
+
+def _matches(
+    settings: ContainmentSearch, tables: Sequence[Mapping[int, _Minima | _Probe]], texts: pa.Array
+) -> set[tuple[int, int]]:
+    """Each row with what the tables, by permutation and block size, have under its minima.
+
+    A block may span rows; it counts for the one with its minimum.
+    """
+    hashes, offsets = settings.shingle_hashes(texts)
+    hashes = hashes.astype(np.uint32)
+    permuted = np.full(len(hashes) + -len(hashes) % max(tables[0]), 2**32 - 1, np.uint32)
+    pairs = set()
+    for multiplier, by_block in zip(permutations(len(tables), settings.seed), tables, strict=True):
+        np.multiply(hashes, multiplier, out=permuted[: len(hashes)])
+        minima, width = permuted, 1
+        for block, table in by_block.items():
+            while width < block:
+                minima, width = np.minimum(minima[0::2], minima[1::2]), 2 * width
+            hits, items = table.matches(minima)
+            hit, place = np.nonzero(permuted.reshape(-1, block)[hits] == minima[hits, None])
+            positions = np.minimum(hits[hit] * block + place, len(hashes) - 1)
+            rows = owners(offsets, positions)
+            pairs.update(zip(rows.tolist(), items[hit].tolist(), strict=True))
+    return pairs
 
 
 def _rarest(
@@ -232,3 +320,14 @@ def _search_all(
     for batch in slices(batches):
         for index, shingles_of in zip(indexes, cached, strict=True):
             yield from index.search(batch, shingles_of)
+
+
+def _probe_all(
+    probes: Mapping[ContainmentSearch, Mapping[int, Mapping[int, _Probe]]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        for settings, by_number in probes.items():
+            pairs = _matches(settings, list(by_number.values()), batch["text"])
+            rows, addresses = np.array(list(pairs), np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"tag": batch["tag"].take(rows), "address": addresses})

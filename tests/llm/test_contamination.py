@@ -54,15 +54,17 @@ def test_a_common_stem_does_not_make_every_item_a_candidate():
     assert index.candidates(pa.array(barely)) >= {(n, n) for n in range(8000)}
 
 
-def test_each_row_is_judged_by_its_own_text(spark):
+@pytest.mark.parametrize("index_bytes", [2**24, 1], ids=["broadcast", "joined"])
+def test_each_row_is_judged_by_its_own_text(spark, index_bytes):
+    search = ContainmentSearch(index_bytes=index_bytes)
     item = "what is the sum of two and two"
     leak = f"Quiz: {item.upper()}?"
     table = documents(spark, [(1, leak), (1, leak), (1, "clean"), (None, leak), (None, None)])
-    benchmark = literal_table(spark, [(5, item), (5, item), (None, item)], ITEMS)
-    marked = ContainmentSearch().mark(table, benchmark)
+    benchmark = literal_table(spark, [(5, item), (5, item), (None, item), (6, "?\v")], ITEMS)
+    marked = search.mark(table, benchmark)
     expected = [(leak, True, 2, 1.0)] * 3 + [("clean", False, 0, 0.0), (None, False, 0, 0.0)]
     assert_same_rows(marked.select("text", "contaminated", "n_items", "containment"), expected)
-    kept = ContainmentSearch().keep_clean(table, benchmark)
+    kept = search.keep_clean(table, benchmark)
     assert_same_rows(kept, table.where(~table.text.eqNullSafe(leak)))
 
 
