@@ -1,17 +1,20 @@
 """Find groups of near-duplicate documents by banding min-max hash signatures.
 
-1. Of the documents whose shingles hash alike, one stands for all.
+1. Documents whose shingles hash alike collapse into one, once their full sets have proved equal.
 2. Those that share a band, and enough of their signatures, are joined into candidate clusters.
-3. Within each cluster, every link is confirmed on the full sets, those between documents that
-   hashed alike included. Only these links form components.
+3. Within each cluster, links are confirmed on the full sets. Only these links form components.
 
 Only the texts of candidates are ever shuffled, once each unless their cluster is very large. A
 bucket or cluster that is crowded with unlinked documents, as by a common template, is divided
 further by their rarest shingles.
 """
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ from tallyfit.llm.corpus import ROW_KEY, join_side, keyed, with_verdicts
 from tallyfit.llm.linking import link_groups
 from tallyfit.llm.minmax import SIGNATURES, MinMaxHasher
 from tallyfit.llm.namesakes import distinct_rows
+from tallyfit.llm.texts import slices
 from tallyfit.operators.joins import lookup
-from tallyfit.sources.scratch import Measured, scratch_scope, stash
+from tallyfit.sources.scratch import Measured, scratch_scope, stash, stash_result
 
 CHUNK_ROWS = 256
 _CHUNK_BYTES = 2**21
@@ -38,8 +42,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and no links. A row with a null id has no links either;
     it is kept, with a null component. Repeated rows get the same verdict, and different texts
-    under one id pool their links. Texts of any length are compared whole, and an empty table gives
-    an empty result.
+    under one id pool their links, unless a smaller id has the very same shingles. Texts of any
+    length are compared whole, and an empty table gives an empty result.
     """
     return _groups(documents, hasher, chunk_rows).drop("tag")
 
@@ -55,11 +59,18 @@ def drop_near_duplicates(
 def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> DataFrame:
     texts = keyed(documents).drop("row")
     signed = stash(texts.mapInArrow(hasher.sign, SIGNATURES)).frame
+    linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
+    texts = distinct_rows(texts)
+    copies = stash_result(_equal_sets, signed.where(linkable), texts, hasher)
+    collapsed = lookup(signed, copies, ROW_KEY).withColumn(
+        "first_id", F.coalesce("first_id", "doc_id")
+    )
     with scratch_scope() as scope:
-        linkable = distinct_rows(signed.where("doc_id IS NOT NULL AND n_shingles > 0"))
-        components = scope.keep(_components(linkable, distinct_rows(texts), hasher, chunk_rows))
-    component = F.coalesce("component_id", "doc_id")
-    return lookup(signed, components, ["doc_id"]).select(
+        distinct = distinct_rows(collapsed.where(linkable & F.expr("doc_id = first_id")))
+        components = scope.keep(_components(distinct, texts, hasher, chunk_rows))
+    roots = components.narrowed_to(components.frame.withColumnRenamed("doc_id", "first_id"))
+    component = F.coalesce("component_id", "first_id")
+    return lookup(collapsed, roots, ["first_id"]).select(
         *ROW_KEY,
         "n_shingles",
         component.alias("component_id"),
@@ -67,36 +78,59 @@ def _groups(documents: DataFrame, hasher: MinMaxHasher, chunk_rows: int) -> Data
     )
 
 
+def _equal_sets(signed: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """The rows that have the very shingles of the ``first_id`` with their digest.
+
+    A row that merely shares the digest is left out, and so is searched like any other.
+    """
+    equal_sets = replace(hasher, threshold=1).compare_texts
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            test = equal_sets(pa.concat_arrays([batch["text"], batch["first_text"]]))
+            equal = test(*np.arange(2 * len(batch)).reshape(2, -1))
+            yield batch.select([*ROW_KEY, "first_id"]).filter(equal | np.array(batch["identical"]))
+
+    firsts = stash(
+        signed.groupBy("set_digest")
+        .agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.max("doc_id").alias("last_id"))
+        .where("first.doc_id < last_id")
+        .select("set_digest", "first.*")
+    )
+    first_ids = firsts.narrowed_to(firsts.frame.selectExpr("set_digest", "doc_id AS first_id"))
+    later = lookup(signed, first_ids, ["set_digest"]).where("doc_id > first_id")
+    later = stash(later.select(*ROW_KEY, "set_digest").distinct())
+    originals = texts.join(join_side(firsts), list(ROW_KEY))
+    originals = stash(originals.selectExpr("set_digest", "doc_id first_id", "text first_text"))
+    suspects = texts.join(join_side(later), list(ROW_KEY))
+    # Identical texts have equal sets, and need not travel to Python.
+    identical = F.expr("text = first_text")
+    differing = (F.when(~identical, F.col(name)).alias(name) for name in ("text", "first_text"))
+    pairs = lookup(suspects, originals, ["set_digest"], like=later.frame).select(
+        *ROW_KEY, "first_id", identical.alias("identical"), *differing
+    )
+    return pairs.mapInArrow(confirm, "doc_id bigint, tag bigint, first_id bigint")
+
+
 def _components(
-    signed: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
+    distinct: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
 ) -> Measured:
     """Cluster the signed sets by their bands, and link each cluster by its texts."""
     row_load, regroup = F.lit(1 / chunk_rows), partial(_by_rare_shingles, texts, hasher)
-    alike = stash(
-        signed.groupBy("set_digest")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    signed = lookup(signed, alike, ["set_digest"])
-    signed = signed.withColumn("proxy", F.coalesce("first_id", "doc_id"))
-    proxies = signed.where("doc_id = proxy")
     apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
     buckets = F.explode("buckets").alias("group")
     clusters = link_groups(
-        proxies.select(buckets, *ROW_KEY, row_load.alias("load"), *apart),
-        proxies.selectExpr(*ROW_KEY, "sketch AS payload"),
+        distinct.select(buckets, *ROW_KEY, row_load.alias("load"), *apart),
+        distinct.selectExpr(*ROW_KEY, "sketch AS payload"),
         hasher.compare_sketches,
         regroup,
     ).frame
-    clustered = clusters.selectExpr(
-        "component_id AS group", "explode(array(doc_id, component_id)) AS proxy"
-    )
     text_load = F.least(F.greatest(F.col("n_bytes") / _CHUNK_BYTES, row_load), F.lit(1))
     candidates = stash(
-        lookup(signed, stash(clustered.distinct()), ["proxy"])
-        .select(F.coalesce("group", "first_id").alias("group"), *ROW_KEY, text_load.alias("load"))
-        .where("group IS NOT NULL")
+        clusters.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) doc_id")
+        .distinct()
+        .join(distinct, "doc_id")
+        .select("group", *ROW_KEY, text_load.alias("load"))
     )
     wanted = texts.join(join_side(candidates), list(ROW_KEY), "semi")
     payloads = stash(wanted.withColumnRenamed("text", "payload"))

@@ -72,6 +72,7 @@ def test_equal_hashes_link_nothing_by_themselves(spark):
             return [np.unique(hashes % 16 + 1) for hashes in MinMaxHasher._hashed_sets(self, texts)]
 
     colliding = [*enumerate(COLLIDING_WORDS, start=1000), (1002, " a b c ".join(COLLIDING_WORDS))]
+    colliding.append((1003, f" {COLLIDING_WORDS[0].upper()}\n"))
     groups = near_duplicate_groups(documents(spark, colliding), MinMaxHasher(1))
     assert_same_rows(groups, brute_force(colliding, 1))
     rows = borderline_rows()
