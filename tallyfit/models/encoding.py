@@ -4,6 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +94,28 @@ class Encoding(TableModel):
         return cls([row.feature for row in rows], levels)
 
 
+class IndicatorEncoder(Estimator, HasInputCols, DefaultParamsWritable, DefaultParamsReadable):
+    """Learns the :class:`Encoding` of numeric ``inputCols`` from the rows where all are finite."""
+
+    categoricalCols = Param(
+        Params._dummy(), "categoricalCols", "the inputs that are codes", TypeConverters.toListString
+    )
+    maxLevels = Param(
+        Params._dummy(), "maxLevels", "more codes in all raise an error", TypeConverters.toInt
+    )
+
+    def __init__(self, **params):
+        super().__init__()
+        self._setDefault(categoricalCols=[], maxLevels=2000)
+        self._set(**params)
+
+    def _fit(self, dataset: DataFrame) -> Encoding:
+        predictors = self.getInputCols()
+        settings = map(self.getOrDefault, (self.categoricalCols, self.maxLevels))
+        numbers = dataset.select(*(F.col(quoted(name)).cast("double") for name in predictors))
+        return learn_encoding(numbers.where(finite_sql(*predictors)), predictors, *settings)
+
+
 def learn_encoding(
     rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str], most_levels: int = 2000
 ) -> Encoding:
