@@ -6,7 +6,7 @@
 
 Only the texts of candidates are ever shuffled, once each unless their cluster is very large. A
 bucket or cluster that is crowded with unlinked documents, as by a common template, is divided
-further by their rarest shingles.
+further by their rarest shingles, or combinations of them.
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.corpus import ROW_KEY, join_side, keyed, with_verdicts
 from tallyfit.llm.linking import link_groups
 from tallyfit.llm.minmax import SIGNATURES, MinMaxHasher
 from tallyfit.llm.namesakes import distinct_rows
+from tallyfit.llm.rare_shingles import by_rare_shingles
 from tallyfit.llm.texts import slices
 from tallyfit.operators.joins import lookup
 from tallyfit.sources.scratch import Measured, scratch_scope, stash, stash_result
@@ -116,7 +117,7 @@ def _components(
     distinct: DataFrame, texts: DataFrame, hasher: MinMaxHasher, chunk_rows: int
 ) -> Measured:
     """Cluster the signed sets by their bands, and link each cluster by its texts."""
-    row_load, regroup = F.lit(1 / chunk_rows), partial(_by_rare_shingles, texts, hasher)
+    row_load, regroup = F.lit(1 / chunk_rows), partial(by_rare_shingles, texts, hasher)
     apart = [F.expr("doc_id AS component_id"), F.expr("0D AS promise")]
     buckets = F.explode("buckets").alias("group")
     clusters = link_groups(
@@ -136,35 +137,3 @@ def _components(
     payloads = stash(wanted.withColumnRenamed("text", "payload"))
     members = candidates.frame.select("*", *apart)
     return link_groups(members, payloads.frame, hasher.compare_texts, regroup)
-
-
-def _by_rare_shingles(texts: DataFrame, hasher: MinMaxHasher, members: DataFrame) -> DataFrame:
-    """Group documents by each shingle that could be the rarest they share with a linked one.
-
-    Two documents share no more than the shingles from that one on, in order of frequency. So a
-    document joins a shingle's group only if enough remain to reach the threshold with the group's
-    smallest member (Xiao et al., 2008). Shingles within a single component do not count.
-    """
-    known = stash(members.select(*ROW_KEY, "component_id", "load").distinct())
-    schema = "doc_id bigint, tag bigint, component_id bigint, load double"
-    shingles = texts.join(join_side(known), list(ROW_KEY)).mapInArrow(
-        hasher.list_shingles, f"{schema}, n_shingles bigint, shingle bigint"
-    )
-    shared = stash(
-        shingles.groupBy("shingle")
-        .agg(F.expr("IF(min(component_id) < max(component_id), count(*), NULL) AS holders"))
-        .dropna()
-    )
-    threshold, size = hasher.threshold - 1e-6, F.col("n_shingles")
-    commonest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("holders"), "shingle")
-    prefixes = stash(
-        lookup(shingles, shared, ["shingle"])
-        .where("holders IS NOT NULL")
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(F.col("remaining") >= threshold * size)
-        .withColumn("promise", F.col("remaining") * (1 + 1 / threshold) - size)
-    ).frame
-    smallest = stash(prefixes.groupBy("shingle").agg(F.min(size).alias("smallest")))
-    # The promise is the size of the largest set that a document could still be linked with.
-    hopeful = lookup(prefixes, smallest, ["shingle"]).where("promise >= smallest")
-    return hopeful.selectExpr("shingle AS group", *ROW_KEY, "component_id", "load", "promise")

@@ -52,6 +52,15 @@ def edited(words, seed, edits):
     return changed
 
 
+def form_pages(count, fields=20, values=4):
+    """Made-up pages with one wording, in which every tenth word has a few possible values."""
+    rng, wording = random.Random(count), prose("form", 10 * fields)
+    return [
+        " ".join(f"{w}{rng.randrange(values)}" if n % 10 == 5 else w for n, w in enumerate(wording))
+        for _ in range(count)
+    ]
+
+
 def documents(spark, rows, partitions=3):
     """Pairs of id and text as a table, with many extra columns of clashing names."""
     table = literal_table(spark, rows, "doc_id bigint, text string")
