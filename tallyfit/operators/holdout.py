@@ -18,6 +18,7 @@ from tallyfit.operators.joins import lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
 from tallyfit.operators.quantiles import order_statistics, quantiles
 from tallyfit.sources.scratch import Measured, stash
+from tallyfit.sources.tables import spread
 
 _QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # As many hexadecimal digits as a double holds exactly.
@@ -51,16 +52,18 @@ def with_three_way_split(
 
     A first draw gives "validation"; its rows with unseen levels go back. A second draw from all
     other rows, with the next seed, gives "test"; its rows with unseen levels are "dropped". The
-    rest is "train". A draw is a few cutoffs and its lost levels, so the result is a single scan.
+    rest is "train". The rows are stored once with the outcome of the first draw, so that the passes
+    of the second need not repeat it.
     """
-    drawn = with_holdout(with_quartile_strata(rows, outcome), "stratum", key, share, seed)
-    lost = _lost_levels(drawn, known)
+    strata = with_quartile_strata(rows, outcome)
+    held_out = _is_held_out(strata, "stratum", key, share, seed)
+    drawn = stash(spread(strata).select(*rows.columns, held_out.alias("holdout")))
+    lost = _lost_levels(drawn.frame, known)
     in_pool = F.expr("unseen OR NOT holdout AS _pool")
-    first = _with_lost(drawn, lost, known).select(*rows.columns, in_pool)
+    first = _with_lost(drawn.frame, lost, known).select(*rows.columns, in_pool)
     if not lost.fits_broadcast:
         first = stash(first).frame
-    # Filters cannot be pushed below a generator, where each would hash the key anew.
-    first = first.withColumn("_pool", F.expr("explode(array(_pool))"))
+        drawn.release()
     second = first.withColumn("stratum", _stratum(first.where("_pool"), outcome))
     held_out = _is_held_out(second.where("_pool"), "stratum", key, share, seed + 1)
     second = second.withColumn("holdout", F.col("_pool") & held_out)
