@@ -10,8 +10,11 @@ import math
 from collections import Counter, deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
+
 # The character classes; any other byte belongs to one more.
 _CLASSES = (digits, "abcdef", ascii_lowercase[6:], ascii_uppercase, "+/=", "_-", ".")
 _CLASS_OF = bytes(
@@ -24,6 +27,10 @@ _FORMLESS = -math.log(sum(map(len, _CLASSES)) + 1)
 # Imagined observations of each class and of each character, which keep unseen ones possible.
 _CLASS_PRIOR = 0.01
 _CHARACTER_PRIOR = 0.5
+# The state of a token that has left all paths.
+_OFF = -1
+# Fewer tokens than this are walked faster one by one than in step.
+_FEW_TOKENS = 32
 
 
 @dataclass(eq=False)
@@ -67,13 +74,38 @@ class Automaton:
 
     def log_likelihood(self, token: bytes) -> float:
         """The natural logarithm of a token's probability; it is formless once off all paths."""
-        state, total = 0, 0.0
-        for position, byte in enumerate(token):
+        return self._walk(token, 0, 0.0)
+
+    def log_likelihoods(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The same for many tokens that lie end to end, all of which take each step together."""
+        moves, emissions, endings = self._tables
+        totals, rows = np.zeros(len(offsets) - 1), np.arange(len(offsets) - 1)
+        positions, states = offsets[:-1], np.zeros_like(rows)
+        while len(rows) >= _FEW_TOKENS:
+            left, off = offsets[rows + 1] - positions, states == _OFF
+            done = off | (left == 0)
+            last = np.where(off, formless_log_likelihood(left), endings[states])
+            totals[rows[done]] += last[done]
+            rows, positions, states = rows[~done], positions[~done], states[~done]
+            totals[rows] += emissions[states, data[positions]]
+            positions, states = positions + 1, moves[states, data[positions]]
+        for row, position, state in zip(rows, positions, states.tolist(), strict=True):
+            rest = data[position : offsets[row + 1]].tobytes()
+            totals[row] = self._walk(rest, state, totals[row].item())
+        return totals
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        by_class = np.array([[to.get(symbol, _OFF) for symbol in range(_END)] for to in self.moves])
+        return by_class[:, list(_CLASS_OF)], np.array(self.emissions), np.array(self.endings)
+
+    def _walk(self, rest: bytes, state: int, total: float) -> float:
+        for position, byte in enumerate(rest):
+            if state == _OFF:
+                return total + formless_log_likelihood(len(rest) - position)
             total += self.emissions[state][byte]
-            state = self.moves[state].get(_CLASS_OF[byte])
-            if state is None:
-                return total + formless_log_likelihood(len(token) - position - 1)
-        return total + self.endings[state]
+            state = self.moves[state].get(_CLASS_OF[byte], _OFF)
+        return total + (_FORMLESS if state == _OFF else self.endings[state])
 
 
 def formless_log_likelihood(length: int) -> float:

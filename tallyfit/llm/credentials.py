@@ -7,7 +7,7 @@ That finds keys of a known format which stand without the keyword that a pattern
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -93,9 +93,18 @@ class SecretScanner:
 
     def score(self, token: bytes) -> float:
         """The log10 of how much likelier a token is in its best format than as anything else."""
-        best = max((f.log_likelihood(token) for f in self.formats.values()), default=-math.inf)
-        other = max(self.ordinary.log_likelihood(token), formless_log_likelihood(len(token)))
-        return (best - other) / math.log(10)
+        return self.scores([token]).item()
+
+    def scores(self, tokens: Sequence[bytes]) -> np.ndarray:
+        """The :meth:`score` of each token; equal tokens are walked once."""
+        coded = pa.array(tokens, pa.large_binary()).dictionary_encode()
+        data, offsets = utf8(coded.dictionary)
+        best = np.full(len(coded.dictionary), -np.inf)
+        for automaton in self.formats.values():
+            best = np.maximum(best, automaton.log_likelihoods(data, offsets))
+        formless = formless_log_likelihood(np.diff(offsets))
+        other = np.maximum(self.ordinary.log_likelihoods(data, offsets), formless)
+        return ((best - other) / math.log(10))[coded.indices.to_numpy()]
 
     def scan(self, documents: DataFrame, min_score: float = 4.0) -> DataFrame:
         """Add ``secrets``, the ``kind``, ``start``, ``end`` and ``score`` of each span in ``text``.
@@ -116,13 +125,12 @@ class SecretScanner:
 
     def _spans(self, texts: pa.Array, min_score: float) -> pa.ListArray:
         data, offsets = utf8(texts, after=b"\n")
-        found, scores = [], []
-        for start, kind, token in sorted(_tokens(texts, data, offsets, self.shortest)):
-            score = self.score(token)
-            if KINDS[kind] != LEARNED or score >= min_score:
-                found.append((start, kind, len(token)))
-                scores.append(score)
-        starts, kinds, lengths = np.array(found, np.int64).reshape(-1, 3).T
+        found = sorted(_tokens(texts, data, offsets, self.shortest))
+        scores = self.scores([token for _, _, token in found])
+        places = [(start, kind, len(token)) for start, kind, token in found]
+        places = np.array(places, np.int64).reshape(-1, 3)
+        secret = (places[:, 1] != KINDS.index(LEARNED)) | (scores >= min_score)
+        starts, kinds, lengths = places[secret].T
         continuations = np.flatnonzero(data >> 6 == 0b10)
         edges = np.stack([offsets[owners(offsets, starts)], starts])
         origins, points = edges - np.searchsorted(continuations, edges)
@@ -130,7 +138,7 @@ class SecretScanner:
             "kind": pa.array(KINDS).take(kinds),
             "start": points - origins,
             "end": points - origins + lengths,
-            "score": pa.array(scores, pa.float64()),
+            "score": scores[secret],
         }
         return as_lists(pa.record_batch(spans).to_struct_array(), np.searchsorted(starts, offsets))
 
