@@ -4,7 +4,8 @@ The fit at a day weighs three quarters of its series, so pairing days with obser
 quadratic time. But on either side of that day, every sum that the fit needs is a sum of one
 polynomial of degree 13. The observations in a stretch of days can therefore be replaced, without
 error, by 14 weighted nodes. Such nodes are kept for all aligned stretches of 1, 2, 4, ... days,
-and any neighbourhood is made up of a few dozen of those.
+and any neighbourhood is made up of a few dozen of those. The variance of a fit is such a sum too,
+of degree 22.
 """
 
 import math
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import array, double
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.running import running_totals
-from tallyfit.sources.scratch import stash, stash_result
+from tallyfit.sources.scratch import Measured, stash, stash_result
 
 SPAN = 0.75
 
-# The Chebyshev nodes of [-1, 1], at which interpolation is numerically stable.
-_NODES = [math.cos(math.pi * (node + 0.5) / 14) for node in range(14)]
+_FIT_DEGREE = 13
+_VARIANCE_DEGREE = 22
 _LEVELS = "explode(sequence(0, 31)) AS level"
 _PLACE = ["factor", "x"]
 _STRETCH = ["factor", "level", "stretch"]
@@ -35,14 +36,27 @@ def local_quadratic(observed: DataFrame, places: DataFrame) -> DataFrame:
     return lookup(places, stash_result(_fits, observed, places), _PLACE)
 
 
-def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
-    stretches = stash(_stretches(observed))
+def local_influences(observed: DataFrame, places: DataFrame) -> Measured:
+    """For each place that has a fit, ``fitted`` and how much the observations count in it.
+
+    A fit is a weighted sum of the values. The influence of one is its tricube weight times
+    ``c0 + c1 * t + c2 * t^2``, where ``t = day - x - centre``, and ``kernel`` is the array of
+    ``x``, the radius, ``centre`` and those coefficients. ``leverage`` is the influence of a value
+    at the place itself. ``spread`` is the sum of all squared influences, and so the variance of the
+    fit in units of that of one value.
+    """
+    return stash_result(_fits, observed, places, True)
+
+
+def _fits(observed: DataFrame, places: DataFrame, with_influences: bool = False) -> DataFrame:
+    spots = _chebyshev_nodes(_VARIANCE_DEGREE if with_influences else _FIT_DEGREE)
+    stretches = stash(_stretches(observed, spots))
 
     def weighted_nodes(neighbourhoods: DataFrame) -> DataFrame:
         return (
             lookup(_cover(neighbourhoods), stretches, _STRETCH)
             .selectExpr("*", "posexplode(counts) AS (node, count)")
-            .selectExpr("*", f"middle - x + half * {array(map(double, _NODES))}[node] AS offset")
+            .selectExpr("*", f"middle - x + half * {array(map(double, spots))}[node] AS offset")
             .selectExpr("*", "pow(1 - pow(abs(offset) / radius, 3), 3) AS weight")
         )
 
@@ -52,6 +66,7 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy(*_PLACE, "radius", "first", "end")
         .agg(
             F.expr("sum(count) AS support"),
+            F.expr("sum(weight * count) AS mass"),
             F.expr("try_divide(sum(weight * count * offset), sum(weight * count)) AS centre"),
         )
         .where("support > 2.5")
@@ -70,6 +85,12 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
     # The third is fitted to what the line leaves. Taken from higher moments it would lose its
     # digits wherever one lone observation faces a far cluster.
     square, rest = "(t * (t - tilt) - t2)", "(total - count * (y + slope * t))"
+    straight = "(1 - try_divide(centre * t, t2))"
+    squared_influences = {
+        "wll": f"count * weight * {straight} * {straight}",
+        "wlq": f"count * weight * {straight} * {square}",
+        "wqq": f"count * weight * {square} * {square}",
+    }
     bends = weighted_means(
         stash(lines).frame,
         q=f"count * {square}",
@@ -77,14 +98,31 @@ def _fits(observed: DataFrame, places: DataFrame) -> DataFrame:
         qq=f"count * {square} * {square}",
         rt=f"{rest} * t",
         rq=f"{rest} * {square}",
+        **(squared_influences if with_influences else {}),
     )
     # But for rounding, q, qt and rt would be 0.
     here = "centre * (centre + tilt + try_divide(qt, t2)) - t2 - q"
     line = "y - centre * (slope + try_divide(rt, t2))"
-    return bends.selectExpr(*_PLACE, f"{line} + try_divide(rq, qq) * ({here}) AS fitted")
+    fitted = f"{line} + try_divide(rq, qq) * ({here}) AS fitted"
+    if not with_influences:
+        return bends.selectExpr(*_PLACE, fitted)
+    coefficients = ("1 - bend * t2", "-try_divide(centre, t2) - bend * tilt", "bend")
+    kernel = array(["x", "radius", "centre", *(f"({c}) / mass" for c in coefficients)])
+    return bends.selectExpr("*", f"try_divide({here}, qq) AS bend").selectExpr(
+        *_PLACE,
+        fitted,
+        f"{kernel} AS kernel",
+        "(1 + try_divide(centre * centre, t2) + bend * bend * qq) / mass AS leverage",
+        "(wll + bend * (2 * wlq + bend * wqq)) / mass AS spread",
+    )
+
+
+def _chebyshev_nodes(degree: int) -> list[float]:
+    """The points of [-1, 1] at which interpolation of this degree is numerically stable."""
+    return [math.cos(math.pi * (node + 0.5) / (degree + 1)) for node in range(degree + 1)]
 
 
-def _stretches(observed: DataFrame) -> DataFrame:
+def _stretches(observed: DataFrame, nodes: list[float]) -> DataFrame:
     """The ``counts`` and ``totals`` at the nodes of each occupied stretch of ``2**level`` days.
 
     The nodes span just the observed days. Where there are none the polynomial may be far larger,
@@ -93,10 +131,9 @@ def _stretches(observed: DataFrame) -> DataFrame:
 
     def at_nodes(amount: str) -> Column:
         sums = []
-        for node in _NODES:
-            others = [other for other in _NODES if other != node]
-            share = " * ".join(f"(t - {double(other)})" for other in others)
-            scale = double(math.prod(node - other for other in others))
+        for node in nodes:
+            scale = double(math.prod(node - other for other in nodes if other != node))
+            share = f"coalesce(try_divide(distances, t - {double(node)}), {scale})"
             sums.append(f"sum({amount} * {share}) / {scale}")
         return F.expr(array(sums))
 
@@ -109,6 +146,7 @@ def _stretches(observed: DataFrame) -> DataFrame:
     return (
         lookup(placed, stash(extents), _STRETCH)
         .selectExpr("*", "(day - middle) / greatest(half, 0.5D) AS t")
+        .selectExpr("*", " * ".join(f"(t - {double(node)})" for node in nodes) + " AS distances")
         .groupBy(*_STRETCH, "middle", "half")
         .agg(at_nodes("1").alias("counts"), at_nodes("value").alias("totals"))
     )

@@ -1,9 +1,9 @@
 """Smooth curves through calendar series.
 
 A series table has ``factor``, ``period`` and ``value``, with one row per week or year of each
-factor. Curves are computed by :mod:`tallyfit.operators.local_regression`, across the cluster. For
-a confidence band, Spark condenses a long series into a few sums per piece of its spline. Only a
-series of fewer than ``SPLINE_FROM`` rows ever meets in one task.
+factor. Curves and their standard errors are computed by :mod:`tallyfit.operators.local_regression`,
+across the cluster. For a spline, Spark condenses the series into a few sums per piece. Python sees
+only such summaries of a fixed size, to solve ten equations or to find a quantile.
 """
 
 import math
@@ -17,30 +17,29 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import array
 from tallyfit.operators.frames import lead, position, with_frames
 from tallyfit.operators.joins import lookup
-from tallyfit.operators.local_regression import SPAN, local_quadratic
-from tallyfit.sources.scratch import stash
+from tallyfit.operators.local_regression import local_influences, local_quadratic
+from tallyfit.sources.scratch import stash, stash_result
+from tallyfit.sources.tables import literal_table
 
 # From this many observations on, confidence bands come from a spline instead of local regression.
 SPLINE_FROM = 1000
 
 _SPLINE_KNOTS = 10
 _SPLINE_PENALTIES = np.logspace(-10, 6, 161)
+# The runs of consecutive observations over which the degrees of freedom are corrected.
+_RUNS = 64
 
-# A curve, its standard errors, and how many of those make up the margin.
-_Estimate = tuple[np.ndarray, np.ndarray, float]
+# A band reaches ``quantile`` standard errors to either side of the trend.
+_ESTIMATES = (
+    "factor string, point int, x double, method string,"
+    " trend double, std_error double, quantile double"
+)
 
 
 def trend(series: DataFrame, points: int = 80) -> DataFrame:
     """The local quadratic regression at evenly spaced days ``x`` across each series."""
     observed = stash(_observed(series)).frame
-    grid = (
-        observed.groupBy("factor")
-        .agg(F.expr("double(min(day)) AS first"), F.expr("double(max(day)) AS last"))
-        .where("first < last")
-        .selectExpr("*", f"explode(sequence(1, {points})) AS point")
-        .selectExpr("factor", "point", f"first + (last - first) * (point - 1) / {points - 1} AS x")
-    )
-    return local_quadratic(observed, stash(grid).frame).withColumnRenamed("fitted", "trend")
+    return local_quadratic(observed, _grid(observed, points)).withColumnRenamed("fitted", "trend")
 
 
 def smooth(series: DataFrame) -> DataFrame:
@@ -51,41 +50,106 @@ def smooth(series: DataFrame) -> DataFrame:
     )
 
 
-def trend_with_band(series: DataFrame, points: int = 80, level: float = 0.95) -> DataFrame:
+def trend_with_band(
+    series: DataFrame, points: int = 80, level: float = 0.95, spline_from: int = SPLINE_FROM
+) -> DataFrame:
     """Like :func:`trend`, with the standard error and a pointwise confidence band.
 
     ``method`` is "loess" for a short series, and "spline" (a penalized cubic regression spline)
-    for one of ``SPLINE_FROM`` observations or more.
+    for one of ``spline_from`` observations or more. Either works at any length. The band is null
+    if the curve leaves no residuals, or is undefined at one of the observations.
     """
+    if spline_from < _SPLINE_KNOTS:
+        raise ValueError(f"A spline needs at least {_SPLINE_KNOTS} observations")
+    observed = stash(_observed(series)).frame
+    sizes = stash(observed.groupBy("factor").agg(F.expr("count(*) n"), F.expr("avg(value) mean")))
+    sized, is_long = lookup(observed, sizes, ["factor"]), F.col("n") >= spline_from
+    estimates = literal_table(series.sparkSession, [], _ESTIMATES)
+    for method, chosen in ((_by_loess, ~is_long), (_by_spline, is_long)):
+        if not sizes.frame.where(chosen).isEmpty():
+            found = stash_result(method, sized.where(chosen), points, level)
+            estimates = estimates.unionByName(found.frame)
+    margin = F.col("quantile") * F.col("std_error")
+    bounds = {"lower": F.col("trend") - margin, "upper": F.col("trend") + margin}
+    return estimates.withColumns(bounds).drop("quantile")
+
+
+def _by_loess(observed: DataFrame, points: int, level: float) -> DataFrame:
+    """The local regression, its standard error and the t quantile (Cleveland and Devlin, 1988)."""
+
+    @F.pandas_udf("double")
+    def quantile(freedom: pd.Series, runs: pd.Series) -> pd.Series:
+        corrected = map(_corrected_freedom, freedom, map(np.stack, runs))
+        return pd.Series([_student_quantile(level, each) for each in corrected], dtype=float)
+
+    place = ["factor", "x"]
+    grid, dated = _grid(observed, points), observed.selectExpr("*", "double(day) AS x")
+    fits = local_influences(observed, grid.select(place).union(dated.select(place)).distinct())
+    noise = stash(_residuals(lookup(dated, fits, place))).frame.select(
+        "factor", "variance", quantile("freedom", "runs").alias("quantile")
+    )
+    return lookup(lookup(grid, fits, place), stash(noise), ["factor"]).selectExpr(
+        *grid.columns,
+        "'loess' AS method",
+        "fitted AS trend",
+        "sqrt(variance * spread) AS std_error",
+        "quantile",
+    )
 
-    def band(grid: pd.DataFrame, method: str, estimate: _Estimate) -> pd.DataFrame:
-        curve, error, quantile = estimate
-        margin = quantile * error
-        return grid.assign(
-            method=method, trend=curve, std_error=error, lower=curve - margin, upper=curve + margin
+
+def _residuals(fits: DataFrame) -> DataFrame:
+    """The residual ``variance`` and degrees of ``freedom`` of each series that has any.
+
+    ``runs`` has, for each run of its observations, their number and the kernel of the middle one.
+    """
+    return (
+        with_frames(fits, ["factor"], ["day"], rank=position())
+        .selectExpr("*", f"(rank - 0.5D) * {_RUNS} / n AS along")
+        .groupBy("factor", F.floor("along"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("count_if(fitted IS NULL) AS undefined"),
+            F.expr("sum(pow(value - fitted, 2)) AS squares"),
+            F.expr("sum(1 - 2 * leverage + spread) AS share"),
+            F.expr("min_by(kernel, struct(abs(along % 1 - 0.5), rank)) AS kernel"),
         )
+        .groupBy("factor")
+        .agg(
+            F.expr("sum(undefined) AS undefined"),
+            F.expr("sum(share) AS freedom"),
+            F.expr("try_divide(sum(squares), sum(share)) AS variance"),
+            F.expr("sort_array(collect_list(array(double(rows)) || kernel)) AS runs"),
+        )
+        .where("undefined = 0 AND freedom > 1e-9")
+    )
 
-    def by_loess(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
-        days, values = _in_order(observed)
-        grid = _grid(key, days, points)
-        return band(grid, "loess", _loess_band(days, values, grid["x"].to_numpy(), level))
 
-    def by_spline(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        grid = _grid(key, pieces["knots"][0], points)
-        return band(grid, "spline", _spline_band(pieces, grid["x"].to_numpy(), level))
+def _corrected_freedom(freedom: float, runs: np.ndarray) -> float:
+    """Satterthwaite's degrees of freedom, which allow for a smoother not being a projection.
+
+    The correction is about a half at any length. It is a sum over pairs of observations, taken
+    here by the midpoint rule: exactly up to ``_RUNS`` of them, and beyond that to within about a
+    hundred-thousandth of the band's width.
+    """
+    rows, x, radius, centre, c0, c1, c2 = runs.T[:, :, None]
+    weight, t = np.maximum(1 - (np.abs(x.T - x) / radius) ** 3, 0) ** 3, x.T - x - centre
+    hat = np.sqrt(rows * rows.T) * weight * (c0 + t * (c1 + t * c2))
+    explained = hat + hat.T - hat @ hat.T
+    return freedom**2 / (freedom - np.trace(explained) + np.sum(explained**2))
 
-    schema = (
-        "factor string, point int, x double, method string,"
-        " trend double, std_error double, lower double, upper double"
-    )
-    observed = stash(_observed(series)).frame
-    sizes = stash(observed.groupBy("factor").agg(F.expr("count(*) n"), F.expr("avg(value) mean")))
-    sized, is_long = lookup(observed, sizes, ["factor"]), F.col("n") >= SPLINE_FROM
-    bands = sized.where(~is_long).groupBy("factor").applyInPandas(by_loess, schema)
-    if sizes.frame.where(is_long).isEmpty():
-        return bands
-    pieces = _sums_by_piece(sized.where(is_long))
-    return bands.union(pieces.groupBy("factor").applyInPandas(by_spline, schema))
+
+def _by_spline(observed: DataFrame, points: int, level: float) -> DataFrame:
+    """The penalized spline, its standard error and the normal quantile."""
+
+    def solve(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        days, steps = pieces["knots"][0], np.arange(points)
+        x = days[0] + (days[-1] - days[0]) * steps / (points - 1)
+        curve, error = _solve_spline(pieces, x)
+        grid = pd.DataFrame({"factor": key[0], "point": steps + 1, "x": x, "method": "spline"})
+        quantile = NormalDist().inv_cdf((1 + level) / 2)
+        return grid.assign(trend=curve, std_error=error, quantile=quantile)
+
+    return _sums_by_piece(observed).groupBy("factor").applyInPandas(solve, _ESTIMATES)
 
 
 def _sums_by_piece(observed: DataFrame) -> DataFrame:
@@ -120,57 +184,15 @@ def _observed(series: DataFrame) -> DataFrame:
     return dated.selectExpr("factor", "unix_date(period) AS day", "value")
 
 
-def _in_order(observed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    ordered = observed.sort_values("day")
-    return ordered["day"].to_numpy(float), ordered["value"].to_numpy(float)
-
-
-def _grid(key: tuple, days: np.ndarray, points: int) -> pd.DataFrame:
-    """The evaluation points of a series; a single observation has none."""
-    steps = np.arange(points if len(days) > 1 else 0)
-    x = days[0] + (days[-1] - days[0]) * steps / (points - 1)
-    return pd.DataFrame({"factor": key[0], "point": steps + 1, "x": x})
-
-
-def _loess_weights(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The matrix that maps observed values to the curve at ``at`` (Cleveland, 1979).
-
-    Rows are NaN where fewer than three observations have weight. The quadratic is expanded in
-    orthogonal polynomials, which stays accurate far away from the observations.
-    """
-    offset = x - at[:, None]
-    distance = np.abs(offset)
-    nearest = max(math.floor(SPAN * len(x)), 1) - 1
-    radius = np.partition(distance, nearest, axis=1)[:, [nearest]]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        weight = np.where(distance < radius, (1 - (distance / radius) ** 3) ** 3, 0.0)
-        supported = np.count_nonzero(weight, axis=1, keepdims=True) >= 3
-        weight /= weight.sum(axis=1, keepdims=True)
-
-        def mean(values: np.ndarray) -> np.ndarray:
-            return (weight * values).sum(axis=1, keepdims=True)
-
-        centre = mean(offset)
-        linear = offset - centre
-        variance = mean(linear**2)
-        tilt = mean(linear**3) / variance
-        square = linear * (linear - tilt) - variance
-        square_here = centre * (centre + tilt) - variance
-        influence = 1 - linear * centre / variance + square * square_here / mean(square**2)
-        return np.where(supported, weight * influence, np.nan)
-
-
-def _loess_band(x: np.ndarray, y: np.ndarray, at: np.ndarray, level: float) -> _Estimate:
-    """The curve, its standard error and the t quantile (Cleveland and Devlin, 1988)."""
-    weights = _loess_weights(x, at)
-    to_residuals = np.eye(len(x)) - _loess_weights(x, x)
-    spread = to_residuals @ to_residuals.T
-    freedom = np.trace(spread)
-    if not freedom > 1e-9:
-        return weights @ y, np.full(len(at), np.nan), np.nan
-    variance = np.sum((to_residuals @ y) ** 2) / freedom
-    error = np.sqrt(variance * np.sum(weights**2, axis=1))
-    return weights @ y, error, _student_quantile(level, freedom**2 / np.sum(spread**2))
+def _grid(observed: DataFrame, points: int) -> DataFrame:
+    """The evenly spaced days ``x`` across each series; a single observation has none."""
+    return stash(
+        observed.groupBy("factor")
+        .agg(F.expr("double(min(day)) AS first"), F.expr("double(max(day)) AS last"))
+        .where("first < last")
+        .selectExpr("*", f"explode(sequence(1, {points})) AS point")
+        .selectExpr("factor", "point", f"first + (last - first) * (point - 1) / {points - 1} AS x")
+    ).frame
 
 
 def _student_quantile(level: float, freedom: float) -> float:
@@ -180,8 +202,8 @@ def _student_quantile(level: float, freedom: float) -> float:
     return math.sqrt(freedom) * math.tan(np.interp(level * mass[-1], mass, edges[1:]))
 
 
-def _spline_band(pieces: pd.DataFrame, at: np.ndarray, level: float) -> _Estimate:
-    """The curve, its standard error and the normal quantile.
+def _solve_spline(pieces: pd.DataFrame, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The curve and its standard error, from the sums of each piece.
 
     The penalty maximizes the restricted likelihood (Wood, 2017, sections 5.3.1 and 6.2.6).
     """
@@ -209,7 +231,7 @@ def _spline_band(pieces: pd.DataFrame, at: np.ndarray, level: float) -> _Estimat
     _, heights, covariance = min(map(solve, _SPLINE_PENALTIES), key=lambda fit: fit[0])
     there, _ = _natural_spline(knots, at)
     error = np.sqrt(np.sum(there @ covariance * there, axis=1))
-    return pieces["mean"][0] + there @ heights, error, NormalDist().inv_cdf((1 + level) / 2)
+    return pieces["mean"][0] + there @ heights, error
 
 
 def _natural_spline(knots: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

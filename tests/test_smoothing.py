@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators.smoothing import smooth, trend, trend_with_band
+from tallyfit.operators.smoothing import _student_quantile, smooth, trend, trend_with_band
 from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.effects import smooth_time_effects
 from tallyfit.plans.ratings.explore import (
@@ -110,6 +110,52 @@ def test_the_loess_band_follows_from_the_smoother_being_linear(spark):
     assert widths.tolist() == pytest.approx([quantile] * 25, abs=2e-4)
 
 
+def influences(days, places):
+    """The matrix from values to fits, by one weighted least-squares problem per place."""
+    rows = []
+    for place in places:
+        distances = np.abs(days - place)
+        radius = np.sort(distances)[3 * len(days) // 4 - 1]
+        roots = np.maximum(1 - (distances / radius) ** 3, 0) ** 1.5
+        design = np.vander((days - place) / radius, 3, increasing=True)
+        rows.append(np.linalg.pinv(roots[:, None] * design)[0] * roots)
+    return np.array(rows)
+
+
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "task_rows": 5000}])
+def test_loess_bands_of_any_length_equal_those_from_the_whole_hat_matrix(spark, set_limits, limits):
+    set_limits(**limits)
+    rng = np.random.default_rng(4)
+    designs = {
+        "few": np.array([0, 3, 4, 9, 20, 21, 40, 90, 91]),
+        "just_over_the_runs": np.arange(65) * 7,
+        "uneven": np.unique(rng.lognormal(6, 1, 100).astype(int)),
+        "outlier": np.r_[np.arange(150) * 7, 40_000],
+        "paused": np.r_[np.arange(300), np.arange(5000, 6200)],
+    }
+    data = {name: (days, rng.normal(size=len(days))) for name, days in designs.items()}
+    bands = trend_with_band(series(spark, **data), spline_from=10**9).toPandas()
+    for name, (days, values) in data.items():
+        band = bands[bands["factor"] == name]
+        weights = influences(days, band["x"])
+        to_residuals = np.eye(len(days)) - influences(days, days)
+        spread = to_residuals @ to_residuals.T
+        variance = np.sum((to_residuals @ values) ** 2) / np.trace(spread)
+        errors = np.sqrt(variance * np.sum(weights**2, axis=1))
+        quantile = _student_quantile(0.95, np.trace(spread) ** 2 / np.sum(spread**2))
+        assert band["method"].tolist() == ["loess"] * 80
+        assert band["trend"].tolist() == pytest.approx(weights @ values, rel=1e-7, abs=1e-9)
+        assert band["std_error"].tolist() == pytest.approx(errors, rel=1e-7)
+        margins = band["upper"] - band["trend"]
+        assert margins.tolist() == pytest.approx(quantile * errors, rel=2e-5)
+
+
+def test_a_curve_through_every_observation_has_no_band(spark):
+    band = trend_with_band(series(spark, a=([0, 1, 3, 7, 15, 31], [2, 1, 4, 3, 6, 5]))).toPandas()
+    assert band["trend"].notna().all() and band["upper"].isna().all()
+    assert trend_with_band(series(spark)).collect() == []
+
+
 @pytest.mark.parametrize(("length", "method"), [(120, "loess"), (1000, "spline")])
 def test_bands_cover_the_true_curve_about_95_times_in_100(spark, length, method):
     rng, days = np.random.default_rng(2), np.arange(length) * 7
