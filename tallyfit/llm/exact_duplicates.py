@@ -17,6 +17,7 @@ from tallyfit.llm.corpus import ROW_KEY, keyed, row_with, with_verdicts
 from tallyfit.llm.namesakes import distinct_rows
 from tallyfit.llm.texts import utf8
 from tallyfit.operators.joins import lookup
+from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import stash, stash_result
 
 CHUNK_BYTES = 2**16
@@ -27,6 +28,8 @@ _LIMB_BITS = 31
 _MOST_CHUNK_BYTES = 2**24
 # A keeper's chunks are copied once for so many suspects, which spreads a large group over tasks.
 _LANE_DOCUMENTS = 64
+# More lanes than this spread it no better, and one task has to write all those copies.
+_LANES_PER_PARTITION = 4
 _CLASS = ("length", "fingerprint")
 
 
@@ -137,12 +140,13 @@ def _copies(documents: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
     """
     texts = distinct_rows(keyed(documents).drop("row"))
     pending, verified = stash(fingerprints(documents, chunk_bytes, modulus)).frame, []
+    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(documents.sparkSession)
     while not verified or not pending.isEmpty():
         classes = stash(
             pending.groupBy(*_CLASS)
             .agg(
                 F.max(F.struct(*ROW_KEY)).alias("keeper"),
-                F.ceil(F.count("*") / _LANE_DOCUMENTS).alias("lanes"),
+                F.expr(f"least(ceil(count(*) / {_LANE_DOCUMENTS}), {most_lanes}) AS lanes"),
                 F.sum("n_rows").alias("total"),
             )
             .where("total > 1")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyfit.llm import exact_duplicates
 from tallyfit.llm.exact_duplicates import (
     BASE,
     MODULUS,
@@ -9,6 +10,7 @@ from tallyfit.llm.exact_duplicates import (
     fingerprints,
     mark_exact_duplicates,
 )
+from tallyfit.session import shuffle_partitions
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -52,6 +54,21 @@ def test_colliding_fingerprints_are_told_apart(spark):
     assert_same_rows(mark_exact_duplicates(table, 2, 3).select(VERDICT), brute_force(rows))
 
 
+def test_a_huge_group_is_compared_whole_in_a_bounded_number_of_lanes(spark, monkeypatch):
+    lanes, compare = [], exact_duplicates._unequal
+
+    def watched(suspects, chunk_bytes):
+        lanes.extend(suspects.selectExpr("coalesce(max(lanes), 0)").first())
+        return compare(suspects, chunk_bytes)
+
+    monkeypatch.setattr(exact_duplicates, "_unequal", watched)
+    monkeypatch.setattr(exact_duplicates, "_LANE_DOCUMENTS", 1)
+    rows = list(enumerate(["aaad", *["aaaa"] * 300]))
+    marked = mark_exact_duplicates(documents(spark, rows), 2, 3)
+    assert_same_rows(marked.select(VERDICT), brute_force(rows))
+    assert max(lanes) == 4 * shuffle_partitions(spark)
+
+
 def test_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
