@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import quoted
 from tallyfit.session import shuffle_partitions, task_rows
-from tallyfit.sources.scratch import Measured, stash
+from tallyfit.sources.scratch import Measured, measure, stash
 
 # A key is hot if it would take this share of a shuffle partition by itself, which bounds the hot
 # keys by the number of partitions, and also this share of the rows that a task can hold.
@@ -16,6 +16,8 @@ _HOT_SHARE_OF_TASK = 0.02
 # Hot keys are spotted in a sample that holds at least about this many rows of each. The sample
 # only decides which route a row takes, never its result.
 _HOT_SAMPLE_ROWS = 100
+# Hot keys are few, but their values may be wide. Only up to so many bytes of them are broadcast.
+_HOT_BROADCAST_BYTES = 2**26
 
 
 def lookup(
@@ -28,9 +30,10 @@ def lookup(
     """Add the other columns of ``table``, which has one row per key, to every row of ``facts``.
 
     A table that measured small enough is broadcast. Otherwise both sides are shuffled, but the
-    rows of hot keys are spread over many tasks and served from a broadcast of just those keys.
-    Unless they are given as ``hot``, from :func:`hot_keys`, they are sought in ``facts`` or in a
-    table ``like`` it. A stream cannot be searched.
+    rows of hot keys are spread over many tasks and served from a broadcast of just those keys, or
+    from copies if even that measures too large. Unless they are given as ``hot``, from
+    :func:`hot_keys`, they are sought in ``facts`` or in a table ``like`` it. A stream cannot be
+    searched.
     """
     if table.fits_broadcast:
         return _left_join(facts, F.broadcast(table.frame), keys)
@@ -39,6 +42,8 @@ def lookup(
         return _left_join(facts, table.frame, keys)
     values = [name for name in table.frame.columns if name not in keys]
     hot_rows = _salted(table.frame, hot).where("_salt > 0").drop("_salt")
+    if table.size > _HOT_BROADCAST_BYTES and measure(hot_rows).size > _HOT_BROADCAST_BYTES:
+        return _left_join(*_in_lanes(facts, table.frame, hot), [*keys, "_lane"]).drop("_lane")
     hot_rows = hot_rows.withColumnsRenamed({name: f"_hot_{name}" for name in values})
     # A constant would be folded into a filter, and no longer be part of the shuffle's key.
     unsalted = table.frame.withColumn("_salt", F.expr("explode(array(0))"))
@@ -87,11 +92,7 @@ def inner_join(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFra
     hot = _sampled_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table.frame, list(keys))
-    lanes = shuffle_partitions(rows.sparkSession)
-    one = F.expr(f"IF(_hot, spark_partition_id() % {lanes}, 0)")
-    every = F.expr(f"explode(sequence(0, IF(_hot, {lanes - 1}, 0)))")
-    dealt = _marked(rows, hot).withColumn("_lane", one).drop("_hot")
-    copied = _marked(table.frame, hot).withColumn("_lane", every).drop("_hot")
+    dealt, copied = _in_lanes(rows, table.frame, hot)
     return dealt.join(copied, [*keys, "_lane"]).drop("_lane")
 
 
@@ -137,6 +138,16 @@ def _marked(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return _left_join(rows, F.broadcast(hot.withColumn("_hot", F.lit(True))), hot.columns)
 
 
+def _in_lanes(rows: DataFrame, table: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``_lane`` to both: a hot key's rows take one lane each, and the table's take them all."""
+    lanes = shuffle_partitions(rows.sparkSession)
+    one = F.expr(f"IF(_hot, spark_partition_id() % {lanes}, 0)")
+    every = F.expr(f"explode(sequence(0, IF(_hot, {lanes - 1}, 0)))")
+    dealt = _marked(rows, hot).withColumn("_lane", one).drop("_hot")
+    copied = _marked(table, hot).withColumn("_lane", every).drop("_hot")
+    return dealt, copied
+
+
 def _salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Add ``_salt``: 0 for ordinary rows, while hot ones stay with their input partition."""
     salt = F.expr("IF(_hot, spark_partition_id() + 1, 0)")

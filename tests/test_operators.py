@@ -57,6 +57,21 @@ def test_a_hot_key_is_spread_over_tasks(unadaptive):
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(("width", "copied"), [(10, False), (5000, True)])
+def test_wide_values_of_hot_keys_are_copied_and_not_broadcast(
+    unadaptive, monkeypatch, width, copied
+):
+    monkeypatch.setattr("tallyfit.operators.joins._HOT_BROADCAST_BYTES", 1000)
+    facts = unadaptive.range(0, 40_000, 1, 16).selectExpr("IF(id % 2 = 0, NULL, id) AS key")
+    keys = unadaptive.range(30_000).selectExpr("nullif(id, 0) AS key")
+    value = f"coalesce(string(key), repeat('x', {width}))"
+    joined = lookup(facts, measure(keys.selectExpr("key", f"{value} AS value")), ["key"])
+    assert ("_lane" in joined._jdf.queryExecution().executedPlan().toString()) == copied
+    right = joined.groupBy(F.expr(f"value <=> IF(key >= 30000, NULL, {value})")).count()
+    assert joined.columns == ["key", "value"] and tuples(right) == [(True, 40_000)]
+    assert largest_partition_share(joined.selectExpr("length(value)")) < 0.35
+
+
 def test_any_number_of_hot_keys_is_spread(unadaptive):
     unadaptive.conf.set("spark.sql.shuffle.partitions", 4000)
     counts = unadaptive.range(12_000).selectExpr("id AS key", "1000000 - id AS n")
