@@ -42,7 +42,9 @@ PATTERNS = {
 LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: bigint, end: bigint, score: double, match_start: bigint>>"
+)
 _SHORTEST_MATCH = min(pattern.min_length for pattern in PATTERNS.values())
 # Marks the bytes that tokens are made of with 1, the dot with 2, and all others with 0.
 _TOKEN_BYTES = bytes(
@@ -114,6 +116,9 @@ class SecretScanner:
         ``min_score``. Positions count code points and ends are exclusive; spans are ordered by
         start, then as in :data:`KINDS`. A null or empty text has none. Every row, repeated or not,
         is judged by its whole text alone, however long. An empty table gives an empty result.
+
+        A span covers the secret alone. ``match_start`` is where its pattern's match begins, which
+        for an assignment is at the keyword.
         """
 
         @F.arrow_udf(_SPANS)
@@ -126,11 +131,11 @@ class SecretScanner:
     def _spans(self, texts: pa.Array, min_score: float) -> pa.ListArray:
         data, offsets = utf8(texts, after=b"\n")
         found = sorted(_tokens(texts, data, offsets, self.shortest))
-        scores = self.scores([token for _, _, token in found])
-        places = [(start, kind, len(token)) for start, kind, token in found]
-        places = np.array(places, np.int64).reshape(-1, 3)
+        scores = self.scores([token for _, _, token, _ in found])
+        places = [(start, kind, len(token), lead) for start, kind, token, lead in found]
+        places = np.array(places, np.int64).reshape(-1, 4)
         secret = (places[:, 1] != KINDS.index(LEARNED)) | (scores >= min_score)
-        starts, kinds, lengths = places[secret].T
+        starts, kinds, lengths, leads = places[secret].T
         continuations = np.flatnonzero(data >> 6 == 0b10)
         edges = np.stack([offsets[owners(offsets, starts)], starts])
         origins, points = edges - np.searchsorted(continuations, edges)
@@ -139,14 +144,18 @@ class SecretScanner:
             "start": points - origins,
             "end": points - origins + lengths,
             "score": scores[secret],
+            "match_start": points - origins - leads,
         }
         return as_lists(pa.record_batch(spans).to_struct_array(), np.searchsorted(starts, offsets))
 
 
 def _tokens(
     texts: pa.Array, data: np.ndarray, offsets: np.ndarray, shortest: int
-) -> Iterator[tuple[int, int, bytes]]:
-    """The byte position, number of the kind and bytes of all matches and other candidates."""
+) -> Iterator[tuple[int, int, bytes, int]]:
+    """The byte position, number of the kind and bytes of all matches and other candidates.
+
+    Last comes the number of characters, all ASCII, that the pattern matched before those bytes.
+    """
     content, matched = data.tobytes(), bytearray(len(data))
     for kind, (expression, min_length) in enumerate(PATTERNS.values()):
         regex = re.compile(expression.encode())
@@ -155,7 +164,7 @@ def _tokens(
                 start, end = match.span(1)
                 if end - start >= min_length:
                     matched[start:end] = b"\1" * (end - start)
-                    yield start, kind, match[1]
+                    yield start, kind, match[1], start - match.start()
 
     marks = np.frombuffer(content.translate(_TOKEN_BYTES), np.uint8)
     inside = marks == 1
@@ -164,13 +173,13 @@ def _tokens(
     long = ends - starts >= shortest
     for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
         if matched.find(1, start, end) < 0:
-            yield start, len(PATTERNS), content[start:end]
+            yield start, len(PATTERNS), content[start:end], 0
 
 
 def _label_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     labels = [*PATTERNS, None]
     for batch in slices(batches):
         found = _tokens(batch["text"], *utf8(batch["text"], after=b"\n"), _SHORTEST_MATCH)
-        pairs = list(dict.fromkeys((labels[kind], token.decode()) for _, kind, token in found))
+        pairs = list(dict.fromkeys((labels[kind], token.decode()) for _, kind, token, _ in found))
         kinds, tokens = (pa.array([pair[n] for pair in pairs], pa.string()) for n in (0, 1))
         yield pa.record_batch({"kind": kinds, "token": tokens})
