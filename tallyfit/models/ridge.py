@@ -3,18 +3,30 @@
 The single pass of :mod:`tallyfit.models.effects` never revises an effect, so it only
 approximates the minimum of ``sum(residual^2) + sum(penalty * effect^2)``. Backfitting gets there
 by refitting each factor against the others in turn, which can only lower that objective.
+
+That takes many passes, so the rows are stored once in blocks by the factor with the most levels,
+whose effects then never leave their block. The other effects are vectors, eight bytes a level,
+that are broadcast. Only if even those are too large does every pass join the effects to the rows.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import double, quoted, text
+from tallyfit.models.blocks import Block, Blocks, have_plain_types
 from tallyfit.models.effects import EffectsModel
-from tallyfit.operators.levels import stack_factors
+from tallyfit.operators.joins import hot_keys, lookup_each
+from tallyfit.operators.levels import numbered, stack_factors
+from tallyfit.session import broadcast_limit
 from tallyfit.sources.scratch import scratch_scope, stash
 
 logger = logging.getLogger(__name__)
@@ -45,18 +57,18 @@ def fit_joint_ridge(
     effects with it for hundreds of iterations.
     """
     derived = {name for names in attributes.values() for name in names}
-    model, gap, iterations = start, float("inf"), 0
-    while gap > tolerance and iterations < max_iterations:
-        superseded = model.tables.values() if iterations else []
-        with scratch_scope() as scope:
-            for factor in start.tables:
-                if factor not in derived:
-                    model = _refit(rows, outcome, model, factor, attributes.get(factor, ()))
-            gap, iterations = _largest_move(rows, outcome, model), iterations + 1
-            for table in model.tables.values():
-                scope.keep(table)
-        for table in superseded:
-            table.release()
+    turns = {factor: attributes.get(factor, ()) for factor in start.tables if factor not in derived}
+    gap, iterations = float("inf"), 0
+    with scratch_scope() as scope:
+        if grouped := _grouping_factor(rows, start, turns):
+            fit = _FitInBlocks(rows, outcome, start, turns, grouped)
+        else:
+            fit = _FitByJoins(rows, outcome, start, turns)
+        while gap > tolerance and iterations < max_iterations:
+            gap, iterations = fit.iterate(), iterations + 1
+        model = fit.finish()
+        for table in model.tables.values():
+            scope.keep(table)
     converged = gap <= tolerance
     logger.log(
         logging.INFO if converged else logging.WARNING,
@@ -68,6 +80,218 @@ def fit_joint_ridge(
     return RidgeFit(model, converged, iterations, gap)
 
 
+def _grouping_factor(
+    rows: DataFrame, start: EffectsModel, turns: Mapping[str, Sequence[str]]
+) -> str | None:
+    """The largest factor without attributes, if all other effects can be broadcast as vectors."""
+    levels = {factor: table.rows for factor, table in start.tables.items()}
+    free = [f for f, attributes in turns.items() if not attributes and have_plain_types(rows, [f])]
+    if not free or not start.n:
+        return None
+    largest = max(free, key=levels.get)
+    others = sum(levels.values()) - levels[largest]
+    return largest if 8 * others <= broadcast_limit(rows.sparkSession) else None
+
+
+@dataclass(frozen=True)
+class _Effects:
+    """The ``vectors`` of all numbered levels; of the ``grouped`` factor, only the hot ones are.
+
+    Its other effects follow from ``basis``, the vectors as they stood at its last turn. Before
+    its first turn they are those that the block was stored with.
+    """
+
+    grouped: str
+    penalty: float
+    vectors: Mapping[str, np.ndarray]
+    basis: Mapping[str, np.ndarray] | None = None
+
+    def within(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The residuals of a block's rows, and the row counts and effects of its levels."""
+        level, is_hot = block.rows["_level"].to_numpy(), block.hot >= 0
+        n, own = np.bincount(level, minlength=len(is_hot)), np.zeros(len(is_hot))
+        if self.basis is None:
+            own[block.extra["_level"].to_numpy()] = block.extra["_start"].to_numpy()
+        else:
+            own = np.bincount(level, self._left(block, self.basis), len(n)) / (n + self.penalty)
+        own[is_hot] = self.vectors[self.grouped][block.hot[is_hot]]
+        return self._left(block, self.vectors) - own.take(level), n, own
+
+    def add_residuals(self, block: Block, sums: Mapping[str, np.ndarray]) -> None:
+        """Add a block's residuals to the sums of some factors' numbered levels."""
+        residuals, _, _ = self.within(block)
+        for factor, total in sums.items():
+            if factor == self.grouped:
+                numbers = block.hot.take(block.rows["_level"].to_numpy())
+                np.add.at(total, numbers[numbers >= 0], residuals[numbers >= 0])
+            else:
+                np.add.at(total, block.rows[factor].to_numpy(), residuals)
+
+    def largest_move(self, block: Block) -> Iterator[pa.RecordBatch]:
+        """How far any effect that is the block's own lies from its best value."""
+        residuals, n, own = self.within(block)
+        sums = np.bincount(block.rows["_level"].to_numpy(), residuals, len(n))
+        moves = np.abs(sums - self.penalty * own) / (n + self.penalty)
+        yield pa.record_batch({"move": [moves[block.hot < 0].max(initial=0.0)]})
+
+    def table(self, block: Block) -> Iterator[pa.RecordBatch]:
+        """The effects that are the block's own."""
+        _, n, own = self.within(block)
+        columns = {self.grouped: block.levels, "n": n, "effect": own}
+        yield pa.record_batch(columns).filter(block.hot < 0)
+
+    def _left(self, block: Block, vectors: Mapping[str, np.ndarray]) -> np.ndarray:
+        left = block.rows["_centred"].to_numpy()
+        for factor, vector in vectors.items():
+            if factor != self.grouped:
+                left = left - vector.take(block.rows[factor].to_numpy())
+        return left
+
+
+class _FitInBlocks:
+    """Backfitting that shuffles the rows once, however many iterations it takes."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        outcome: str,
+        start: EffectsModel,
+        turns: Mapping[str, Sequence[str]],
+        grouped: str,
+    ):
+        self._start, self._turns, self._spark = start, turns, rows.sparkSession
+        frames = {factor: table.frame for factor, table in start.tables.items()}
+        starts = frames[grouped].selectExpr(quoted(grouped), "effect AS _start")
+        frames[grouped] = hot_keys(frames[grouped], [grouped, "n", "effect"], start.n)
+        self._levels = {factor: numbered(frame) for factor, frame in frames.items()}
+        self._n, vectors, numbers, hot, columns = {}, {}, {}, {}, [quoted(grouped)]
+        for i, (factor, levels) in enumerate(self._levels.items()):
+            known = levels.frame.select("_number", "n", "effect").toArrow().sort_by("_number")
+            self._n[factor], vectors[factor] = known["n"].to_numpy(), known["effect"].to_numpy()
+            if factor != grouped:
+                number = levels.frame.selectExpr(quoted(factor), f"int(_number) AS _number_{i}")
+                numbers[factor] = levels.narrowed_to(number)
+                hot[factor] = hot_keys(levels.frame, [factor], start.n)
+                columns.append(f"_number_{i} AS {quoted(factor)}")
+        centred = f"{quoted(outcome)} - {double(start.mu)} AS _centred"
+        coded = lookup_each(rows, numbers, hot).selectExpr(*columns, centred)
+        count = start.n + start.tables[grouped].rows
+        self._blocks = Blocks.of(coded, starts, grouped, count, self._levels[grouped])
+        self._effects, self._sums = _Effects(grouped, start.penalties[grouped], vectors), {}
+        self._attribute = {a: self._follower(f, a) for f, names in turns.items() for a in names}
+
+    def iterate(self) -> float:
+        """Give every factor its turn; return the farthest that any effect would still move."""
+        for factor, attributes in self._turns.items():
+            sums = self._sums or self._residual_sums([factor])
+            vectors = self._refitted(factor, attributes, sums[factor])
+            basis = vectors if factor == self._effects.grouped else self._effects.basis
+            self._effects, self._sums = replace(self._effects, vectors=vectors, basis=basis), {}
+        self._sums = self._residual_sums(list(self._levels))
+        with self._shared(self._effects) as effects:
+            moves = self._blocks.map(lambda block: effects.value.largest_move(block), "move double")
+            (gap,) = moves.agg(F.max("move")).first()
+        for factor, sums in self._sums.items():
+            penalty = self._start.penalties[factor]
+            moves = (sums - penalty * self._effects.vectors[factor]) / (self._n[factor] + penalty)
+            gap = np.abs(moves).max(initial=gap)
+        return float(gap)
+
+    def finish(self) -> EffectsModel:
+        """The model as it stands, with every effect stored beside its level."""
+        model = self._start
+        with self._shared(self._effects) as effects:
+            for factor in self._levels:
+                model = model.with_effects(factor, self._table(factor, effects))
+        return model
+
+    def _table(self, factor: str, effects: Broadcast) -> DataFrame:
+        def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = effects.value.vectors[factor].take(batch["_number"].to_numpy())
+                yield batch.select([factor, "n"]).append_column("effect", pa.array(own))
+
+        levels = self._levels[factor].frame
+        schema = levels.selectExpr(quoted(factor), "n", "effect").schema
+        table = levels.drop("effect").mapInArrow(attach, schema)
+        if factor != self._effects.grouped:
+            return table
+        return table.union(self._blocks.map(lambda block: effects.value.table(block), schema))
+
+    def _refitted(
+        self, factor: str, attributes: Sequence[str], sums: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """The vectors after the same step as :func:`_refit`, from the factor's residual sums."""
+        vectors, n, penalties = dict(self._effects.vectors), self._n[factor], self._start.penalties
+        unexplained = sums / n + vectors[factor]
+        weight = n * penalties[factor] / (n + penalties[factor])
+        for name in attributes:
+            level, size = self._attribute[name], len(vectors[name])
+            unexplained += vectors[name].take(level)
+            support = np.bincount(level, weight, size) + penalties[name]
+            vectors[name] = np.bincount(level, weight * unexplained, size) / support
+            unexplained -= vectors[name].take(level)
+        return vectors | {factor: n * unexplained / (n + penalties[factor])}
+
+    def _residual_sums(self, factors: Sequence[str]) -> dict[str, np.ndarray]:
+        *cuts, size = accumulate(len(self._n[factor]) for factor in factors)
+
+        def by_factor(sums: np.ndarray) -> dict[str, np.ndarray]:
+            return dict(zip(factors, np.split(sums, cuts), strict=True))
+
+        with self._shared(self._effects) as effects:
+
+            def add(block: Block, sums: np.ndarray) -> None:
+                effects.value.add_residuals(block, by_factor(sums))
+
+            return by_factor(self._blocks.total(add, size))
+
+    def _follower(self, factor: str, attribute: str) -> np.ndarray:
+        """The number of each level's attribute, which all its rows share, as their mean."""
+
+        def add(block: Block, sums: np.ndarray) -> None:
+            numbers = block.rows[attribute].to_numpy().astype(float)
+            np.add.at(sums, block.rows[factor].to_numpy(), numbers)
+
+        n = self._n[factor]
+        return np.rint(self._blocks.total(add, len(n)) / n).astype(np.int32)
+
+    @contextmanager
+    def _shared(self, effects: _Effects) -> Iterator[Broadcast]:
+        shared = self._spark.sparkContext.broadcast(effects)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
+
+
+class _FitByJoins:
+    """Backfitting that keeps all effects in tables, for any number of levels."""
+
+    def __init__(
+        self, rows: DataFrame, outcome: str, start: EffectsModel, turns: Mapping[str, Sequence[str]]
+    ):
+        self._rows, self._outcome, self._turns = rows, outcome, turns
+        self._start = self._model = start
+
+    def iterate(self) -> float:
+        """Give every factor its turn; return the farthest that any effect would still move."""
+        superseded = [] if self._model is self._start else self._model.tables.values()
+        with scratch_scope() as scope:
+            for factor, attributes in self._turns.items():
+                self._model = _refit(self._rows, self._outcome, self._model, factor, attributes)
+            gap = _largest_move(self._rows, self._outcome, self._model)
+            for table in self._model.tables.values():
+                scope.keep(table)
+        for table in superseded:
+            table.release()
+        return gap
+
+    def finish(self) -> EffectsModel:
+        """The model as it stands."""
+        return self._model
+
+
 def _refit(
     rows: DataFrame, outcome: str, model: EffectsModel, factor: str, attributes: Sequence[str]
 ) -> EffectsModel:

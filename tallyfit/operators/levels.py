@@ -5,11 +5,16 @@ that is null unless it is that row's factor. Null is a level like any other.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, quoted, text
+from tallyfit.sources.scratch import Measured, stash
+
+# An increasing id is a partition's number above this many bits, and a row's number within them.
+_ROW_BITS = 33
 
 
 def stack_factors(rows: DataFrame, factors: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -24,6 +29,16 @@ def levels_of(stacked: DataFrame, factor: str, values: Sequence[str]) -> DataFra
     return stacked.where(f"factor = {text(factor)}").selectExpr(quoted(factor), *values)
 
 
+def numbered(levels: DataFrame) -> Measured:
+    """Store a table with ``_number``, which counts its rows from 0 in no particular order."""
+    stored = stash(levels.withColumn("_number", F.monotonically_increasing_id()))
+    part = f"int(shiftright(_number, {_ROW_BITS}))"
+    counts = dict(stored.frame.groupBy(F.expr(part)).count().collect()) if stored.rows else {}
+    starts = accumulate((counts.get(each, 0) for each in range(max(counts, default=0))), initial=0)
+    number = f"{array(f'{start}L' for start in starts)}[{part}] + (_number & {2**_ROW_BITS - 1})"
+    return stored.narrowed_to(stored.frame.withColumn("_number", F.expr(number)))
+
+
 def level_text(factors: Sequence[str]) -> Column:
     """The level of a stacked row as the text column ``level``."""
     return F.expr(f"coalesce({', '.join(f'string({quoted(f)})' for f in factors)}) AS level")
