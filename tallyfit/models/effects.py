@@ -178,7 +178,7 @@ class EffectsGrid:
         """The model of one of the candidates."""
         tables = {}
         for position, (factor, table) in enumerate(self.tables.items()):
-            slots = _choices(self.candidates, position)
+            slots = choices_of(self.candidates, position)
             slot = slots.index(candidate[:position])
             effect = f"sums[{slot}] / (n + {double(candidate[position])}) AS effect"
             effects = table.frame.selectExpr(quoted(factor), "n", effect)
@@ -186,15 +186,17 @@ class EffectsGrid:
             tables[factor] = replace(table, frame=effects, size=size)
         return EffectsModel(self.mu, self.n, dict(zip(tables, candidate, strict=True)), tables)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, matched: int = 0) -> DataFrame:
         """Repeat each row per ``candidate``, numbered from 0, with that model's ``prediction``.
 
-        Unseen levels add 0. The levels' training rows are added as ``n_<factor>``.
+        Unseen levels add 0. The levels' training rows are added as ``n_<factor>``. For the first
+        ``matched`` factors the rows bring those along, and the sums as ``_sums_<position>``.
         """
         tables, terms = {}, [double(self.mu)]
         for i, (factor, table) in enumerate(self.tables.items()):
             n = f"n_{factor}"
-            tables[factor] = table.narrowed_to(table.frame.toDF(factor, n, f"_sums_{i}"))
+            if i >= matched:
+                tables[factor] = table.narrowed_to(table.frame.toDF(factor, n, f"_sums_{i}"))
             effect = f"_sums_{i}[_model.slot_{i}] / ({quoted(n)} + _model.lam_{i})"
             terms.append(f"coalesce({effect}, 0)")
         models = f"posexplode({array(self._settings())}) AS (candidate, _model)"
@@ -208,15 +210,15 @@ class EffectsGrid:
             )
         )
 
-    def rmse(self, rows: DataFrame) -> dict[Penalties, float | None]:
+    def rmse(self, rows: DataFrame, matched: int = 0) -> dict[Penalties, float | None]:
         """Every candidate's root mean squared error from one scan; None without rows."""
-        scored = self.transform(rows).groupBy("candidate")
+        scored = self.transform(rows, matched).groupBy("candidate")
         errors = dict(scored.agg(rmse(quoted(self.outcome), "prediction")).collect())
         return {candidate: errors.get(i) for i, candidate in enumerate(self.candidates)}
 
     def _settings(self) -> Iterator[str]:
         """Per candidate, a struct of its place in each table's ``sums`` and its penalties."""
-        choices = [_choices(self.candidates, i) for i in range(len(self.tables))]
+        choices = [choices_of(self.candidates, i) for i in range(len(self.tables))]
         for candidate in self.candidates:
             fields = (
                 f"{choices[i].index(candidate[:i])} AS slot_{i}, {double(penalty)} AS lam_{i}"
@@ -235,18 +237,56 @@ def fit_grid(
     """Fit all candidates in one scan per factor; ``rows`` should be cheap to read again."""
     rows = rows.selectExpr(*map(quoted, factors), f"{quoted(outcome)} AS _outcome")
     ledger = _add_up(stack_factors(rows, factors[:1], ["_outcome"]), factors[:1], "1", ["_outcome"])
-    n, tables, pairs = ledger.n, {}, None
+    n = ledger.n
     if mu is None and n:
         mu = ledger.total / n
     rows = rows.withColumn("_centred", F.expr(f"_outcome - {double(mu)}"))
     centred = ledger.first.frame.withColumn("sums", F.expr(f"array(sums[0] - n * {double(mu)})"))
-    tables[factors[0]] = ledger.first.narrowed_to(centred)
-    for position, (settled, factor) in enumerate(pairwise(factors)):
+    ledger = ledger._replace(first=ledger.first.narrowed_to(centred))
+    return EffectsGrid(outcome, candidates, mu, n, _settle(rows, factors, candidates, 0, ledger))
+
+
+def fit_remaining(
+    rows: DataFrame,
+    factors: Sequence[str],
+    candidates: Sequence[Penalties],
+    fitted: int,
+    entries: DataFrame,
+) -> dict[str, Measured]:
+    """The tables of an :class:`EffectsGrid` for all but the first ``fitted`` factors.
+
+    ``entries`` is a stacked table of their levels, in any number of parts. It has ``n``, and as
+    ``sums`` what is left of the outcomes under each of the :func:`choices_of` those factors.
+    """
+    amounts = [f"sums[{slot}]" for slot in range(len(choices_of(candidates, fitted)))]
+    ledger = _add_up(entries, factors[fitted:], "n", amounts)
+    return _settle(rows, factors, candidates, fitted, ledger)
+
+
+class _Ledger(NamedTuple):
+    """The levels of some factors, the table of the first, and that one's rows and first sum."""
+
+    levels: Measured
+    first: Measured
+    n: int
+    total: float
+
+
+def _settle(
+    rows: DataFrame,
+    factors: Sequence[str],
+    candidates: Sequence[Penalties],
+    start: int,
+    ledger: _Ledger,
+) -> dict[str, Measured]:
+    """The tables of the factors from the position ``start`` on, whose turn it is in the ledger."""
+    n, tables, pairs = ledger.n, {factors[start]: ledger.first}, None
+    for position, (settled, factor) in enumerate(pairwise(factors[start:]), start):
         # Most pairs of levels never occur, and counting them pays the sooner the more sums follow.
         if position and not pairs and ledger.levels.rows**2 <= min(len(candidates), 8) * n:
             pairs = _pair_counts(rows, factors[position:])
         table, later = tables[settled], factors[position + 1 :]
-        choices, hot = _choices(candidates, position + 1), hot_keys(table.frame, [settled], n)
+        choices, hot = choices_of(candidates, position + 1), hot_keys(table.frame, [settled], n)
         source = pairs.where(f"_settled = {text(settled)}") if pairs else rows
         matched = lookup(source, table, [settled], hot=hot)
         if position == 0:
@@ -256,16 +296,7 @@ def fit_grid(
                 matched = stack_factors(matched, later, ["n", "sums", "1L AS _copies"])
             ledger = _deduct(matched, factors[position:], choices, ledger.levels.frame)
         tables[factor] = ledger.first
-    return EffectsGrid(outcome, candidates, mu, n, tables)
-
-
-class _Ledger(NamedTuple):
-    """The levels of some factors, the table of the first, and that one's rows and first sum."""
-
-    levels: Measured
-    first: Measured
-    n: int
-    total: float
+    return tables
 
 
 def _open_ledger(
@@ -290,7 +321,7 @@ def _deduct(
     deductions = stacked.selectExpr(*columns, "_copies", "false AS carried")
     balances = ledger.where(f"factor != {text(settled)}")
     balances = balances.selectExpr(*columns, "0L AS _copies", "true AS carried")
-    slots = _choices(choices, len(choices[0]) - 1)
+    slots = choices_of(choices, len(choices[0]) - 1)
     amounts = [
         f"sums[{slots.index(choice[:-1])}] * IF(carried, 1, -_copies / (n + {double(choice[-1])}))"
         for choice in choices
@@ -343,6 +374,6 @@ def _hot_levels(tables: Mapping[str, Measured], n: int) -> dict[str, DataFrame]:
     return {factor: hot_keys(table.frame, [factor], n) for factor, table in tables.items()}
 
 
-def _choices(candidates: Sequence[Penalties], length: int) -> list[Penalties]:
+def choices_of(candidates: Sequence[Penalties], length: int) -> list[Penalties]:
     """The distinct penalties of the first ``length`` factors; candidates share their effects."""
     return list(dict.fromkeys(candidate[:length] for candidate in candidates))

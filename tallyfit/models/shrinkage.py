@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyfit.models.effects import EffectsGrid, EffectsModel, Penalties, fit_grid
+from tallyfit.models.trials import Trials
 from tallyfit.sources.scratch import scratch_scope
 
 # The candidate penalties 0, 0.25, ..., 10.
@@ -19,6 +20,7 @@ class Sweep:
 
     grid: EffectsGrid
     errors: Mapping[float, float | None]
+    trials: Trials | None = None
 
     @property
     def best(self) -> float:
@@ -27,7 +29,12 @@ class Sweep:
 
     def model(self, value: float) -> EffectsModel:
         """The model fitted at one of the values."""
-        return self.grid.model((value,) * len(self.grid.tables))
+        model = self.grid.model((value,) * len(self.grid.tables))
+        if self.trials is None:
+            return model
+        # The grid works these effects out whenever they are read; a model reads them often.
+        grouped = self.trials.factors[1]
+        return model.with_effects(grouped, model.tables[grouped].frame)
 
 
 def sweep_penalty(
@@ -38,8 +45,10 @@ def sweep_penalty(
     values: Sequence[float] = LAMBDAS,
 ) -> Sweep:
     """Fit and score all values together, in as many scans as a single fit takes."""
-    grid = fit_grid(train, outcome, factors, [(value,) * len(factors) for value in values])
-    return Sweep(grid, {candidate[0]: error for candidate, error in grid.rmse(test).items()})
+    trials = Trials.of(train, test, outcome, factors)
+    candidates = [(value,) * len(factors) for value in values]
+    grid, errors = _scored(train, test, outcome, factors, candidates, trials)
+    return Sweep(grid, {candidate[0]: error for candidate, error in errors.items()}, trials)
 
 
 def refine_penalties(
@@ -62,7 +71,7 @@ def refine_penalties(
         nearby = (c for i in range(len(factors)) for c in _changes_at(current, i, values))
         if untried := [candidate for candidate in dict.fromkeys(nearby) if candidate not in errors]:
             with scratch_scope():
-                errors.update(fit_grid(train, outcome, factors, untried).rmse(test))
+                errors.update(_scored(train, test, outcome, factors, untried, sweep.trials)[1])
         best = min(visited, key=errors.get)
         moves = [min(_changes_at(best, i, values), key=errors.get) for i in range(len(factors))]
         best_move = min(moves, key=errors.get)
@@ -72,6 +81,20 @@ def refine_penalties(
         current = best_move if all_moves in visited else all_moves
 
 
+def _scored(
+    train: DataFrame,
+    test: DataFrame,
+    outcome: str,
+    factors: Sequence[str],
+    candidates: Sequence[Penalties],
+    trials: Trials | None,
+) -> tuple[EffectsGrid, dict[Penalties, float | None]]:
+    if trials:
+        return trials.run(candidates)
+    grid = fit_grid(train, outcome, factors, candidates)
+    return grid, grid.rmse(test)
+
+
 def _changes_at(penalties: Penalties, position: int, values: Sequence[float]) -> list[Penalties]:
     return [(*penalties[:position], value, *penalties[position + 1 :]) for value in values]
 

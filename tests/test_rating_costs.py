@@ -1,9 +1,12 @@
 """Rating fits with more users than a broadcast holds: the same results from small shuffles."""
 
+import numpy as np
 import pytest
 
 from tallyfit.models.ridge import fit_joint_ridge
+from tallyfit.models.shrinkage import refine_penalties, sweep_penalty
 from tallyfit.plans.ratings.effects import rating_effects
+from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.costs import cost_of
 
@@ -35,3 +38,22 @@ def test_the_joint_fit_shuffles_its_rows_once(spark, ratings, set_limits):
     joined = fit_joint_ridge(*arguments)
     assert fit.gap == pytest.approx(joined.gap)
     assert_same_rows(fit.model.levels(), joined.model.levels())
+
+
+def divided(ratings):
+    return ratings.where("id % 7 != 0"), ratings.where("id % 7 = 0")
+
+
+def plain_fit(ratings, penalties):
+    train, test = (side.toArrow().to_pylist() for side in divided(ratings))
+    mu = np.mean([row["rating"] for row in train])
+    fitted = brute_force.effects(train, FACTORS, penalties, mu)
+    return fitted, np.sqrt(np.mean(brute_force.residuals(test, fitted, mu) ** 2))
+
+
+def test_refining_the_penalties_shuffles_neither_rows_nor_users(spark, ratings):
+    sweep = sweep_penalty(*divided(ratings), "rating", FACTORS, [0.0, 2.0, 9.0])
+    with cost_of(spark) as cost:
+        penalties, error = refine_penalties(*divided(ratings), sweep)
+    assert error == pytest.approx(plain_fit(ratings, penalties)[1], rel=1e-10)
+    assert cost.rows < ROWS / 10
