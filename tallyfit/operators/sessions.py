@@ -14,6 +14,7 @@ from tallyfit.operators.intervals import Span, overlap_join
 from tallyfit.operators.joins import lookup, semi_join, split_hot
 from tallyfit.operators.merges import UpsertTarget
 from tallyfit.operators.ranges import RANGE, earlier_ranges, in_ranges
+from tallyfit.session import task_count
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import scratch_scope, stash
 
@@ -44,6 +45,8 @@ class Sessions:
     def merged(self, spans: DataFrame) -> DataFrame:
         """The sessions that some spans form, however they overlap."""
         ordinary, hot = split_hot(spans, self.keys)
+        # A task sorts its spans and holds its sessions, so the tasks grow in number, not in size.
+        ordinary = ordinary.repartition(task_count(spans.sparkSession, spans.count()), *self.keys)
         sessions = self._chained(ordinary, self.keys).drop("_session")
         return sessions if hot is None else sessions.unionByName(self._merged_by_ranges(hot))
 

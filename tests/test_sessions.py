@@ -9,6 +9,7 @@ from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import live_tables
 from tallyfit.sources.tables import literal_table
 from tests.compare import assert_same_rows
+from tests.costs import cost_of
 
 SESSIONS = Sessions(["key"], "at", 10, ["n"])
 
@@ -60,3 +61,11 @@ def test_late_events_extend_and_join_stored_sessions(spark, tmp_path):
     events = [event for delivery in (stored, *deliveries) for event in delivery]
     assert_same_rows(table.read(), walk([(key, at, at, 1) for key, at in events]))
     assert live_tables() == before
+
+
+def test_more_events_take_more_tasks(spark, set_limits):
+    set_limits(task_rows=100)
+    events = spark.range(4000).selectExpr("id % 1000 AS key", "id AS at", "1 AS n")
+    with cost_of(spark) as cost:
+        assert len(SESSIONS.of(events).collect()) == 4000
+    assert cost.tasks >= 40
