@@ -52,20 +52,24 @@ def with_three_way_split(
 
     A first draw gives "validation"; its rows with unseen levels go back. A second draw from all
     other rows, with the next seed, gives "test"; its rows with unseen levels are "dropped". The
-    rest is "train". The rows are stored once with the outcome of the first draw, so that the passes
-    of the second need not repeat it.
+    rest is "train". The rows are stored once with their places in both draws, so that the many
+    passes need not hash them again.
     """
-    strata = with_quartile_strata(rows, outcome)
-    held_out = _is_held_out(strata, "stratum", key, share, seed)
-    drawn = stash(spread(strata).select(*rows.columns, held_out.alias("holdout")))
-    lost = _lost_levels(drawn.frame, known)
+    drawn = spread(rows)
+    for name, draw in (("_first", seed), ("_second", seed + 1)):
+        drawn = drawn.withColumn("_digest", digest(draw, key)).withColumn(name, _offset(share))
+    drawn = stash(drawn.drop("_digest"))
+    first = drawn.frame.withColumn("_stratum", _stratum(drawn.frame, outcome))
+    held_out = _is_held_out(first, "_stratum", key, share, seed, "_first")
+    first = first.select(*rows.columns, "_second", held_out.alias("holdout"))
+    lost = _lost_levels(first, known)
     in_pool = F.expr("unseen OR NOT holdout AS _pool")
-    first = _with_lost(drawn.frame, lost, known).select(*rows.columns, in_pool)
+    first = _with_lost(first, lost, known).select(*rows.columns, "_second", in_pool)
     if not lost.fits_broadcast:
         first = stash(first).frame
         drawn.release()
     second = first.withColumn("stratum", _stratum(first.where("_pool"), outcome))
-    held_out = _is_held_out(second.where("_pool"), "stratum", key, share, seed + 1)
+    held_out = _is_held_out(second.where("_pool"), "stratum", key, share, seed + 1, "_second")
     second = second.withColumn("holdout", F.col("_pool") & held_out)
     split = F.expr(
         "CASE WHEN NOT _pool THEN 'validation' WHEN NOT holdout THEN 'train'"
@@ -81,15 +85,22 @@ def _stratum(rows: DataFrame, outcome: str) -> Column:
     return F.expr(" + ".join(["1", *passed]))
 
 
-def _is_held_out(rows: DataFrame, stratum: str, key: str, share: float, seed: int) -> Column:
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, not {share}")
+def _is_held_out(
+    rows: DataFrame, stratum: str, key: str, share: float, seed: int, stored: str | None = None
+) -> Column:
+    """With the :func:`_offset` ``stored`` in a column, only rows at a cutoff are hashed again."""
     hashed = rows.withColumn("_digest", digest(seed, key))
-    cutoffs = [
-        F.when(F.equal_null(stratum, F.lit(level)), cutoff)
-        for level, cutoff in _cutoffs(hashed, stratum, Fraction(str(share))).items()
-    ]
-    return digest(seed, key) <= F.coalesce(*cutoffs, F.lit(""))
+    offset = F.col(stored) if stored else _offset(share)
+    offsets = hashed.select(F.col(stratum).alias("stratum"), "_digest", offset.alias("offset"))
+    lasts, cutoffs = [], []
+    for level, (last, cutoff) in _cutoffs(offsets, Fraction(str(share))).items():
+        lasts.append(F.when(F.equal_null(stratum, F.lit(level)), last))
+        cutoffs.append(F.when(F.equal_null(stratum, F.lit(level)), cutoff))
+    within = digest(seed, key) <= F.coalesce(*cutoffs, F.lit(""))
+    if not stored:
+        return within
+    last = F.coalesce(*lasts, F.lit(-(16**_PREFIX_DIGITS) - 1))
+    return F.when(offset == last, within).otherwise(offset < last)
 
 
 def _lost_levels(rows: DataFrame, factors: Sequence[str]) -> Measured:
@@ -115,10 +126,9 @@ def _with_lost(rows: DataFrame, lost: Measured, factors: Sequence[str]) -> DataF
     return kept.unionByName(flag(rows.where("holdout")))
 
 
-def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, str]:
-    """Per stratum, a text that exactly its quota of digests do not exceed."""
+def _cutoffs(offsets: DataFrame, share: Fraction) -> dict[object, tuple[int, str]]:
+    """Per stratum, its quota's last offset, and a text that just those digests do not exceed."""
     expected = int(share * 16**_PREFIX_DIGITS)
-    offsets = hashed.select(F.col(stratum).alias("stratum"), "_digest", _offset_from(expected))
 
     def last_in_and_first_out(count: int) -> tuple[int, int]:
         quota = math.ceil(share * count)
@@ -130,31 +140,33 @@ def _cutoffs(hashed: DataFrame, stratum: str, share: Fraction) -> dict[object, s
         quota, beyond = last_in_and_first_out(ranked.count)
         last = int(ranked.values[quota])
         if quota == ranked.count:
-            cutoffs[level] = _last_digest(16**_PREFIX_DIGITS - 1)
+            cutoffs[level] = last, _last_digest(16**_PREFIX_DIGITS - 1)
         elif ranked.values[beyond] > last:
-            cutoffs[level] = _last_digest(expected + last)
+            cutoffs[level] = last, _last_digest(expected + last)
         else:
             members = offsets.where(F.equal_null("stratum", F.lit(level)))
             places_left = quota - members.where(f"offset < {last}").count()
             tied = members.where(f"offset = {last}").orderBy("_digest").take(places_left)
-            cutoffs[level] = tied[-1]["_digest"]
+            cutoffs[level] = last, tied[-1]["_digest"]
     return cutoffs
 
 
-def _offset_from(expected: int) -> Column:
-    """A number that never falls as ``_digest`` rises, and is 0 at the ``expected`` prefix.
+def _offset(share: float) -> Column:
+    """A number that never falls as ``_digest`` rises, and is 0 at that ``share`` of all digests.
 
     Digests are uniform, so the cutoff lies near there, where order statistics have their finest
     buckets. Distant digests are not worth converting and count as tied, which only the cutoff of
     a very small stratum can run into.
     """
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
     prefixes = 16**_PREFIX_DIGITS
-    margin = int(_LIKELY_MARGIN * prefixes)
+    expected, margin = int(Fraction(str(share)) * prefixes), int(_LIKELY_MARGIN * prefixes)
     low, high = max(expected - margin, 0), min(expected + margin, prefixes - 1)
     return F.expr(
         f"CASE WHEN _digest > '{_last_digest(high)}' THEN {high + 1}L"
         f" WHEN _digest <= '{_last_digest(low)}' THEN {low}L"
-        f" ELSE bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) END - {expected} AS offset"
+        f" ELSE bigint(conv(left(_digest, {_PREFIX_DIGITS}), 16, 10)) END - {expected}"
     )
 
 

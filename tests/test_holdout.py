@@ -7,7 +7,12 @@ from collections import Counter
 import pytest
 
 from tallyfit.operators import holdout
-from tallyfit.operators.holdout import with_holdout, with_quartile_strata, with_unseen
+from tallyfit.operators.holdout import (
+    with_holdout,
+    with_quartile_strata,
+    with_three_way_split,
+    with_unseen,
+)
 from tallyfit.plans.ratings.prepare import stored_ratings
 from tallyfit.plans.ratings.splits import approx_stratified_holdout
 from tallyfit.sources.tables import literal_table
@@ -81,3 +86,21 @@ def test_the_per_row_holdout_takes_about_a_tenth_of_every_group(spark, medium_di
         held = Counter(level for level, is_held in rows if is_held)
         for level, m in Counter(level for level, _ in rows).items():
             assert abs(held[level] - m / 10) <= 2 * math.sqrt(m) + 3
+
+
+def test_a_three_way_split_seeks_its_cutoffs_among_stored_draws(spark, monkeypatch, capsys):
+    order_statistics = holdout.order_statistics
+
+    def noting(offsets, value, groups, ranks):
+        offsets.select(*groups, value).explain()
+        return order_statistics(offsets, value, groups, ranks)
+
+    monkeypatch.setattr(holdout, "order_statistics", noting)
+    rows = spark.range(1000).selectExpr("id", "1 AS user", "3D AS y")
+    split = dict(tuples(with_three_way_split(rows, "y", "id", ["user"], 0.1, 1)["id", "split"]))
+    validation = lowest_digests(range(1000), 100, 1)
+    test = lowest_digests(set(range(1000)) - validation, 90, 2)
+    assert {key for key in split if split[key] == "validation"} == validation
+    assert {key for key in split if split[key] == "test"} == test
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "conv(" not in plans
