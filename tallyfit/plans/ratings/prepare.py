@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyfit.functions.dates import nearest_week, year_start
 from tallyfit.functions.numbers import finite, finite_sql
 from tallyfit.functions.titles import title_name, title_year
-from tallyfit.operators.joins import lookup, semi_join
+from tallyfit.operators.joins import lookup, semi_join, split_hot
 from tallyfit.operators.row_keys import with_content_keys
+from tallyfit.session import task_count
 from tallyfit.sources.delimited import parse_movies, parse_ratings
 from tallyfit.sources.scratch import measure
 from tallyfit.sources.tables import read_table
@@ -91,15 +92,14 @@ def rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of missing values, unmatched movies and repeats among all stored ratings.
 
     The rows are rolled up from content to pair to movie, so one scan gives every count and the
-    catalogue meets one row per movie.
+    catalogue meets one row per movie. Few rows repeat, so they are dealt to tasks of a bounded size
+    before they are counted; only those of hot pairs are counted first, where they lie.
     """
-    contents = read_table(spark, data_dir, "ratings").groupBy(*CONTENT).count()
-    pairs = contents.groupBy("user_id", "item_id").agg(
-        F.expr("sum(count) AS n"),
-        F.expr("count(*) AS contents"),
-        F.expr("sum(IF(ts IS NULL, count, 0)) AS untimed"),
-        F.expr(f"sum(IF({finite_sql('rating')}, 0, count)) AS unrated"),
-    )
+    ratings, pair = read_table(spark, data_dir, "ratings").select(*CONTENT), CONTENT[:2]
+    ordinary, hot = split_hot(ratings, pair)
+    pairs = _pair_totals(ordinary.repartition(task_count(spark, ratings.count()), *pair))
+    if hot is not None:
+        pairs = pairs.union(_pair_totals(hot))
     items = pairs.groupBy("item_id").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("n", "contents", "untimed", "unrated")),
         F.expr("sum(IF(user_id IS NULL, n, 0)) AS anonymous"),
@@ -133,3 +133,13 @@ def known_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_ratings(spark, data_dir)
     events = feed_events(spark, data_dir).where(finite("rating"))
     return semi_join(semi_join(events, stored, ["item_id"]), stored, ["user_id"])
+
+
+def _pair_totals(ratings: DataFrame) -> DataFrame:
+    contents = ratings.groupBy(*CONTENT).count()
+    return contents.groupBy("user_id", "item_id").agg(
+        F.expr("sum(count) AS n"),
+        F.expr("count(*) AS contents"),
+        F.expr("sum(IF(ts IS NULL, count, 0)) AS untimed"),
+        F.expr(f"sum(IF({finite_sql('rating')}, 0, count)) AS unrated"),
+    )
