@@ -29,12 +29,12 @@ class Sweep:
 
     def model(self, value: float) -> EffectsModel:
         """The model fitted at one of the values."""
-        model = self.grid.model((value,) * len(self.grid.tables))
+        candidate = (value,) * len(self.grid.tables)
+        model = self.grid.model(candidate)
         if self.trials is None:
             return model
         # The grid works these effects out whenever they are read; a model reads them often.
-        grouped = self.trials.factors[1]
-        return model.with_effects(grouped, model.tables[grouped].frame)
+        return model.with_effects(self.trials.factors[1], self.trials.effects(candidate))
 
 
 def sweep_penalty(

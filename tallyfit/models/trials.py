@@ -25,6 +25,7 @@ from tallyfit.sources.scratch import Measured
 _UNMEASURED = 2**62
 # Rows with one sum per penalty leave a task this many at a time.
 _BATCH_ROWS = 10_000
+_TOTALS = "n bigint, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -67,22 +68,13 @@ class Trials:
     ) -> tuple[EffectsGrid, dict[Penalties, float | None]]:
         """The models of all candidates, and the root mean squared error of each on test."""
         (first, second, *later), outcome = self.factors, self.first.outcome
-        kinds = dict(zip(self.factors, (kind for _, kind in self.train.dtypes), strict=True))
-        keys = ", ".join(f"{quoted(name)} {kinds[name]}" for name in later)
-        totals = "n bigint, sums array<double>"
-
-        penalties = [penalty for (penalty,) in choices_of(candidates, 1)]
-        add = partial(_add_hot_sums, self.first.mu, penalties)
-        hot = self.blocks.total(add, (1 + len(penalties)) * self.n_hot)
-        sums = _Sums(self.first.mu, penalties, hot.reshape(1 + len(penalties), self.n_hot))
-
+        keys = ", ".join(f"{quoted(name)} {kind}" for name, kind in self.train.dtypes[2:])
+        sums = self._sums([penalty for (penalty,) in choices_of(candidates, 1)])
         entries = partial(sums.left_over, later, choices_of(candidates, 2))
-        entries = self.blocks.map(entries, f"factor string, {keys}, {totals}")
-        levels = self.blocks.map(sums.of_levels, f"level {kinds[second]}, {totals}")
-        levels = levels.groupBy("level").agg(F.sum("n"), F.first("sums")).toDF(second, "n", "sums")
+        entries = self.blocks.map(entries, f"factor string, {keys}, {_TOTALS}")
         tables = {
             first: self.first.tables[first],
-            second: Measured(levels, self.first.n, _UNMEASURED),
+            second: Measured(self._table(sums), self.first.n, _UNMEASURED),
             **fit_remaining(self.train, self.factors, candidates, 2, entries),
         }
         grid = EffectsGrid(outcome, candidates, self.first.mu, self.first.n, tables)
@@ -99,6 +91,22 @@ class Trials:
         )
         return grid, grid.rmse(test, matched=2)
 
+    def effects(self, candidate: Penalties) -> DataFrame:
+        """The second factor's ``n`` and ``effect`` under one candidate, and no other's sums."""
+        effect = f"sums[0] / (n + {double(candidate[1])}) AS effect"
+        table = self._table(self._sums(candidate[:1]))
+        return table.selectExpr(quoted(self.factors[1]), "n", effect)
+
+    def _sums(self, penalties: Sequence[float]) -> "_Sums":
+        add = partial(_add_hot_sums, self.first.mu, penalties)
+        hot = self.blocks.total(add, (1 + len(penalties)) * self.n_hot)
+        return _Sums(self.first.mu, penalties, hot.reshape(1 + len(penalties), self.n_hot))
+
+    def _table(self, sums: "_Sums") -> DataFrame:
+        factor, kind = self.train.dtypes[1]
+        parts = self.blocks.map(sums.of_levels, f"level {kind}, {_TOTALS}")
+        return parts.groupBy("level").agg(F.sum("n"), F.first("sums")).toDF(factor, "n", "sums")
+
 
 @dataclass(frozen=True)
 class _Sums:

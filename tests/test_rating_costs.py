@@ -57,3 +57,12 @@ def test_refining_the_penalties_shuffles_neither_rows_nor_users(spark, ratings):
         penalties, error = refine_penalties(*divided(ratings), sweep)
     assert error == pytest.approx(plain_fit(ratings, penalties)[1], rel=1e-10)
     assert cost.rows < ROWS / 10
+
+
+def test_one_model_of_a_sweep_costs_one_sum_per_user(spark, ratings):
+    with cost_of(spark) as cost:
+        model = sweep_penalty(*divided(ratings), "rating", FACTORS).model(2.5)
+    fitted, _ = plain_fit(ratings, [2.5] * len(FACTORS))
+    for factor in FACTORS:
+        assert_same_rows(model.tables[factor].frame.drop("n"), fitted[factor].items())
+    assert cost.bytes < 80 * ROWS
