@@ -10,7 +10,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.joins import anti_join, lookup, semi_join
+from tallyfit.operators.joins import anti_join, lookup, semi_join, with_possible_match
 from tallyfit.operators.top import latest_per_key
 from tallyfit.sources.commits import CommitFolder
 from tallyfit.sources.scratch import Measured, measure
@@ -64,10 +64,13 @@ class UpsertTarget:
     max_pending: int = 16
     tombstone: str | None = None
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the winners among the first rows, unless the table exists."""
+    def start_from(self, rows: DataFrame, unique: bool = False) -> None:
+        """Store the winners among the first rows, unless the table exists.
+
+        Rows that are known to be ``unique`` by key, and to delete nothing, are stored as they are.
+        """
         if self.folder.is_empty():
-            self.merge(rows)
+            self.folder.commit({_ROWS: rows if unique else self._winners(rows)})
 
     def merge(self, delivery: DataFrame) -> None:
         """Update known keys and insert new ones; the order of deliveries does not matter."""
@@ -113,10 +116,13 @@ class UpsertTarget:
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         changed = self._changed_keys(changes)
         if not changed.fits_broadcast:
-            return self._winners(rows.unionByName(changes))
-        marked = lookup(rows, changed.narrowed_to(changed.frame.distinct()), self.keys)
-        contested = marked.where("_changed").drop("_changed")
-        untouched = marked.where("_changed IS NULL").drop("_changed")
+            marked = with_possible_match(rows, changed, self.keys)
+            contested = marked.where("_possible").drop("_possible")
+            untouched = marked.where("NOT _possible").drop("_possible")
+        else:
+            marked = lookup(rows, changed.narrowed_to(changed.frame.distinct()), self.keys)
+            contested = marked.where("_changed").drop("_changed")
+            untouched = marked.where("_changed IS NULL").drop("_changed")
         return untouched.unionByName(self._winners(contested.unionByName(changes)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.intervals import Span, overlap_join
-from tallyfit.operators.joins import lookup, semi_join, split_hot
+from tallyfit.operators.joins import lookup, split_hot
 from tallyfit.operators.merges import UpsertTarget
 from tallyfit.operators.ranges import RANGE, earlier_ranges, in_ranges
 from tallyfit.session import task_count
@@ -105,7 +105,7 @@ class SessionTable:
         """Store the sessions of the first events, unless the table exists."""
         if self._target.folder.is_empty():
             with scratch_scope():
-                self._target.merge(_stamped(self._sessions.of(events), -1))
+                self._target.start_from(_stamped(self._sessions.of(events), -1), unique=True)
 
     def merge(self, events: DataFrame, delivery: int) -> None:
         """Add events, which are read exactly once, to a table that has been started.
@@ -121,8 +121,8 @@ class SessionTable:
             (latest,) = self._target.last_written().agg(F.max("delivery")).first()
             if not new.rows or (latest is not None and delivery <= latest):
                 return
-            theirs = stash(semi_join(self.read(), new.frame, sessions.keys)).frame
             around = sessions.within_gap(new.frame)
+            theirs = stash(self._amid(around)).frame
             pairs = overlap_join(theirs, around, sessions.keys, SPAN, _WITHIN_GAP)
             reached = stash(pairs.select(*theirs.columns).distinct()).frame
             merged = stash(sessions.merged(reached.unionByName(new.frame))).frame
@@ -134,6 +134,13 @@ class SessionTable:
         """All sessions, open ones included."""
         return self._target.read().select(*self._sessions.keys, *SPAN, *self._sessions.sums)
 
+    def _amid(self, stretches: DataFrame) -> DataFrame:
+        """The sessions that lie neither before nor after all the stretches of their key."""
+        keys, (first, last) = self._sessions.keys, _WITHIN_GAP
+        ends = stretches.groupBy(*keys).agg(F.min(first).alias(first), F.max(last).alias(last))
+        bounded = lookup(self.read(), stash(ends), keys)
+        return bounded.where(f"last_ts >= {first} AND first_ts <= {last}").drop(first, last)
+
 
 def _stamped(sessions: DataFrame, delivery: int, absorbed: bool = False) -> DataFrame:
     return sessions.selectExpr("*", f"{delivery:d}L AS delivery", f"{absorbed} AS absorbed")

@@ -69,3 +69,17 @@ def test_more_events_take_more_tasks(spark, set_limits):
     with cost_of(spark) as cost:
         assert len(SESSIONS.of(events).collect()) == 4000
     assert cost.tasks >= 40
+
+
+def test_a_large_delivery_does_not_shuffle_the_sessions_out_of_its_reach(
+    spark, set_limits, tmp_path
+):
+    set_limits(broadcast_bytes=8000)
+    stored = [(number % 200, number) for number in range(30_000)]
+    delivery = [(number % 200, 29_805 + number) for number in range(600)]
+    table = SessionTable(CommitFolder(spark, str(tmp_path)), SESSIONS)
+    table.start_from(as_events(spark, stored))
+    with cost_of(spark) as cost:
+        table.merge(as_events(spark, delivery), 0)
+    assert cost.rows < len(stored) / 2
+    assert_same_rows(table.read(), walk([(key, at, at, 1) for key, at in stored + delivery]))
