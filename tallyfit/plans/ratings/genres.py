@@ -51,12 +51,18 @@ def clustered_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [partial(split_facts, spark, data_dir), partial(_clustered_movies, spark, data_dir)]
     )
     clusters = stash(movies.select("genres", "cluster").distinct())
-    train, test = train_and_test(stash(lookup(facts, clusters, ["genres"])).frame)
+    facts = lookup(facts, clusters, ["genres"])
+    train, test = train_and_test(facts if clusters.fits_broadcast else stash(facts).frame)
     candidates = list(dict.fromkeys(_penalties(genre_factors) for _, genre_factors, _ in _MODELS))
     grid = fit_grid(train, "rating", _FACTORS, candidates)
+    # All models have the same movie and user effects, so the test rows meet those tables once.
+    shared, own = _FACTORS[:2], _FACTORS[2:]
+    left = " - ".join(["rating", *(f"coalesce(b_{factor}, 0)" for factor in shared)])
+    test = grid.model(candidates[0]).restricted_to(shared).transform(test)
+    test = stash(test.selectExpr(*own, f"{left} AS rating")).frame
 
     def assess(name: str, genre_factors: tuple[str, ...], time_effect: str | None) -> tuple:
-        model = grid.model(_penalties(genre_factors))
+        model = grid.model(_penalties(genre_factors)).restricted_to(own)
         if time_effect:
             model = _with_time_effects(model, time_effect)
         scores = model.transform(test).agg(F.count("*"), rmse("rating", "prediction_filled"))

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from tallyfit.models.effects import EffectsModel
 from tallyfit.models.ridge import fit_joint_ridge
 from tallyfit.models.shrinkage import refine_penalties, sweep_penalty
 from tallyfit.plans.ratings.effects import rating_effects
+from tallyfit.plans.ratings.genres import clustered_genre_model
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.costs import cost_of
@@ -66,3 +68,15 @@ def test_one_model_of_a_sweep_costs_one_sum_per_user(spark, ratings):
     for factor in FACTORS:
         assert_same_rows(model.tables[factor].frame.drop("n"), fitted[factor].items())
     assert cost.bytes < 80 * ROWS
+
+
+def test_the_genre_models_look_their_users_up_once(spark, small_dir, monkeypatch):
+    looked_up, transform = [], EffectsModel._transform
+
+    def noting(model, rows):
+        looked_up.extend(model.tables)
+        return transform(model, rows)
+
+    monkeypatch.setattr(EffectsModel, "_transform", noting)
+    assert clustered_genre_model(spark, small_dir).count() == 5
+    assert looked_up.count("user_id") == looked_up.count("item_id") == 1
