@@ -13,12 +13,12 @@ The tables count the rows of every level, which also tells each join which level
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasRegParam
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import array, double, quoted, text
@@ -26,6 +26,7 @@ from tallyfit.models.stages import ReadTable, SharedScanEstimator, TableModel
 from tallyfit.operators.joins import hot_keys, lookup, lookup_each
 from tallyfit.operators.levels import levels_of, stack_factors
 from tallyfit.operators.metrics import rmse
+from tallyfit.session import task_rows
 from tallyfit.sources.scratch import Measured, row_bytes, stash
 from tallyfit.sources.tables import literal_table
 
@@ -287,6 +288,11 @@ def _settle(
             pairs = _pair_counts(rows, factors[position:])
         table, later = tables[settled], factors[position + 1 :]
         choices, hot = choices_of(candidates, position + 1), hot_keys(table.frame, [settled], n)
+        if position and not pairs and not table.fits_broadcast:
+            if coded := _coded_levels(ledger, factors[position:]):
+                ledger = _deduct_by_codes(rows, table, hot, factors[position:], choices, *coded)
+                tables[factor] = ledger.first
+                continue
         source = pairs.where(f"_settled = {text(settled)}") if pairs else rows
         matched = lookup(source, table, [settled], hot=hot)
         if position == 0:
@@ -329,6 +335,58 @@ def _deduct(
     return _add_up(deductions.unionByName(balances), later, "IF(carried, n, 0)", amounts)
 
 
+def _coded_levels(ledger: _Ledger, factors: Sequence[str]) -> tuple[Measured, list[int]] | None:
+    """The ledger of all factors but the first, and the mask of each; None if they have many levels.
+
+    A level's ``_code`` lies within its factor's mask, so one bigint can hold all codes of a row.
+    """
+    settled, *later = factors
+    if ledger.levels.rows - ledger.first.rows > task_rows(ledger.levels.frame.sparkSession):
+        return None
+    number = F.row_number().over(Window.partitionBy("factor").orderBy(*map(quoted, later)))
+    levels = ledger.levels.frame.where(f"factor != {text(settled)}")
+    levels = stash(levels.withColumn("_code", number.cast("bigint")))
+    counts = dict(levels.frame.groupBy("factor").count().collect())
+    shifts = list(accumulate((counts[factor].bit_length() for factor in later), initial=0))
+    if shifts[-1] > 63 or not levels.fits_broadcast:
+        levels.release()
+        return None
+    cases = (f"WHEN {text(f)} THEN {shift}" for f, shift in zip(later, shifts[:-1], strict=True))
+    code = F.expr(f"shiftleft(_code, CASE factor {' '.join(cases)} END)")
+    masks = [2**high - 2**low for low, high in pairwise(shifts)]
+    return levels.narrowed_to(levels.frame.withColumn("_code", code)), masks
+
+
+def _deduct_by_codes(
+    rows: DataFrame,
+    table: Measured,
+    hot: DataFrame,
+    factors: Sequence[str],
+    choices: Sequence[Penalties],
+    levels: Measured,
+    masks: Sequence[int],
+) -> _Ledger:
+    """Like :func:`_deduct`, but a row crosses the join's shuffle as its key and one number."""
+    settled, *later = factors
+    names = {factor: f"_code_{i}" for i, factor in enumerate(later)}
+    codes = {
+        factor: levels.narrowed_to(levels_of(levels.frame, factor, [f"_code AS {name}"]))
+        for factor, name in names.items()
+    }
+    together = f"{' | '.join(names.values())} AS _codes"
+    narrow = lookup_each(rows, codes).selectExpr(quoted(settled), together)
+    apart = f"explode({array(f'_codes & {mask}L' for mask in masks)}) AS _code"
+    earlier = choices_of(choices, len(choices[0]) - 1)
+    sums = [f"sums[{earlier.index(choice[:-1])}]" for choice in choices]
+    effects = (f"sum({s} / (n + {double(c[-1])}))" for s, c in zip(sums, choices, strict=True))
+    matched = lookup(narrow, table, [settled], hot=hot).selectExpr("n", "sums", apart)
+    taken = matched.groupBy("_code").agg(F.expr(f"{array(effects)} AS _taken"))
+    amounts = [f"{balance} - _taken[{i}]" for i, balance in enumerate(sums)]
+    ledger = _add_up(lookup(taken, levels, ["_code"]), later, "n", amounts)
+    levels.release()
+    return ledger
+
+
 def _pair_counts(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
     """How many rows each level of a ``_settled`` factor shares with each of a later ``factor``.
 

@@ -6,8 +6,10 @@ import pytest
 from tallyfit.models.effects import EffectsModel
 from tallyfit.models.ridge import fit_joint_ridge
 from tallyfit.models.shrinkage import refine_penalties, sweep_penalty
+from tallyfit.operators.joins import lookup, semi_join
 from tallyfit.plans.ratings.effects import rating_effects
 from tallyfit.plans.ratings.genres import clustered_genre_model
+from tallyfit.session import BROADCAST_BYTES
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.costs import cost_of
@@ -80,3 +82,28 @@ def test_the_genre_models_look_their_users_up_once(spark, small_dir, monkeypatch
     monkeypatch.setattr(EffectsModel, "_transform", noting)
     assert clustered_genre_model(spark, small_dir).count() == 5
     assert looked_up.count("user_id") == looked_up.count("item_id") == 1
+
+
+def test_rows_meet_the_users_as_a_key_and_one_number(ratings, monkeypatch):
+    widths = []
+
+    def noting(facts, table, keys, **named):
+        widths.extend([len(facts.columns)] * (keys == ["user"]))
+        return lookup(facts, table, keys, **named)
+
+    monkeypatch.setattr("tallyfit.models.effects.lookup", noting)
+    model = rating_effects(FACTORS, regParam=5).fit(ratings)
+    fitted = brute_force.effects(ratings.toArrow().to_pylist(), FACTORS, [5] * 4, model.mu)
+    for factor in FACTORS:
+        assert_same_rows(model.tables[factor].frame.drop("n"), fitted[factor].items())
+    assert widths == [2]
+
+
+def test_a_semi_join_shuffles_few_rows_that_have_no_match(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES, 5000)
+    with cost_of(session) as cost:
+        matched = semi_join(session.range(ROWS), session.range(0, ROWS, 30), ["id"])
+        assert_same_rows(matched, [(number,) for number in range(0, ROWS, 30)])
+    assert cost.rows < ROWS / 4
