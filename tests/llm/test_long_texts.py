@@ -33,7 +33,7 @@ def folder(tmp_path_factory):
 
 def secret_spans():
     end = len(TEXTS[3])
-    spans = ",".join(f"{kind}:{end - len(SECRET)}:{end}" for kind in ("assign", "hex"))
+    spans = f"assign:{len(BODY) + 1}:{end},hex:{end - len(SECRET)}:{end}"
     return [hashlib.sha256(listed.encode()).hexdigest() for listed in ("", "", spans, "")]
 
 
