@@ -75,12 +75,13 @@ class Blocks:
         place = f"xxhash64({quoted(factor)})"
         if hot and hot.rows:
             anywhere = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, members.columns))})"
-            place = f"IF(_hot < 0, {place}, {anywhere})"
-            numbers = hot.frame.selectExpr(quoted(factor), "int(_number) AS _hot")
-            members = lookup(members, hot.narrowed_to(numbers), [factor], hot=numbers.drop("_hot"))
-            members = members.fillna(-1, ["_hot"])
+            place = f"IF(_hot_number < 0, {place}, {anywhere})"
+            numbers = hot.frame.selectExpr(quoted(factor), "int(_number) AS _hot_number")
+            keys = numbers.drop("_hot_number")
+            members = lookup(members, hot.narrowed_to(numbers), [factor], hot=keys)
+            members = members.fillna(-1, ["_hot_number"])
         else:
-            members = members.withColumn("_hot", F.lit(-1))
+            members = members.withColumn("_hot_number", F.lit(-1))
         kept = [[name for name in side.columns if name != factor] for side in (rows, extra)]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +133,7 @@ def _parts(
 ) -> dict[str, pa.Table]:
     levels = _dictionary(members[factor])
     hot = np.empty(len(levels.dictionary), np.int32)
-    hot[levels.indices.to_numpy()] = members["_hot"].to_numpy()
+    hot[levels.indices.to_numpy()] = members["_hot_number"].to_numpy()
     members = members.append_column("_level", levels.indices)
     rows, extra = (
         members.select([*names, "_level"]).filter(side).combine_chunks()
