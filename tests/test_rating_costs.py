@@ -107,3 +107,11 @@ def test_a_semi_join_shuffles_few_rows_that_have_no_match(spark):
         matched = semi_join(session.range(ROWS), session.range(0, ROWS, 30), ["id"])
         assert_same_rows(matched, [(number,) for number in range(0, ROWS, 30)])
     assert cost.rows < ROWS / 4
+
+
+def test_a_sweep_shuffles_its_rows_once(spark, ratings):
+    with cost_of(spark) as cost:
+        sweep = sweep_penalty(*divided(ratings), "rating", FACTORS)
+    for value in (0.0, sweep.best, 10.0):
+        assert sweep.errors[value] == pytest.approx(plain_fit(ratings, [value] * 4)[1], rel=1e-10)
+    assert cost.bytes < 70 * ROWS
