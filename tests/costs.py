@@ -1,5 +1,6 @@
-"""What a piece of work costs a local Spark session, from its executor's counters."""
+"""What a piece of work costs in Python's memory, or by a local Spark executor's counters."""
 
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -26,3 +27,12 @@ def cost_of(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = (tracker.getStageInfo(number) for job in jobs if job for number in job.stageIds)
     cost.tasks = max(stage.numTasks for stage in stages if stage)
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
