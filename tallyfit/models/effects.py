@@ -10,9 +10,9 @@ any number of penalty settings share the scans, each being one more sum in the s
 The tables count the rows of every level, which also tells each join which levels are hot.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, combinations, pairwise
 from typing import NamedTuple
 
@@ -32,6 +32,9 @@ from tallyfit.sources.tables import literal_table
 
 # One penalty per factor, in fitting order. An infinite penalty leaves the factor out.
 Penalties = tuple[float, ...]
+# Gives for some factors a stacked table, in any number of parts, of the rows (``_copies``) that each
+# level of a ``_settled`` factor shares with each level of a later ``factor``.
+Pairing = Callable[[Sequence[str]], DataFrame]
 
 _SETTINGS = (
     "position int, factor string, lam double, mu double, n bigint,"
@@ -244,7 +247,8 @@ def fit_grid(
     rows = rows.withColumn("_centred", F.expr(f"_outcome - {double(mu)}"))
     centred = ledger.first.frame.withColumn("sums", F.expr(f"array(sums[0] - n * {double(mu)})"))
     ledger = ledger._replace(first=ledger.first.narrowed_to(centred))
-    return EffectsGrid(outcome, candidates, mu, n, _settle(rows, factors, candidates, 0, ledger))
+    tables = _settle(rows, factors, candidates, 0, ledger, partial(_stacked_pairs, rows))
+    return EffectsGrid(outcome, candidates, mu, n, tables)
 
 
 def fit_remaining(
@@ -253,6 +257,7 @@ def fit_remaining(
     candidates: Sequence[Penalties],
     fitted: int,
     entries: DataFrame,
+    pairing: Pairing,
 ) -> dict[str, Measured]:
     """The tables of an :class:`EffectsGrid` for all but the first ``fitted`` factors.
 
@@ -261,7 +266,7 @@ def fit_remaining(
     """
     amounts = [f"sums[{slot}]" for slot in range(len(choices_of(candidates, fitted)))]
     ledger = _add_up(entries, factors[fitted:], "n", amounts)
-    return _settle(rows, factors, candidates, fitted, ledger)
+    return _settle(rows, factors, candidates, fitted, ledger, pairing)
 
 
 class _Ledger(NamedTuple):
@@ -279,13 +284,14 @@ def _settle(
     candidates: Sequence[Penalties],
     start: int,
     ledger: _Ledger,
+    pairing: Pairing,
 ) -> dict[str, Measured]:
     """The tables of the factors from the position ``start`` on, whose turn it is in the ledger."""
     n, tables, pairs = ledger.n, {factors[start]: ledger.first}, None
     for position, (settled, factor) in enumerate(pairwise(factors[start:]), start):
         # Most pairs of levels never occur, and counting them pays the sooner the more sums follow.
         if position and not pairs and ledger.levels.rows**2 <= min(len(candidates), 8) * n:
-            pairs = _pair_counts(rows, factors[position:])
+            pairs = _pair_counts(pairing, factors[position:])
         table, later = tables[settled], factors[position + 1 :]
         choices, hot = choices_of(candidates, position + 1), hot_keys(table.frame, [settled], n)
         if position and not pairs and not table.fits_broadcast:
@@ -387,20 +393,26 @@ def _deduct_by_codes(
     return ledger
 
 
-def _pair_counts(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+def _pair_counts(pairing: Pairing, factors: Sequence[str]) -> DataFrame:
     """How many rows each level of a ``_settled`` factor shares with each of a later ``factor``.
 
     That is all that the remaining deductions need, so the rows are not scanned again.
     """
+    pairs = pairing(factors).groupBy("_settled", "factor", *factors)
+    counts = pairs.agg(F.expr("sum(_copies) AS _copies"))
+    return stash(counts, partition_by=["_settled"]).frame if len(factors) > 2 else counts
+
+
+def _stacked_pairs(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each row once for every two of the factors, as a :data:`Pairing` gives them."""
     names = [text(factor) for factor in factors]
     both = array(f"struct({a} AS _settled, {b} AS factor)" for a, b in combinations(names, 2))
     keys = (
         f"IF({name} IN (_settled, factor), {column}, NULL) AS {column}"
         for name, column in zip(names, map(quoted, factors), strict=True)
     )
-    stacked = rows.selectExpr("*", f"inline({both})").selectExpr("_settled", "factor", *keys)
-    counts = stacked.groupBy("_settled", "factor", *factors).agg(F.expr("count(*) AS _copies"))
-    return stash(counts, partition_by=["_settled"]).frame if len(factors) > 2 else counts
+    stacked = rows.selectExpr("*", f"inline({both})")
+    return stacked.selectExpr("_settled", "factor", *keys, "1L AS _copies")
 
 
 def _add_up(

@@ -8,6 +8,7 @@ grouped by that factor once, and each block works out the sums of its own levels
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ class Trials:
         tables = {
             first: self.first.tables[first],
             second: Measured(self._table(sums), self.first.n, _UNMEASURED),
-            **fit_remaining(self.train, self.factors, candidates, 2, entries),
+            **fit_remaining(self.train, self.factors, candidates, 2, entries, self._pairs),
         }
         grid = EffectsGrid(outcome, candidates, self.first.mu, self.first.n, tables)
         test = self.blocks.map(
@@ -97,6 +98,12 @@ class Trials:
         table = self._table(self._sums(candidate[:1]))
         return table.selectExpr(quoted(self.factors[1]), "n", effect)
 
+    def _pairs(self, factors: Sequence[str]) -> DataFrame:
+        kinds = dict(zip(self.factors, (kind for _, kind in self.train.dtypes), strict=True))
+        keys = ", ".join(f"{quoted(name)} {kinds[name]}" for name in factors)
+        schema = f"_settled string, factor string, {keys}, _copies bigint"
+        return self.blocks.map(partial(_shared_rows, factors), schema)
+
     def _sums(self, penalties: Sequence[float]) -> "_Sums":
         add = partial(_add_hot_sums, self.first.mu, penalties)
         hot = self.blocks.total(add, (1 + len(penalties)) * self.n_hot)
@@ -129,7 +136,8 @@ class _Sums:
         totals = [np.empty((len(column.dictionary), len(choices))) for column in columns]
         for slot, (penalty, own_penalty) in enumerate(choices):
             effects = sums[self.penalties.index(penalty)] / np.where(n > 0, n + own_penalty, 1)
-            left = remainder.under(penalty) - effects.take(level)
+            left = remainder.under(penalty)
+            left -= effects.take(level)
             for total, code in zip(totals, codes, strict=True):
                 total[:, slot] = np.bincount(code, left)
         for name, own, code, total in zip(later, columns, codes, totals, strict=True):
@@ -171,7 +179,8 @@ class _Remainder:
 
     def under(self, penalty: float) -> np.ndarray:
         """One value per row, if the first factor has this penalty."""
-        return self.centred - self.sum / (self.n + penalty)
+        values = self.n + penalty
+        return np.subtract(self.centred, np.divide(self.sum, values, out=values), out=values)
 
 
 def _local_totals(mu: float, penalties: Sequence[float], block: Block) -> np.ndarray:
@@ -191,6 +200,20 @@ def _add_hot_sums(mu: float, penalties: Sequence[float], block: Block, sums: np.
     sums.reshape(len(totals), -1)[:, block.hot[is_hot]] += totals[:, is_hot]
 
 
+def _shared_rows(factors: Sequence[str], block: Block) -> Iterator[pa.RecordBatch]:
+    """For every two of the factors, the block's training rows by pair of levels."""
+    if not block.rows.num_rows:
+        return
+    columns = {name: block.rows[name].chunk(0) for name in factors}
+    for (settled, a), (later, b) in combinations(columns.items(), 2):
+        codes = a.indices.to_numpy().astype(np.int64) << 32 | b.indices.to_numpy()
+        pairs, copies = np.unique(codes, return_counts=True)
+        names = {"_settled": pa.repeat(settled, len(pairs)), "factor": pa.repeat(later, len(pairs))}
+        keys = {name: pa.nulls(len(pairs), own.dictionary.type) for name, own in columns.items()}
+        keys |= {settled: a.dictionary.take(pairs >> 32), later: b.dictionary.take(pairs % 2**32)}
+        yield pa.record_batch({**names, **keys, "_copies": copies})
+
+
 def _levels(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["_level"].to_numpy().astype(np.intp)
 

@@ -1,15 +1,21 @@
 """Rating fits with more users than a broadcast holds: the same results from small shuffles."""
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tallyfit.models.effects import EffectsModel
 from tallyfit.models.ridge import fit_joint_ridge
 from tallyfit.models.shrinkage import refine_penalties, sweep_penalty
+from tallyfit.models.trials import Trials
 from tallyfit.operators.joins import lookup, semi_join
 from tallyfit.plans.ratings.effects import rating_effects
 from tallyfit.plans.ratings.genres import clustered_genre_model
 from tallyfit.session import BROADCAST_BYTES
+from tallyfit.sources.scratch import measure
+from tallyfit.sources.tables import literal_table
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.costs import cost_of
@@ -115,3 +121,22 @@ def test_a_sweep_shuffles_its_rows_once(spark, ratings):
     for value in (0.0, sweep.best, 10.0):
         assert sweep.errors[value] == pytest.approx(plain_fit(ratings, [value] * 4)[1], rel=1e-10)
     assert cost.bytes < 70 * ROWS
+
+
+def test_a_sweep_counts_shared_rows_without_reading_the_ratings_again(ratings):
+    trials = Trials.of(*divided(ratings), "rating", FACTORS)
+    unreadable = trials.train.where("assert_true(week < 0) IS NULL")
+    candidates = [(0.0,) * 4, (2.0,) * 4]
+    _, errors = replace(trials, train=unreadable).run(candidates)
+    for candidate in candidates:
+        assert errors[candidate] == pytest.approx(plain_fit(ratings, candidate)[1], rel=1e-10)
+
+
+@pytest.mark.parametrize("known", [[0], [None], [0, None, -(2**63), 2**63 - 1]])
+def test_a_whole_number_is_looked_up_alone_and_null_is_not_zero(spark, capsys, known):
+    keys, values = [0, None, None, 7, -(2**63), 2**63 - 1], {key: str(key) for key in known}
+    table = measure(literal_table(spark, values.items(), "key bigint, value string"))
+    found = lookup(literal_table(spark, zip(keys), "key bigint"), table, ["key"])
+    assert_same_rows(found, [(key, values.get(key)) for key in keys])
+    found.explain("formatted")
+    assert set(re.findall(r"Left keys \[(\d+)\]", capsys.readouterr().out)) == {"1"}
