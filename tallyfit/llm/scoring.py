@@ -11,26 +11,28 @@ from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import runs, sums, tally
+from tallyfit.llm.arrays import as_binary, runs, sums, tally
 from tallyfit.llm.corpus import text_bytes
+from tallyfit.llm.indexes import KeyIndex, WordIndex
 from tallyfit.llm.namesakes import with_serials
-from tallyfit.llm.texts import slices
+from tallyfit.llm.texts import encoded, slices, utf8
 
 # Gives the model's value under each key, or NaN where it has none.
 Lookup = Callable[[np.ndarray | pa.Array], np.ndarray]
 # Gives a key for everything in some texts that a model counts, in one or more arrays.
 Events = Callable[[pa.Array], Iterable[np.ndarray]]
 
-# The columns that can key a model, each with the value that it has in the rows of other models.
-_UNUSED = {"key": 0, "word": b""}
+# The columns that can key a model, as bytes. One column holds both kinds in the join, whose sort is
+# fast only where the first eight bytes of its first column tell rows apart.
+_AS_BYTES = {"key": "unhex(lpad(hex(key), 16, '0'))", "word": "word"}
 _SLICE_BYTES = 2**21
-_COUNTED_BYTES = 2**26
+# A task adds up its tallies and hands them to Spark once they hold this many keys.
+_TALLIED_KEYS = 2**20
 
 
 class Scorer(Protocol):
@@ -69,15 +71,15 @@ def score_documents(
     dealt = F.pmod(F.xxhash64("doc_id", "serial"), F.lit(count)).cast("int")
     blocks = rows.select(dealt.alias("block"), "doc_id", "text").repartitionById(count, "block")
     wanted = blocks.groupBy("block").applyInArrow(
-        lambda block: _request(block, scorers), "asker int, model int, key bigint, word binary"
+        lambda block: _request(block, scorers), "asker int, model int, key binary"
     )
     tables = (
-        model.table.withColumn("model", F.lit(number)).withColumns(
-            {column: F.lit(blank) for column, blank in _unused(model.scorer).items()}
+        model.table.selectExpr(
+            f"{_AS_BYTES[model.scorer.keyed_by]} AS key", f"{number} AS model", "value"
         )
         for number, model in enumerate(models)
     )
-    answers = wanted.join(reduce(DataFrame.unionByName, tables), [*_UNUSED, "model"])
+    answers = wanted.join(reduce(DataFrame.unionByName, tables), ["key", "model"])
     return (
         blocks.groupBy("block")
         .cogroup(answers.repartitionById(count, "asker").groupBy("asker"))
@@ -95,27 +97,34 @@ def count_keys(documents: DataFrame, events: Events) -> DataFrame:
 
 
 def _count(events: Events, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _COUNTED_BYTES):
-        parts = slices([batch], _SLICE_BYTES)
-        tallies = [tally(keys) for part in parts for keys in events(part["text"])]
-        keys, counts = map(np.concatenate, zip(*tallies, strict=True))
-        order = np.argsort(keys)
-        offsets = runs(keys[order])
-        yield pa.record_batch({"key": keys[order[offsets[:-1]]], "n": sums(counts[order], offsets)})
+    tallies, held = [], 0
+    for part in slices(batches, _SLICE_BYTES):
+        for keys, counts in map(tally, events(part["text"])):
+            tallies.append((keys, counts))
+            held += len(keys)
+            if held >= _TALLIED_KEYS:
+                yield _added(tallies)
+                tallies, held = [], 0
+    if held:
+        yield _added(tallies)
 
 
-def _unused(scorer: Scorer) -> dict[str, int | bytes]:
-    return {column: blank for column, blank in _UNUSED.items() if column != scorer.keyed_by}
+def _added(tallies: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(keys, kind="stable")
+    offsets = runs(keys[order])
+    return pa.record_batch({"key": keys[order[offsets[:-1]]], "n": sums(counts[order], offsets)})
 
 
 def _request(block: pa.Table, scorers: Sequence[Scorer]) -> pa.Table:
     parts, requests = list(slices(block.to_batches(), _SLICE_BYTES)), []
     for number, scorer in enumerate(scorers):
         keys = pa.chunked_array([scorer.keys(part["text"]) for part in parts]).unique()
-        same = {"asker": block["block"][0], "model": np.int32(number), **_unused(scorer)}
+        if scorer.keyed_by == "key":
+            keys = as_binary(keys.to_numpy().astype(">i8"), np.arange(len(keys) + 1))
+        same = {"asker": block["block"][0], "model": np.int32(number)}
         columns = {name: pa.repeat(value, len(keys)) for name, value in same.items()}
-        request = pa.table(columns | {scorer.keyed_by: keys})
-        requests.append(request.select(["asker", "model", *_UNUSED]))
+        requests.append(pa.table(columns | {"key": keys.cast(pa.binary())}))
     return pa.concat_tables(requests)
 
 
@@ -130,7 +139,6 @@ def _score(block: pa.Table, answers: pa.Table, scorers: Sequence[Scorer]) -> pa.
 
 def _lookup(rows: pa.Table, keyed_by: str) -> Lookup:
     values = np.append(rows["value"].to_numpy(), np.nan)
-    if keyed_by == "word":
-        return lambda words: values[pc.index_in(words, rows["word"]).fill_null(-1).to_numpy()]
-    index = pd.Index(rows["key"].to_numpy())
-    return lambda keys: values[index.get_indexer(keys)]
+    held = encoded(rows["key"]).combine_chunks()
+    index = WordIndex(held) if keyed_by == "word" else KeyIndex(utf8(held)[0].view(">i8"))
+    return lambda keys: values.take(index.find(keys))

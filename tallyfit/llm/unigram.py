@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import sums
 from tallyfit.llm.scoring import Lookup
-from tallyfit.llm.texts import LOWERED, Words, slices
+from tallyfit.llm.texts import LOWERED, Words, bundles
 from tallyfit.sources.scratch import stash
 
 # The token that ends every text. No word is empty.
@@ -34,7 +34,7 @@ class UnigramScorer:
     def score(self, texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
         """Each text's tokens, those of them seen in training, and its log10 probability."""
         words = Words.of(texts, LOWERED)
-        counts = np.nan_to_num(lookup(_tokens(words).cast(pa.binary())))
+        counts = np.nan_to_num(lookup(_tokens(words)))
         chances = (counts + 1) / (self.tokens + self.distinct + 1)
 
         def by_text(values: np.ndarray) -> np.ndarray:
@@ -71,6 +71,7 @@ def _tokens(words: Words) -> pa.Array:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _COUNTED_BYTES):
-        tokens, counts = _tokens(Words.of(batch["text"], LOWERED)).value_counts().flatten()
+    for parts in bundles(batches, _COUNTED_BYTES):
+        each = (_tokens(Words.of(part["text"], LOWERED)) for part in parts)
+        tokens, counts = pa.chunked_array(each).value_counts().flatten()
         yield pa.record_batch({"word": tokens.cast(pa.binary()), "n": counts})
